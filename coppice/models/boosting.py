@@ -4,8 +4,7 @@ MLlib boosts two classes only. Boosting every class against the rest would take
 per class, tree and level: 3,150 passes for 7 classes and 150 iterations at depth 3. This takes 152.
 
 * The loss is the softmax log loss, and all classes grow their trees in the same pass.
-* Rows are binned once and cached in blocks. A pass adds up gradients per bin inside each partition,
-  and only those sums are reduced, so what travels does not grow with the rows.
+* A pass adds up the gradients per bin inside each partition, and only those sums are reduced.
 * The trees of consecutive iterations grow side by side, each one level ahead of the next. A pass
   adds a level to all of them and so finishes one. Its upper splits were chosen a pass or two early;
   its last splits and its leaves (Newton steps) use the exact current gradients.
@@ -15,24 +14,21 @@ See Friedman, "Greedy Function Approximation: A Gradient Boosting Machine" (2001
 
 from __future__ import annotations
 
-import pickle
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
 from operator import add
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
-from coppice.models.model import GRADIENT_BOOSTING, Model, Preprocessor
+from coppice.models.binning import MAX_FAN_IN, Bins, Block, binned_blocks, fit_bins
+from coppice.models.model import GRADIENT_BOOSTING, Model
 from coppice.models.training_set import TrainingSet
 from coppice.models.trees import Ensemble, Tree
-from coppice.operators.features import measure
-from coppice.operators.sampling import SEED, sample_rows
-from coppice.session import ship_package
+from coppice.operators.sampling import SEED
 
-_ROWS_FOR_BIN_EDGES = 20_000
 _ITERATIONS_PER_CACHE = 15
 _L2_PENALTY = 1.0
 # Gradients are summed as whole multiples of this. Such sums are exact in any order, so the model
@@ -40,50 +36,8 @@ _L2_PENALTY = 1.0
 _UNIT = 2.0**-20
 
 
-@dataclass(frozen=True)
-class _Bins:
-    """The bins of all columns, numbered through, and the one split that each bin stands for.
-
-    Split ``b`` sends a row right if its bin in ``column[b]`` lies in ``low[b]..high[b]``: above bin
-    ``b`` for a measure, exactly ``b`` for a category. Each column's last bin (the top, or unknown
-    categories) sends nothing right, which is how a node stays unsplit.
-    """
-
-    edges: Sequence[np.ndarray]
-    preprocessor: Preprocessor
-    starts: np.ndarray
-    column: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def of(cls, edges: Sequence[np.ndarray], preprocessor: Preprocessor) -> _Bins:
-        sizes = [len(values) + 1 for values in [*edges, *preprocessor.vocabularies]]
-        starts = np.cumsum([0, *sizes])
-        column = np.repeat(np.arange(len(sizes)), sizes)
-        own, last = np.arange(starts[-1]), starts[column + 1] - 1
-        single = (column >= len(edges)) & (own < last)
-        low, high = np.where(single, own, own + 1), np.where(single, own, last)
-        dtype = np.min_scalar_type(starts[-1])
-        return cls(edges, preprocessor, starts, column, low.astype(dtype), high.astype(dtype))
-
-    def encode(self, columns: Sequence[pa.Array]) -> np.ndarray:
-        scaled, ones = self.preprocessor.encode(columns)
-        local = [np.searchsorted(edges, values) for edges, values in zip(self.edges, scaled)]
-        offsets = self.preprocessor.offsets
-        local += [np.where(f < 0, b, f) - a for f, a, b in zip(ones, offsets, offsets[1:])]
-        return (np.array(local) + self.starts[:-1, None]).astype(self.low.dtype)
-
-    def as_feature_test(self, split: int) -> tuple[int, float]:
-        column = self.column[split]
-        index = split - self.starts[column]
-        if column < len(self.edges):
-            return column, self.edges[column][index]
-        return self.preprocessor.offsets[column - len(self.edges)] + index, 0.5
-
-
-class _Block(NamedTuple):
-    """Some rows: their bins by column, their class positions, and their scores by class."""
+class _Scored(NamedTuple):
+    """A block of rows with their scores so far, by class."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -114,8 +68,9 @@ def fit_gradient_boosting(
         return Model(GRADIENT_BOOSTING, train.classes, train.preprocessor, priors)
     step = learning_rate * (n_classes - 1) / n_classes
 
-    bins = _Bins.of(_bin_edges(train, n_bins, seed), train.preprocessor)
-    caches = [_blocks(train, bins, priors).persist(StorageLevel.MEMORY_AND_DISK)]
+    bins = fit_bins(train, n_bins, seed)
+    blocks = binned_blocks(train, bins, seed).map(partial(_start, priors))
+    caches = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     finished: list[_Iteration] = []
     growing: list[list[np.ndarray]] = []
     n_cached = 0
@@ -146,36 +101,12 @@ def fit_gradient_boosting(
     return Model(GRADIENT_BOOSTING, train.classes, train.preprocessor, priors, trees=trees)
 
 
-def _bin_edges(train: TrainingSet, n_bins: int, seed: int) -> list[np.ndarray]:
-    """Quantiles of each measure's z-scores. The sample only places the bins; all rows fill them."""
-    sample = sample_rows(train.rows, _ROWS_FOR_BIN_EDGES, seed=seed, n_rows=train.n_rows)
-    columns = sample.select(*map(measure, train.spec.measures)).toArrow().columns
-    fitted, shares = train.preprocessor, np.arange(1, n_bins) / n_bins
-    return [
-        np.unique(np.quantile((column.to_numpy() - mean) / scale, shares, method="lower"))
-        for column, mean, scale in zip(columns, fitted.means, fitted.scales)
-    ]
+def _start(priors: np.ndarray, block: Block) -> _Scored:
+    scores = np.repeat(priors[:, None].astype(np.float32), len(block.labels), axis=1)
+    return _Scored(block.bins, block.labels, scores)
 
 
-def _blocks(train: TrainingSet, bins: _Bins, priors: np.ndarray) -> RDD:
-    """The training rows as cached numpy blocks. An RDD, for its cheap jobs and its tree reduce."""
-    ship_package(train.rows.sparkSession)
-    spec, classes = train.spec, train.classes
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *features, labels = batch.columns
-            scores = np.repeat(priors[:, None], len(batch), axis=1).astype(np.float32)
-            labels = np.searchsorted(classes, labels.to_numpy()).astype(np.int16)
-            block = _Block(bins.encode(features), labels, scores)
-            yield pa.record_batch([pa.array([pickle.dumps(block)])], ["block"])
-
-    rows = train.rows.select(*map(measure, spec.measures), *spec.categories, spec.label)
-    named = rows.toDF(*spec.values)
-    return named.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _nodes(block: _Block, bins: _Bins, levels: Sequence[np.ndarray]) -> np.ndarray:
+def _nodes(block: _Scored, bins: Bins, levels: Sequence[np.ndarray]) -> np.ndarray:
     """The node that each row reaches below ``levels``, by class."""
     node = np.zeros(block.scores.shape, np.uint8)
     for splits in levels:
@@ -188,10 +119,10 @@ def _nodes(block: _Block, bins: _Bins, levels: Sequence[np.ndarray]) -> np.ndarr
     return node
 
 
-def _advance(blocks: RDD, bins: _Bins, iterations: Sequence[_Iteration]) -> RDD:
+def _advance(blocks: RDD, bins: Bins, iterations: Sequence[_Iteration]) -> RDD:
     """Add finished trees to the scores. A lost partition is rebuilt by adding them again."""
 
-    def advance(block: _Block) -> _Block:
+    def advance(block: _Scored) -> _Scored:
         scores = block.scores.copy()
         for levels, leaves in iterations:
             for k, node in enumerate(_nodes(block, bins, levels)):
@@ -201,12 +132,12 @@ def _advance(blocks: RDD, bins: _Bins, iterations: Sequence[_Iteration]) -> RDD:
     return blocks.map(advance)
 
 
-def _gradient_sums(blocks: RDD, bins: _Bins, growing: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
+def _gradient_sums(blocks: RDD, bins: Bins, growing: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
     """Gradient and curvature, by class, by the node in each growing tree, and by bin."""
     shape = [1 << len(levels) for levels in growing]
-    n_cells, n_bins = int(np.prod(shape)), int(bins.starts[-1])
+    n_cells, n_bins = math.prod(shape), bins.size
 
-    def summarise(partition: Iterable[_Block]) -> Iterator[np.ndarray]:
+    def summarise(partition: Iterable[_Scored]) -> Iterator[np.ndarray]:
         sums = None
         for block in partition:
             n_classes = len(block.scores)
@@ -228,27 +159,25 @@ def _gradient_sums(blocks: RDD, bins: _Bins, growing: Sequence[Sequence[np.ndarr
             yield sums
 
     sums = blocks.mapPartitions(summarise)
-    # A level of the reduction merges up to about 64 partitions' sums in one place.
-    levels = int(np.ceil(np.log(max(sums.getNumPartitions(), 2)) / np.log(64)))
-    return sums.treeReduce(add, depth=levels).reshape(2, -1, *shape, n_bins) * _UNIT
+    n_stages = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MAX_FAN_IN))
+    return sums.treeReduce(add, depth=n_stages).reshape(2, -1, *shape, n_bins) * _UNIT
 
 
-def _best_splits(sums: np.ndarray, bins: _Bins) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
     """From sums by class, node and bin: each node's best split, and its children's Newton steps."""
     running = np.concatenate([np.zeros((*sums.shape[:-1], 1)), sums.cumsum(axis=-1)], axis=-1)
     right = running[..., bins.high.astype(np.intp) + 1] - running[..., bins.low]
     left = running[..., bins.starts[1], None] - right
     gain = sum(gradient**2 / (curvature + _L2_PENALTY) for gradient, curvature in (left, right))
     gain[(left[1] <= 0) | (right[1] <= 0)] = -1
-    unsplit = bins.starts[1] - 1
-    splits = np.where(gain.max(axis=-1) < 0, unsplit, gain.argmax(axis=-1))
+    splits = np.where(gain.max(axis=-1) < 0, bins.no_split, gain.argmax(axis=-1))
 
     chosen = [np.take_along_axis(side, splits[None, ..., None], axis=-1) for side in (left, right)]
     gradient, curvature = np.concatenate(chosen, axis=-1)
     return splits, (-gradient / (curvature + _L2_PENALTY)).reshape(len(splits), -1)
 
 
-def _as_tree(iteration: _Iteration, k: int, bins: _Bins) -> Tree:
+def _as_tree(iteration: _Iteration, k: int, bins: Bins) -> Tree:
     """Class ``k``'s tree in the stored form, without the splits that send nothing right."""
     nodes: list[tuple] = []
 
@@ -259,13 +188,13 @@ def _as_tree(iteration: _Iteration, k: int, bins: _Bins) -> Tree:
             nodes.append((0, 0.0, 0, 0, True, leaf))
             return len(nodes) - 1
         split = iteration.levels[depth][k, position]
-        if bins.low[split] > bins.high[split]:
+        if split == bins.no_split:
             return visit(depth + 1, 2 * position)
         index = len(nodes)
         nodes.append(())
         left, right = visit(depth + 1, 2 * position), visit(depth + 1, 2 * position + 1)
         no_leaf = np.zeros(len(iteration.leaves))
-        nodes[index] = (*bins.as_feature_test(split), left, right, False, no_leaf)
+        nodes[index] = (bins.feature[split], bins.threshold[split], left, right, False, no_leaf)
         return index
 
     visit(0, 0)

@@ -7,9 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from coppice.models.model import Preprocessor
 from coppice.operators.bounded import collect_at_most
@@ -23,7 +21,7 @@ MAX_MODEL_CATEGORIES = 50_000
 
 # Fitting makes hundreds of passes: smaller tasks cost more to schedule than they save.
 _MIN_ROWS_PER_TASK = 16_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -43,40 +41,6 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.class_sizes.values())
 
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them: ``label`` counts from 0 and ``features`` may be sparse."""
-        spec, fitted = self.spec, self.preprocessor
-        scaled = {
-            name: (F.col(name) - mean) / scale
-            for name, mean, scale in zip(spec.measures, fitted.means, fitted.scales)
-        }
-        label = F.array_position(F.lit(self.classes), F.col(spec.label)) - 1
-        df = self.rows.withColumns(scaled | {"_label": _nominal(label, len(self.classes))})
-
-        inputs = list(spec.measures)
-        for name, known in zip(spec.categories, fitted.vocabularies):
-            if not known:
-                continue
-            index, indicators = f"_{name}_index", f"_{name}_indicators"
-            df = StringIndexerModel.from_labels(known, name, index, "keep").transform(df)
-            # The encoder drops its last slot, which is the one for unknown values.
-            df = df.withColumn(index, _nominal(F.col(index), len(known) + 1))
-            df = OneHotEncoder(inputCol=index, outputCol=indicators).fit(df).transform(df)
-            inputs.append(indicators)
-        df = VectorAssembler(inputCols=inputs, outputCol="_features").transform(df)
-        # Without their types, trees split indicators at a threshold like any other feature.
-        width = {"ml_attr": {"num_attrs": fitted.width}}
-        return df.select(
-            _nominal(F.col("_label"), len(self.classes)).alias("label"),
-            F.col("_features").alias("features", metadata=width),
-        )
-
-
-def _nominal(index: Column, n_values: int) -> Column:
-    """Tell MLlib how many values a column has, which spares it a pass to find out."""
-    attribute = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
-    return index.cast("double").alias("index", metadata=attribute)
-
 
 def fit_preprocessor(rows: DataFrame, spec: DatasetSpec) -> Preprocessor:
     categories = distinct_categories(rows, spec.categories)

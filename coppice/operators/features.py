@@ -19,15 +19,24 @@ from coppice.sources.frames import conform
 from coppice.spec import DatasetSpec
 
 
-def _moments(value: Column) -> list[Column]:
-    constant = F.min(value) == F.max(value)
-    std = F.when(constant, 0.0).otherwise(F.stddev_pop(value))
-    return [
-        F.count(value).alias("n_rows"),
-        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        std.alias("std"),
-        F.when(std == 0, 1.0).otherwise(std).alias("scale"),
-    ]
+def _moments(name: str) -> str:
+    """The aggregates that ``_with_scale`` needs, in SQL: far cheaper to build for many columns."""
+    return (
+        f"count(`{name}`) AS n_rows, avg(`{name}`) AS mean, stddev_pop(`{name}`) AS std, "
+        f"min(`{name}`) AS low, max(`{name}`) AS high"
+    )
+
+
+def _with_scale(moments: DataFrame) -> DataFrame:
+    """A constant column is recognised by its range, which rounding errors cannot blur."""
+    constant = F.col("low") == F.col("high")
+    return moments.withColumns(
+        {
+            "mean": F.when(constant, F.col("low")).otherwise(F.col("mean")),
+            "std": F.when(constant, 0.0).otherwise(F.col("std")),
+            "scale": F.when(constant | (F.col("std") == 0), 1.0).otherwise(F.col("std")),
+        }
+    ).drop("low", "high")
 
 
 def measure(name: str) -> Column:
@@ -37,20 +46,18 @@ def measure(name: str) -> Column:
 
 def fit_scaler(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column that has values: its mean, deviation and scale, from a single pass."""
-    per_column = [
-        F.struct(
-            F.lit(name).alias("feature_name"),
-            F.lit(index).alias("feature_index"),
-            *_moments(F.col(name)),
-        )
-        for index, name in enumerate(columns)
-    ]
-    return (
+    per_column = ", ".join(f"struct({_moments(name)})" for name in columns)
+    moments = (
         df.select(*(measure(name).alias(name) for name in columns))
-        .agg(F.array(*per_column).alias("columns"))
-        .select(F.inline("columns"))
-        .where(F.col("n_rows") > 0)
+        .agg(F.expr(f"array({per_column}) AS columns"))
+        .select(F.posexplode("columns").alias("feature_index", "moments"))
+        .select(
+            F.get(F.lit(list(columns)), F.col("feature_index")).alias("feature_name"),
+            "feature_index",
+            "moments.*",
+        )
     )
+    return _with_scale(moments.where(F.col("n_rows") > 0))
 
 
 def standardise(df: DataFrame, scaler: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,7 +76,8 @@ def standardise_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
         .withColumn("value", F.col("value").cast("double"))
         .where(is_finite(F.col("value")))
     )
-    scaler = elements.groupBy("feature_index").agg(*_moments(F.col("value")))
+    moments = elements.groupBy("feature_index").agg(F.expr(f"struct({_moments('value')}) AS moments"))
+    scaler = _with_scale(moments.select("feature_index", "moments.*"))
     return elements.join(lookup_side(scaler), "feature_index").select(
         key, "feature_index", F.expr("(value - mean) / scale").alias("scaled_value")
     )

@@ -102,6 +102,26 @@ def model_list(versions: DataFrame, hint: str) -> DataFrame:
     )
 
 
+def loaded_models(resolved: DataFrame) -> DataFrame:
+    """From ``resolve_loads``: the version of each name that a server holds, and the one it serves."""
+    last = F.max(F.struct(F.col("requested_at").alias("loaded_at"), "load_id", "model_version"))
+    held = (
+        resolved.where(F.col("status") == "loaded")
+        .groupBy("server_id", "model_name")
+        .agg(last.alias("last"), F.count("*").alias("n_loads"))
+    )
+    current = held.groupBy("server_id").agg(F.max("last").alias("current"))
+    return held.join(current, "server_id").select(
+        "server_id",
+        "model_name",
+        "last.model_version",
+        "last.load_id",
+        "last.loaded_at",
+        "n_loads",
+        (F.col("last") == F.col("current")).alias("is_current"),
+    )
+
+
 def resolve_loads(loads: DataFrame, versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each load call the version it means, and whether that version could be loaded.
 

@@ -61,6 +61,13 @@ def skip_ingested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.delivery_decisions(_headers(spark, data_dir), read_table(spark, data_dir, RAW))
 
 
+def feed_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingestion: what would become of each response, as the ingest log records it."""
+    headers = _headers(spark, data_dir)
+    outcomes = feed.with_outcome(headers, feed.feed_ends(headers), read_table(spark, data_dir, RAW))
+    return outcomes.select("response_id", "group_number", "status", "batch", "outcome")
+
+
 def feed_batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch numbers that each group's polling missed, as runs."""
     return feed.batch_gaps(_headers(spark, data_dir))

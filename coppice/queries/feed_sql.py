@@ -117,6 +117,19 @@ FROM triaged WHERE status = 'ok'
 WINDOW same_batch AS (PARTITION BY batch ORDER BY arrival)
 """
 
+RESPONSE_OUTCOMES = f"""
+WITH {_TRIAGED}
+SELECT t.response_id, group_number, t.status, t.batch,
+       CASE WHEN t.status = 'failed' THEN 'failed'
+            WHEN t.arrival = e.arrival THEN 'end_of_feed'
+            WHEN t.arrival > e.arrival THEN 'after_end'
+            WHEN t.status <> 'ok' THEN 'malformed'
+            WHEN t.batch IN (SELECT batch FROM forest_raw) THEN 'stored'
+            WHEN t.response_id IN (SELECT response_id FROM winners) THEN 'new'
+            ELSE 'repeat' END AS outcome
+FROM triaged t LEFT JOIN ends e USING (group_number)
+"""
+
 BATCH_GAPS = f"""
 WITH {_TRIAGED}
 SELECT group_number, batch + 1 AS first_missing, next_batch - 1 AS last_missing,

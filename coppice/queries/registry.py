@@ -75,10 +75,19 @@ def list_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.model_list(read_table(spark, data_dir, MODEL_VERSIONS), FOREST.model_prefix)
 
 
-def resolve_model_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version that each load call asks for, and whether it could be loaded."""
+def _resolved_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     loads, versions, stored = (
         read_table(spark, data_dir, table) for table in (MODEL_LOADS, MODEL_VERSIONS, STORED_MODELS)
     )
-    resolved = registry.resolve_loads(loads, versions, stored)
+    return registry.resolve_loads(loads, versions, stored)
+
+
+def resolve_model_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version that each load call asks for, and whether it could be loaded."""
+    resolved = _resolved_loads(spark, data_dir)
     return resolved.select("load_id", "resolved_by", "status", "model_version", "run_id")
+
+
+def loaded_models_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models that each server holds after all load calls, and the one it answers with."""
+    return registry.loaded_models(_resolved_loads(spark, data_dir))

@@ -146,3 +146,12 @@ FROM asked a LEFT JOIN matched m USING (load_id)
 LEFT JOIN model_versions v ON (v.model_name, v.model_version) = (a.model_name, m.model_version)
 LEFT JOIN stored_models s ON (s.model_name, s.model_version) = (a.model_name, m.model_version)
 """
+
+LOADED_MODELS = f"""
+SELECT server_id, model_name, model_version, load_id, requested_at AS loaded_at,
+       count(*) OVER (PARTITION BY server_id, model_name) AS n_loads,
+       row_number() OVER (PARTITION BY server_id ORDER BY requested_at DESC, load_id DESC) = 1 AS is_current
+FROM model_loads JOIN ({RESOLVED_LOADS}) USING (load_id) WHERE status = 'loaded'
+QUALIFY row_number() OVER (
+    PARTITION BY server_id, model_name ORDER BY requested_at DESC, load_id DESC) = 1
+"""

@@ -22,7 +22,7 @@ from coppice.sources.frames import arrow_schema, local_frame
 
 TIMEOUT_SECONDS = 30
 _POLLS_IN_FLIGHT = 16
-_GROUPS_PER_TICK = 1 << 20
+_GROUPS_PER_TICK = 1 << 16
 
 # Takes a poll's row and the attempt, from 1. Returns the HTTP status and the body, or raises
 # ``OSError`` if no answer came.
@@ -49,7 +49,7 @@ class HttpGet:
 
 
 def polls_at(spark: SparkSession, groups: Sequence[int], tick: int) -> DataFrame:
-    """One poll per group, with ids that no other ``tick`` (such as a Unix time) gives."""
+    """One poll per group, with ids that no other ``tick`` (such as Unix milliseconds) gives."""
     groups = sorted(set(groups))
     if len(groups) > _GROUPS_PER_TICK:
         raise ValueError(f"more than {_GROUPS_PER_TICK:,} groups")

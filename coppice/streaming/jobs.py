@@ -19,12 +19,32 @@ from coppice.operators import curation, feed, metrics, promotion, requests
 from coppice.operators import runs as run_history
 from coppice.plans import curate, serve
 from coppice.plans.cycle import run_cycle
-from coppice.plans.ingest import ingest
+from coppice.plans.ingest import ingest, poll_open_feeds
 from coppice.session import checkpoint
+from coppice.sources.http import Transport
 from coppice.sources.lake import Lake, Transaction
 from coppice.spec import DatasetSpec
 from coppice.streaming import sink
 
+# The feed moves on to its next batch every five minutes.
+POLL_INTERVAL = "6 minutes"
+
+
+def keep_polling(
+    lake: Lake,
+    landing: str,
+    groups: Sequence[int],
+    transport: Transport,
+    every: str | None = POLL_INTERVAL,
+) -> StreamingQuery:
+    """Poll the open feeds at every trigger and land their answers. It only reads the lake."""
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def handle(*_) -> None:
+        poll_open_feeds(lake, landing, groups, transport)
+
+    return sink.start(lake, "polls", ticks, handle, every=every)
+
 
 def curate_feed(
     lake: Lake,

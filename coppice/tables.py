@@ -194,3 +194,32 @@ def scored_rows(spec: DatasetSpec) -> Table:
 
 
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+
+
+def lake_tables(spec: DatasetSpec) -> dict[str, Table]:
+    """The tables that jobs keep in a lake, by name."""
+    kept = [
+        raw(spec),
+        curated(spec),
+        INGEST_LOG,
+        FEED_ENDS,
+        QUARANTINE,
+        BATCH_COUNTS,
+        TRAINING_RUNS,
+        TRAINED_BATCHES,
+        MODEL_VERSIONS,
+        stored_models(spec),
+        PROMOTION_DECISIONS,
+        RELEASE_DECISIONS,
+        CYCLE_LEADERS,
+        PRODUCTION_MODELS,
+        confusion_counts(spec),
+        RUN_METRICS,
+        scored_rows(spec),
+        SINGLE_RESPONSES,
+        BATCH_RESPONSES,
+        RECORD_ANSWERS,
+        REJECTED_REQUESTS,
+        REJECTED_RECORDS,
+    ]
+    return {table.name: table for table in kept}
