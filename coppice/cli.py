@@ -22,7 +22,7 @@ from coppice.spec import FOREST
 from coppice.streaming import jobs
 
 _TABLES = tables.lake_tables(FOREST)
-_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (feed, layers, features, training, runs, registry_queries, scoring, streams)
     for name, function in vars(module).items()
@@ -137,9 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         "query",
         help="Run a ready-made query over a folder of tables.",
         formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(f"{n}\n    {f.__doc__.splitlines()[0]}" for n, f in _QUERIES.items()),
+        epilog="\n".join(f"{n}\n    {f.__doc__.splitlines()[0]}" for n, f in QUERIES.items()),
     )
-    query.add_argument("name", choices=_QUERIES, metavar="name")
+    query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")
     for sub in (show, query):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -151,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or get_session(args.master)
     if args.command == "query":
-        _deliver(_QUERIES[args.name](spark, args.data_dir), args)
+        _deliver(QUERIES[args.name](spark, args.data_dir), args)
     else:
         args.run(Lake(spark, args.lake), args)
     return 0

@@ -105,7 +105,8 @@ def _with_linear_answer(df: DataFrame, model: Model, spec: DatasetSpec) -> DataF
 
 def _labelled(answered: DataFrame, columns: Sequence[str], spec: DatasetSpec) -> DataFrame:
     prediction = F.col("prediction")
-    return answered.select(*columns, "_answer.*").select(
+    # As the output of a generator the answer is computed once: a filter on it is not pushed below.
+    return answered.select(*columns, F.inline(F.array("_answer"))).select(
         *columns,
         prediction,
         F.when(prediction.isNotNull(), class_name(prediction, spec)).alias("prediction_label"),

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -118,10 +118,10 @@ def test_trees_do_not_depend_on_partitioning(spark, monkeypatch):
 
 
 def _newton_tree(x, gradient, curvature, rows, depth) -> np.ndarray:
-    """The greedy tree's value for each row, by trying every split."""
+    """The greedy tree's value for each row, by trying every split; the first wins a tie."""
 
     def worth(part):
-        return gradient[part].sum() ** 2 / (curvature[part].sum() + 1)
+        return math.fsum(gradient[part]) ** 2 / (math.fsum(curvature[part]) + 1)
 
     sides = [rows & (column > value) for column in x.T for value in np.unique(column[rows])[:-1]]
     if depth == 0 or not sides:
@@ -177,5 +177,5 @@ def test_another_schema_trains_too(spark, small_dir):
         (F.col("embedding")[3] > F.col("embedding")[40]).cast("int").alias("label"),
     )
     fitted = fit_candidates(vectors, spec, QUICK_CANDIDATES)
-    majority = max(Counter(fitted.class_sizes).values()) / sum(fitted.class_sizes.values())
+    majority = max(fitted.class_sizes.values()) / sum(fitted.class_sizes.values())
     assert max(scores["accuracy"] for scores in fitted.holdout_metrics().values()) > majority + 0.2
