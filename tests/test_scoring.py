@@ -173,6 +173,8 @@ def test_scoring_shuffles_nothing_and_a_linear_model_needs_no_python(spark, odd_
     plots = read_table(spark, odd_dir, tables.raw(FOREST)).drop(*FOREST.categories)
     for name in (LINEAR, BOOSTED):
         scored = model_scoring.with_prediction(plots, store.load_version(stored, FOREST, name, 2).model, FOREST)
-        plan = scored._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan and plan.count("EvalPython") == (name == BOOSTED)
-        assert scored.where("prediction IS NOT NULL").count() > 0
+        answered = scored.where("prediction IS NOT NULL")
+        for df in (scored, answered):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan and plan.count("EvalPython") == (name == BOOSTED)
+        assert answered.count() > 0
