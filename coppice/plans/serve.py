@@ -48,7 +48,7 @@ def score_table(lake: Lake, rows: DataFrame, served: ModelVersion, spec: Dataset
 def _unanswered(tx: Transaction, calls: DataFrame, endpoint: str, *answers: tables.Table) -> DataFrame:
     calls = calls.where(F.col("endpoint") == endpoint).select("request_id", "records")
     for table in answers:
-        calls = calls.join(tx.read(table).select("request_id"), "request_id", "anti")
+        calls = calls.join(tx.read(table).select("request_id").distinct(), "request_id", "anti")
     return requests.once_each(calls)
 
 

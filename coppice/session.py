@@ -45,6 +45,11 @@ def split_hot_join_keys(spark: SparkSession) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
@@ -57,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not folder and not is_local(spark):
+            if not folder and not _on_one_machine(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="coppice-"))
         return (folder or context.getCheckpointDir()).rstrip("/")
