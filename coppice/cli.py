@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice import tables
 from coppice.operators import registry
 from coppice.operators.feed import END_OF_FEED
-from coppice.plans import curate, ingest, serve
+from coppice.plans import curate, ingest, serve, train
 from coppice.queries import feed, features, layers, runs, scoring, streams, training
 from coppice.queries import registry as registry_queries
 from coppice.session import get_session
@@ -46,6 +47,12 @@ def _cycle(lake: Lake, args: argparse.Namespace) -> None:
     job(lake, responses, FOREST, stop_on=args.stop_on, every=args.every).awaitTermination()
 
 
+def _retrain(lake: Lake, args: argparse.Namespace) -> None:
+    """Train, register and promote if the curated table has a batch that was not trained on."""
+    for status in train.retraining_report(lake, lake.read(tables.curated(FOREST)), FOREST):
+        print(json.dumps(status._asdict()))
+
+
 def _reopen(lake: Lake, args: argparse.Namespace) -> None:
     """Forget that the feeds of some groups have ended."""
     ingest.reopen_feeds(lake, args.groups)
@@ -126,12 +133,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("table", choices=_TABLES, metavar="table", help=", ".join(_TABLES))
     adopt.add_argument("parquet")
     command(_repair)
+    command(_retrain)
 
     for sub in (command(_score), command(_answer)):
         sub.add_argument("parquet")
         sub.add_argument("--model", help="a registered name; by default the default model")
         sub.add_argument("--version", type=int)
-        sub.add_argument("--stage", default=registry.PRODUCTION, help="empty for the latest version")
+        sub.add_argument("--stage", default=registry.PRODUCTION, help="empty for the latest")
 
     query = commands.add_parser(
         "query",

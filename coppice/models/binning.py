@@ -85,6 +85,14 @@ class Bins:
         local += [np.where(f < 0, b, f) - a for f, a, b in zip(ones, offsets, offsets[1:])]
         return (np.array(local) + self.starts[:-1, None]).astype(self.low.dtype)
 
+    def sides(self, block: Block) -> np.ndarray:
+        """The rows that split ``b`` sends left, at ``2b``, and right, at ``2b + 1``, as bits."""
+        sides = []
+        for column, low, high in zip(self.column, self.low, self.high):
+            right = np.packbits((block.bins[column] >= low) & (block.bins[column] <= high))
+            sides += [~right, right]
+        return np.array(sides)
+
 
 def fit_bins(train: TrainingSet, n_bins: int, seed: int) -> Bins:
     """Cut each measure at its quantiles. A sample places the edges; all rows fill the bins."""
@@ -96,7 +104,7 @@ def fit_bins(train: TrainingSet, n_bins: int, seed: int) -> Bins:
         values = (column.to_numpy() - mean) / scale
         distinct = np.unique(values)
         below = np.quantile(values, np.arange(1, n_bins) / n_bins, method="lower")
-        after = np.arange(len(distinct)) if len(distinct) <= n_bins else distinct.searchsorted(below)
+        after = distinct.searchsorted(distinct if len(distinct) <= n_bins else below)
         after = np.unique(after[after < len(distinct) - 1])
         edges.append((distinct[after] + distinct[after + 1]) / 2)
     return Bins.of(edges, fitted)

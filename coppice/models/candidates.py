@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from coppice.models.boosting import fit_gradient_boosting
 from coppice.models.forest import fit_random_forest
 from coppice.models.logistic import fit_logistic_regression
 from coppice.models.model import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, Model
-from coppice.models.scoring import with_prediction
+from coppice.models.scoring import predictions_of_all
 from coppice.models.training_set import TrainingSet, training_set
 from coppice.operators.metrics import METRIC_COLUMNS, weighted_metrics
 from coppice.operators.sampling import class_sizes, stratified_split, training_quotas
@@ -30,6 +30,9 @@ CANDIDATES: Mapping[str, Fit] = {
 }
 BASELINE: Mapping[str, Fit] = {LOGISTIC_REGRESSION: fit_logistic_regression}
 
+# Scoring with trees costs far more than moving a row, so a small holdout is dealt to all cores.
+_FEW_ROWS_PER_CORE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Fitted:
@@ -40,15 +43,26 @@ class Fitted:
     spec: DatasetSpec
     class_sizes: Mapping[int, int]
 
+    @property
+    def n_rows(self) -> int:
+        return sum(self.class_sizes.values())
+
+    @property
+    def n_test_rows(self) -> int:
+        return self.n_rows - sum(training_quotas(self.class_sizes).values())
+
     def holdout_metrics(self) -> dict[str, dict[str, float]]:
         """Each candidate's metrics on the test rows, under the keys that runs log them by."""
         test, label = self.rows.where(F.col("split") == "test"), self.spec.label
-        predictions = [
-            with_prediction(test, model, self.spec).select(F.lit(name).alias("name"), label, "prediction")
-            for name, model in self.models.items()
-        ]
-        rows = weighted_metrics(reduce(DataFrame.union, predictions), label, ["name"]).collect()
-        return {row.name: {key: row[col] for key, col in METRIC_COLUMNS.items()} for row in rows}
+        cores = test.sparkSession.sparkContext.defaultParallelism
+        if self.n_test_rows < cores * _FEW_ROWS_PER_CORE:
+            test = test.repartition(cores, "id")
+        predictions = predictions_of_all(test, list(self.models.values()), self.spec, [label])
+        names = list(self.models)
+        return {
+            names[row.position]: {key: row[column] for key, column in METRIC_COLUMNS.items()}
+            for row in weighted_metrics(predictions, label, ["position"]).collect()
+        }
 
 
 def fit_candidates(
@@ -64,7 +78,8 @@ def fit_candidates(
         return None
     rows = stratified_split(curated, spec.label, sizes=sizes)
     with training_set(rows.where(F.col("split") == "train"), spec, quotas) as train:
-        models = side_by_side(rows.sparkSession, [partial(fit, train) for fit in candidates.values()])
+        fits = [partial(fit, train) for fit in candidates.values()]
+        models = side_by_side(rows.sparkSession, fits)
     return Fitted(dict(zip(candidates, models)), rows, spec, sizes)
 
 

@@ -88,8 +88,8 @@ def _with_linear_answer(df: DataFrame, model: Model, spec: DatasetSpec) -> DataF
 
     scores = {}
     for k, intercept in enumerate(model.intercepts.tolist()):
-        terms = [f"{intercept!r}D"]
-        terms += [f"{w!r}D * _z{i}" for i, w in enumerate(weights[k, : len(spec.measures)].tolist())]
+        slopes = weights[k, : len(spec.measures)].tolist()
+        terms = [f"{intercept!r}D", *(f"{w!r}D * _z{i}" for i, w in enumerate(slopes))]
         terms += [f"coalesce(_w{i}[{k}], 0D)" for i in range(len(spec.categories))]
         scores[f"_s{k}"] = F.expr(" + ".join(terms))
     cases = " ".join(f"WHEN {score} THEN {label}" for score, label in zip(scores, model.classes))
@@ -117,8 +117,11 @@ def _labelled(answered: DataFrame, columns: Sequence[str], spec: DatasetSpec) ->
 def predictions_of_all(
     df: DataFrame, models: Sequence[Model], spec: DatasetSpec, keep: Sequence[str]
 ) -> DataFrame:
-    """Every row by every model, in one scan: ``keep``, the model's ``position`` and its answer."""
+    """Every row by every model in one scan: ``keep``, the model's ``position`` and its answer."""
     rows = df.select(*dict.fromkeys([*keep, *spec.features]))
-    each = rows.withColumn("position", F.explode(F.lit(list(range(len(models))))))
-    scored = with_routed_prediction(each, models, F.col("position"), spec)
+    if len(models) == 1:
+        scored = with_prediction(rows.withColumn("position", F.lit(0)), models[0], spec)
+    else:
+        each = rows.withColumn("position", F.explode(F.lit(list(range(len(models))))))
+        scored = with_routed_prediction(each, models, F.col("position"), spec)
     return scored.select(*keep, "position", "prediction", "confidence")

@@ -33,11 +33,16 @@ def to_frame(spark: SparkSession, saved: ModelVersion, spec: DatasetSpec) -> Dat
 def _fetch(stored: DataFrame, spec: DatasetSpec) -> list[ModelVersion]:
     rows = stored.toArrow()
     keys = zip(rows["model_name"].to_pylist(), rows["model_version"].to_pylist())
-    models = [ModelVersion(*k, Model.from_arrow(rows.slice(i, 1), spec)) for i, k in enumerate(keys)]
+    models = [
+        ModelVersion(name, version, Model.from_arrow(rows.slice(index, 1), spec))
+        for index, (name, version) in enumerate(keys)
+    ]
     return sorted(models, key=lambda saved: saved[:2])
 
 
-def load_version(stored: DataFrame, spec: DatasetSpec, name: str, version: int) -> ModelVersion | None:
+def load_version(
+    stored: DataFrame, spec: DatasetSpec, name: str, version: int
+) -> ModelVersion | None:
     """One saved model, or None if the version has none."""
     match = (F.col("model_name") == name) & (F.col("model_version") == version)
     return next(iter(_fetch(stored.where(match), spec)), None)

@@ -33,8 +33,8 @@ class Tree(NamedTuple):
 
     def split(self, sizes: np.ndarray) -> Ensemble:
         """The inverse of ``concatenate``, given each tree's number of nodes."""
-        ends = np.cumsum(sizes)
-        return Ensemble(Tree(*(a[end - size : end] for a in self)) for end, size in zip(ends, sizes))
+        spans = [slice(end - size, end) for end, size in zip(np.cumsum(sizes), sizes)]
+        return Ensemble(Tree(*(array[span] for array in self)) for span in spans)
 
     def children(self) -> tuple[np.ndarray, int]:
         """Node ``i`` leads to entry ``2i`` or ``2i + 1``, and a leaf to itself; and the depth."""
@@ -60,7 +60,7 @@ class Ensemble(tuple):
         return np.unique(np.concatenate([np.zeros(0, np.int32), *features]))
 
     def add_leaves(self, values: np.ndarray, scores: np.ndarray) -> None:
-        """Add every leaf reached to ``scores`` (class by row), given the ``used_features`` by row."""
+        """Add every leaf reached to ``scores`` (class by row), from ``used_features`` by row."""
         for add in self._evaluators:
             add(values, scores)
 

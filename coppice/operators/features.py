@@ -76,15 +76,16 @@ def standardise_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
         .withColumn("value", F.col("value").cast("double"))
         .where(is_finite(F.col("value")))
     )
-    moments = elements.groupBy("feature_index").agg(F.expr(f"struct({_moments('value')}) AS moments"))
-    scaler = _with_scale(moments.select("feature_index", "moments.*"))
+    moments = F.expr(f"struct({_moments('value')})").alias("moments")
+    by_position = elements.groupBy("feature_index").agg(moments)
+    scaler = _with_scale(by_position.select("feature_index", "moments.*"))
     return elements.join(lookup_side(scaler), "feature_index").select(
         key, "feature_index", F.expr("(value - mean) / scale").alias("scaled_value")
     )
 
 
 def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every value of the columns once, as ``source_index`` (the column's position) and ``category``."""
+    """Every value of the columns once, as ``category`` and its column's ``source_index``."""
     values = F.array(*columns).cast("array<string>")
     return (
         df.select(F.posexplode(values).alias("source_index", "category"))
@@ -95,7 +96,8 @@ def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_indicators(df: DataFrame, columns: Sequence[str], first_index: int = 0) -> DataFrame:
     """One row per indicator: its ``feature_index``, ``source`` column and ``category``."""
-    slots = with_position(distinct_categories(df, columns), [], ["source_index", "category"], "slot")
+    categories = distinct_categories(df, columns)
+    slots = with_position(categories, [], ["source_index", "category"], "slot")
     source = F.get(F.lit(list(columns)).cast("array<string>"), F.col("source_index"))
     return slots.select(
         (F.col("slot") - 1 + first_index).cast("int").alias("feature_index"),

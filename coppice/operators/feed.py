@@ -128,7 +128,11 @@ def delivery_decisions(headers: DataFrame, stored: DataFrame) -> DataFrame:
     )
     late = F.coalesce(F.col("_highest") > F.col("batch"), F.lit(False))
     return deliveries.join(_first_deliveries(deliveries, stored), "batch").select(
-        "response_id", "batch", "first_response_id", _decision().alias("decision"), late.alias("late")
+        "response_id",
+        "batch",
+        "first_response_id",
+        _decision().alias("decision"),
+        late.alias("late"),
     )
 
 

@@ -172,7 +172,10 @@ def retrain_due(runs: DataFrame, curated: DataFrame) -> DataFrame:
         families.unionByName(batches, allowMissingColumns=True),
         by=[],
         order=["age", "batch", "model_prefix"],
-        sums={"new_batches": F.col("batch").isNotNull().cast("bigint"), "new_rows": F.col("batch_rows")},
+        sums={
+            "new_batches": F.col("batch").isNotNull().cast("bigint"),
+            "new_rows": F.col("batch_rows"),
+        },
     )
     return timeline.where(F.col("batch").isNull()).select(
         "model_prefix",

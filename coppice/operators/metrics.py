@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import ratio
@@ -93,10 +93,12 @@ def weighted_metrics(
 
 def confusion_by_model_type(predictions: DataFrame, runs: DataFrame, label: str) -> DataFrame:
     """The pooled confusion matrix of each model type; runs not in ``runs`` pool as ``unknown``."""
+    model_type = F.coalesce("model_type", F.lit("unknown")).alias("model_type")
+    row_total = F.sum("n_rows").over(Window.partitionBy("model_type", label))
     return (
         confusion_counts(predictions, label, ["run_id"])
         .join(runs.select("run_id", "model_type"), "run_id", "left")
-        .groupBy(F.coalesce("model_type", F.lit("unknown")).alias("model_type"), label, "prediction")
+        .groupBy(model_type, label, "prediction")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_runs"))
-        .withColumn("row_share", F.expr(f"n_rows / sum(n_rows) OVER (PARTITION BY model_type, `{label}`)"))
+        .withColumn("row_share", F.col("n_rows") / row_total)
     )

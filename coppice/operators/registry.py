@@ -103,7 +103,7 @@ def model_list(versions: DataFrame, hint: str) -> DataFrame:
 
 
 def loaded_models(resolved: DataFrame) -> DataFrame:
-    """From ``resolve_loads``: the version of each name that a server holds, and the one it serves."""
+    """From ``resolve_loads``: each name's version that a server holds, and the one it serves."""
     last = F.max(F.struct(F.col("requested_at").alias("loaded_at"), "load_id", "model_version"))
     held = (
         resolved.where(F.col("status") == "loaded")

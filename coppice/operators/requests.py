@@ -58,7 +58,8 @@ def records(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def validation_report(requests: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Each record's errors, and whether its whole request is valid."""
-    judged = requests.select("request_id", "records", rejection(spec).isNull().alias("request_valid"))
+    request_valid = rejection(spec).isNull().alias("request_valid")
+    judged = requests.select("request_id", "records", request_valid)
     return records(once_each(judged), spec).select(
         *RECORD, (F.col("errors") == "").alias("valid"), "errors", "request_valid"
     )

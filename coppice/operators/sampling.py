@@ -108,13 +108,14 @@ def stratified_split(
 
     cut_draw, cut_key = F.col("_cut_draw"), F.col("_cut_key")
     is_test = (draw < cut_draw) | ((draw == cut_draw) & (F.col(key) <= cut_key))
-    return df.join(F.broadcast(cuts), label, "left").select(*df.columns, _side(is_test).alias("split"))
+    with_cuts = df.join(F.broadcast(cuts), label, "left")
+    return with_cuts.select(*df.columns, _side(is_test).alias("split"))
 
 
 def stable_split(
     df: DataFrame, key: str = "id", test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split`` by each row's key alone: sizes are approximate, but no row ever changes side."""
+    """Add ``split`` by the key alone: sizes are approximate, but no row ever changes side."""
     return df.withColumn("split", _side(_draw(key, "split", seed) < _draw_below(test_share)))
 
 

@@ -42,9 +42,13 @@ def measure_models(rows: DataFrame, stored: DataFrame, spec: DatasetSpec) -> Dat
                 F.count("*").alias("n"), F.sum("confidence").alias("confidence")
             )
         )
-        confidence = cells.groupBy("position").agg(F.expr("sum(confidence) / sum(n) AS mean_confidence"))
-        scores = weighted_metrics(cells, label, ["position"], weight="n").join(confidence, "position")
-        result = result.union(conform(scores.join(store.positions(spark, group), "position"), _SCORES))
+        mean_confidence = (F.sum("confidence") / F.sum("n")).alias("mean_confidence")
+        scores = (
+            weighted_metrics(cells, label, ["position"], weight="n")
+            .join(cells.groupBy("position").agg(mean_confidence), "position")
+            .join(store.positions(spark, group), "position")
+        )
+        result = result.union(conform(scores, _SCORES))
     return result
 
 

@@ -27,7 +27,8 @@ def load_model(
 ) -> ModelVersion | None:
     """A model of the lake by name and version or stage; without a name, the default model."""
     snapshot = lake.snapshot()
-    versions, stored = snapshot.read(tables.MODEL_VERSIONS), snapshot.read(tables.stored_models(spec))
+    versions = snapshot.read(tables.MODEL_VERSIONS)
+    stored = snapshot.read(tables.stored_models(spec))
     if name is None:
         return store.load_default(versions, stored, spec)
     return store.load(versions, stored, spec, name, version, stage)
@@ -45,11 +46,14 @@ def score_table(lake: Lake, rows: DataFrame, served: ModelVersion, spec: Dataset
         tx.overwrite(tables.scored_rows(spec), _scored(rows, served, spec))
 
 
-def _unanswered(tx: Transaction, calls: DataFrame, endpoint: str, *answers: tables.Table) -> DataFrame:
+def _unanswered(
+    tx: Transaction, calls: DataFrame, endpoint: str, *answers: tables.Table
+) -> DataFrame:
+    """The endpoint's requests that none of the ``answers`` tables has, copies included."""
     calls = calls.where(F.col("endpoint") == endpoint).select("request_id", "records")
     for table in answers:
         calls = calls.join(tx.read(table).select("request_id").distinct(), "request_id", "anti")
-    return requests.once_each(calls)
+    return calls
 
 
 def answer_single_requests(
@@ -62,11 +66,12 @@ def answer_single_requests(
     """Respond once to each single-record request: ``ok``, ``invalid`` or ``no_model``."""
     with lake.transaction() as tx:
         valid = requests.rejection(spec).isNull() & (F.size("records") == 1)
-        rows = _unanswered(tx, calls, "single", tables.SINGLE_RESPONSES).select(
+        judged = _unanswered(tx, calls, "single", tables.SINGLE_RESPONSES).select(
             "request_id",
             F.when(valid, "ok" if served else "no_model").otherwise("invalid").alias("status"),
             F.when(valid, F.get("records", 0)).alias("record"),
         )
+        rows = requests.once_each(judged)
         if served:
             rows = _scored(rows.select("request_id", "status", "record.*"), served, spec)
             rows = rows.withColumn("model_used", F.when(F.col("status") == "ok", served.name))
@@ -84,11 +89,15 @@ def answer_batch_requests(
     """Answer every record of a list request, or set the whole request aside with the reason."""
     with lake.transaction() as tx:
         reason = requests.rejection(spec)
+        if not served:
+            reason = F.coalesce(reason, F.lit("no_model"))
         open_ = _unanswered(tx, calls, "batch", tables.BATCH_RESPONSES, tables.REJECTED_REQUESTS)
-        judged = open_.withColumn("reason", reason if served else F.coalesce(reason, F.lit("no_model")))
-        tx.append(tables.REJECTED_REQUESTS, judged.where(F.col("reason").isNotNull()))
+        # Copies are judged alike, so only the records of accepted requests have to be shuffled.
+        rejected = open_.select("request_id", reason.alias("reason")).dropna().distinct()
+        tx.append(tables.REJECTED_REQUESTS, rejected)
         if served:
-            answers = _scored(requests.records(judged.where("reason IS NULL"), spec), served, spec)
+            accepted = requests.once_each(open_.where(reason.isNull()))
+            answers = _scored(requests.records(accepted, spec), served, spec)
             stamped = answers.withColumn("scored_at", F.lit(now or datetime.now(UTC)))
             tx.append(tables.BATCH_RESPONSES, stamped)
 
@@ -117,10 +126,11 @@ def replay_traffic(
     )
     result = conform(requests.records(routed.where("load_id IS NULL"), spec), schema)
     keys = list(registry.VERSION)
-    for group in store.load_in_groups(stored.join(routed.select(*keys).distinct(), keys, "semi"), spec):
+    in_use = stored.join(routed.select(*keys).distinct(), keys, "semi")
+    for group in store.load_in_groups(in_use, spec):
         share = routed.join(store.positions(calls.sparkSession, group), keys)
-        models = [saved.model for saved in group]
-        scored = with_routed_prediction(requests.records(share, spec), models, F.col("position"), spec)
+        records, models = requests.records(share, spec), [saved.model for saved in group]
+        scored = with_routed_prediction(records, models, F.col("position"), spec)
         # Computed group by group, so that only one group's models are in use at a time.
         answers = conform(scored.withColumnRenamed("model_name", "model_used"), schema)
         result = result.union(checkpoint(answers))

@@ -75,5 +75,5 @@ def rescore_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_accuracy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's accuracy, estimated from a thousand curated plots."""
-    curated, stored = read_table(spark, data_dir, CURATED), read_table(spark, data_dir, STORED_MODELS)
+    curated, stored = (read_table(spark, data_dir, table) for table in (CURATED, STORED_MODELS))
     return evaluate.estimate_accuracy(curated, stored, FOREST)

@@ -47,6 +47,6 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Production regression's answers after all requests have streamed in."""
     lake = working_copy(spark, data_dir, tables.MODEL_VERSIONS, STORED_MODELS)
     if served := serve.load_model(lake, FOREST, FOREST.model_name(LOGISTIC_REGRESSION)):
-        calls = read_table(spark, data_dir, REQUESTS)
-        replay(in_order(calls, "received_at"), lambda s: jobs.answer_requests(lake, s, served, FOREST))
+        slices = in_order(read_table(spark, data_dir, REQUESTS), "received_at")
+        replay(slices, lambda s: jobs.answer_requests(lake, s, served, FOREST))
     return lake.read(tables.RECORD_ANSWERS)

@@ -25,6 +25,9 @@ from coppice.sources.frames import conform, empty_frame, parse_schema
 from coppice.tables import Table
 
 _SEQUENCE, _BUCKET = "write_number", "bucket"
+# The kinds of write that bring rows, and those that hide the earlier rows of their keys.
+_BRINGING, _REPLACING = ("adopt", "append", "upsert"), ("upsert", "delete")
+MAX_REPLACING_WRITES = 32
 
 
 class ConcurrentChange(RuntimeError):
@@ -62,12 +65,12 @@ class Snapshot:
             flag: The name of an extra column: true for rows written here, false for adopted ones.
         """
         parts = [part for part in self._parts(table) if since is None or part["number"] > since]
-        rows = self._scan(table, parts, ("adopt", "append", "upsert"), only)
+        rows = self._scan(table, parts, _BRINGING, only)
         if rows is None:
             return empty_frame(self.spark, table.schema + (f", {flag} boolean" if flag else ""))
         oldest = min(part["number"] for part in parts if part["kind"] != "delete")
         later = [part for part in parts if part["number"] > oldest]
-        replaced = self._scan(table, later, ("upsert", "delete"), only)
+        replaced = self._scan(table, later, _REPLACING, only)
         if replaced is not None:
             cutoffs = replaced.groupBy(*table.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
             same_key = [F.col(f"kept.{name}") == F.col(f"cut.{name}") for name in table.key]
@@ -78,7 +81,9 @@ class Snapshot:
     def _parts(self, table: Table) -> list[dict]:
         return self._state["tables"].get(table.name, [])
 
-    def _scan(self, table: Table, parts: list[dict], kinds: Sequence[str], only) -> DataFrame | None:
+    def _scan(
+        self, table: Table, parts: list[dict], kinds: Sequence[str], only: Sequence[int] | None
+    ) -> DataFrame | None:
         """One scan per kind of write, however many folders there are of it."""
         scans = []
         for kind in kinds:
@@ -107,11 +112,11 @@ class Transaction(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, state: dict):
         super().__init__(spark, root, state)
-        self._writes: list[tuple[str, Future]] = []
+        self._writes: list[tuple[Table, Future]] = []
 
     def read(self, table: Table, **options) -> DataFrame:
-        for name, write in self._writes:
-            if name == table.name:
+        for written, write in self._writes:
+            if written.name == table.name:
                 write.result()
         return super().read(table, **options)
 
@@ -146,6 +151,13 @@ class Transaction(Snapshot):
         # Keeping the number tells readers of ``since`` that no row is new.
         self._write(table, "append", rows, number, rebalance=True)
 
+    def compact_often_replaced(self) -> None:
+        """Compact the tables written here whose readers would have too many changes to apply."""
+        for table in {table for table, _ in self._writes}:
+            replacing = [part for part in self._parts(table) if part["kind"] in _REPLACING]
+            if len(replacing) > MAX_REPLACING_WRITES:
+                self.compact(table)
+
     def wait(self) -> None:
         """Block until all writes so far are done, and raise the first failure."""
         wait([write for _, write in self._writes])
@@ -172,9 +184,8 @@ class Transaction(Snapshot):
             rows = rows.hint("rebalance", *map(F.col, buckets))
         if buckets:
             rows = rows.sortWithinPartitions(_BUCKET, table.cluster_by)
-        writer = rows.write.partitionBy(*buckets)
-        write = in_background(self.spark, lambda: writer.parquet(f"{self.root}/{table.name}/{path}"))
-        self._writes.append((table.name, write))
+        writer, folder = rows.write.partitionBy(*buckets), f"{self.root}/{table.name}/{path}"
+        self._writes.append((table, in_background(self.spark, lambda: writer.parquet(folder))))
 
 
 class Lake:

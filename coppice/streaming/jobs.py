@@ -105,7 +105,8 @@ def measure_runs(
         tx.upsert(matrix, changed)
         touched = tx.read(matrix, since=before).select("run_id").distinct()
         cells = tx.read(matrix).join(touched, "run_id", "semi")
-        tx.upsert(tables.RUN_METRICS, metrics.weighted_metrics(cells, spec.label, ["run_id"], "n_rows"))
+        current = metrics.weighted_metrics(cells, spec.label, ["run_id"], weight="n_rows")
+        tx.upsert(tables.RUN_METRICS, current)
 
     counts = metrics.confusion_counts(predictions, spec.label, ["run_id"])
     return sink.start_exactly_once(lake, "run_metrics", counts, write, "update", every)
@@ -141,5 +142,6 @@ def answer_requests(
         # Reading a stateful micro-batch twice would update its state twice.
         serve.answer_records(tx, checkpoint(batch), served, spec)
 
-    first_seen = requests.once_each(calls.where(F.size("records") > 0).select("request_id", "records"))
+    with_records = calls.where(F.size("records") > 0).select("request_id", "records")
+    first_seen = requests.once_each(with_records)
     return sink.start_exactly_once(lake, "answers", first_seen, write, every=every)

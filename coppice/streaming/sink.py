@@ -43,7 +43,8 @@ def start_exactly_once(
     """Like ``start``, with one transaction per micro-batch.
 
     Spark repeats a micro-batch after a stop. Its number is committed together with its rows, so a
-    repeat is recognised and writes nothing.
+    repeat is recognised and writes nothing. Tables that it keeps replacing rows of are compacted
+    now and then, so that reading them does not slow down with the age of the stream.
     """
     mark = f"stream:{name}"
 
@@ -54,6 +55,7 @@ def start_exactly_once(
                 batch.write.format("noop").mode("append").save()
                 return
             write(tx, batch)
+            tx.compact_often_replaced()
             tx.marks[mark] = batch_id
 
     return start(lake, name, stream, handle, mode, every)

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import pytest
+
 from coppice import FOREST, tables
 from coppice.plans import curate
-from coppice.plans.ingest import ingest, reopen_feeds
+from coppice.plans.ingest import UnfitRows, ingest, reopen_feeds
 from coppice.queries import feed, layers
 from coppice.queries.common import CURATED, RAW, working_copy
 from tests.builders import at, cells, envelope, frame, plot, response
@@ -64,6 +66,16 @@ def test_unfit_rows_are_quarantined_and_still_take_their_batch(lake):
     assert quarantined.first().cells[-1] == "extra"
 
 
+def test_a_strict_ingestion_stores_all_or_nothing(lake):
+    responses = [response(1, envelope(1, cells())), response(2, envelope(2, cells() + [0]))]
+    with pytest.raises(UnfitRows, match="too_many_cells"):
+        _ingest(lake, *responses, strict=True)
+    assert lake.read(RAW).isEmpty() and lake.read(tables.INGEST_LOG).isEmpty()
+    _ingest(lake, *responses)
+    _ingest(lake, response(3, envelope(3, cells())), strict=True)
+    assert _pairs(lake.read(RAW), "batch") == [(1,), (3,)]
+
+
 def test_new_ids_avoid_all_ids_in_use(lake):
     _seed(lake, RAW, [plot(3, batch=9)])
     _seed(lake, CURATED, [plot(2**40, batch=8)])

@@ -102,6 +102,18 @@ def test_compaction_keeps_the_rows_and_makes_none_new(spark, lake):
     assert lake.read(ROWS, since=newest).isEmpty()
 
 
+def test_only_a_table_that_is_often_replaced_compacts_itself(spark, lake, monkeypatch):
+    monkeypatch.setattr("coppice.sources.lake.MAX_REPLACING_WRITES", 2)
+    for value in "abc":
+        with lake.transaction() as tx:
+            tx.upsert(NOTES, _rows(spark, (1, value), (ord(value), value)))
+            tx.append(ROWS, _rows(spark, (1, value)))
+            tx.compact_often_replaced()
+    assert _content(lake.read(NOTES)) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
+    assert len({Path(file).parent for file in lake.read(NOTES).inputFiles()}) == 1
+    assert len({Path(file).parent for file in lake.read(ROWS).inputFiles()}) == 3
+
+
 def test_one_batch_is_read_from_one_bucket(spark, lake):
     with lake.transaction() as tx:
         tx.append(ROWS, _rows(spark, *((batch, "x") for batch in range(40))))

@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import StorageLevel
+from pyspark.ml import classification
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from coppice import FOREST, DatasetSpec
@@ -14,6 +17,7 @@ from coppice.models import boosting, forest, store
 from coppice.models.boosting import fit_gradient_boosting
 from coppice.models.candidates import fit_candidates
 from coppice.models.forest import fit_random_forest
+from coppice.models.mllib import feature_vectors, fit_estimator
 from coppice.models.scoring import with_prediction
 from coppice.models.training_set import training_set
 from coppice.operators.sampling import class_sizes
@@ -21,7 +25,7 @@ from coppice.queries import training
 from coppice.queries.common import CURATED
 from coppice.sources.frames import read_table
 from tests.brute_force import answer
-from tests.builders import QUICK_CANDIDATES, frame, learnable_plots, plot
+from tests.builders import QUICK_CANDIDATES, frame, learnable_plots, plot, settings
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -117,6 +121,49 @@ def test_trees_do_not_depend_on_partitioning(spark, monkeypatch):
         assert fit_both(replace(train, rows=scattered)) == in_one_piece
 
 
+def test_trees_are_the_same_if_every_cached_block_is_lost(spark, monkeypatch):
+    rows = frame(spark, CURATED, learnable_plots(120))
+
+    def fit_both(train):
+        models = fit_random_forest(train, n_trees=3, max_depth=3), fit_gradient_boosting(train, 4)
+        return [_stored(model) for model in models]
+
+    monkeypatch.setattr(boosting, "_ITERATIONS_PER_CACHE", 2)
+    with training_set(rows, FOREST, class_sizes(rows, FOREST.label)) as train:
+        undisturbed = fit_both(train)
+    # Nothing is cached any more, and the rows now come in many blocks that are taken one by one.
+    monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK", StorageLevel.NONE)
+    monkeypatch.setattr(forest, "_SPLITS_AT_A_TIME", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert fit_both(train) == undisturbed
+
+
+@pytest.mark.parametrize(
+    ("estimator", "options", "labels"),
+    [
+        ("RandomForestClassifier", {"numTrees": 5, "seed": 1}, [1, 2, 5]),
+        ("DecisionTreeClassifier", {"maxDepth": 3}, [1, 2, 5]),
+        ("LogisticRegression", {"maxIter": 5, "regParam": 0.1}, [2, 5]),
+    ],
+)
+def test_an_mllib_classifier_answers_as_it_does_in_mllib(spark, estimator, options, labels):
+    plots = [row for row in learnable_plots(200) if row["cover_type"] in labels]
+    rows, estimator = frame(spark, CURATED, plots), getattr(classification, estimator)(**options)
+    with training_set(rows, FOREST, class_sizes(rows, FOREST.label)) as train:
+        saved = store.ModelVersion("name", 1, fit_estimator(estimator, train))
+        vectors = feature_vectors(train)
+        expected = estimator.fit(vectors).transform(vectors).select(vector_to_array("probability"))
+        expected = np.array([row[0] for row in expected.collect()])
+    model = store.load_version(store.to_frame(spark, saved, FOREST), FOREST, "name", 1).model
+    actual = model.probabilities([pa.array([row[n] for row in plots]) for n in FOREST.features])
+    assert actual.T == pytest.approx(expected)
+
+
+def test_a_classifier_without_a_saved_form_is_refused_before_it_is_fitted(spark):
+    with pytest.raises(TypeError, match="NaiveBayes"):
+        fit_estimator(classification.NaiveBayes(), train=None)
+
+
 def _newton_tree(x, gradient, curvature, rows, depth) -> np.ndarray:
     """The greedy tree's value for each row, by trying every split; the first wins a tie."""
 

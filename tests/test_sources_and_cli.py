@@ -98,6 +98,8 @@ def test_the_command_line_from_landing_to_answers(spark, odd_dir, lake, tmp_path
     text_files.land_responses(frame(spark, tables.FEED_RESPONSES, [response(1, envelope(4, cells()))]), landing)
     cli.main(["cycle", lake.root, landing, "--no-training"])
     cli.main(["repair", lake.root])
+    cli.main(["retrain", lake.root])
+    assert capsys.readouterr().out.count('"n_rows": 1, "retrained": false') == 3
     cli.main(["compact", lake.root, CURATED.name])
     cli.main(["show", lake.root, CURATED.name, "--output", export])
     with pytest.raises(SystemExit, match="no such model"):
