@@ -9,8 +9,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also takes "1d", "1f", "NaN", "inf" and hexadecimal floats.
-_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# Spark's cast checks the grammar, but also takes "1d", "1f", "NaN", "inf" and hexadecimal floats.
+_DECIMAL_CHARACTERS = r"\A[0-9 .eE+-]+\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 
@@ -25,8 +25,9 @@ def nan_to_null(number: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite ASCII decimal, outer spaces allowed, as a double; anything else is null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # This remainder is the number itself, or NaN for an infinity; a test would parse it twice.
+    return nan_to_null(number % float("inf"))
 
 
 def parse_int32(text: Column) -> Column:

@@ -17,31 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources import files
 
-# Lets adaptive execution split a hot join key even where that costs the next step a shuffle.
-_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_TUNING = {
+    # Lets adaptive execution split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets a longer method; wide checks and models then run unfused but compiled.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session in UTC with skew handling on and the web UI off; ``settings`` take precedence."""
+    """A tuned session in UTC with the web UI off; ``settings`` take precedence."""
     defaults = {
         "spark.app.name": "coppice",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        _SKEW_SETTING: "true",
+        **_TUNING,
     }
     builder = SparkSession.builder.config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_hot_join_keys(spark: SparkSession) -> None:
-    """Turn skew handling on in a session that was built elsewhere and has not chosen."""
-    if spark.conf.get(_SKEW_SETTING, None) is None:
-        spark.conf.set(_SKEW_SETTING, "true")
+def tune(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the tuning that it has not chosen for itself."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:

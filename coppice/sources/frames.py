@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coppice.session import split_hot_join_keys
+from coppice.session import tune
 from coppice.sources import files
 from coppice.tables import Table
 
@@ -29,7 +29,7 @@ def read_table(
     Name a ``spread_by`` column ahead of costly per-row work: a table too small to give every core
     a row group of its own is then spread over the cores. Larger tables are never shuffled.
     """
-    split_hot_join_keys(spark)
+    tune(spark)
     path = table_path(data_dir, table)
     df = spark.read.schema(table.schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.session import in_background, scratch_folder, split_hot_join_keys
+from coppice.session import in_background, scratch_folder, tune
 from coppice.sources import files
 from coppice.sources.frames import conform, empty_frame, parse_schema
 from coppice.tables import Table
@@ -196,7 +196,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        split_hot_join_keys(spark)
+        tune(spark)
         self.spark, self.root = spark, files.qualified(spark, root)
         self._buckets = buckets
         self._version = 0

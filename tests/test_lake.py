@@ -122,5 +122,14 @@ def test_one_batch_is_read_from_one_bucket(spark, lake):
     assert "EqualTo(batch,11)" in plan
 
 
+def test_a_foreign_session_is_tuned_but_keeps_its_own_choices(spark):
+    skew, limit = session._TUNING
+    other = spark.newSession()
+    other.conf.unset(skew)
+    other.conf.set(limit, "5000")
+    session.tune(other)
+    assert (other.conf.get(skew), other.conf.get(limit)) == ("true", "5000")
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert session.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
