@@ -18,6 +18,11 @@ def lookup_side(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     out. So the side is computed once and measured: it is broadcast if it is small, and else joined
     by a shuffle in which adaptive execution splits hot keys.
     """
+    return measured(df, max_bytes)[0]
+
+
+def measured(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, int]:
+    """:func:`lookup_side` together with its number of rows."""
     if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
         raise TypeError("only a table of plain columns can be measured")
     side = checkpoint(df)
@@ -26,8 +31,8 @@ def lookup_side(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
         (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
         start=F.lit(8 * (len(df.columns) + 1)).cast("bigint"),
     )
-    size = side.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(side) if size <= max_bytes else side
+    n_rows, size = side.agg(F.count("*"), F.sum(row_bytes)).first()
+    return F.broadcast(side) if (size or 0) <= max_bytes else side, n_rows
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -7,29 +7,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same in every process."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -39,7 +40,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -51,5 +52,5 @@ def publish(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a file appear whole or not at all. Returns False if ``path`` is already taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_bytes(spark, draft, content)
-    system, location = _locate(spark, path)
-    return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
+    system, location = locate(spark, path)
+    return not system.exists(location) and system.rename(locate(spark, draft)[1], location)
