@@ -95,6 +95,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.lengths)
 
+    def strings(self) -> pa.Array:
+        spans = zip(self.starts.tolist(), (self.starts + self.lengths).tolist())
+        return pa.array([self.data[a:b].decode(errors="replace") for a, b in spans], pa.string())
+
     def remaining(self) -> np.ndarray:
         """For each word, the number of words from it to the end of its text."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
@@ -141,8 +145,8 @@ def seen_before(values: pa.Array) -> np.ndarray:
     return ~run_starts(np.maximum.accumulate(codes))
 
 
-def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+def list_array(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(values))
 
 
 def pack(records: np.ndarray) -> bytes:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import arrays
@@ -146,7 +146,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name. A text that is null or has no letter, and any text under a model without languages, is
     ``und`` with score 0 and null bits. Input columns of these three names are replaced.
     """
-    spark = docs.sparkSession
+    return with_fields(docs, language_of(F.col("text"), model))
+
+
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """The three results of :func:`identify_language` as one struct."""
+    spark = SparkSession.active()
     prepare(spark)
     shared = spark.sparkContext.broadcast(model)
 
@@ -154,9 +159,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         return _identify(shared.value, texts, has_letter)
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     # Keeps a later filter from being pushed down as a second evaluation.
-    return with_fields(docs, identify.asNondeterministic()("text", has_letter))
+    return identify.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 
 
 def _identify(model: LanguageModel, texts: pa.Array, has_letter: pa.Array) -> pa.StructArray:

@@ -9,11 +9,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.llm import urls
+from coppice.llm.decontamination import find_contamination
 from coppice.llm.language import identify_language, train_language_model
+from coppice.llm.licenses import NOTICES, scan_licenses, templates_of
 from coppice.llm.minhash import MinHash, near_duplicate_classes
+from coppice.llm.mixing import Mixture, select_mixture
+from coppice.llm.ngram_model import train_and_score
+from coppice.llm.quality_classifier import score_quality, train_quality_model
+from coppice.llm.quality_rules import apply_quality_rules
 from coppice.llm.repeats import remove_repeats
+from coppice.llm.runtime import workspace
 from coppice.session import tune
 
+# Labels with the phrases whose every verbatim place is reported.
+BASE_PHRASES = (
+    ("cc-by", "cc by"),
+    ("gpl", "general public license"),
+    ("reserved", "all rights reserved"),
+)
+URL_RULES = (
+    (urls.BLOCK, "net", "/"),
+    (urls.ALLOW, "example.net", "/en/"),
+    (urls.BLOCK, "example.com", "/de/"),
+    (urls.ALLOW, "org", "/fr/"),
+)
+# The first half of the sources is web text, and the rest is books and reference works.
+_DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}
+TRAINING_MIXTURE = Mixture(
+    domains={f"src{n}": domain for domain, numbers in _DOMAIN_SOURCES.items() for n in numbers},
+    weights={
+        ("web",): 50,
+        ("books",): 30,
+        ("reference",): 20,
+        ("*", "en"): 4,
+        ("*", "de"): 2,
+        ("*", "fr"): 2,
+        ("*", "es"): 2,
+    },
+    share=0.8,
+    max_epochs=2,
+)
+
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     tune(spark)
@@ -43,6 +80,94 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned without the held-out quarter's labels."""
+    docs, held_out = read(spark, sf_dir, "documents"), in_fold(4, 2)
+    model = train_quality_model(docs, read(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's license labels, and where the base phrases stand in it verbatim."""
+    templates = templates_of(spark, [*BASE_PHRASES, *NOTICES])
+    scanned = scan_licenses(read(spark, sf_dir, "documents"), templates)
+    phrases = [phrase for _, phrase in BASE_PHRASES]
+    base = F.filter("matches", lambda m: m.template.isin(phrases) & (F.size(m.places) > 0))
+    places = F.flatten(base["places"])
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document lie in ten consecutive words of a benchmark item."""
+    found = find_contamination(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict under the host rules and a list of URLs that a crawl found unusable.
+
+    A URL is listed if any fetch of it was blank or reserved all rights, so that its other
+    spellings and fetches are blocked too.
+    """
+    pages = read(spark, sf_dir, "pages")
+    unusable = F.coalesce("html", F.lit("")).rlike(r"(?i)\A\s*\z|all rights reserved")
+    entries = urls.rule_entries(spark, URL_RULES).union(urls.url_entries(pages.where(unusable)))
+    judged = urls.filter_urls(pages.select("page_id", "url"), entries)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every use of a document in a mix of 80% of the corpus's size at the training weights."""
+    return select_mixture(read(spark, sf_dir, "documents"), TRAINING_MIXTURE)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it passes two fixed rules and the adaptive ones."""
+    judged = apply_quality_rules(read(spark, sf_dir, "documents"))
+    base_failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("passed")).alias("kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under models that have not seen the held-out seventh."""
+    held_out = in_fold(7, 2)
+    with workspace(spark, "ngram-model") as work:
+        model, scores = train_and_score(read(spark, sf_dir, "documents"), ~held_out, work.folder)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language under a model that has not seen the held-out fifth."""
     docs = read(spark, sf_dir, "documents").withColumn("held_out", in_fold(5, 0))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm import arrays
-from coppice.llm.runtime import identified, let, map_batches, workspace
+from coppice.llm.runtime import SPACED_WORD, identified, let, map_batches, unused_name, workspace
 from coppice.llm.suffix_index import Layout, SuffixIndex
 from coppice.operators.bounded import lookup_side
 from coppice.session import checkpoint
@@ -94,6 +94,21 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, n_batches: int = 4) -
     )
 
 
+def strip_repeats(docs: DataFrame, min_length: int = 100, n_batches: int = 4) -> DataFrame:
+    """``docs`` with the ``kept_text`` of :func:`remove_repeats` as their ``text``.
+
+    A document that loses all its words goes; one that had none to lose stays.
+    """
+    docs, name = identified(docs), unused_name(docs)
+    found = repeated_spans(docs, min_length, n_batches).withColumnRenamed("spans", name)
+    spans = F.col(name)
+    kept = let(F.col("text").cast("binary"), lambda data: _without_characters(data, spans))
+    cut = docs.join(found, "doc_id", "left").withColumn(
+        "text", F.when(spans.isNull(), F.col("text")).otherwise(kept)
+    )
+    return cut.where(spans.isNull() | F.col("text").rlike(SPACED_WORD)).drop(name)
+
+
 def seeds_by_document(seeds: DataFrame, crowd: int = 1_000) -> DataFrame:
     """Each document's distinct seeds, marked ``crowded`` if over ``crowd`` share their prefix.
 

@@ -87,9 +87,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    return "_" * (1 + max(map(len, df.columns), default=0))
+
+
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have the same names."""
-    holder = "_fields" + "_" * max(map(len, df.columns), default=0)
+    holder = unused_name(df)
     held = df.withColumn(holder, fields)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
@@ -110,7 +115,7 @@ def write_table(
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller has itself created, under a random name, in this run."""
+    """Delete a folder that the caller has itself created in this run."""
     system, location = files.locate(spark, folder)
     system.delete(location, True)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +48,11 @@ def by_id(df: DataFrame, key: str = "doc_id") -> dict:
     found = {row[key]: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def spaced_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
