@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
+from coppice.operators.copies import one_per_key
 from coppice.operators.ordered import with_preceding
 from coppice.spec import DatasetSpec
 
@@ -45,7 +46,10 @@ def rejection(spec: DatasetSpec) -> Column:
 
 
 def once_each(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
+    """Drop the copies. A stream remembers every id; of a table only repeated rows are shuffled."""
+    if requests.isStreaming:
+        return requests.dropDuplicates(["request_id"])
+    return one_per_key(requests, "request_id")
 
 
 def records(requests: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -70,7 +70,8 @@ def test_each_kind_of_body(spark):
     rows = '"data":[[1]]'
     kinds = {
         "invalid_json": [None, "", " ", "<html>", "{'data':[]}", '{"a":NaN}', '{"a":01}', '{"a":1,}']
-        + ["{}{}", "{},{}", "{} x", '{}],"x":[{}', '{"a":"\n"}', '{"data":[[1]', '{"data":"x"} x'],
+        + ["{}{}", "{},{}", "{} x", '{}],"x":[{}', '{"a":"\n"}', '{"data":[[1]', '{"data":"x"} x']
+        + [f'{{"batch_number":1,{rows}}},{{}}],"x":[0', '1,2],"x":[0', '{"a":[01.5]}', '{"a":[1.]}'],
         "not_object": ["[1,2]", "null", "7", '"warming up"', '""', "true", f"[{{{rows}}}]"],
         "bad_data": [f'{{"data":{d}}}' for d in ['"x"', '""', '"[[1]]"', "0", "false", "{}", "[1]"]]
         + ['{"data":[null]}', '{"data":[[1],2]}', '{"data":[""]}', '{"data":[{}]}'],
@@ -108,7 +109,7 @@ def _triage_in_python(body: str) -> tuple:
 def test_damaged_bodies_are_judged_as_a_strict_parser_does(spark):
     chance, bodies = random.Random(3), []
     for _ in range(4000):
-        body = list(chance.choice(['{"batch_number":12,"data":[[1,"a"],[null]]}', '{"data":[[]],"batch_number":"3"}']))
+        body = list(chance.choice(['{"batch_number":12,"data":[[1,"a"],[null,0.5,2e1]]}', '{"data":[[]],"batch_number":"3"}']))
         for _ in range(chance.randint(1, 3)):
             position = chance.randrange(len(body) + 1)
             body[position : position + chance.randrange(3)] = chance.choice(["", *'[]{},:"\\ 0-.eé\n', "null"])
