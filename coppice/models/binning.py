@@ -1,6 +1,6 @@
-"""Training rows as cached blocks of bin numbers, from which both tree learners count.
+"""Training rows as cached blocks of bin numbers, from which boosting sums its gradients.
 
-A tree learner only needs sums per node and bin. Each partition adds up its own rows and only the
+A shallow tree only needs sums per node and bin. Each partition adds up its own rows and only the
 sums travel, so the traffic of a pass does not grow with the rows in a partition.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +20,18 @@ from pyspark.sql import functions as F
 from coppice.models.model import Preprocessor
 from coppice.models.training_set import TrainingSet
 from coppice.operators.features import measure
-from coppice.operators.sampling import sample_rows
+from coppice.operators.ordered import with_preceding
 from coppice.session import ship_package
 
 # The most partitions whose sums one task, or the application itself, is asked to merge.
 MAX_FAN_IN = 64
 
-_ROWS_FOR_EDGES = 20_000
-
 
 class Block(NamedTuple):
-    """Some rows: their bins by column, their class positions, and a random number for each."""
+    """Some rows: their bins by column, and their class positions."""
 
     bins: np.ndarray
     labels: np.ndarray
-    draws: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -85,47 +83,44 @@ class Bins:
         local += [np.where(f < 0, b, f) - a for f, a, b in zip(ones, offsets, offsets[1:])]
         return (np.array(local) + self.starts[:-1, None]).astype(self.low.dtype)
 
-    def sides(self, block: Block) -> np.ndarray:
-        """The rows that split ``b`` sends left, at ``2b``, and right, at ``2b + 1``, as bits."""
-        sides = []
-        for column, low, high in zip(self.column, self.low, self.high):
-            right = np.packbits((block.bins[column] >= low) & (block.bins[column] <= high))
-            sides += [~right, right]
-        return np.array(sides)
-
-
-def fit_bins(train: TrainingSet, n_bins: int, seed: int) -> Bins:
-    """Cut each measure at its quantiles. A sample places the edges; all rows fill the bins."""
-    sample = sample_rows(train.rows, _ROWS_FOR_EDGES, seed=seed, n_rows=train.n_rows)
-    columns = sample.select(*map(measure, train.spec.measures)).toArrow().columns
-    fitted = train.preprocessor
-    edges = []
-    for column, mean, scale in zip(columns, fitted.means, fitted.scales):
-        values = (column.to_numpy() - mean) / scale
-        distinct = np.unique(values)
-        below = np.quantile(values, np.arange(1, n_bins) / n_bins, method="lower")
-        after = distinct.searchsorted(distinct if len(distinct) <= n_bins else below)
-        after = np.unique(after[after < len(distinct) - 1])
-        edges.append((distinct[after] + distinct[after + 1]) / 2)
+
+def fit_bins(train: TrainingSet, n_bins: int) -> Bins:
+    """Cut each measure at its exact quantiles over all rows, or between all of its few values.
+
+    Values are counted and ranked in parallel; at most ``2 * n_bins`` rows per measure come back.
+    """
+    values = F.posexplode(F.array(*map(measure, train.spec.measures))).alias("measure", "value")
+    counted = train.rows.select(values).groupBy("measure", "value").count()
+    sums = {"rows_below": F.col("count"), "values_below": F.lit(1)}
+    placed = with_preceding(counted, ["measure"], ["value"], sums)
+    quantile = F.expr(f"rows_below * {n_bins} div {train.n_rows}").alias("quantile")
+    rank = F.least("values_below", F.lit(n_bins)).alias("rank")
+    ranges = placed.groupBy("measure", quantile, rank).agg(F.min("value"), F.max("value")).collect()
+
+    fitted, edges = train.preprocessor, []
+    for index, (mean, scale) in enumerate(zip(fitted.means, fitted.scales)):
+        own = sorted(row for row in ranges if row.measure == index)
+        few = own[-1].rank < n_bins
+        cuts = [(a[-1], b[-2]) for a, b in pairwise(own) if few or a.quantile != b.quantile]
+        edges.append(((np.array(cuts).reshape(-1, 2) - mean) / scale).mean(axis=1))
     return Bins.of(edges, fitted)
 
 
-def binned_blocks(train: TrainingSet, bins: Bins, seed: int) -> RDD[Block]:
+def binned_blocks(train: TrainingSet, bins: Bins) -> RDD[Block]:
     """The training rows in blocks. An RDD, because a learner runs a short job per pass on them."""
     ship_package(train.rows.sparkSession)
     spec, classes = train.spec, train.classes
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *features, labels, draws = batch.columns
+            *features, labels = batch.columns
             labels = np.searchsorted(classes, labels.to_numpy()).astype(np.int16)
-            block = Block(bins.encode(features), labels, draws.to_numpy().astype(np.uint64))
+            block = Block(bins.encode(features), labels)
             yield pa.record_batch([pa.array([pickle.dumps(block)])], ["block"])
 
     rows = train.rows.select(
         *(measure(name).alias(name) for name in spec.measures),
         *spec.categories,
         spec.label,
-        F.xxhash64(F.lit(f"bootstrap:{seed}"), "id").alias("_draw"),
     )
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))

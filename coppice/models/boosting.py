@@ -1,13 +1,11 @@
 """Multiclass gradient boosting on histograms.
 
 MLlib boosts two classes only. Boosting every class against the rest would take a pass over the data
-per class, tree and level: 3,150 passes for 7 classes and 150 iterations at depth 3. This takes 152.
+per class, tree and level: 3,150 passes for 7 classes and 150 iterations at depth 3. This takes 450.
 
 * The loss is the softmax log loss, and all classes grow their trees in the same pass.
 * A pass adds up the gradients per bin inside each partition, and only those sums are reduced.
-* The trees of consecutive iterations grow side by side, each one level ahead of the next. A pass
-  adds a level to all of them and so finishes one. Its upper splits were chosen a pass or two early;
-  its last splits and its leaves (Newton steps) use the exact current gradients.
+* A pass adds one level. All splits and leaves (Newton steps) use the current gradients.
 
 See Friedman, "Greedy Function Approximation: A Gradient Boosting Machine" (2001).
 """
@@ -17,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from operator import add
 from typing import NamedTuple
 
@@ -27,9 +26,9 @@ from coppice.models.binning import MAX_FAN_IN, Bins, Block, binned_blocks, fit_b
 from coppice.models.model import GRADIENT_BOOSTING, Model
 from coppice.models.training_set import TrainingSet
 from coppice.models.trees import Ensemble, Tree
-from coppice.operators.sampling import SEED
 
-_ITERATIONS_PER_CACHE = 15
+_ITERATIONS_PER_CACHE = 5
+MAX_HISTOGRAM_BYTES = 512 << 20
 _L2_PENALTY = 1.0
 # Gradients are summed as whole multiples of this. Such sums are exact in any order, so the model
 # does not depend on how the rows are partitioned.
@@ -56,23 +55,23 @@ def fit_gradient_boosting(
     n_iterations: int = 150,
     depth: int = 3,
     learning_rate: float = 0.1,
-    n_bins: int = 64,
-    seed: int = SEED,
+    n_bins: int = 255,
 ) -> Model:
-    """Boost one tree per class and iteration, starting from the class priors."""
-    if not 1 <= depth <= 4:
-        raise ValueError("depth must be 1 to 4: histograms grow with all unfinished trees' nodes")
+    """Boost one tree per class and iteration, starting from the class priors. Nothing is random."""
+    if not 1 <= depth <= 8:
+        raise ValueError("depth must be 1 to 8")
     n_classes = len(train.classes)
     priors = np.log([train.class_sizes[label] / train.n_rows for label in train.classes])
     if n_classes == 1:
         return Model(GRADIENT_BOOSTING, train.classes, train.preprocessor, priors)
     step = learning_rate * (n_classes - 1) / n_classes
 
-    bins = fit_bins(train, n_bins, seed)
-    blocks = binned_blocks(train, bins, seed).map(partial(_start, priors))
+    bins = fit_bins(train, n_bins)
+    if (n_bytes := 8 * n_classes * bins.size << depth) > MAX_HISTOGRAM_BYTES:
+        raise ValueError(f"each task would hold {n_bytes:,} bytes of sums: lower depth or n_bins")
+    blocks = binned_blocks(train, bins).map(partial(_start, priors))
     caches = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     finished: list[_Iteration] = []
-    growing: list[list[np.ndarray]] = []
     n_cached = 0
     try:
         while len(finished) < n_iterations:
@@ -80,19 +79,13 @@ def fit_gradient_boosting(
                 advanced = _advance(caches[-1], bins, finished[n_cached:])
                 caches.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
                 n_cached = len(finished)
-            if len(finished) + len(growing) < n_iterations:
-                growing.append([])
-            sums = _gradient_sums(_advance(caches[-1], bins, finished[n_cached:]), bins, growing)
+            current, levels = _advance(caches[-1], bins, finished[n_cached:]), []
+            for _ in range(depth):
+                splits, newton_steps = _best_splits(_gradient_sums(current, bins, levels), bins)
+                levels.append(splits)
+            finished.append(_Iteration(levels, step * newton_steps))
             while len(caches) > 1:
                 caches.pop(0).unpersist()
-
-            for position, levels in enumerate(growing):
-                others = tuple(2 + axis for axis in range(len(growing)) if axis != position)
-                splits, newton_steps = _best_splits(sums.sum(axis=others), bins)
-                levels.append(splits)
-                if len(levels) == depth:
-                    finished.append(_Iteration(levels, step * newton_steps))
-            growing = [levels for levels in growing if len(levels) < depth]
     finally:
         for cache in caches:
             cache.unpersist()
@@ -132,35 +125,31 @@ def _advance(blocks: RDD, bins: Bins, iterations: Sequence[_Iteration]) -> RDD:
     return blocks.map(advance)
 
 
-def _gradient_sums(blocks: RDD, bins: Bins, growing: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
-    """Gradient and curvature, by class, by the node in each growing tree, and by bin."""
-    shape = [1 << len(levels) for levels in growing]
-    n_cells, n_bins = math.prod(shape), bins.size
+def _gradient_sums(blocks: RDD, bins: Bins, levels: Sequence[np.ndarray]) -> np.ndarray:
+    """Gradient and curvature, by class, by node below ``levels``, and by bin."""
+    n_nodes, spans = 1 << len(levels), list(pairwise(bins.starts.tolist()))
 
     def summarise(partition: Iterable[_Scored]) -> Iterator[np.ndarray]:
         sums = None
         for block in partition:
             n_classes = len(block.scores)
             if sums is None:
-                sums = np.zeros((2, n_classes, n_cells * n_bins))
+                sums = np.zeros((2, n_classes, n_nodes, bins.size))
             odds = np.exp(block.scores - block.scores.max(axis=0), dtype=float)
             chance = odds / sum(odds)
             gradient = np.rint((chance - (block.labels == np.arange(n_classes)[:, None])) / _UNIT)
             curvature = np.rint(chance * (1 - chance) / _UNIT)
-            cell = np.zeros(chance.shape, np.intp)
-            for size, levels in zip(shape, growing):
-                cell = cell * size + _nodes(block, bins, levels)
-            for k, first_bin in enumerate(cell * n_bins):
-                for column in block.bins:
-                    slots = first_bin + column
-                    sums[0, k] += np.bincount(slots, gradient[k], n_cells * n_bins)
-                    sums[1, k] += np.bincount(slots, curvature[k], n_cells * n_bins)
+            nodes = _nodes(block, bins, levels) + n_nodes * np.arange(n_classes)[:, None]
+            for column, (start, end) in zip(block.bins, spans):
+                slots = (nodes * (end - start) + (column - start)).ravel()
+                for total, amounts in zip(sums[..., start:end], (gradient, curvature)):
+                    total += np.bincount(slots, amounts.ravel(), total.size).reshape(total.shape)
         if sums is not None:
             yield sums
 
     sums = blocks.mapPartitions(summarise)
     n_stages = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MAX_FAN_IN))
-    return sums.treeReduce(add, depth=n_stages).reshape(2, -1, *shape, n_bins) * _UNIT
+    return sums.treeReduce(add, depth=n_stages) * _UNIT
 
 
 def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from coppice.spec import DatasetSpec
 
 Fit = Callable[[TrainingSet], Model]
 
-# In this order, which also settles ties in accuracy.
+# In this order, which also settles ties in accuracy. A candidate is named by its model type; to try
+# one type with several settings, add a colon and any label.
 CANDIDATES: Mapping[str, Fit] = {
     LOGISTIC_REGRESSION: fit_logistic_regression,
     RANDOM_FOREST: fit_random_forest,
@@ -34,6 +37,21 @@ BASELINE: Mapping[str, Fit] = {LOGISTIC_REGRESSION: fit_logistic_regression}
 _FEW_ROWS_PER_CORE = 1_000_000
 
 
+def model_type_of(candidate: str) -> str:
+    return candidate.partition(":")[0]
+
+
+def settings_of(fit: Fit) -> dict[str, str]:
+    """The plain values that a candidate is fitted with, defaults and an estimator's included."""
+    values = {}
+    for argument in getattr(fit, "args", ()):
+        if isinstance(argument, Params):
+            values["estimator"] = type(argument).__name__
+            values |= {param.name: value for param, value in argument.extractParamMap().items()}
+    values |= {name: option.default for name, option in inspect.signature(fit).parameters.items()}
+    return {name: str(v) for name, v in values.items() if isinstance(v, int | float | str)}
+
+
 @dataclass(frozen=True)
 class Fitted:
     """Models by candidate name, and all ``rows`` with the ``split`` that they were fitted by."""

@@ -5,7 +5,10 @@ All three model types share one form, which is saved as one row of the ``stored_
 * A row's features are its standardised measures, then one indicator per known category.
 * A class's score is its intercept, plus its weights times the features, plus its number in the leaf
   that the row reaches in every tree.
-* Probabilities are the scores over their sum for a random forest, and else their softmax.
+* Probabilities are the scores over their sum for a random forest, and else their softmax. A
+  support vector machine only has scores.
+
+A classifier that this form cannot express is a saved MLlib ``pipeline`` behind the same features.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from coppice.spec import DatasetSpec
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
 GRADIENT_BOOSTING = "gradient_boosting"
+LINEAR_SVM = "linear_svm"
+PIPELINE = "pipeline"
 MODEL_TYPES = (LOGISTIC_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING)
 
 _VALUES_PER_BLOCK = 1 << 20
@@ -76,6 +81,12 @@ class Model:
     intercepts: np.ndarray
     weights: np.ndarray | None = None
     trees: Ensemble = field(default_factory=Ensemble)
+    pipeline: str | None = None
+
+    @property
+    def has_probabilities(self) -> bool:
+        """If not, ``probabilities`` only ranks the classes."""
+        return self.model_type != LINEAR_SVM
 
     @property
     def n_bytes(self) -> int:
@@ -121,13 +132,17 @@ class Model:
             **{column: list(values) for column, values in known},
             "intercepts": self.intercepts.tolist(),
             "weights": [] if self.weights is None else self.weights.tolist(),
+            "packed_trees": self.trees.packed if self.trees.is_large else None,
+            "n_packed_nodes": self.trees.n_nodes if self.trees.is_large else None,
+            "pipeline": self.pipeline,
         }
         columns = {key: pa.array([value], schema.field(key).type) for key, value in plain.items()}
-        trees = pa.ListArray.from_arrays([0, len(self.trees)], self._trees_to_arrow())
-        return pa.table(columns | {"trees": trees}).cast(schema)
+        listed = () if self.trees.is_large else self.trees
+        trees = pa.ListArray.from_arrays([0, len(listed)], self._trees_to_arrow(listed))
+        return pa.table(columns | {"trees": trees}).select(schema.names).cast(schema)
 
-    def _trees_to_arrow(self) -> pa.Array:
-        nodes = Tree.concatenate(self.trees, len(self.classes))
+    def _trees_to_arrow(self, trees: Sequence[Tree]) -> pa.Array:
+        nodes = Tree.concatenate(trees, len(self.classes))
         leaves = pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum(nodes.is_leaf)]).astype(np.int32) * len(self.classes),
             nodes.leaf[nodes.is_leaf].ravel(),
@@ -135,7 +150,7 @@ class Model:
         )
         splits = [nodes.feature, nodes.threshold, nodes.left, nodes.right]
         return pa.ListArray.from_arrays(
-            list(accumulate((len(tree.feature) for tree in self.trees), initial=0)),
+            list(accumulate((len(tree.feature) for tree in trees), initial=0)),
             pa.StructArray.from_arrays(
                 [*(pa.array(values, mask=nodes.is_leaf) for values in splits), leaves],
                 ["feature", "threshold", "left_node", "right_node", "leaf"],
@@ -148,13 +163,15 @@ class Model:
         plain = row.drop_columns("trees").to_pylist()[0]
         known = [plain[tables.vocabulary_column(name)] for name in spec.categories]
         weights = np.array(plain["weights"], float)
+        listed = _trees_from_arrow(row["trees"][0].values, len(plain["classes"]))
         return cls(
             plain["model_type"],
             plain["classes"],
             Preprocessor(plain["means"], plain["scales"], known),
             np.array(plain["intercepts"], float),
             weights if weights.size else None,
-            _trees_from_arrow(row["trees"][0].values, len(plain["classes"])),
+            Ensemble.unpack(plain["packed_trees"]) if plain["packed_trees"] else listed,
+            plain["pipeline"],
         )
 
 

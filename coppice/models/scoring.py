@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.text import class_name
+from coppice.models.mllib import with_pipeline_answer
 from coppice.models.model import RANDOM_FOREST, Model
 from coppice.operators.features import measure
 from coppice.session import ship_package
+from coppice.sources.frames import has_column
 from coppice.spec import DatasetSpec
 
 MAX_BROADCAST_MODEL_BYTES = 1 << 30
@@ -28,7 +31,11 @@ def with_prediction(df: DataFrame, model: Model, spec: DatasetSpec) -> DataFrame
     """Add ``prediction``, its ``prediction_label``, and its probability as ``confidence``.
 
     All three are null for a row that lacks a measure. Category columns may be null or absent.
+    The confidence is always null under a model that gives no probabilities.
     """
+    if model.pipeline:
+        inputs = dict(zip(spec.features, [*map(measure, spec.measures), *_categories(df, spec)]))
+        return _labelled(with_pipeline_answer(df, inputs, model, spec), df.columns, spec)
     linear = model.weights is not None and not model.trees and model.model_type != RANDOM_FOREST
     if linear and model.weights.size <= _MAX_INLINE_WEIGHTS:
         return _labelled(_with_linear_answer(df, model, spec), df.columns, spec)
@@ -39,6 +46,17 @@ def with_routed_prediction(
     df: DataFrame, models: Sequence[Model], position: Column, spec: DatasetSpec
 ) -> DataFrame:
     """Like ``with_prediction``, each row by the model at its ``position``, or by none if null."""
+    piped = [index for index, model in enumerate(models) if model.pipeline]
+    if not piped:
+        return _with_broadcast_models(df, models, position, spec)
+    others = df.where(~F.coalesce(position.isin(piped), F.lit(False)))
+    parts = [with_prediction(df.where(position == index), models[index], spec) for index in piped]
+    return reduce(DataFrame.union, parts, _with_broadcast_models(others, models, position, spec))
+
+
+def _with_broadcast_models(
+    df: DataFrame, models: Sequence[Model], position: Column, spec: DatasetSpec
+) -> DataFrame:
     size = sum(model.n_bytes for model in models)
     if size > MAX_BROADCAST_MODEL_BYTES:
         raise ValueError(f"{size:,} bytes of models are too much to copy to every executor")
@@ -64,14 +82,15 @@ def _answer(models: Sequence[Model], positions: pa.Array, columns: Sequence[pa.A
         model, rows = models[position], np.flatnonzero(answered & (positions == position))
         probabilities = model.probabilities([column.take(rows) for column in columns])
         prediction[rows] = np.take(model.classes, probabilities.argmax(axis=0))
-        confidence[rows] = probabilities.max(axis=0)
-    fields = [pa.array(prediction, mask=~answered), pa.array(confidence, mask=~answered)]
+        confidence[rows] = probabilities.max(axis=0) if model.has_probabilities else np.nan
+    unsure = ~answered | np.isnan(confidence)
+    fields = [pa.array(prediction, mask=~answered), pa.array(confidence, mask=unsure)]
     return pa.StructArray.from_arrays(fields, ["prediction", "confidence"])
 
 
 def _categories(df: DataFrame, spec: DatasetSpec) -> list[Column]:
-    present = set(df.columns)
-    return [(F.col(n) if n in present else F.lit(None)).cast("string") for n in spec.categories]
+    columns = (F.col(name) if has_column(df, name) else F.lit(None) for name in spec.categories)
+    return [column.cast("string") for column in columns]
 
 
 def _with_linear_answer(df: DataFrame, model: Model, spec: DatasetSpec) -> DataFrame:
@@ -94,7 +113,8 @@ def _with_linear_answer(df: DataFrame, model: Model, spec: DatasetSpec) -> DataF
         scores[f"_s{k}"] = F.expr(" + ".join(terms))
     cases = " ".join(f"WHEN {score} THEN {label}" for score, label in zip(scores, model.classes))
     odds = " + ".join(f"exp({score} - _top)" for score in scores)
-    answer = F.expr(f"struct(CASE _top {cases} END AS prediction, 1 / ({odds}) AS confidence)")
+    confidence = f"1 / ({odds})" if model.has_probabilities else "double(NULL)"
+    answer = F.expr(f"struct(CASE _top {cases} END AS prediction, {confidence} AS confidence)")
     return (
         df.withColumns(inputs)
         .withColumns(scores)

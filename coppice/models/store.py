@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from coppice.models.model import Model
 from coppice.operators import registry
 from coppice.operators.bounded import collect_at_most
 from coppice.sources.frames import local_frame
+from coppice.sources.lake import Transaction
 from coppice.spec import DatasetSpec
 
 MAX_MODELS = 100_000
@@ -30,6 +34,15 @@ def to_frame(spark: SparkSession, saved: ModelVersion, spec: DatasetSpec) -> Dat
     return spark.createDataFrame(row, tables.stored_models(spec).schema)
 
 
+def save(tx: Transaction, saved: ModelVersion, spec: DatasetSpec) -> None:
+    """Add a model to a lake. An MLlib pipeline is copied there, out of the scratch folder."""
+    if saved.model.pipeline:
+        folder = f"{tx.root}/pipelines/{uuid.uuid4().hex}"
+        PipelineModel.load(saved.model.pipeline).save(folder)
+        saved = saved._replace(model=replace(saved.model, pipeline=folder))
+    tx.append(tables.stored_models(spec), to_frame(tx.spark, saved, spec))
+
+
 def _fetch(stored: DataFrame, spec: DatasetSpec) -> list[ModelVersion]:
     rows = stored.toArrow()
     keys = zip(rows["model_name"].to_pylist(), rows["model_version"].to_pylist())
@@ -75,7 +88,7 @@ def load_in_groups(
     Sizes are measured on the executors. A caller makes one pass over its rows per group.
     """
     known = " + ".join(["0", *(f"size({tables.vocabulary_column(c)})" for c in spec.categories)])
-    n_nodes = "aggregate(trees, 0L, (total, tree) -> total + size(tree))"
+    n_nodes = "aggregate(trees, coalesce(n_packed_nodes, 0L), (total, tree) -> total + size(tree))"
     size = F.expr(f"({n_nodes} + {known} + size(means)) * (size(classes) + 4) * 8").alias("n_bytes")
     sizes = collect_at_most(stored.select(*registry.VERSION, size), MAX_MODELS, "saved models")
 

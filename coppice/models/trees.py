@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 _SPLITS_PER_BYTE = 8
+_LEVELS_AT_A_TIME = 4
+# More nodes than this are stored and sent in packed form.
+_MANY_NODES = 100_000
 
 
 class Tree(NamedTuple):
@@ -36,19 +41,53 @@ class Tree(NamedTuple):
         spans = [slice(end - size, end) for end, size in zip(np.cumsum(sizes), sizes)]
         return Ensemble(Tree(*(array[span] for array in self)) for span in spans)
 
-    def children(self) -> tuple[np.ndarray, int]:
-        """Node ``i`` leads to entry ``2i`` or ``2i + 1``, and a leaf to itself; and the depth."""
-        itself = np.arange(len(self.feature))
-        children = np.where(self.is_leaf, itself, [self.left, self.right]).T
-        depth, level = 0, itself[:1]
-        while (level := level[~self.is_leaf[level]]).size:
-            depth, level = depth + 1, np.unique(children[level])
-        return children.ravel(), depth
+    def pack(self) -> bytes:
+        """A few bytes per node: only what a split or a leaf uses is kept, and compressed."""
+        splits = [array[~self.is_leaf] for array in self[:4]]
+        arrays = [self.is_leaf, *splits, self.leaf[self.is_leaf]]
+        content = io.BytesIO()
+        np.savez(content, *arrays)
+        return content.tell().to_bytes(8) + pa.compress(content.getvalue(), "zstd", asbytes=True)
+
+    @staticmethod
+    def unpack(packed: bytes) -> Tree:
+        content = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+        is_leaf, *splits, leaves = np.load(io.BytesIO(content)).values()
+
+        def at(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+            full = np.zeros((len(nodes), *values.shape[1:]), values.dtype)
+            full[nodes] = values
+            return full
+
+        return Tree(*(at(~is_leaf, array) for array in splits), is_leaf, at(is_leaf, leaves))
+
+    def links(self) -> np.ndarray:
+        """Node ``i`` leads to entry ``2i`` or ``2i + 1``, and a leaf to itself."""
+        itself = np.arange(len(self.feature), dtype=np.int32)
+        return np.where(self.is_leaf, itself, [self.left, self.right]).T.ravel()
 
 
 class Ensemble(tuple):
     """Trees whose leaves add up."""
 
+    @classmethod
+    def unpack(cls, packed: Sequence[bytes]) -> Ensemble:
+        trees = cls(map(Tree.unpack, packed))
+        trees.packed = list(packed)
+        return trees
+
+    @cached_property
+    def packed(self) -> list[bytes]:
+        return [tree.pack() for tree in self]
+
+    @property
+    def n_nodes(self) -> int:
+        return sum(len(tree.feature) for tree in self)
+
+    @property
+    def is_large(self) -> bool:
+        return self.n_nodes > _MANY_NODES
+
     @property
     def n_bytes(self) -> int:
         return sum(array.nbytes for tree in self for array in tree)
@@ -69,26 +108,31 @@ class Ensemble(tuple):
         evaluators = []
         for tree in self:
             rows = np.where(tree.is_leaf, 0, np.searchsorted(self.used_features, tree.feature))
+            rows = rows.astype(np.int32)
             small = np.count_nonzero(~tree.is_leaf) <= _SPLITS_PER_BYTE
             evaluators.append((_by_table if small else _by_descent)(tree, rows))
         return evaluators
 
     def __reduce__(self):
-        return Ensemble, (tuple(self),)
+        return (Ensemble.unpack, (self.packed,)) if self.is_large else (Ensemble, (tuple(self),))
 
 
 def _by_descent(tree: Tree, value_rows: np.ndarray) -> Callable:
-    """Move all rows down the tree together, one level at a time."""
-    children, depth = tree.children()
+    """Move all rows down the tree together, one level at a time, until each is at a leaf."""
+    children = tree.links()
 
     def add(values: np.ndarray, scores: np.ndarray) -> None:
         n_rows = values.shape[1]
-        flat, starts, rows = values.ravel(), value_rows * n_rows, np.arange(n_rows)
-        node = np.zeros(n_rows, np.intp)
-        for _ in range(depth):
-            goes_right = flat.take(starts.take(node) + rows) > tree.threshold.take(node)
-            node = children.take(2 * node + goes_right)
-        scores += tree.leaf.take(node, axis=0).T
+        flat, rows = values.ravel(), np.arange(n_rows)
+        node, reached = np.zeros(n_rows, np.intp), np.zeros(n_rows, np.intp)
+        while len(rows):
+            for _ in range(_LEVELS_AT_A_TIME):
+                value = flat.take(value_rows.take(node) * n_rows + rows)
+                node = children.take(2 * node + (value > tree.threshold.take(node)))
+            reached[rows] = node
+            moving = np.flatnonzero(~tree.is_leaf.take(node))
+            rows, node = rows.take(moving), node.take(moving)
+        scores += tree.leaf.take(reached, axis=0).T
 
     return add
 
@@ -101,10 +145,10 @@ def _by_table(tree: Tree, value_rows: np.ndarray) -> Callable:
     splits = np.flatnonzero(~tree.is_leaf)
     bit = np.zeros(len(tree.feature), np.intp)
     bit[splits] = np.arange(len(splits))[::-1]
-    children, depth = tree.children()
+    children = tree.links()
     outcomes = np.arange(1 << len(splits))
     node = np.zeros_like(outcomes)
-    for _ in range(depth):
+    for _ in splits:
         node = children[2 * node + (outcomes >> bit[node] & 1)]
     tables = [(k, table) for k, table in enumerate(tree.leaf[node].T.copy()) if table.any()]
     tests = list(zip(value_rows[splits].tolist(), tree.threshold[splits].tolist()))

@@ -46,6 +46,16 @@ def candidates(runs: DataFrame) -> DataFrame:
     return scored.where(F.col("accuracy").isNotNull()).drop("params", "metrics")
 
 
+def rank_experiment(runs: DataFrame, experiment: str) -> DataFrame:
+    """An experiment's runs that logged an accuracy; ``place`` is 1 plus those that beat it."""
+    own = finished(runs).where(parameter("experiment") == experiment)
+    own = own.withColumn("shortfall", -metric("accuracy")).where(F.col("shortfall").isNotNull())
+    ties = own.groupBy("shortfall").count()
+    ahead = with_preceding(ties, [], ["shortfall"], sums={"ahead": F.col("count")})
+    places = ahead.select("shortfall", (F.col("ahead") + 1).cast("int").alias("place"))
+    return own.join(places, "shortfall").drop("shortfall")
+
+
 def _standing() -> list[Column]:
     """Best first: the highest accuracy, then the earlier candidate, then the lower run id."""
     return [(-F.col("accuracy")).alias("negated"), F.col("candidate_order"), F.col("run_id")]

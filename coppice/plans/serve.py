@@ -135,3 +135,26 @@ def replay_traffic(
         answers = conform(scored.withColumnRenamed("model_name", "model_used"), schema)
         result = result.union(checkpoint(answers))
     return result
+
+
+class ProductionModel:
+    """Follows a name's Production version through promotions; a model is loaded once per switch."""
+
+    def __init__(self, registry_lake: Lake, spec: DatasetSpec, name: str):
+        self._lake, self._spec, self._name = registry_lake, spec, name
+        self._registry_write: int | None = None
+        self._served: ModelVersion | None = None
+
+    def __call__(self) -> ModelVersion:
+        """The version in Production now. The registry is only read if it has been written."""
+        snapshot = self._lake.snapshot()
+        latest_write = snapshot.last_write(tables.MODEL_VERSIONS)
+        if self._served is None or latest_write != self._registry_write:
+            version = registry.find_version(snapshot.read(tables.MODEL_VERSIONS), self._name)
+            if self._served is None or self._served.version != version:
+                stored = snapshot.read(tables.stored_models(self._spec))
+                self._served = store.load_version(stored, self._spec, self._name, version)
+            self._registry_write = latest_write
+        if self._served is None:
+            raise LookupError(f"{self._name} has no saved model in Production")
+        return self._served

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice import tables
-from coppice.models.model import LOGISTIC_REGRESSION
-from coppice.plans import serve
+from coppice.models.model import GRADIENT_BOOSTING, LOGISTIC_REGRESSION
+from coppice.plans import release, serve
 from coppice.queries.common import CURATED, PREDICTIONS, RAW, REQUESTS, STORED_MODELS, working_copy
+from coppice.session import scratch_folder
 from coppice.sources.frames import read_table
 from coppice.sources.lake import Lake
 from coppice.spec import FOREST
 from coppice.streaming import jobs
 from coppice.streaming.replay import in_order, replay
 
+_PROMOTED_AT = datetime(2026, 3, 16, tzinfo=UTC)
+
 
 def stream_feed_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table that results from streaming the whole feed into an empty lake."""
@@ -49,4 +55,28 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     if served := serve.load_model(lake, FOREST, FOREST.model_name(LOGISTIC_REGRESSION)):
         slices = in_order(read_table(spark, data_dir, REQUESTS), "received_at")
         replay(slices, lambda s: jobs.answer_requests(lake, s, served, FOREST))
-    return lake.read(tables.RECORD_ANSWERS)
+    return lake.read(tables.RECORD_ANSWERS).drop("model_version")
+
+
+def stream_score_across_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of one running scorer while the newest boosted model replaces the oldest."""
+    models, answers = working_copy(spark, data_dir, STORED_MODELS), Lake.scratch(spark)
+    name = FOREST.model_name(GRADIENT_BOOSTING)
+    stored = models.read(STORED_MODELS).where(F.col("model_name") == name)
+    oldest, newest = stored.agg(F.min("model_version"), F.max("model_version")).first()
+    if oldest is not None:
+        release.register_saved(models, stored)
+        release.move_to_production(models, name, oldest)
+        calls, landing = read_table(spark, data_dir, REQUESTS), scratch_folder(spark, "requests")
+        calls.where(F.col("received_at") < F.lit(_PROMOTED_AT)).write.parquet(landing)
+        arriving = spark.readStream.schema(REQUESTS.schema).parquet(landing)
+        in_production = serve.ProductionModel(models, FOREST, name)
+        scorer = jobs.answer_requests(answers, arriving, in_production, FOREST, every="1 second")
+        try:
+            scorer.processAllAvailable()
+            release.move_to_production(models, name, newest)
+            calls.write.mode("append").parquet(landing)
+            scorer.processAllAvailable()
+        finally:
+            scorer.stop()
+    return answers.read(tables.RECORD_ANSWERS)

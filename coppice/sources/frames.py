@@ -43,11 +43,18 @@ def parse_schema(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def has_column(df: DataFrame, name: str) -> bool:
+    """Whether ``name`` resolves in ``df`` as Spark would resolve it: by default in any case."""
+    if name in df.columns:
+        return True
+    recased = name.lower() in map(str.lower, df.columns)
+    return recased and df.sparkSession.conf.get("spark.sql.caseSensitive").lower() != "true"
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; those ``df`` lacks are null."""
-    present = set(df.columns)
     columns = [
-        f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
+        f"CAST({f'`{field.name}`' if has_column(df, field.name) else 'NULL'} "
         f"AS {field.dataType.simpleString()}) AS `{field.name}`"
         for field in parse_schema(schema)
     ]

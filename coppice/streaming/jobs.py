@@ -6,7 +6,7 @@ one writer at a time; give each job its own lake, or restart the one that loses
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,13 +134,22 @@ def track_production(lake: Lake, runs: DataFrame, every: str | None = None) -> S
 
 
 def answer_requests(
-    lake: Lake, calls: DataFrame, served: ModelVersion, spec: DatasetSpec, every: str | None = None
+    lake: Lake,
+    calls: DataFrame,
+    served: ModelVersion | Callable[[], ModelVersion],
+    spec: DatasetSpec,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Answer every valid record once, however late a copy of its request comes."""
+    """Answer every valid record once, however late a copy of its request comes.
+
+    ``served`` is a fixed model, or is asked for one before each micro-batch: with a
+    ``serve.ProductionModel`` the stream follows promotions. If that has no model the stream stops,
+    and answers the waiting requests when it is started again.
+    """
 
     def write(tx: Transaction, batch: DataFrame) -> None:
         # Reading a stateful micro-batch twice would update its state twice.
-        serve.answer_records(tx, checkpoint(batch), served, spec)
+        serve.answer_records(tx, checkpoint(batch), served() if callable(served) else served, spec)
 
     with_records = calls.where(F.size("records") > 0).select("request_id", "records")
     first_seen = requests.once_each(with_records)

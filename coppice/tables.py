@@ -15,12 +15,14 @@ class Table:
         schema: Columns in Spark's DDL.
         key: The columns by which rows are replaced.
         cluster_by: An integer column that readers filter on; files are bucketed and sorted by it.
+        unique: A column that tells apart the rows of one ``cluster_by`` value.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     cluster_by: str | None = None
+    unique: str | None = None
 
 
 def _value_columns(spec: DatasetSpec) -> str:
@@ -32,7 +34,7 @@ def _value_columns(spec: DatasetSpec) -> str:
 def _layer(spec: DatasetSpec, layer: str, stamp: str) -> Table:
     lineage = "response_id bigint, row_pos int"
     schema = f"id bigint, {_value_columns(spec)}, batch bigint, {stamp} timestamp, {lineage}"
-    return Table(f"{spec.name}_{layer}", schema, key=("batch",), cluster_by="batch")
+    return Table(f"{spec.name}_{layer}", schema, key=("batch",), cluster_by="batch", unique="id")
 
 
 def raw(spec: DatasetSpec) -> Table:
@@ -65,6 +67,10 @@ QUARANTINE = Table(
     "response_id bigint, row_pos int, column_name string, batch bigint, reason string, "
     "cells array<string>",
 )
+CURATION_LOG = Table(
+    "curation_log",
+    "load_day date, batch bigint, new_rows bigint, raw_rows bigint, curated_rows bigint",
+)
 BATCH_COUNTS = Table(
     "batch_counts",
     "batch bigint, raw_rows bigint, complete_rows bigint, first_ingested_at timestamp, "
@@ -78,6 +84,7 @@ TRAINING_RUNS = Table(
     "started_at timestamp, status string, params map<string,string>, metrics map<string,double>",
     key=("run_id",),
 )
+EXPERIMENTS = Table("experiments", "experiment string, created_at timestamp")
 TRAINED_BATCHES = Table("trained_batches", "model_prefix string, batch bigint", ("model_prefix",))
 MODEL_VERSIONS = Table(
     "model_versions",
@@ -147,7 +154,8 @@ def stored_models(spec: DatasetSpec) -> Table:
         "stored_models",
         "model_name string, model_version bigint, model_type string, classes array<int>, "
         f"means array<double>, scales array<double>, {vocabularies}intercepts array<double>, "
-        f"weights array<array<double>>, trees array<array<{node}>>",
+        f"weights array<array<double>>, trees array<array<{node}>>, "
+        "packed_trees array<binary>, n_packed_nodes bigint, pipeline string",
     )
 
 
@@ -179,7 +187,7 @@ BATCH_RESPONSES = Table(
 RECORD_ANSWERS = Table(
     "record_answers",
     "request_id bigint, record_index int, prediction int, prediction_label string, "
-    "confidence double, model_used string",
+    "confidence double, model_used string, model_version bigint",
 )
 REJECTED_REQUESTS = Table("rejected_requests", "request_id bigint, reason string")
 REJECTED_RECORDS = Table("rejected_records", "request_id bigint, record_index int, errors string")
@@ -205,7 +213,9 @@ def lake_tables(spec: DatasetSpec) -> dict[str, Table]:
         FEED_ENDS,
         QUARANTINE,
         BATCH_COUNTS,
+        CURATION_LOG,
         TRAINING_RUNS,
+        EXPERIMENTS,
         TRAINED_BATCHES,
         MODEL_VERSIONS,
         stored_models(spec),

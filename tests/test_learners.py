@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,19 @@ from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from coppice import FOREST, DatasetSpec
-from coppice.models import boosting, forest, store
+from coppice import FOREST, DatasetSpec, tables
+from coppice.models import boosting, forest, store, trees
+from coppice.models.binning import fit_bins
 from coppice.models.boosting import fit_gradient_boosting
 from coppice.models.candidates import fit_candidates
 from coppice.models.forest import fit_random_forest
 from coppice.models.mllib import feature_vectors, fit_estimator
-from coppice.models.scoring import with_prediction
+from coppice.models.model import Model, Preprocessor
+from coppice.models.scoring import predictions_of_all, with_prediction
 from coppice.models.training_set import training_set
 from coppice.operators.sampling import class_sizes
+from coppice.plans import serve
+from coppice.plans.train import train_and_register
 from coppice.queries import training
 from coppice.queries.common import CURATED
 from coppice.sources.frames import read_table
@@ -114,8 +119,7 @@ def test_trees_do_not_depend_on_partitioning(spark, monkeypatch):
     with training_set(rows, FOREST, class_sizes(rows, FOREST.label)) as train:
         in_one_piece = fit_both(train)
         # Many partitions, one of them empty, merged in two stages; and scores cached more often.
-        for module in (forest, boosting):
-            monkeypatch.setattr(module, "MAX_FAN_IN", 2)
+        monkeypatch.setattr(boosting, "MAX_FAN_IN", 2)
         monkeypatch.setattr(boosting, "_ITERATIONS_PER_CACHE", 2)
         scattered = train.rows.repartition(8, "aspect").union(train.rows.where("id < 0"))
         assert fit_both(replace(train, rows=scattered)) == in_one_piece
@@ -133,7 +137,6 @@ def test_trees_are_the_same_if_every_cached_block_is_lost(spark, monkeypatch):
         undisturbed = fit_both(train)
     # Nothing is cached any more, and the rows now come in many blocks that are taken one by one.
     monkeypatch.setattr(StorageLevel, "MEMORY_AND_DISK", StorageLevel.NONE)
-    monkeypatch.setattr(forest, "_SPLITS_AT_A_TIME", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert fit_both(train) == undisturbed
 
@@ -159,9 +162,68 @@ def test_an_mllib_classifier_answers_as_it_does_in_mllib(spark, estimator, optio
     assert actual.T == pytest.approx(expected)
 
 
-def test_a_classifier_without_a_saved_form_is_refused_before_it_is_fitted(spark):
-    with pytest.raises(TypeError, match="NaiveBayes"):
-        fit_estimator(classification.NaiveBayes(), train=None)
+def test_any_mllib_classifier_is_registered_reloaded_and_scored(spark, lake):
+    estimators = {
+        "bayes": classification.NaiveBayes(modelType="gaussian"),
+        "one_machine": classification.LinearSVC(maxIter=5),
+    }
+    rows = frame(spark, CURATED, [row for row in learnable_plots(200) if row["cover_type"] != 5])
+    with lake.transaction() as tx:
+        candidates = {name: partial(fit_estimator, e) for name, e in estimators.items()}
+        cycle = train_and_register(tx, rows, FOREST, candidates, experiment="trial")
+    logged = {run.model_type: run.params for run in lake.read(tables.TRAINING_RUNS).collect()}
+    assert logged["one_machine"].items() >= {"maxIter": "5", "experiment": "trial"}.items()
+    assert [row.experiment for row in lake.read(tables.EXPERIMENTS).collect()] == ["trial"]
+
+    models = [serve.load_model(lake, FOREST, FOREST.model_name(n), 1).model for n in estimators]
+    assert all(model.pipeline.startswith(lake.root) for model in models)
+    held_out = cycle.rows.where("split = 'test'")
+    answers = rows_of(predictions_of_all(held_out, models, FOREST, ["cover_type"]))
+    for position, name in enumerate(estimators):
+        own = [row for row in answers if row["position"] == position]
+        hits = [row["prediction"] == row["cover_type"] for row in own]
+        assert np.mean(hits) == pytest.approx(cycle.metrics[name]["accuracy"])
+        assert {row["confidence"] is None for row in own} == {name == "one_machine"}
+    odd = frame(spark, CURATED, [plot(1, slope=None), plot(2, soil_type=None)])
+    assert [row.prediction is None for row in with_prediction(odd, models[0], FOREST).collect()] == [True, False]
+
+
+def test_custom_candidates_reach_production_with_and_without_probabilities(spark, small_dir):
+    rows = rows_of(training.train_custom_candidates(spark, small_dir))
+    by_type = {name: [r for r in rows if r["model_type"] == name] for name in ("decision_tree", "linear_svm")}
+    best = max(by_type, key=lambda name: by_type[name][0]["accuracy"])
+    for (name, own), floor in zip(by_type.items(), (0.5, 0.4)):
+        hits = [row["prediction"] == row["cover_type"] for row in own if row["split"] == "test"]
+        assert (len(own), len(hits)) == (800, 160)
+        assert np.mean(hits) == pytest.approx(own[0]["accuracy"]) and np.mean(hits) >= floor
+        assert {row["confidence"] is None for row in own} == {name == "linear_svm"}
+        assert {row["stage"] for row in own} == {"Production" if name == best else "None"}
+
+
+def test_settings_are_compared_from_the_log(spark, small_dir):
+    runs = training.compare_learner_settings(spark, small_dir).orderBy("candidate_order").collect()
+    assert [run[4:9] for run in runs] == [
+        (0.01, 1000, None, None, None),
+        (1.0, 1000, None, None, None),
+        (None, None, 20, None, None),
+        (None, None, 200, None, None),
+        (None, None, None, 15, 0.1),
+        (None, None, None, 150, 0.1),
+    ]
+    for run in runs:
+        assert (run.experiment, run.seed, run.test_samples) == ("forest_cover_classification", 42, 160)
+        assert run.place == 1 + sum(other.accuracy > run.accuracy for other in runs)
+        assert run.accuracy >= (0.5 if run.candidate_order % 2 else 0.35)
+
+
+def test_bin_edges_are_the_quantiles_of_all_rows(spark, as_on_a_cluster):
+    plots = [plot(i, elevation=float(i * i), slope=float(i % 3 == 0) + (i == 7) * 5) for i in range(400)]
+    rows = frame(spark, CURATED, plots)
+    with training_set(rows, FOREST, class_sizes(rows, FOREST.label)) as train:
+        edges, fitted = fit_bins(train, 4).edges, train.preprocessor
+    elevation, aspect, slope = (edges[i] * fitted.scales[i] + fitted.means[i] for i in range(3))
+    assert elevation == pytest.approx([(i * i + (i - 1) ** 2) / 2 for i in (100, 200, 300)])
+    assert (list(aspect), list(slope)) == ([], pytest.approx([0.5, 3]))
 
 
 def _newton_tree(x, gradient, curvature, rows, depth) -> np.ndarray:
@@ -177,7 +239,7 @@ def _newton_tree(x, gradient, curvature, rows, depth) -> np.ndarray:
     return sum(_newton_tree(x, gradient, curvature, part, depth - 1) for part in (right, rows & ~right))
 
 
-@pytest.mark.parametrize(("depth", "n_iterations"), [(3, 1), (1, 4)])
+@pytest.mark.parametrize(("depth", "n_iterations"), [(3, 20), (1, 4)])
 def test_boosting_equals_exhaustive_newton_trees(spark, depth, n_iterations):
     random = np.random.default_rng(2)
     x, soils = random.integers(0, 30, (400, 2)).astype(float), random.choice(["a", "b", "c"], 400)
@@ -200,14 +262,48 @@ def test_boosting_equals_exhaustive_newton_trees(spark, depth, n_iterations):
     assert actual == pytest.approx(np.exp(scores) / np.exp(scores).sum(axis=0), abs=1e-5)
 
 
-def test_a_forest_is_bounded_and_its_leaves_are_class_shares(spark, small_dir):
+def _gini(labels, weights, side) -> float:
+    counts = np.bincount(labels[side], weights[side])
+    return counts.sum() - (counts**2).sum() / counts.sum()
+
+
+def test_every_split_of_a_tree_is_the_best_of_an_exhaustive_gini_search():
+    random = np.random.default_rng(4)
+    x, soils = random.integers(0, 12, (2, 400)) * [[1.0], [0.1]], random.choice(list("abcd"), 400)
+    labels = np.where(random.random(400) < 0.3, random.integers(0, 3, 400), (x[0] > 5) + 1 * (soils == "b"))
+    weights, fitted = random.poisson(1, 400), Preprocessor([0, 0], [1, 1], [["a", "b", "c"]])
+    part = forest.Part.of(fitted, [*map(pa.array, x), pa.array(soils)], labels, 3)
+    tree = forest.grow_tree(part, weights, fitted.width, random)
+
+    x, waiting = np.vstack([x, soils == np.c_[["a", "b", "c"]]]), [(0, weights > 0)]
+    while waiting:
+        node, rows = waiting.pop()
+        sides = [rows & (column > value) for column in x for value in np.unique(column[rows])[:-1]]
+        assert tree.is_leaf[node] == (len(set(labels[rows])) == 1 or not sides)
+        if tree.is_leaf[node]:
+            counts = np.bincount(labels[rows], weights[rows], 3)
+            assert tree.leaf[node] == pytest.approx(counts / counts.sum())
+            continue
+        right = rows & (x[tree.feature[node]] > tree.threshold[node])
+        impurities = [_gini(labels, weights, s) + _gini(labels, weights, rows & ~s) for s in [right, *sides]]
+        assert impurities[0] == pytest.approx(min(impurities))
+        waiting += [(tree.left[node], rows & ~right), (tree.right[node], right)]
+
+
+def test_trees_grow_with_their_rows_up_to_the_documented_bound(spark, small_dir, monkeypatch):
     rows = read_table(spark, small_dir, CURATED)
     with training_set(rows, FOREST, class_sizes(rows, FOREST.label)) as train:
-        model = fit_random_forest(train, n_trees=6, max_depth=6, min_split_share=0.25)
-    assert len({tuple(tree.feature) for tree in model.trees}) == 6
-    for tree in model.trees:
-        assert tree.children()[1] <= 6 and np.count_nonzero(~tree.is_leaf) <= 4 * 6
-        assert tree.leaf[tree.is_leaf].sum(axis=1) == pytest.approx(1)
+        model, bounded = (fit_random_forest(train, 6, max_rows) for max_rows in (800, 100))
+    assert len({tuple(tree.feature) for tree in model.trees}) == len(bounded.trees) == 6
+    for tree, small in zip(model.trees, bounded.trees):
+        assert small.is_leaf.sum() <= 100 < tree.is_leaf.sum()
+        assert (tree.leaf[tree.is_leaf].max(axis=1) == 1).mean() > 0.98
+
+    monkeypatch.setattr(trees, "_MANY_NODES", 0)
+    packed = model.to_arrow(FOREST, "name", 1)
+    assert packed["trees"].to_pylist() == [[]]
+    columns = [column.combine_chunks() for column in rows.select(*FOREST.features).toArrow().columns]
+    assert (Model.from_arrow(packed, FOREST).probabilities(columns) == model.probabilities(columns)).all()
 
 
 def test_one_class_or_one_row_is_no_error(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import cache
 
 import pyarrow.parquet as pq
@@ -12,8 +13,8 @@ from coppice.models import scoring as model_scoring
 from coppice.models import store
 from coppice.plans import serve
 from coppice.queries import scoring, streams
-from coppice.queries.common import REQUESTS, STORED_MODELS, working_copy
-from coppice.sources.frames import read_table
+from coppice.queries.common import CURATED, REQUESTS, STORED_MODELS, working_copy
+from coppice.sources.frames import conform, read_table
 from tests.brute_force import answer, is_valid
 from tests.builders import frame, record, request
 from tests.comparison import assert_same_rows, rows_of
@@ -178,3 +179,35 @@ def test_scoring_shuffles_nothing_and_a_linear_model_needs_no_python(spark, odd_
             plan = df._jdf.queryExecution().executedPlan().toString()
             assert "Exchange" not in plan and plan.count("EvalPython") == (name == BOOSTED)
         assert answered.count() > 0
+
+
+def test_a_running_scorer_switches_to_the_promoted_version(spark, small_dir):
+    promoted_at = datetime(2026, 3, 16, tzinfo=UTC)
+    versions = [m["model_version"] for m in _table(small_dir, "stored_models") if m["model_name"] == BOOSTED]
+    expected = []
+    for id_, call in _requests(small_dir).items():
+        version = (min if call["received_at"].replace(tzinfo=UTC) < promoted_at else max)(versions)
+        expected += [
+            {"request_id": id_, "record_index": index, "model_used": BOOSTED, "model_version": version}
+            | answer(_model(small_dir, BOOSTED, version), item)
+            for index, item in enumerate(call["records"] or [])
+            if is_valid(item)
+        ]
+    assert len({row["model_version"] for row in expected}) == 2
+    assert_same_rows(rows_of(streams.stream_score_across_promotion(spark, small_dir)), expected)
+
+
+def test_without_a_saved_model_no_stream_is_scored(spark, empty_dir):
+    assert streams.stream_score_across_promotion(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("name", [LINEAR, BOOSTED])
+def test_columns_in_another_case_score_alike(spark, small_dir, name):
+    model = store.load_version(read_table(spark, small_dir, STORED_MODELS), FOREST, name, 2).model
+    plots = read_table(spark, small_dir, CURATED)
+    recased = plots.toDF(*(column.title() for column in plots.columns))
+    answers = [
+        conform(model_scoring.with_prediction(rows, model, FOREST), "id bigint, confidence double")
+        for rows in (plots, recased)
+    ]
+    assert_same_rows(*map(rows_of, answers))
