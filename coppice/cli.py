@@ -74,7 +74,7 @@ def _repair(lake: Lake, args: argparse.Namespace) -> None:
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
     """Rewrite a table that many small writes have left in pieces."""
     with lake.transaction() as tx:
-        tx.compact(_TABLES[args.table])
+        tx.compact(_TABLES[args.table], everything=True)
 
 
 def _score(lake: Lake, args: argparse.Namespace) -> None:

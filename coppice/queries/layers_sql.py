@@ -96,3 +96,15 @@ SELECT batch, count(*) AS raw_rows, count(*) FILTER ({COMPLETE}) AS complete_row
        count(DISTINCT ingested_at) > 1 AS reloaded
 FROM forest_raw GROUP BY batch
 """
+
+DAILY_CURATION = f"""
+WITH days AS (
+    SELECT CAST(timezone('UTC', ingested_at::TIMESTAMPTZ) AS DATE) AS load_day, batch,
+           count(*) AS new_rows, count(*) FILTER ({COMPLETE}) AS complete_rows
+    FROM forest_raw GROUP BY ALL
+)
+SELECT load_day, batch, new_rows,
+       CAST(sum(new_rows) OVER so_far AS BIGINT) AS raw_rows,
+       CAST(sum(complete_rows) OVER so_far AS BIGINT) AS curated_rows
+FROM days WINDOW so_far AS (PARTITION BY batch ORDER BY load_day)
+"""

@@ -5,6 +5,9 @@ deleted. Each write goes to a new folder, and a transaction ends by publishing a
 that lists the folders of every table. Readers follow the newest list: they never see half of a
 change, and a job that dies leaves only folders that no list names. Two jobs that start from the
 same list race for the next number, and the loser fails instead of storing its rows a second time.
+
+A table's small writes are merged as they pile up, so the list stays short. Merged rows keep the
+number of the write that brought them, and a reader that is behind still sees just what is new.
 """
 
 from __future__ import annotations
@@ -24,10 +27,13 @@ from coppice.sources import files
 from coppice.sources.frames import conform, empty_frame, parse_schema
 from coppice.tables import Table
 
-_SEQUENCE, _BUCKET = "write_number", "bucket"
+_SEQUENCE, _BUCKET, _FIRST_WRITTEN = "write_number", "bucket", "first_write_number"
 # The kinds of write that bring rows, and those that hide the earlier rows of their keys.
 _BRINGING, _REPLACING = ("adopt", "append", "upsert"), ("upsert", "delete")
-MAX_REPLACING_WRITES = 32
+MAX_SMALL_WRITES = 16
+_SMALL_BYTES = 64 << 20
+# Readers skip pages by their range of values, so this is about the least that they read of a file.
+_ROWS_PER_PAGE = 1_000
 
 
 class ConcurrentChange(RuntimeError):
@@ -65,18 +71,36 @@ class Snapshot:
             flag: The name of an extra column: true for rows written here, false for adopted ones.
         """
         parts = [part for part in self._parts(table) if since is None or part["number"] > since]
-        rows = self._scan(table, parts, _BRINGING, only)
+        rows = self._live_rows(table, parts, only)
         if rows is None:
             return empty_frame(self.spark, table.schema + (f", {flag} boolean" if flag else ""))
-        oldest = min(part["number"] for part in parts if part["kind"] != "delete")
-        later = [part for part in parts if part["number"] > oldest]
-        replaced = self._scan(table, later, _REPLACING, only)
-        if replaced is not None:
-            cutoffs = replaced.groupBy(*table.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
+        if since is not None:
+            rows = rows.where(F.col(_SEQUENCE) > since)
+        return (rows.withColumn(flag, F.col(_SEQUENCE) > 0) if flag else rows).drop(_SEQUENCE)
+
+    def _live_rows(
+        self, table: Table, parts: list[dict], only: Sequence[int] | None = None
+    ) -> DataFrame | None:
+        """The rows of ``parts`` that none of them has replaced, with the number of their write."""
+        rows = self._scan(table, parts, _BRINGING, only)
+        if rows is None:
+            return None
+        oldest = next(index for index, part in enumerate(parts) if part["kind"] != "delete")
+        cutoffs = self._cutoffs(table, parts[oldest + 1 :], only)
+        if cutoffs is not None:
             same_key = [F.col(f"kept.{name}") == F.col(f"cut.{name}") for name in table.key]
             older = F.col(f"kept.{_SEQUENCE}") < F.col(f"cut.{_SEQUENCE}")
             rows = rows.alias("kept").join(cutoffs.alias("cut"), [*same_key, older], "left_anti")
-        return (rows.withColumn(flag, F.col(_SEQUENCE) > 0) if flag else rows).drop(_SEQUENCE)
+        return rows
+
+    def _cutoffs(
+        self, table: Table, parts: list[dict], only: Sequence[int] | None = None
+    ) -> DataFrame | None:
+        """Each key that ``parts`` replace, with the last write that did."""
+        replaced = self._scan(table, parts, _REPLACING, only)
+        if replaced is None:
+            return None
+        return replaced.groupBy(*table.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
 
     def _parts(self, table: Table) -> list[dict]:
         return self._state["tables"].get(table.name, [])
@@ -95,9 +119,10 @@ class Snapshot:
                 scan = scan.withColumn(_SEQUENCE, F.lit(0).cast("bigint"))
             else:
                 base = f"{self.root}/{table.name}"
-                schema = f"{table.schema}, {_SEQUENCE} bigint, {_BUCKET} int"
+                schema = f"{table.schema}, {_FIRST_WRITTEN} bigint, {_SEQUENCE} bigint, {_BUCKET} int"
                 reader = self.spark.read.schema(schema).option("basePath", base)
                 scan = reader.parquet(*(f"{base}/{path}" for path in paths))
+                scan = scan.withColumn(_SEQUENCE, F.coalesce(_FIRST_WRITTEN, _SEQUENCE))
                 if only is not None and kind != "delete":
                     buckets = {value % self._state["buckets"] for value in only}
                     scan = scan.where(F.col(_BUCKET).isin(sorted(buckets)))
@@ -144,19 +169,52 @@ class Transaction(Snapshot):
         self._state["tables"][table.name] = []
         self._write(table, "append", rows)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as evenly sized files, without its replaced rows."""
-        rows, number = self.read(table), self.last_write(table)
-        self._state["tables"][table.name] = []
-        # Keeping the number tells readers of ``since`` that no row is new.
-        self._write(table, "append", rows, number, rebalance=True)
+    def compact(self, table: Table, everything: bool = False) -> None:
+        """Merge a table's recent small writes, or ``everything``, and drop their replaced rows.
+
+        An older write joins in only if it is small or not much larger than the rest together, so
+        a row is rewritten a logarithmic number of times. Each file gets its own range of the
+        cluster column.
+        """
+        self.wait()
+        parts = self._parts(table)
+        self._merge(table, 0 if everything else len(parts) - self._n_unsettled(table))
 
-    def compact_often_replaced(self) -> None:
-        """Compact the tables written here whose readers would have too many changes to apply."""
+    def _compact_piled_up(self) -> None:
         for table in {table for table, _ in self._writes}:
-            replacing = [part for part in self._parts(table) if part["kind"] in _REPLACING]
-            if len(replacing) > MAX_REPLACING_WRITES:
-                self.compact(table)
+            n_parts = len(self._parts(table))
+            if n_parts > MAX_SMALL_WRITES and (n := self._n_unsettled(table)) > MAX_SMALL_WRITES:
+                self._merge(table, n_parts - n)
+        self.wait()
+
+    def _n_unsettled(self, table: Table) -> int:
+        """How many of the table's last parts are worth merging."""
+        parts, total = self._parts(table), 0
+        for count, part in enumerate(reversed(parts)):
+            if "bytes" not in part:
+                base = "" if part["kind"] == "adopt" else f"{self.root}/{table.name}/"
+                part["bytes"] = files.size_in_bytes(self.spark, base + part["path"])
+            if part["bytes"] > max(2 * total, _SMALL_BYTES):
+                return count
+            total += part["bytes"]
+        return len(parts)
+
+    def _merge(self, table: Table, first: int) -> None:
+        """Put two parts in the place of those from ``first`` on: the keys replaced, and the rows."""
+        settled, merged = self._parts(table)[:first], self._parts(table)[first:]
+        rows = self._live_rows(table, merged)
+        if rows is None:
+            return
+        cutoffs, number = self._cutoffs(table, merged) if settled else None, merged[-1]["number"]
+        self._state["tables"][table.name] = settled
+        if cutoffs is not None:
+            self._store(table, "delete", cutoffs.withColumnRenamed(_SEQUENCE, _FIRST_WRITTEN), number)
+        rows = self._bucketed(table, rows.withColumnRenamed(_SEQUENCE, _FIRST_WRITTEN))
+        if table.cluster_by:
+            rows = rows.repartitionByRange(_BUCKET, *filter(None, [table.cluster_by, table.unique]))
+        else:
+            rows = rows.hint("rebalance")
+        self._store(table, "append", rows, number)
 
     def wait(self) -> None:
         """Block until all writes so far are done, and raise the first failure."""
@@ -164,27 +222,27 @@ class Transaction(Snapshot):
         for _, write in self._writes:
             write.result()
 
-    def _write(
-        self, table: Table, kind: str, rows: DataFrame, number: int | None = None, rebalance=False
-    ) -> None:
+    def _write(self, table: Table, kind: str, rows: DataFrame) -> None:
         if kind != "append" and not table.key:
             raise ValueError(f"{table.name} has no key to replace rows by")
-        if number is None:
-            number = self._state["writes"] = self._state["writes"] + 1
+        self._state["writes"] += 1
+        if kind != "delete":
+            rows = self._bucketed(table, conform(rows, table.schema))
+        self._store(table, kind, rows, self._state["writes"])
+
+    def _bucketed(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.cluster_by:
+            return rows
+        return rows.withColumn(_BUCKET, F.pmod(table.cluster_by, F.lit(self._state["buckets"])))
+
+    def _store(self, table: Table, kind: str, rows: DataFrame, number: int) -> None:
         path = f"{_SEQUENCE}={number}/attempt=a{uuid.uuid4().hex[:12]}"
         part = {"number": number, "kind": kind, "path": path}
         self._state["tables"][table.name] = [*self._parts(table), part]
-
-        buckets = [_BUCKET] if table.cluster_by and kind != "delete" else []
-        if kind != "delete":
-            rows = conform(rows, table.schema)
-        if buckets:
-            rows = rows.withColumn(_BUCKET, F.pmod(table.cluster_by, F.lit(self._state["buckets"])))
-        if rebalance:
-            rows = rows.hint("rebalance", *map(F.col, buckets))
-        if buckets:
-            rows = rows.sortWithinPartitions(_BUCKET, table.cluster_by)
-        writer, folder = rows.write.partitionBy(*buckets), f"{self.root}/{table.name}/{path}"
+        writer, folder = rows.write, f"{self.root}/{table.name}/{path}"
+        if table.cluster_by and kind != "delete":
+            writer = rows.sortWithinPartitions(_BUCKET, table.cluster_by).write.partitionBy(_BUCKET)
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         self._writes.append((table, in_background(self.spark, lambda: writer.parquet(folder))))
 
 
@@ -223,6 +281,7 @@ class Lake:
         finally:
             wait([write for _, write in transaction._writes])
         transaction.wait()
+        transaction._compact_piled_up()
         if json.dumps(state) != before:
             state["version"] += 1
             path = self._commit_path(state["version"])

@@ -3,10 +3,12 @@ from __future__ import annotations
 import pytest
 
 from coppice import FOREST, tables
+from coppice.operators.rows import delivered_cells
 from coppice.plans import curate
 from coppice.plans.ingest import UnfitRows, ingest, reopen_feeds
 from coppice.queries import feed, layers
 from coppice.queries.common import CURATED, RAW, working_copy
+from coppice.sources.lake import Lake
 from tests.builders import at, cells, envelope, frame, plot, response
 from tests.comparison import assert_same_rows, rows_of
 
@@ -84,7 +86,51 @@ def test_new_ids_avoid_all_ids_in_use(lake):
     _seed(lake, RAW, [plot(2**50, batch=7)])
     _ingest(lake, response(9, envelope(1, cells())))
     ids = dict(_pairs(lake.read(RAW), "id", "batch"))
-    assert len(ids) == 9 and ids[max(ids)] == 1 and sorted(ids)[1] > 2**40
+    assert len(ids) == 9 and sorted(ids)[1] > 2**40
+    # The id that the first row of batch 2 is due.
+    _seed(lake, RAW, [plot(2**40 + 1 + (4 << 30), batch=6)])
+    with pytest.raises(ValueError, match="of batch 6"):
+        _ingest(lake, response(10, envelope(2, cells())))
+
+
+def test_ids_do_not_depend_on_how_the_feed_is_cut(spark, lake, tmp_path):
+    responses = [response(1, envelope(5, cells(), cells())), response(2, envelope(-1, *[cells()] * 3))]
+    _ingest(lake, *responses)
+    other = Lake(spark, str(tmp_path / "other"))
+    for one in responses:
+        _ingest(other, one)
+    assert _pairs(other.read(RAW), "batch", "row_pos", "id") == _pairs(lake.read(RAW), "batch", "row_pos", "id")
+
+
+def test_a_bare_number_keeps_its_spelling_as_a_category(lake):
+    long = "0." + "1" * 70
+    numbers = ["1.50", "1e3", "12345678.0", "-0", "7", '"say \\"1.50, \\\\"', long]
+    rows = ",".join(f"[1.5,2e0,3,4,5,6,7,8,9,10,{number} ,{number},1]" for number in numbers)
+    _ingest(lake, response(1, f'{{"batch_number":1,"data":[{rows}]}}'))
+    stored = lake.read(RAW).orderBy("row_pos").select("elevation", "aspect", "wilderness_area", "soil_type")
+    texts = ["1.50", "1e3", "12345678.0", "-0", "7", 'say "1.50, \\']
+    assert stored.collect() == [(1.5, 2.0, text, text) for text in texts]
+    assert _pairs(lake.read(tables.QUARANTINE), "row_pos", "reason") == [(6, "too_long")] * 2
+
+
+def test_only_repeated_responses_are_shuffled(spark):
+    responses = [response(i, envelope(i, cells())) for i in (1, 2, 2, 3, 4)]
+    found = delivered_cells(frame(spark, tables.FEED_RESPONSES, responses))
+    assert sorted(row.response_id for row in found.collect()) == [1, 2, 3, 4]
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("LeftAnti")
+
+
+def test_curation_reads_only_new_rows_after_a_compaction(lake):
+    _seed(lake, RAW, [plot(1, batch=1)])
+    curate.curate_new(lake, FOREST, at(100))
+    _seed(lake, RAW, [plot(2, batch=2)])
+    with lake.transaction() as tx:
+        tx.compact(RAW)
+    curate.curate_new(lake, FOREST, at(200))
+    expected = [{"batch": 1, "processed_at": at(100)}, {"batch": 2, "processed_at": at(200)}]
+    assert_same_rows(rows_of(lake.read(CURATED)), expected)
 
 
 def test_ids_are_the_same_on_replay(spark, small_dir):

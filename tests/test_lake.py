@@ -102,16 +102,43 @@ def test_compaction_keeps_the_rows_and_makes_none_new(spark, lake):
     assert lake.read(ROWS, since=newest).isEmpty()
 
 
-def test_only_a_table_that_is_often_replaced_compacts_itself(spark, lake, monkeypatch):
-    monkeypatch.setattr("coppice.sources.lake.MAX_REPLACING_WRITES", 2)
-    for value in "abc":
+def test_a_reader_that_is_behind_sees_only_what_is_new_after_a_compaction(spark, lake):
+    for batch in (1, 2, 3):
+        with lake.transaction() as tx:
+            tx.append(ROWS, _rows(spark, (batch, "x")))
+            tx.marks[f"after {batch}"] = tx.last_write(ROWS)
+            tx.compact(ROWS)
+    assert _content(lake.read(ROWS, since=lake.snapshot().marks["after 1"])) == [(2, "x"), (3, "x")]
+
+
+@pytest.mark.parametrize("small_bytes", [1 << 26, 0])
+def test_tables_stay_in_few_folders_over_many_cycles(spark, lake, monkeypatch, small_bytes):
+    monkeypatch.setattr("coppice.sources.lake.MAX_SMALL_WRITES", 3)
+    monkeypatch.setattr("coppice.sources.lake._SMALL_BYTES", small_bytes or 5_000)
+    expected = {batch: f"{batch * 7919 % 10_007:x}" * 3 for batch in range(3_000)}
+    with lake.transaction() as tx:
+        tx.append(NOTES, _rows(spark, *expected.items()))
+    for cycle in range(7):
         with lake.transaction() as tx:
-            tx.upsert(NOTES, _rows(spark, (1, value), (ord(value), value)))
-            tx.append(ROWS, _rows(spark, (1, value)))
-            tx.compact_often_replaced()
-    assert _content(lake.read(NOTES)) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
-    assert len({Path(file).parent for file in lake.read(NOTES).inputFiles()}) == 1
-    assert len({Path(file).parent for file in lake.read(ROWS).inputFiles()}) == 3
+            tx.replace(NOTES, _rows(spark, (cycle, ""), (cycle + 1, "")), _rows(spark, (cycle + 1, "new")))
+            tx.append(ROWS, _rows(spark, (cycle, "x")))
+        expected |= {cycle + 1: "new"}
+        del expected[cycle]
+        assert all(len(lake.snapshot()._parts(table)) <= 4 for table in (ROWS, NOTES))
+    assert _content(lake.read(NOTES)) == sorted(expected.items())
+    assert lake.read(ROWS).count() == 7
+    # A large first write stays as it is.
+    assert (lake.snapshot()._parts(NOTES)[0]["number"] == 1) == (not small_bytes)
+
+
+def test_the_rows_scanned_follow_the_size_of_the_batch(spark, lake):
+    with lake.transaction() as tx:
+        tx.append(ROWS, spark.range(200_000).selectExpr("id % 400 AS batch", "string(id) AS value"))
+        tx.compact(ROWS, everything=True)
+    batch = lake.read(ROWS, only=[123])
+    assert len(batch.collect()) == 500
+    scan = batch._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2_000
 
 
 def test_one_batch_is_read_from_one_bucket(spark, lake):
