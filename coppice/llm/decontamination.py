@@ -111,8 +111,9 @@ def _candidates(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     hits = scanned.select("doc_id", "n_words", F.inline(F.arrays_zip("positions", "shingles")))
     hits = hits.toDF("doc_id", "n_words", "position", "shingle")
     frequencies = hits.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    tokens = windows.select("words", "needed", F.size("shingles").alias("size"), "shingles")
-    tokens = tokens.select("*", F.posexplode("shingles").alias("offset", "shingle"))
+    tokens = windows.withColumn("size", F.size("shingles")).select(
+        "words", "needed", "size", F.posexplode("shingles").alias("offset", "shingle")
+    )
     # Shingles that the corpus lacks are the rarest. They stay in the order, but match nothing.
     by_rarity = Window.partitionBy("words").orderBy("frequency", "shingle", "offset")
     ranked = tokens.join(frequencies, "shingle", "left").withColumn(
@@ -194,5 +195,5 @@ def _scan(batches: arrays.Batches, sieve: Broadcast, sizes: list[int]) -> Iterat
         word, column = np.nonzero(listed & (remaining[:, None] >= np.array(sizes, int)))
         counts = np.diff(np.searchsorted(word, words.offsets))
         positions = (word - np.repeat(words.offsets[:-1], counts)).astype(np.int32)
-        lists = [arrays.list_array(counts, values) for values in (positions, shingles[word, column])]
-        yield [batch["doc_id"], words.counts, *lists]
+        hits = [arrays.list_array(counts, values) for values in (positions, shingles[word, column])]
+        yield [batch["doc_id"], words.counts, *hits]

@@ -64,11 +64,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
         raise ValueError("0 < threshold <= 1 must hold")
     docs = identified(docs.select("doc_id", "text"))
     words = F.col("words")
-    tokens = F.zip_with(words, F.slice(words, 2, F.size(words)), _token)
+    tokens = F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), _token))
     phrases = checkpoint(
         templates.select("label", plain_words(F.col("text")).alias("words"))
         .where(F.size(words) > 1)
-        .select("label", F.array_join(words, " ").alias("template"), F.array_compact(tokens).alias("sequence"))
+        .select("label", F.array_join(words, " ").alias("template"), tokens.alias("sequence"))
         .distinct()
     )
     stride = phrases.agg(F.max(F.size("sequence"))).first()[0] or 1
@@ -81,7 +81,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
         blocks = work.table(_blocks(hits.join(frequencies, "token"), stride))
         patterns = work.table(_patterns(phrases, frequencies, Fraction(str(threshold))))
         matches = _verified(_candidates(blocks, patterns), blocks, patterns, stride)
-        found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        in_order = F.sort_array(F.collect_list("match"))
+        found = matches.groupBy("doc_id").agg(in_order.alias("matches"))
         lengths = scanned.where("position = 0").select("doc_id", "n_words")
         matches = F.coalesce("matches", F.array())
         return checkpoint(
@@ -157,16 +158,20 @@ def _candidates(blocks: DataFrame, patterns: DataFrame) -> DataFrame:
     shared = with_tokens(blocks, "block", "doc_id", "block_start").join(probes, "token")
     shared = shared.where("block_rest + 1 >= needed")
     best_case = F.count("*") + F.least(F.min("template_rest"), F.min("block_rest"))
-    pairs = shared.groupBy("doc_id", "block_start", "template", "needed").agg(best_case.alias("best"))
-    return pairs.where("best >= needed").select("doc_id", "block_start", "template")
+    pair = ["doc_id", "block_start", "template"]
+    pairs = shared.groupBy(*pair, "needed").agg(best_case.alias("best"))
+    return pairs.where("best >= needed").select(*pair)
 
 
-def _verified(candidates: DataFrame, blocks: DataFrame, patterns: DataFrame, stride: int) -> DataFrame:
+def _verified(
+    candidates: DataFrame, blocks: DataFrame, patterns: DataFrame, stride: int
+) -> DataFrame:
     def verbatim(start: Column) -> Column:
-        expected = F.transform(
-            "sequence", lambda token, i: F.struct((start + i).alias("position"), token.alias("token"))
-        )
-        return F.forall(expected, lambda hit: F.array_contains("placed", hit))
+        def expected(token: Column, i: Column) -> Column:
+            return F.struct((start + i).alias("position"), token.alias("token"))
+
+        hits = F.transform("sequence", expected)
+        return F.forall(hits, lambda hit: F.array_contains("placed", hit))
 
     pairs = candidates.join(patterns, "template").join(blocks, ["doc_id", "block_start"])
     overlap = F.size(F.array_intersect("template_set", "block_set"))

@@ -117,7 +117,7 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     sized = checkpoint(sized).where("n_tokens > 0")
     totals = collect_at_most(sized.groupBy(*_LEAF).sum("n_tokens"), MAX_LEAVES, "sources")
     available = {
-        (mixture.domains.get(source, UNKNOWN), lang, source): total for lang, source, total in totals
+        (mixture.domains.get(source, UNKNOWN), lang, source): n for lang, source, n in totals
     }
     plan = [
         dict(zip(["domain", *_LEAF], leaf), available=available[leaf], budget=budget)
@@ -128,7 +128,8 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     )
 
     shuffle_key = F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id")
-    whole = planned.where("epoch > 0").withColumn("epoch", F.expr("explode(sequence(0, epoch - 1))"))
+    earlier_epochs = F.expr("explode(sequence(0, epoch - 1))")
+    whole = planned.where("epoch > 0").withColumn("epoch", earlier_epochs)
     whole = whole.withColumns({"shuffle_key": shuffle_key, "tokens_taken": F.col("n_tokens")})
     last = planned.where("rest > 0").withColumn("shuffle_key", shuffle_key)
     last = with_preceding(last, _LEAF, ["shuffle_key", "doc_id"], {"before": F.col("n_tokens")})

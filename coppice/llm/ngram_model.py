@@ -69,7 +69,7 @@ class NgramModel:
         with workspace(self.spark, "ngram-scores") as work:
             with workspace(self.spark, "ngram-words") as scratch:
                 blocks = _word_blocks(docs, F.lit(False), scratch)
-                blocks = _id_blocks(blocks, self.vocabulary, self.unigrams, scratch, work)
+                blocks = _id_blocks(blocks, self.vocabulary, self.unigrams.size, scratch, work)
             answers = self._exchange(blocks, self._shard_rows("tries"))
             return self._add_up(blocks, work.table(answers, packed=True))
 
@@ -132,7 +132,7 @@ def train_and_score(
             write_table(_number_words(blocks, scratch), f"{folder}/vocabulary")
             vocabulary = _read_vocabulary(spark, folder)
             unigrams = _unigrams(vocabulary, prior)
-            blocks = _id_blocks(blocks, vocabulary, unigrams, scratch, work)
+            blocks = _id_blocks(blocks, vocabulary, unigrams.size, scratch, work)
         n_tokens = blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
         shards = max(math.ceil(n_tokens / _SHARD_TOKENS), spark.sparkContext.defaultParallelism)
         model = NgramModel(spark, folder, unigrams, shards)
@@ -170,7 +170,7 @@ def _unigrams(vocabulary: DataFrame, prior: float) -> Unigrams:
 
 
 def _id_blocks(
-    blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams, scratch: Workspace, work: Workspace
+    blocks: DataFrame, vocabulary: DataFrame, unknown: int, scratch: Workspace, work: Workspace
 ) -> DataFrame:
     """Replace each block's own codes by vocabulary ids. A word is looked up once per block."""
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
@@ -180,7 +180,7 @@ def _id_blocks(
     by_block = found.repartition("block").groupBy("block")
     ids = scratch.table(by_block.agg(F.collect_list("found").alias("found")), packed=True)
     known = blocks.drop("words", "counts").join(ids, "block", "left")
-    return work.table(map_batches(known, _translate, _ID_BLOCKS, unigrams.size), packed=True)
+    return work.table(map_batches(known, _translate, _ID_BLOCKS, unknown), packed=True)
 
 
 def _cut_blocks(batches: Batches) -> Iterator[list]:

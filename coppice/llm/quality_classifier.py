@@ -26,14 +26,9 @@ _SLICE_BYTES = 256 << 10
 _WORDS_AT_ONCE = 1 << 13
 _ROWS_PER_BLOCK = 256
 _NON_ZEROS = 2
-# A byte as part of a shape: any lower-case letter, capital, digit or non-ASCII byte is like the next.
-_KINDS = np.array(
-    [
-        128 if byte > 127 else ord("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c)
-        for byte, c in enumerate(map(chr, range(256)))
-    ],
-    np.uint64,
-)
+# In a shape, all lower-case letters are alike, and so are capitals, digits and non-ASCII bytes.
+_KINDS = np.arange(256, dtype=np.uint64)
+_KINDS[97:123], _KINDS[65:91], _KINDS[48:58], _KINDS[128:] = ord("a"), ord("A"), ord("0"), 128
 
 
 @dataclass(frozen=True)

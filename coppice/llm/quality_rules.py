@@ -83,7 +83,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             "n_repeat_words": _repeated_words(words),
             "n_echo_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         }
-        return F.array(F.struct(*(count.cast("long").alias(name) for name, count in counts.items())))
+        return F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items())))
 
     parts = F.struct(spaced_words(text).alias("words"), lines.alias("lines"))
     return docs.select("doc_id", *_GROUP, F.inline(let(parts, statistics)))
@@ -106,7 +106,8 @@ def _repeated_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+        repeated = let(let(F.sort_array(placed), repeated_starts), covered)
+        return F.when(all_differ, 0).otherwise(repeated)
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, REPEAT_WINDOW), " "))
@@ -195,8 +196,8 @@ def apply_quality_rules(
     bounds = lookup_side(bounds.withColumn("scope", _scope(*_GROUP)).drop(*_GROUP))
     failures = [F.when(F.col("n_words") == 0, "empty")]
     for rule in rules:
-        outside = (rule.value < F.col(f"low_{rule.name}")) | (rule.value > F.col(f"high_{rule.name}"))
-        failures.append(F.when(outside, rule.name))
+        low, high = F.col(f"low_{rule.name}"), F.col(f"high_{rule.name}")
+        failures.append(F.when((rule.value < low) | (rule.value > high), rule.name))
     failed = F.array_compact(F.array(*failures))
     return measured.join(bounds, _scope(*_GROUP) == F.col("scope"), "left").select(
         *measured.columns, failed.alias("failed_rules"), (F.size(failed) == 0).alias("passed")

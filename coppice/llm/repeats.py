@@ -129,7 +129,7 @@ def extend_seeds(seeds: DataFrame, corpus: DataFrame, layout: Layout) -> DataFra
     in_order = pieces.repartition("core").sortWithinPartitions("core", "doc_id", "start")
     runs = map_batches(in_order, _later_windows, _RUNS, layout.min_length)
     end = F.col("start") + F.col("windows") - 1 + layout.min_length
-    covered = F.sort_array(F.collect_list(F.struct("start", end.alias("end"))))
+    covered = F.sort_array(F.collect_list(_span(F.col("start"), end)))
     by_document = runs.repartition("doc_id").groupBy("doc_id").agg(covered.alias("covered"))
     return by_document.select("doc_id", let(F.col("covered"), _maximal_runs).alias("spans"))
 
@@ -139,7 +139,11 @@ def _maximal_runs(covered: Column) -> Column:
     always = F.lit(True)
     opens = F.filter(covered, lambda c, i: F.coalesce(c.start > F.get(covered, i - 1).end, always))
     closes = F.filter(covered, lambda c, i: F.coalesce(F.get(covered, i + 1).start > c.end, always))
-    return F.zip_with(opens, closes, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
+    return F.zip_with(opens, closes, lambda first, last: _span(first.start, last.end))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -157,7 +161,7 @@ def _without_characters(data: Column, spans: Column) -> Column:
         return F.coalesce(*(F.when(~skip, at) for at, skip in zip(nearby, inside)), position)
 
     def whole(span: Column) -> Column:
-        return F.struct(boundary(span.start, 1).alias("start"), boundary(span.end, -1).alias("end"))
+        return _span(boundary(span.start, 1), boundary(span.end, -1))
 
     narrowed = F.filter(F.transform(spans, whole), lambda span: span.start < span.end)
     kept = let(narrowed, lambda spans: _without(data, spans))
@@ -190,7 +194,8 @@ def _cut_pieces(batches: arrays.Batches, layout: Layout) -> Iterator[list]:
             later = arrays.seen_before(pieces)
             sent, known = rows[~later], rows[later]
             core = arrays.hash_spans(data, cores[sent], layout.min_length + 1 - band_size[sent])
-            yield [core.view(np.int64), ids[sent], starts[sent], counts[sent], pieces.filter(~later)]
+            places = ids[sent], starts[sent], counts[sent]
+            yield [core.view(np.int64), *places, pieces.filter(~later)]
             runs = _joined_runs(ids[known], starts[known], counts[known])
             anywhere = arrays.mix(runs[0].view(np.uint64) * arrays.GOLDEN + runs[1].astype("u8"))
             yield [anywhere.view(np.int64), *runs, pa.nulls(len(anywhere), pa.binary())]
@@ -199,7 +204,7 @@ def _cut_pieces(batches: arrays.Batches, layout: Layout) -> Iterator[list]:
 def _slices(data: bytes, starts: np.ndarray, lengths: np.ndarray, width: int) -> pa.BinaryArray:
     rows = arrays.at_every_byte(data, f"V{width}")[starts].view(np.uint8).reshape(-1, width)
     values = rows[np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]]
-    buffers = [None, pa.py_buffer(arrays.offsets_of(lengths).astype(np.int32)), pa.py_buffer(values)]
+    buffers = [None, *map(pa.py_buffer, (arrays.offsets_of(lengths).astype(np.int32), values))]
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
@@ -219,7 +224,8 @@ def _later_windows(batches: arrays.Batches, length: int) -> Iterator[list]:
             piece, step = arrays.spread(batch["windows"].to_numpy())
             windows = arrays.at_every_byte(data, f"V{length}")[offsets[piece] + step]
             buffers = [None, pa.py_buffer(windows.view(np.uint8))]
-            later = arrays.seen_before(pa.Array.from_buffers(pa.binary(length), len(piece), buffers))
+            contents = pa.Array.from_buffers(pa.binary(length), len(piece), buffers)
+            later = arrays.seen_before(contents)
             piece, step = piece[later], step[later]
             ids, starts = batch["doc_id"].to_numpy()[piece], batch["start"].to_numpy()[piece] + step
             yield _joined_runs(ids, starts, np.ones_like(step))

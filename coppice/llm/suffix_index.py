@@ -212,7 +212,8 @@ def _prefix_hashes(entries: np.ndarray) -> np.ndarray:
 
 
 def _runs(rows: list[tuple[int, int, np.ndarray]]) -> list:
-    return list(zip(*((shard, origin, arrays.pack(run)) for shard, origin, run in rows if len(run))))
+    packed = ((shard, origin, arrays.pack(run)) for shard, origin, run in rows if len(run))
+    return list(zip(*packed))
 
 
 def _sort_batch(batches: Batches, layout: Layout) -> Iterator[list]:

@@ -21,6 +21,7 @@ from coppice.session import checkpoint
 from coppice.sources.frames import local_frame
 
 ALLOW, BLOCK = "allow", "block"
+_KEY = ["entry", "is_rule"]
 # A block is 4 words of 64 bits, with 2 bits set in each. The filter is at most 16 MiB of them.
 _WORDS, _BITS_PER_WORD = 4, 2
 MAX_BLOCKS = 1 << 19
@@ -51,8 +52,9 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:(80|443))?$", "")
     path = F.regexp_replace(F.regexp_replace(url_path(url), "/+", "/"), r"/(index\.html?)?$", "")
-    parameters = F.filter(F.split(_url_part(url, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
-    return F.when(host != "", F.concat(host, path, F.lit("?"), F.array_join(F.sort_array(parameters), "&")))
+    kept = F.filter(F.split(_url_part(url, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    query = F.array_join(F.sort_array(kept), "&")
+    return F.when(host != "", F.concat(host, path, F.lit("?"), query))
 
 
 def rule_entries(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -88,7 +90,7 @@ def filter_urls(
     Args:
         entries: A union of :func:`rule_entries` and :func:`url_entries`.
     """
-    entries = checkpoint(entries.groupBy("entry", "is_rule").agg(F.max("verdict").alias("verdict")))
+    entries = checkpoint(entries.groupBy(*_KEY).agg(F.max("verdict").alias("verdict")))
     rule = F.when(F.col("is_rule"), F.col("entry"))
     n_entries, labels, folders = entries.agg(
         F.count("*"),
@@ -100,10 +102,11 @@ def filter_urls(
     keys = _keys(pages.select("url"), max(labels or 0, 0), max(folders or 0, 0))
     possible = checkpoint(possible_hits(keys, bloom_filter(entries, n_blocks), n_blocks))
     # A rule for a large host is hit by many pages, so each key is confirmed only once.
-    asked = possible.select("entry", "is_rule").distinct().hint("shuffle_hash")
-    hits = possible.join(lookup_side(entries.join(asked, ["entry", "is_rule"])), ["entry", "is_rule"])
+    asked = possible.select(*_KEY).distinct().hint("shuffle_hash")
+    hits = possible.join(lookup_side(entries.join(asked, _KEY)), _KEY)
     best = F.max(F.struct("is_rule", F.length("entry"), "verdict", "entry"))
-    decided = hits.groupBy("url").agg(best.alias("best"), F.bool_or(~F.col("is_rule")).alias("listed"))
+    listed = F.bool_or(~F.col("is_rule"))
+    decided = hits.groupBy("url").agg(best.alias("best"), listed.alias("listed"))
     decided = decided.select(
         "url",
         F.when(F.col("best.is_rule"), F.col("best.entry")).alias("rule"),
@@ -153,7 +156,9 @@ def _keys(pages: DataFrame, labels: int, folders: int) -> DataFrame:
     def rule_keys(parts: Column) -> Column:
         slashes = F.regexp_count(parts.path, F.lit("/"))
         depths = F.slice(F.lit(list(range(1, folders + 1))).cast("array<int>"), 1, slashes)
-        paths = F.transform(depths, lambda n: F.call_function("substring_index", parts.path, F.lit("/"), n))
+        paths = F.transform(
+            depths, lambda n: F.call_function("substring_index", parts.path, F.lit("/"), n)
+        )
         hosts = [F.substring_index(parts.host, ".", -count) for count in range(1, labels + 1)]
         keys = [F.transform(paths, lambda path: F.concat(host, path, F.lit("/"))) for host in hosts]
         return F.array_distinct(F.concat(F.array().cast("array<string>"), *keys))
