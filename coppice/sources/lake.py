@@ -119,8 +119,8 @@ class Snapshot:
                 scan = scan.withColumn(_SEQUENCE, F.lit(0).cast("bigint"))
             else:
                 base = f"{self.root}/{table.name}"
-                schema = f"{table.schema}, {_FIRST_WRITTEN} bigint, {_SEQUENCE} bigint, {_BUCKET} int"
-                reader = self.spark.read.schema(schema).option("basePath", base)
+                added = f"{_FIRST_WRITTEN} bigint, {_SEQUENCE} bigint, {_BUCKET} int"
+                reader = self.spark.read.schema(f"{table.schema}, {added}").option("basePath", base)
                 scan = reader.parquet(*(f"{base}/{path}" for path in paths))
                 scan = scan.withColumn(_SEQUENCE, F.coalesce(_FIRST_WRITTEN, _SEQUENCE))
                 if only is not None and kind != "delete":
@@ -200,7 +200,7 @@ class Transaction(Snapshot):
         return len(parts)
 
     def _merge(self, table: Table, first: int) -> None:
-        """Put two parts in the place of those from ``first`` on: the keys replaced, and the rows."""
+        """Replace the parts from ``first`` on by two: the keys they replaced, and their rows."""
         settled, merged = self._parts(table)[:first], self._parts(table)[first:]
         rows = self._live_rows(table, merged)
         if rows is None:
@@ -208,7 +208,8 @@ class Transaction(Snapshot):
         cutoffs, number = self._cutoffs(table, merged) if settled else None, merged[-1]["number"]
         self._state["tables"][table.name] = settled
         if cutoffs is not None:
-            self._store(table, "delete", cutoffs.withColumnRenamed(_SEQUENCE, _FIRST_WRITTEN), number)
+            keys = cutoffs.withColumnRenamed(_SEQUENCE, _FIRST_WRITTEN)
+            self._store(table, "delete", keys, number)
         rows = self._bucketed(table, rows.withColumnRenamed(_SEQUENCE, _FIRST_WRITTEN))
         if table.cluster_by:
             rows = rows.repartitionByRange(_BUCKET, *filter(None, [table.cluster_by, table.unique]))
