@@ -45,9 +45,10 @@ class VectorSpace:
         return self.word_rows + self.shape_rows
 
     def index_vectors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places and signs of each row's few non-zero entries."""
-        random, shape = np.random.default_rng(self.seed), (_NON_ZEROS, self.rows)
-        return random.integers(self.dimensions, size=shape), random.choice([-1, 1], shape)
+        """The distinct places and the signs of each row's few non-zero entries."""
+        random = np.random.default_rng(self.seed)
+        places = random.random((self.dimensions, self.rows)).argsort(axis=0)[:_NON_ZEROS].copy()
+        return places, random.choice([-1, 1], places.shape)
 
     def rows_of(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
         """The row of each word, and the row of its shape."""
