@@ -23,6 +23,8 @@ from coppice.session import checkpoint
 # A row without a piece is a run of windows that is already known to be repeated.
 _PIECES = "core long, doc_id long, start int, windows int, piece binary"
 _RUNS = "doc_id long, start int, windows int"
+# A document's seeds are gathered as integers, which is far cheaper than as structs.
+_PACKED_SEED = "(bigint(position) << 32) + (int(reach) << 16) + 2 * windows + int(isnotnull(count))"
 _CROWDED_WINDOWS = 8
 _BYTES_AT_ONCE = 8 << 20
 
@@ -117,9 +119,8 @@ def seeds_by_document(seeds: DataFrame, crowd: int = 1_000) -> DataFrame:
     """
     sizes = seeds.groupBy("prefix_hash").count().where(F.col("count") > crowd)
     marked = seeds.join(lookup_side(sizes), "prefix_hash", "left")
-    seed = F.struct("position", "reach", "windows", F.col("count").isNotNull().alias("crowded"))
-    by_document = marked.select("doc_id", seed.alias("seed")).repartition("doc_id")
-    return by_document.groupBy("doc_id").agg(F.array_distinct(F.collect_list("seed")).alias("seeds"))
+    by_document = marked.selectExpr("doc_id", f"{_PACKED_SEED} AS seed").repartition("doc_id")
+    return by_document.groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
 
 
 def extend_seeds(seeds: DataFrame, corpus: DataFrame, layout: Layout) -> DataFrame:
@@ -174,9 +175,9 @@ def _cut_pieces(batches: arrays.Batches, layout: Layout) -> Iterator[list]:
     for batch in batches:
         data, offsets = arrays.joined(batch["text"], padding=width + 8)
         text = batch["seeds"].value_parent_indices().to_numpy()
-        position, reach, windows, crowded = (
-            field.to_numpy(zero_copy_only=False) for field in batch["seeds"].flatten().flatten()
-        )
+        packed = batch["seeds"].flatten().to_numpy()
+        position, reach = packed >> 32, packed >> 16 & 0xFFFF
+        windows, crowded = np.divmod(packed & 0xFFFF, 2)
         # Windows are banded by their distance from the seed; a band's windows share its core.
         band_size = np.where(crowded, min(_CROWDED_WINDOWS, layout.choices), layout.choices)
         nearest = reach - windows + 1
