@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice import tables
 from coppice.models.model import GRADIENT_BOOSTING, LOGISTIC_REGRESSION
+from coppice.operators.requests import RECORD
 from coppice.plans import release, serve
 from coppice.queries.common import CURATED, PREDICTIONS, RAW, REQUESTS, STORED_MODELS, working_copy
 from coppice.session import scratch_folder
@@ -79,4 +80,6 @@ def stream_score_across_promotion(spark: SparkSession, data_dir: str) -> DataFra
             scorer.processAllAvailable()
         finally:
             scorer.stop()
-    return answers.read(tables.RECORD_ANSWERS)
+    return answers.read(tables.RECORD_ANSWERS).select(
+        *RECORD, "model_used", "model_version", "prediction", "prediction_label", "confidence"
+    )
