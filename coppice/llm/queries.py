@@ -34,14 +34,14 @@ URL_RULES = (
     (urls.BLOCK, "example.com", "/de/"),
     (urls.ALLOW, "org", "/fr/"),
 )
-# The first half of the sources is web text, and the rest is books and reference works.
-_DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}
+# The first half of the sources counts as web text, and the rest as books and encyclopedias.
+_DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "encyclopedias": range(16, 20)}
 TRAINING_MIXTURE = Mixture(
     domains={f"src{n}": domain for domain, numbers in _DOMAIN_SOURCES.items() for n in numbers},
     weights={
         ("web",): 50,
         ("books",): 30,
-        ("reference",): 20,
+        ("encyclopedias",): 20,
         ("*", "en"): 4,
         ("*", "de"): 2,
         ("*", "fr"): 2,

@@ -9,4 +9,4 @@ def test_an_operator_runs_from_the_command_line(spark, small_dir, tmp_path):
     domains = spark.read.parquet(str(tmp_path / "mix")).groupBy("domain").sum("tokens_taken")
     tokens = dict(domains.collect())
     shares = {domain: round(100 * n / sum(tokens.values())) for domain, n in tokens.items()}
-    assert shares == {"web": 50, "books": 30, "reference": 20}
+    assert shares == {"web": 50, "books": 30, "encyclopedias": 20}
