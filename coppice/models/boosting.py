@@ -6,6 +6,7 @@ per class, tree and level: 3,150 passes for 7 classes and 150 iterations at dept
 * The loss is the softmax log loss, and all classes grow their trees in the same pass.
 * A pass adds up the gradients per bin inside each partition, and only those sums are reduced.
 * A pass adds one level. All splits and leaves (Newton steps) use the current gradients.
+* Only the lighter child of a split is summed. Its sibling's sums are the rest of their parent's.
 
 See Friedman, "Greedy Function Approximation: A Gradient Boosting Machine" (2001).
 """
@@ -15,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from operator import add
 from typing import NamedTuple
 
@@ -79,11 +79,8 @@ def fit_gradient_boosting(
                 advanced = _advance(caches[-1], bins, finished[n_cached:])
                 caches.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
                 n_cached = len(finished)
-            current, levels = _advance(caches[-1], bins, finished[n_cached:]), []
-            for _ in range(depth):
-                splits, newton_steps = _best_splits(_gradient_sums(current, bins, levels), bins)
-                levels.append(splits)
-            finished.append(_Iteration(levels, step * newton_steps))
+            current = _advance(caches[-1], bins, finished[n_cached:])
+            finished.append(_grow(current, bins, n_classes, depth, step))
             while len(caches) > 1:
                 caches.pop(0).unpersist()
     finally:
@@ -94,6 +91,17 @@ def fit_gradient_boosting(
     return Model(GRADIENT_BOOSTING, train.classes, train.preprocessor, priors, trees=trees)
 
 
+def _grow(blocks: RDD, bins: Bins, n_classes: int, depth: int, step: float) -> _Iteration:
+    """The next tree of every class, in one pass per level."""
+    levels, sums, sides = [], None, np.zeros((n_classes, 1), np.uint8)
+    for _ in range(depth):
+        counted = _gradient_sums(blocks, bins, levels, sides)
+        sums = _with_siblings(sums, counted, sides) if levels else counted
+        splits, newton_steps, sides = _best_splits(sums, bins)
+        levels.append(splits)
+    return _Iteration(levels, step * newton_steps)
+
+
 def _start(priors: np.ndarray, block: Block) -> _Scored:
     scores = np.repeat(priors[:, None].astype(np.float32), len(block.labels), axis=1)
     return _Scored(block.bins, block.labels, scores)
@@ -125,25 +133,31 @@ def _advance(blocks: RDD, bins: Bins, iterations: Sequence[_Iteration]) -> RDD:
     return blocks.map(advance)
 
 
-def _gradient_sums(blocks: RDD, bins: Bins, levels: Sequence[np.ndarray]) -> np.ndarray:
-    """Gradient and curvature, by class, by node below ``levels``, and by bin."""
-    n_nodes, spans = 1 << len(levels), list(pairwise(bins.starts.tolist()))
+def _gradient_sums(
+    blocks: RDD, bins: Bins, levels: Sequence[np.ndarray], sides: np.ndarray
+) -> np.ndarray:
+    """Gradient and curvature by class, parent and bin, in one child of each of the last splits.
+
+    ``sides`` names that child by class and parent: 0 is the left one, or else the root.
+    """
 
     def summarise(partition: Iterable[_Scored]) -> Iterator[np.ndarray]:
         sums = None
         for block in partition:
-            n_classes = len(block.scores)
             if sums is None:
-                sums = np.zeros((2, n_classes, n_nodes, bins.size))
+                sums = np.zeros((2, *sides.shape, bins.size))
             odds = np.exp(block.scores - block.scores.max(axis=0), dtype=float)
-            chance = odds / sum(odds)
-            gradient = np.rint((chance - (block.labels == np.arange(n_classes)[:, None])) / _UNIT)
-            curvature = np.rint(chance * (1 - chance) / _UNIT)
-            nodes = _nodes(block, bins, levels) + n_nodes * np.arange(n_classes)[:, None]
-            for column, (start, end) in zip(block.bins, spans):
-                slots = (nodes * (end - start) + (column - start)).ravel()
-                for total, amounts in zip(sums[..., start:end], (gradient, curvature)):
-                    total += np.bincount(slots, amounts.ravel(), total.size).reshape(total.shape)
+            all_odds = sum(odds)
+            for k, node in enumerate(_nodes(block, bins, levels)):
+                rows = np.flatnonzero((node & 1) == sides[k].take(node >> 1))
+                chance = odds[k].take(rows) / all_odds.take(rows)
+                gradient = np.rint((chance - (block.labels.take(rows) == k)) / _UNIT)
+                curvature = np.rint(chance * (1 - chance) / _UNIT)
+                parents = (node.take(rows) >> 1).astype(np.intp)
+                slots = (parents * bins.size + block.bins.take(rows, axis=1)).ravel()
+                for total, amounts in zip(sums[:, k], (gradient, curvature)):
+                    weights = np.tile(amounts, len(block.bins))
+                    total += np.bincount(slots, weights, total.size).reshape(total.shape)
         if sums is not None:
             yield sums
 
@@ -152,8 +166,15 @@ def _gradient_sums(blocks: RDD, bins: Bins, levels: Sequence[np.ndarray]) -> np.
     return sums.treeReduce(add, depth=n_stages) * _UNIT
 
 
-def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-    """From sums by class, node and bin: each node's best split, and its children's Newton steps."""
+def _with_siblings(parents: np.ndarray, counted: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The sums of both children of each parent, from those of the child on its ``sides``."""
+    rest, is_right = parents - counted, sides[..., None] == 1
+    children = [np.where(is_right, rest, counted), np.where(is_right, counted, rest)]
+    return np.stack(children, axis=-2).reshape(2, len(sides), -1, counted.shape[-1])
+
+
+def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best split, its children's Newton steps, and the side with less curvature."""
     running = np.concatenate([np.zeros((*sums.shape[:-1], 1)), sums.cumsum(axis=-1)], axis=-1)
     right = running[..., bins.high.astype(np.intp) + 1] - running[..., bins.low]
     left = running[..., bins.starts[1], None] - right
@@ -163,7 +184,8 @@ def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
 
     chosen = [np.take_along_axis(side, splits[None, ..., None], axis=-1) for side in (left, right)]
     gradient, curvature = np.concatenate(chosen, axis=-1)
-    return splits, (-gradient / (curvature + _L2_PENALTY)).reshape(len(splits), -1)
+    newton_steps = (-gradient / (curvature + _L2_PENALTY)).reshape(len(splits), -1)
+    return splits, newton_steps, curvature.argmin(axis=-1).astype(np.uint8)
 
 
 def _as_tree(iteration: _Iteration, k: int, bins: Bins) -> Tree:
