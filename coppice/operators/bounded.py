@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from coppice.session import checkpoint
+from coppice.session import checkpoint_with_summary
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -25,14 +25,13 @@ def measured(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataF
     """:func:`lookup_side` together with its number of rows."""
     if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
         raise TypeError("only a table of plain columns can be measured")
-    side = checkpoint(df)
     texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
     row_bytes = sum(
         (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
         start=F.lit(8 * (len(df.columns) + 1)).cast("bigint"),
     )
-    n_rows, size = side.agg(F.count("*"), F.sum(row_bytes)).first()
-    return F.broadcast(side) if (size or 0) <= max_bytes else side, n_rows
+    side, total = checkpoint_with_summary(df, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    return F.broadcast(side) if (total.n_bytes or 0) <= max_bytes else side, total.n_rows
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

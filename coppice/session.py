@@ -13,7 +13,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import resources
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from coppice.sources import files
 
@@ -85,6 +85,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_with_summary(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """:func:`checkpoint`, and ``aggregates`` over all rows, taken while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(df.observe(observation, *named)), Row(**observation.get)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, wherever it was started from."""
     context = spark.sparkContext

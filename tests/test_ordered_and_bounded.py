@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators.bounded import collect_at_most, lookup_side
 from coppice.operators.ordered import with_position, with_preceding
+from coppice.session import checkpoint_with_summary
 from coppice.sources.frames import local_frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -48,6 +49,18 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_on_a_cluster):
         assert joined.count() == 100
 
 
+@pytest.mark.parametrize("n_rows, total", [(0, None), (100, 4950)])
+def test_a_summary_is_taken_in_the_job_that_writes_the_checkpoint(spark, n_rows, total):
+    context, group = spark.sparkContext, f"summary-{n_rows}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        saved, summary = checkpoint_with_summary(spark.range(n_rows), n=F.count("*"), total=F.sum("id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (summary.n, summary.total, saved.count()) == (n_rows, total, n_rows)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= 1
+
+
 def test_collecting_too_many_rows_fails_instead_of_cutting(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
