@@ -216,8 +216,13 @@ def _joined_runs(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> lis
 
 
 def _later_windows(batches: arrays.Batches, length: int) -> Iterator[list]:
-    """The runs of windows that equal an earlier window. Equal windows have equal cores."""
-    for whole in arrays.whole_groups(batches, "core"):
+    """The runs of windows that equal an earlier window. Equal windows have equal cores.
+
+    Pieces stream through in parts of bounded size. Of a core that spans several parts only the
+    distinct windows are remembered, so a passage takes the same memory however often it occurs.
+    """
+    open_core, seen = None, set()
+    for whole in batches:
         yield whole.filter(whole["piece"].is_null()).select(["doc_id", "start", "windows"]).columns
         whole = whole.filter(whole["piece"].is_valid())
         for batch in _by_size(whole, length):
@@ -226,15 +231,21 @@ def _later_windows(batches: arrays.Batches, length: int) -> Iterator[list]:
             windows = arrays.at_every_byte(data, f"V{length}")[offsets[piece] + step]
             buffers = [None, pa.py_buffer(windows.view(np.uint8))]
             contents = pa.Array.from_buffers(pa.binary(length), len(piece), buffers)
-            later = arrays.seen_before(contents)
+            later, cores = arrays.seen_before(contents), batch["core"].to_numpy()[piece]
+            for core in dict.fromkeys(cores[[0, -1]].tolist()):
+                if core != open_core:
+                    open_core, seen = core, set()
+                first = np.flatnonzero((cores == core) & ~later)
+                distinct = windows[first].tolist()
+                later[first] = [window in seen for window in distinct]
+                seen.update(distinct)
             piece, step = piece[later], step[later]
             ids, starts = batch["doc_id"].to_numpy()[piece], batch["start"].to_numpy()[piece] + step
             yield _joined_runs(ids, starts, np.ones_like(step))
 
 
 def _by_size(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Cut between cores into parts whose windows take a bounded number of bytes."""
-    cores = np.flatnonzero(arrays.run_starts(pieces["core"].to_numpy()))
-    before = arrays.offsets_of(pieces["windows"].to_numpy())[cores] * length
-    cuts = [*cores[arrays.run_starts(before // _BYTES_AT_ONCE)].tolist(), len(pieces)]
+    """Cut into parts whose windows take a bounded number of bytes."""
+    before = arrays.offsets_of(pieces["windows"].to_numpy())[:-1] * length
+    cuts = [*np.flatnonzero(arrays.run_starts(before // _BYTES_AT_ONCE)).tolist(), len(pieces)]
     return (pieces[start:end] for start, end in zip(cuts, cuts[1:]))

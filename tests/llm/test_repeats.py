@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coppice.llm import arrays, queries
 from coppice.llm.repeats import remove_repeats, repeated_spans, spans_of_new_batch
 from coppice.llm.suffix_index import Layout, SuffixIndex
+from tests.builders import settings
 from tests.llm.corpora import DOCUMENTS, by_id, documents, edited, frame, prose
 
 
@@ -49,6 +50,15 @@ def test_spans_equal_those_of_a_scan_of_all_windows(spark, length, n_batches, cr
     assert spans_of(found) == brute_force(texts, length)
 
 
+def test_copies_of_a_passage_are_found_when_they_arrive_in_many_batches(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 40)
+    texts = {i: f"{prose(rng, 3)} {edited(rng, passage, i % 2)} {prose(rng, 3)}" for i in range(90)}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = spans_of(repeated_spans(documents(spark, texts), n_batches=1, crowd=50))
+    assert found == brute_force(texts, 100)
+
+
 def test_the_query_digests_the_remaining_bytes_of_the_given_documents(spark, small_dir):
     texts = dict(queries.read(spark, small_dir, "documents").select("doc_id", "text").collect())
     spans, expected = brute_force(texts, 100), {}
