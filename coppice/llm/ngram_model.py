@@ -4,7 +4,8 @@ Nothing is pruned and the model is never broadcast: it grows with the corpus, so
 to it. Texts are stored as blocks of word ids. A block sends each of its distinct n-grams, once and
 packed, to the shard that owns its last two words; the shard's trie answers with a score, and the
 block adds the answers up by document. Frequent words and passages are thus aggregated before any
-shuffle. In training the same rows carry the counts from which the tries are built.
+shuffle. In training the same rows carry the counts from which the tries are built. A pair of words
+that would overfill its shard is counted beforehand, and its n-grams are dealt by all three words.
 """
 
 from __future__ import annotations
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 
 from coppice.llm import arrays
 from coppice.llm.arrays import Batches
-from coppice.llm.ngram_trie import NGRAM, Trie, Unigrams, build_trie, distinct_ngrams
+from coppice.llm.ngram_trie import (
+    NGRAM,
+    CommonPairs,
+    Trie,
+    Unigrams,
+    build_trie,
+    distinct_ngrams,
+    pair_keys,
+)
 from coppice.llm.runtime import Workspace, map_batches, remove_own, workspace, write_table
 from coppice.operators.ordered import with_position
 from coppice.session import checkpoint
@@ -40,6 +49,9 @@ _END = 0
 _SLICE_BYTES = 1 << 20
 _BLOCK_TOKENS = 1_000_000
 _SHARD_TOKENS = 750_000
+# The list of common pairs goes to every task: at most 1 MiB. It decides placement, never a score.
+_MAX_COMMON_PAIRS = 1 << 16
+_PAIR_COUNTS = "pair long, n long"
 _QUERIES_AT_ONCE = 1 << 15
 _SCORE_UNIT = 1 / 1024
 
@@ -51,13 +63,15 @@ class NgramModel:
     spark: SparkSession
     folder: str
     unigrams: Unigrams
+    common: CommonPairs
     shards: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         saved = json.loads(files.read_bytes(spark, f"{folder}/model.json"))
         steps = {name: np.array(saved["unigrams"][name]) for name in ("first_ids", "step_counts")}
-        return cls(spark, folder, Unigrams(**saved["unigrams"] | steps), saved["shards"])
+        unigrams, common = Unigrams(**saved["unigrams"] | steps), saved.get("common_pairs", ())
+        return cls(spark, folder, unigrams, CommonPairs.of(common), saved["shards"])
 
     @property
     def vocabulary(self) -> DataFrame:
@@ -80,7 +94,11 @@ class NgramModel:
         write_table(rows, f"{self.folder}/shards", packed=True, partition_by=["kind"])
         scores = self._add_up(blocks, self._shard_rows("answers"))
         remove_own(self.spark, self._part("answers"))
-        manifest = {"unigrams": asdict(self.unigrams), "shards": self.shards}
+        manifest = {
+            "unigrams": asdict(self.unigrams),
+            "common_pairs": np.column_stack([self.common.keys, self.common.counts]),
+            "shards": self.shards,
+        }
         content = json.dumps(manifest, default=np.ndarray.tolist).encode()
         files.write_bytes(self.spark, f"{self.folder}/model.json", content)
         return scores
@@ -94,20 +112,25 @@ class NgramModel:
         return self.spark.read.schema(_MESSAGES).parquet(self._part(kind))
 
     def _exchange(self, blocks: DataFrame, tries: DataFrame | None) -> DataFrame:
-        asked = map_batches(blocks, _ask, _MESSAGES, self.unigrams, self.shards)
+        asked = map_batches(blocks, _ask, _MESSAGES, self.unigrams, self.common, self.shards)
         rows = asked if tries is None else asked.union(tries)
         in_order = rows.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "block")
-        return map_batches(in_order, _answer, _MESSAGES, self.unigrams, tries is None)
+        return map_batches(in_order, _answer, _MESSAGES, self.unigrams, self.common, tries is None)
 
     def _add_up(self, blocks: DataFrame, answers: DataFrame) -> DataFrame:
         by_shard = F.sort_array(F.collect_list(F.struct("shard", "payload")))["payload"]
         answers = answers.repartition("block").groupBy("block").agg(by_shard.alias("answers"))
         answered = blocks.join(answers, "block")
-        return checkpoint(map_batches(answered, _sum_scores, _SCORES, self.unigrams, self.shards))
+        layout = self.unigrams, self.common, self.shards
+        return checkpoint(map_batches(answered, _sum_scores, _SCORES, *layout))
 
 
 def train_and_score(
-    docs: DataFrame, learn: Column, folder: str, prior: float = 2_000.0
+    docs: DataFrame,
+    learn: Column,
+    folder: str,
+    prior: float = 2_000.0,
+    crowd: int = _SHARD_TOKENS // 16,
 ) -> tuple[NgramModel, DataFrame]:
     """Train on the rows of ``docs(doc_id, text)`` that satisfy ``learn``, and score all rows.
 
@@ -119,6 +142,8 @@ def train_and_score(
     Args:
         folder: A new folder for the model.
         prior: How many observations of a context weigh as much as the next lower order.
+        crowd: From about this many occurrences on, a pair of words is spread over all shards.
+            Scores are the same for any number.
 
     Returns:
         The model, and one row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen
@@ -135,7 +160,7 @@ def train_and_score(
             blocks = _id_blocks(blocks, vocabulary, unigrams.size, scratch, work)
         n_tokens = blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
         shards = max(math.ceil(n_tokens / _SHARD_TOKENS), spark.sparkContext.defaultParallelism)
-        model = NgramModel(spark, folder, unigrams, shards)
+        model = NgramModel(spark, folder, unigrams, _common_pairs(blocks, crowd), shards)
         return model, model._train(blocks)
 
 
@@ -169,6 +194,18 @@ def _unigrams(vocabulary: DataFrame, prior: float) -> Unigrams:
     return Unigrams(first_ids, counts, size, tokens, end_id, prior)
 
 
+def _common_pairs(blocks: DataFrame, crowd: int) -> CommonPairs:
+    """Find the most frequent pairs from the blocks' own, and count them over all training text."""
+    least = min(crowd, math.ceil(_BLOCK_TOKENS / _MAX_COMMON_PAIRS))
+    nominated = map_batches(blocks.select("ids"), _frequent_pairs, _PAIR_COUNTS, least)
+    totals = nominated.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= crowd)
+    chosen = CommonPairs.of(totals.orderBy(F.desc("n"), "pair").take(_MAX_COMMON_PAIRS))
+    if not len(chosen.keys):
+        return chosen
+    counted = map_batches(blocks, _count_pairs, _PAIR_COUNTS, chosen)
+    return CommonPairs.of(counted.groupBy("pair").sum("n").collect())
+
+
 def _id_blocks(
     blocks: DataFrame, vocabulary: DataFrame, unknown: int, scratch: Workspace, work: Workspace
 ) -> DataFrame:
@@ -220,23 +257,47 @@ def _translate(batches: Batches, unknown: int) -> Iterator[list]:
         yield [*row.columns[:4], [arrays.pack(ids[codes])]]
 
 
-def _block_ngrams(row: pa.RecordBatch, unigrams: Unigrams, shards: int) -> tuple:
+def _learned(row: pa.RecordBatch) -> np.ndarray:
+    """Marks a block's training tokens."""
+    learn = row["learn"].flatten().to_numpy(zero_copy_only=False)
+    return np.repeat(learn, row["lengths"].flatten().to_numpy())
+
+
+def _frequent_pairs(batches: Batches, least: int) -> Iterator[list]:
+    for row in _single_rows(batches):
+        ids = arrays.unpack(row["ids"][0].as_py(), np.uint32)
+        pairs, counts = np.unique(pair_keys(np.roll(ids, 1), ids), return_counts=True)
+        yield [pairs[counts >= least], counts[counts >= least]]
+
+
+def _count_pairs(batches: Batches, pairs: CommonPairs) -> Iterator[list]:
+    counts = np.zeros(len(pairs.keys), np.int64)
+    for row in _single_rows(batches):
+        ids, learned = arrays.unpack(row["ids"][0].as_py(), np.uint32), _learned(row)
+        _, places = pairs.find(np.roll(ids, 1)[learned], ids[learned])
+        counts += np.bincount(places, minlength=len(counts))
+    yield [pairs.keys, counts]
+
+
+def _block_ngrams(
+    row: pa.RecordBatch, unigrams: Unigrams, common: CommonPairs, shards: int
+) -> tuple:
     """A block's ids, its distinct n-grams, each token's n-gram, and each shard's n-grams."""
     ids = arrays.unpack(row["ids"][0].as_py(), np.uint32)
     before, earlier = np.roll(ids, 1), np.roll(ids, 2)
     # The previous text's end token doubles as the start, and nothing lies before the start.
     earlier[before == unigrams.end_id] = unigrams.size
     ngrams, ngram_of = distinct_ngrams(before, ids, earlier)
-    pairs = ngrams["u"].astype(np.uint64) * arrays.GOLDEN + ngrams["w"]
-    return ids, ngrams, ngram_of, arrays.deal(arrays.mix(pairs), shards)
+    homes = arrays.mix(ngrams["u"].astype(np.uint64) * arrays.GOLDEN + ngrams["w"])
+    spread, _ = common.find(ngrams["u"], ngrams["w"])
+    homes[spread] = arrays.mix(homes[spread] + ngrams["v"][spread])
+    return ids, ngrams, ngram_of, arrays.deal(homes, shards)
 
 
-def _ask(batches: Batches, unigrams: Unigrams, shards: int) -> Iterator[list]:
+def _ask(batches: Batches, unigrams: Unigrams, common: CommonPairs, shards: int) -> Iterator[list]:
     for row in _single_rows(batches):
-        _, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, shards)
-        learn = row["learn"].flatten().to_numpy(zero_copy_only=False)
-        learned = np.repeat(learn, row["lengths"].flatten().to_numpy())
-        ngrams["n"] = np.bincount(ngram_of[learned], minlength=len(ngrams))
+        _, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, common, shards)
+        ngrams["n"] = np.bincount(ngram_of[_learned(row)], minlength=len(ngrams))
         payloads = []
         for _, places in dealt:
             run = ngrams.take(places)
@@ -245,7 +306,9 @@ def _ask(batches: Batches, unigrams: Unigrams, shards: int) -> Iterator[list]:
         yield [[shard for shard, _ in dealt], pa.repeat(row["block"][0], len(dealt)), payloads]
 
 
-def _answer(batches: Batches, unigrams: Unigrams, train: bool) -> Iterator[list]:
+def _answer(
+    batches: Batches, unigrams: Unigrams, common: CommonPairs, train: bool
+) -> Iterator[list]:
     """Per shard: build or open the trie, and score every block's n-grams in their own order."""
     for shard, rows in arrays.row_groups(batches):
         stored, runs = None, {}
@@ -259,19 +322,21 @@ def _answer(batches: Batches, unigrams: Unigrams, train: bool) -> Iterator[list]
             continue
         blocks, ends = list(runs), np.cumsum([len(run) for run in runs.values()])
         asked = np.concatenate([runs.pop(block) for block in blocks])
-        content = stored or build_trie(asked.compress(asked["n"] > 0), unigrams)
+        content = stored or build_trie(asked.compress(asked["n"] > 0), unigrams, common)
         if train:
             yield [[shard], [None], [content]]
-        trie = Trie.mapped(content, unigrams)
+        trie = Trie.mapped(content, unigrams, common)
         parts = np.split(asked, range(_QUERIES_AT_ONCE, len(asked), _QUERIES_AT_ONCE))
         scores = np.concatenate([trie.scores(part) for part in parts])
         answers = np.split(np.rint(scores / _SCORE_UNIT).astype(np.int16), ends[:-1])
         yield [[shard] * len(blocks), blocks, [arrays.pack(answer) for answer in answers]]
 
 
-def _sum_scores(batches: Batches, unigrams: Unigrams, shards: int) -> Iterator[list]:
+def _sum_scores(
+    batches: Batches, unigrams: Unigrams, common: CommonPairs, shards: int
+) -> Iterator[list]:
     for row in _single_rows(batches):
-        ids, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, shards)
+        ids, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, common, shards)
         scores = np.empty(len(ngrams))
         for (_, places), answer in zip(dealt, row["answers"][0].as_py(), strict=True):
             scores[places] = arrays.unpack(answer, np.int16) * _SCORE_UNIT

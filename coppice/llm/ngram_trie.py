@@ -13,11 +13,13 @@ Smoothing interpolates each order with the next lower one under a Dirichlet prio
 A pair's node holds P(w | u) and its back-off weight m / (c(u w) + m). A trigram's node holds its
 probability divided by the weight of its context, and that weight is charged one word earlier, when
 the context is the pair. So a word needs only one path, and the shard is chosen by the pair alone.
+The exception is a :class:`CommonPairs` entry, whose trigrams are spread over all shards.
 """
 
 from __future__ import annotations
 
 import mmap
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +59,33 @@ class Unigrams:
         return (self.counts(ids) + 1) / (self.tokens + self.size + 1)
 
 
+@dataclass(frozen=True)
+class CommonPairs:
+    """Pairs too frequent for one shard, as ascending :func:`pair_keys`, with their whole counts.
+
+    Every shard knows these counts, so it can score such a pair from any part of its trigrams.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Iterable[tuple[int, int]] = ()) -> CommonPairs:
+        return cls(*np.array(sorted(map(tuple, counts)), np.int64).reshape(-1, 2).T.copy())
+
+    def find(self, u: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose pair is listed, and its place in the list."""
+        wanted = pair_keys(u, w)
+        places = np.searchsorted(self.keys, wanted)
+        rows = np.flatnonzero(places < len(self.keys))
+        rows = rows[self.keys[places[rows]] == wanted[rows]]
+        return rows, places[rows]
+
+
+def pair_keys(u: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return (u.astype(np.uint64) << _ID_BITS | w).view(np.int64)
+
+
 def distinct_ngrams(u: np.ndarray, w: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct triples in the order of their paths, and which of them each row is."""
     pairs, pair_of = np.unique(u.astype(np.uint64) << _ID_BITS | w, return_inverse=True)
@@ -66,31 +95,43 @@ def distinct_ngrams(u: np.ndarray, w: np.ndarray, v: np.ndarray) -> tuple[np.nda
     return ngrams, key_of
 
 
-def build_trie(counted: np.ndarray, unigrams: Unigrams) -> bytes:
+def build_trie(
+    counted: np.ndarray, unigrams: Unigrams, common: CommonPairs = CommonPairs.of()
+) -> bytes:
     """The trie of ``NGRAM`` rows with counts, which may repeat. An unknown ``v`` is no context."""
     ngrams, ngram_of = distinct_ngrams(counted["u"], counted["w"], counted["v"])
     counts = np.bincount(ngram_of, counted["n"], len(ngrams))
     opens_pair = arrays.run_starts(ngrams["u"], ngrams["w"])
     pairs, pair_of = ngrams.compress(opens_pair), np.cumsum(opens_pair) - 1
     opens_root = arrays.run_starts(pairs["u"])
-    pair_counts, prior = np.bincount(pair_of, counts), unigrams.prior
-    conditional = pair_counts + prior * unigrams.probabilities(pairs["w"])
-    conditional /= unigrams.counts(pairs["u"]) + prior
+    pair_counts = np.bincount(pair_of, counts)
+    listed, places = common.find(pairs["u"], pairs["w"])
+    pair_counts[listed] = common.counts[places]
+    conditional, back_offs = _smooth_pairs(pairs, pair_counts, unigrams)
     known = ngrams["v"] != unigrams.size
-    smoothed = counts[known] + prior * conditional[pair_of[known]]
+    smoothed = counts[known] + unigrams.prior * conditional[pair_of[known]]
     n_roots = int(opens_root.sum())
     sections = [
         *_level(np.zeros(n_roots, int), pairs["u"][opens_root], 1),
         *_level(np.cumsum(opens_root) - 1, pairs["w"], n_roots),
         *_level(pair_of[known], ngrams["v"][known], len(pairs)),
-        _quantise(conditional, _PROBABILITIES),
-        _quantise(prior / (pair_counts + prior), _BACK_OFFS),
-        _quantise(smoothed, _SMOOTHED_COUNTS),
+        _quantise(conditional, _PROBABILITIES).tobytes(),
+        _quantise(back_offs, _BACK_OFFS).tobytes(),
+        _quantise(smoothed, _SMOOTHED_COUNTS).tobytes(),
     ]
     ends = np.cumsum([len(section) for section in sections], dtype="<i8")
     return b"".join([ends.tobytes(), *sections])
 
 
+def _smooth_pairs(
+    pairs: np.ndarray, counts: np.ndarray, unigrams: Unigrams
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's P(w | u) and its back-off weight."""
+    prior = unigrams.prior
+    mass = counts + prior * unigrams.probabilities(pairs["w"])
+    return mass / (unigrams.counts(pairs["u"]) + prior), prior / (counts + prior)
+
+
 def _level(parents: np.ndarray, ids: np.ndarray, n_parents: int) -> tuple[bytes, bytes]:
     pointers = arrays.offsets_of(np.bincount(parents, minlength=n_parents))
     last = np.roll(arrays.run_starts(parents), -1)
@@ -98,42 +139,52 @@ def _level(parents: np.ndarray, ids: np.ndarray, n_parents: int) -> tuple[bytes,
     return encode(pointers), encode(bases + ids + 1)
 
 
-def _quantise(values: np.ndarray, codebook: np.ndarray) -> bytes:
+def _quantise(values: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     borders = 10 ** ((codebook[:-1] + codebook[1:]) / 2)
-    return np.searchsorted(borders, values).astype(np.uint8).tobytes()
+    return np.searchsorted(borders, values).astype(np.uint8)
 
 
 class Trie:
     """:func:`build_trie`'s bytes, queried where they lie; ``buffer`` may be a mapped file."""
 
-    def __init__(self, buffer, unigrams: Unigrams) -> None:
+    def __init__(self, buffer, unigrams: Unigrams, common: CommonPairs = CommonPairs.of()) -> None:
         ends = np.frombuffer(buffer, "<i8", _SECTIONS)
         sections = np.split(np.frombuffer(buffer, np.uint8, offset=ends.nbytes), ends[:-1])
         sequences = [EliasFano(section) for section in sections[:6]]
         self._levels = list(zip(sequences[::2], sequences[1::2]))
         self._probabilities, self._back_offs, self._smoothed = sections[6:]
-        self._unigrams = unigrams
+        self._unigrams, self._common = unigrams, common
 
     @classmethod
-    def mapped(cls, content: bytes, unigrams: Unigrams) -> Trie:
+    def mapped(cls, content: bytes, unigrams: Unigrams, common: CommonPairs) -> Trie:
         """Map a shard that came as a table row, without touching the machine's disk."""
         region = mmap.mmap(-1, len(content))
         region.write(content)
-        return cls(region, unigrams)
+        return cls(region, unigrams, common)
 
     def scores(self, ngrams: np.ndarray) -> np.ndarray:
         """Each triple's term of its text's log10 probability."""
         unigrams, rows, nodes = self._unigrams, np.arange(len(ngrams)), np.zeros(len(ngrams), int)
         back_off = unigrams.prior / (unigrams.counts(ngrams["u"]) + unigrams.prior)
         scores = np.log10(back_off * unigrams.probabilities(ngrams["w"]))
+        next_weights = np.zeros(len(ngrams))
+        listed, counts = self._counted_elsewhere(ngrams)
+        conditional, back_offs = _smooth_pairs(ngrams[listed], counts, unigrams)
+        scores[listed] = _PROBABILITIES[_quantise(conditional, _PROBABILITIES)]
+        next_weights[listed] = _BACK_OFFS[_quantise(back_offs, _BACK_OFFS)]
         rows, nodes = self._children(0, rows, nodes, ngrams["u"])
         rows, nodes = self._children(1, rows, nodes, ngrams["w"])
         scores[rows] = _PROBABILITIES[self._probabilities[nodes]]
-        paired, next_weight = rows, _BACK_OFFS[self._back_offs[nodes]]
+        next_weights[rows] = _BACK_OFFS[self._back_offs[nodes]]
         rows, nodes = self._children(2, rows, nodes, ngrams["v"])
         scores[rows] = _SMOOTHED_COUNTS[self._smoothed[nodes]] - np.log10(unigrams.prior)
-        scores[paired] += next_weight * (ngrams["w"][paired] != unigrams.end_id)
-        return scores
+        return scores + next_weights * (ngrams["w"] != unigrams.end_id)
+
+    def _counted_elsewhere(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of common pairs seen in training, which may lack a node here, with counts."""
+        rows, places = self._common.find(ngrams["u"], ngrams["w"])
+        counts = self._common.counts[places]
+        return rows[counts > 0], counts[counts > 0]
 
     def _children(self, level: int, rows, nodes, ids) -> tuple[np.ndarray, np.ndarray]:
         """The rows whose node has a child with their id, and those children."""

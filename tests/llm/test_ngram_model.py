@@ -94,6 +94,25 @@ def test_scores_equal_those_of_plain_counts_also_after_reloading(spark, tmp_path
     assert [again[doc_id][1:] for doc_id in range(4)] == list(map(expected.scores, others))
 
 
+def test_a_common_pair_is_spread_over_the_shards_and_changes_no_score(spark, tmp_path):
+    rng = random.Random(23)
+    texts = [" ".join(f"w{rng.randrange(9_000)} of the" for _ in range(99)) for _ in range(80)]
+    docs, learn = documents(spark, texts), F.col("doc_id") % 4 > 0
+    largest_shard, scores = [], []
+    for crowd in (10**9, 1_000, 1):
+        folder = str(tmp_path / f"lm-{crowd}")
+        scores.append(by_id(train_and_score(docs, learn, folder, prior=3.0, crowd=crowd)[1]))
+        tries = spark.read.parquet(f"{folder}/shards/kind=tries")
+        largest_shard.append(tries.agg(F.max(F.length("payload"))).first()[0])
+    assert scores[0] == scores[1] == scores[2]
+    assert largest_shard[1] < 0.8 * largest_shard[0]
+
+    reloaded = NgramModel.load(spark, str(tmp_path / "lm-1000"))
+    # The two pairs with an unknown word are common only outside the training text.
+    assert sorted(reloaded.common.counts) == [0, 0, 60 * 99]
+    assert by_id(reloaded.score(docs)) == scores[0]
+
+
 def test_the_query_beats_its_unigram_base_on_held_out_documents(spark, medium_dir):
     texts = dict(queries.read(spark, medium_dir, "documents").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
