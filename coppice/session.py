@@ -8,12 +8,13 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from coppice.sources import files
 
@@ -50,6 +51,19 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -86,10 +100,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_with_summary(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """:func:`checkpoint`, and ``aggregates`` over all rows, taken while they are written."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpoint(df.observe(observation, *named)), Row(**observation.get)
+    """:func:`checkpoint`, and numeric ``aggregates`` over all rows, taken while they are written.
+
+    The metrics are read from the executed plan. An ``Observation`` object would leave the session
+    unserialisable, so that MLlib's fitted regressions, which refer to it, could not be applied.
+    """
+    name = f"summary_{uuid.uuid4().hex}"
+    observed = df.observe(name, *(column.alias(key) for key, column in aggregates.items()))
+    saved = checkpoint(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return saved, Row(**{key: values.get(index) for index, key in enumerate(aggregates)})
 
 
 def ship_package(spark: SparkSession) -> None:

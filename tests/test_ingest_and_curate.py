@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from coppice import FOREST, tables
 from coppice.operators.rows import delivered_cells
@@ -169,3 +171,28 @@ def test_maintenance_jobs_change_nothing_the_second_time(spark, odd_dir):
 
 def test_a_missing_raw_table_is_empty(spark, tmp_path):
     assert layers.scan_latest_batch(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_callers_own_mllib_models_still_work_after_an_ingestion(lake):
+    _ingest(lake, response(1, envelope(1, cells(slope=1, cover_type=0), cells(slope=9, cover_type=1))))
+    rows = VectorAssembler(inputCols=["slope"], outputCol="features").transform(lake.read(RAW))
+    scored = LogisticRegression(labelCol="cover_type", maxIter=5).fit(rows).transform(rows)
+    assert _pairs(scored, "cover_type", "prediction") == [(0, 0), (1, 1)]
+
+
+def test_nested_cells_keep_their_text(spark):
+    nested = ["[1.5]", '{"a":1.50}', '[ 1e3, {"k": ["]", "\\"{", -0]}\n]', "[]", '{"\\u00e9":"é"}', "[" * 32 + "]" * 32]
+    row = ", ".join([*nested, "2.50", '"[3.50]"'])
+    bodies = [
+        f'{{"batch_number":1,"data":[[{row}]]}}',
+        f' {{"x":[[[{{}}]],{{"y":[]}}],"data":[[],[7],[{row}],[{row}]],"z":{{"a":[[1]]}},"batch_number":2}} ',
+    ]
+    responses = frame(spark, tables.FEED_RESPONSES, [response(i, body) for i, body in enumerate(bodies)])
+    texts = [*nested, "2.50", "[3.50]"]
+    assert _pairs(delivered_cells(responses), "batch", "row_pos", "cells") == [
+        (1, 0, texts),
+        (2, 0, []),
+        (2, 1, ["7"]),
+        (2, 2, texts),
+        (2, 3, texts),
+    ]
