@@ -7,7 +7,7 @@ sums travel, so the traffic of a pass does not grow with the rows in a partition
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.models.model import Preprocessor
@@ -107,20 +108,23 @@ def fit_bins(train: TrainingSet, n_bins: int) -> Bins:
 
 
 def binned_blocks(train: TrainingSet, bins: Bins) -> RDD[Block]:
-    """The training rows in blocks. An RDD, because a learner runs a short job per pass on them."""
-    ship_package(train.rows.sparkSession)
-    spec, classes = train.spec, train.classes
+    spec = train.spec
+    measures = (measure(name).alias(name) for name in spec.measures)
+    rows = train.rows.select(*measures, *spec.categories, spec.label)
+    return as_blocks(rows, train.classes, bins.encode)
+
+
+def as_blocks(
+    rows: DataFrame, classes: Sequence[int], encode: Callable[[Sequence[pa.Array]], np.ndarray]
+) -> RDD[Block]:
+    """Rows that end in their label as blocks. An RDD, because every pass is one short job."""
+    ship_package(rows.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *features, labels = batch.columns
             labels = np.searchsorted(classes, labels.to_numpy()).astype(np.int16)
-            block = Block(bins.encode(features), labels)
+            block = Block(encode(features), labels)
             yield pa.record_batch([pa.array([pickle.dumps(block)])], ["block"])
 
-    rows = train.rows.select(
-        *(measure(name).alias(name) for name in spec.measures),
-        *spec.categories,
-        spec.label,
-    )
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))

@@ -8,34 +8,39 @@ per class, tree and level: 3,150 passes for 7 classes and 150 iterations at dept
 * A pass adds one level. All splits and leaves (Newton steps) use the current gradients.
 * Only the lighter child of a split is summed. Its sibling's sums are the rest of their parent's.
 
+Splits lie at the edges of bins. ``exact_boosting`` runs the same loop with exact split points.
+
 See Friedman, "Greedy Function Approximation: A Gradient Boosting Machine" (2001).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from coppice.models.binning import MAX_FAN_IN, Bins, Block, binned_blocks, fit_bins
 from coppice.models.model import GRADIENT_BOOSTING, Model
 from coppice.models.training_set import TrainingSet
 from coppice.models.trees import Ensemble, Tree
+from coppice.session import shared_folder
 
 _ITERATIONS_PER_CACHE = 5
+_CACHES_PER_CHECKPOINT = 10
 MAX_HISTOGRAM_BYTES = 512 << 20
-_L2_PENALTY = 1.0
+L2_PENALTY = 1.0
 # Gradients are summed as whole multiples of this. Such sums are exact in any order, so the model
 # does not depend on how the rows are partitioned.
 _UNIT = 2.0**-20
 
 
-class _Scored(NamedTuple):
+class Scored(NamedTuple):
     """A block of rows with their scores so far, by class."""
 
     bins: np.ndarray
@@ -43,10 +48,18 @@ class _Scored(NamedTuple):
     scores: np.ndarray
 
 
-class _Iteration(NamedTuple):
-    """One full tree per class: ``levels[d]`` has the splits by class and node at depth ``d``."""
+class Splits(NamedTuple):
+    """One level, by class and node. A row goes right if its bin in ``column`` is ``low..high``."""
+
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
 
-    levels: list[np.ndarray]
+class Iteration(NamedTuple):
+    """One full tree per class: its splits level by level, and its leaves."""
+
+    levels: list[Splits]
     leaves: np.ndarray
 
 
@@ -69,108 +82,127 @@ def fit_gradient_boosting(
     bins = fit_bins(train, n_bins)
     if (n_bytes := 8 * n_classes * bins.size << depth) > MAX_HISTOGRAM_BYTES:
         raise ValueError(f"each task would hold {n_bytes:,} bytes of sums: lower depth or n_bins")
-    blocks = binned_blocks(train, bins).map(partial(_start, priors))
-    caches = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    finished: list[_Iteration] = []
+    grow = partial(_grow, bins=bins, n_classes=n_classes, depth=depth, step=step)
+    finished = boost(binned_blocks(train, bins), priors.astype(np.float32), n_iterations, grow)
+    trees = Ensemble(tree for done in finished for tree in _as_trees(done, bins))
+    return Model(GRADIENT_BOOSTING, train.classes, train.preprocessor, priors, trees=trees)
+
+
+def boost(
+    blocks: RDD[Block],
+    priors: np.ndarray,
+    n_iterations: int,
+    grow: Callable[[RDD[Scored]], Iteration],
+) -> list[Iteration]:
+    """Call ``grow`` on the blocks again and again, adding each result to their scores.
+
+    The scores are cached every few iterations and now and then written to the shared folder, so
+    that the blocks of a lost executor do not have to go through all trees again.
+    """
+    shared_folder(SparkSession.active())
+    caches = [blocks.map(partial(_start, priors)).persist(StorageLevel.MEMORY_AND_DISK)]
+    finished: list[Iteration] = []
     n_cached = 0
     try:
         while len(finished) < n_iterations:
             if len(finished) - n_cached == _ITERATIONS_PER_CACHE:
-                advanced = _advance(caches[-1], bins, finished[n_cached:])
+                advanced = _advance(caches[-1], finished[n_cached:])
                 caches.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
                 n_cached = len(finished)
-            current = _advance(caches[-1], bins, finished[n_cached:])
-            finished.append(_grow(current, bins, n_classes, depth, step))
+                if n_cached % (_ITERATIONS_PER_CACHE * _CACHES_PER_CHECKPOINT) == 0:
+                    advanced.checkpoint()
+            finished.append(grow(_advance(caches[-1], finished[n_cached:])))
             while len(caches) > 1:
                 caches.pop(0).unpersist()
     finally:
         for cache in caches:
             cache.unpersist()
+    return finished
 
-    trees = Ensemble(_as_tree(done, k, bins) for done in finished for k in range(n_classes))
-    return Model(GRADIENT_BOOSTING, train.classes, train.preprocessor, priors, trees=trees)
 
+def reduce_in_stages(parts: RDD[np.ndarray], merge: Callable = add) -> np.ndarray:
+    n_stages = math.ceil(math.log(max(parts.getNumPartitions(), 2), MAX_FAN_IN))
+    return parts.treeReduce(merge, depth=n_stages)
 
-def _grow(blocks: RDD, bins: Bins, n_classes: int, depth: int, step: float) -> _Iteration:
+
+def _grow(blocks: RDD, bins: Bins, n_classes: int, depth: int, step: float) -> Iteration:
     """The next tree of every class, in one pass per level."""
     levels, sums, sides = [], None, np.zeros((n_classes, 1), np.uint8)
     for _ in range(depth):
-        counted = _gradient_sums(blocks, bins, levels, sides)
-        sums = _with_siblings(sums, counted, sides) if levels else counted
+        counted = _gradient_sums(blocks, bins.size, levels, sides)
+        sums = with_siblings(sums, counted, sides) if levels else counted
         splits, newton_steps, sides = _best_splits(sums, bins)
-        levels.append(splits)
-    return _Iteration(levels, step * newton_steps)
+        levels.append(Splits(bins.column[splits], bins.low[splits], bins.high[splits]))
+    return Iteration(levels, step * newton_steps)
+
+
+def _start(priors: np.ndarray, block: Block) -> Scored:
+    return Scored(block.bins, block.labels, np.repeat(priors[:, None], len(block.labels), axis=1))
 
 
-def _start(priors: np.ndarray, block: Block) -> _Scored:
-    scores = np.repeat(priors[:, None].astype(np.float32), len(block.labels), axis=1)
-    return _Scored(block.bins, block.labels, scores)
+def descend(bins: np.ndarray, node: np.ndarray, splits: Splits) -> np.ndarray:
+    """From the node of each row, by class, to its node on the next level."""
+    goes_right = np.zeros(node.shape, bool)
+    for position, (column, low, high) in enumerate(zip(*(part.T for part in splits))):
+        values = bins[column]
+        goes_right |= (values >= low[:, None]) & (values <= high[:, None]) & (node == position)
+    return node + node + goes_right
 
 
-def _nodes(block: _Scored, bins: Bins, levels: Sequence[np.ndarray]) -> np.ndarray:
+def nodes_below(block: Scored, levels: Sequence[Splits]) -> np.ndarray:
     """The node that each row reaches below ``levels``, by class."""
-    node = np.zeros(block.scores.shape, np.uint8)
-    for splits in levels:
-        goes_right = np.zeros(node.shape, bool)
-        for position, split in enumerate(splits.T):
-            values = block.bins[bins.column[split]]
-            inside = (values >= bins.low[split, None]) & (values <= bins.high[split, None])
-            goes_right |= inside & (node == position)
-        node = node + node + goes_right
-    return node
-
-
-def _advance(blocks: RDD, bins: Bins, iterations: Sequence[_Iteration]) -> RDD:
+    return reduce(partial(descend, block.bins), levels, np.zeros(block.scores.shape, np.uint8))
+
+
+def _advance(blocks: RDD, iterations: Sequence[Iteration]) -> RDD:
     """Add finished trees to the scores. A lost partition is rebuilt by adding them again."""
 
-    def advance(block: _Scored) -> _Scored:
+    def advance(block: Scored) -> Scored:
         scores = block.scores.copy()
         for levels, leaves in iterations:
-            for k, node in enumerate(_nodes(block, bins, levels)):
-                scores[k] += leaves[k].astype(np.float32).take(node)
+            for k, node in enumerate(nodes_below(block, levels)):
+                scores[k] += leaves[k].astype(scores.dtype).take(node)
         return block._replace(scores=scores)
 
     return blocks.map(advance)
 
 
 def _gradient_sums(
-    blocks: RDD, bins: Bins, levels: Sequence[np.ndarray], sides: np.ndarray
+    blocks: RDD, n_bins: int, levels: Sequence[Splits], sides: np.ndarray
 ) -> np.ndarray:
     """Gradient and curvature by class, parent and bin, in one child of each of the last splits.
 
     ``sides`` names that child by class and parent: 0 is the left one, or else the root.
     """
 
-    def summarise(partition: Iterable[_Scored]) -> Iterator[np.ndarray]:
+    def summarise(partition: Iterable[Scored]) -> Iterator[np.ndarray]:
         sums = None
         for block in partition:
             if sums is None:
-                sums = np.zeros((2, *sides.shape, bins.size))
+                sums = np.zeros((2, *sides.shape, n_bins))
             odds = np.exp(block.scores - block.scores.max(axis=0), dtype=float)
             all_odds = sum(odds)
-            for k, node in enumerate(_nodes(block, bins, levels)):
+            for k, node in enumerate(nodes_below(block, levels)):
                 rows = np.flatnonzero((node & 1) == sides[k].take(node >> 1))
                 chance = odds[k].take(rows) / all_odds.take(rows)
                 gradient = np.rint((chance - (block.labels.take(rows) == k)) / _UNIT)
                 curvature = np.rint(chance * (1 - chance) / _UNIT)
                 parents = (node.take(rows) >> 1).astype(np.intp)
-                slots = (parents * bins.size + block.bins.take(rows, axis=1)).ravel()
+                slots = (parents * n_bins + block.bins.take(rows, axis=1)).ravel()
                 for total, amounts in zip(sums[:, k], (gradient, curvature)):
                     weights = np.tile(amounts, len(block.bins))
                     total += np.bincount(slots, weights, total.size).reshape(total.shape)
         if sums is not None:
             yield sums
 
-    sums = blocks.mapPartitions(summarise)
-    n_stages = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MAX_FAN_IN))
-    return sums.treeReduce(add, depth=n_stages) * _UNIT
+    return reduce_in_stages(blocks.mapPartitions(summarise)) * _UNIT
 
 
-def _with_siblings(parents: np.ndarray, counted: np.ndarray, sides: np.ndarray) -> np.ndarray:
+def with_siblings(parents: np.ndarray, counted: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """The sums of both children of each parent, from those of the child on its ``sides``."""
     rest, is_right = parents - counted, sides[..., None] == 1
     children = [np.where(is_right, rest, counted), np.where(is_right, counted, rest)]
-    return np.stack(children, axis=-2).reshape(2, len(sides), -1, counted.shape[-1])
+    return np.stack(children, axis=-2).reshape(*counted.shape[:2], -1, counted.shape[-1])
 
 
 def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,35 +210,43 @@ def _best_splits(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray,
     running = np.concatenate([np.zeros((*sums.shape[:-1], 1)), sums.cumsum(axis=-1)], axis=-1)
     right = running[..., bins.high.astype(np.intp) + 1] - running[..., bins.low]
     left = running[..., bins.starts[1], None] - right
-    gain = sum(gradient**2 / (curvature + _L2_PENALTY) for gradient, curvature in (left, right))
+    gain = sum(gradient**2 / (curvature + L2_PENALTY) for gradient, curvature in (left, right))
     gain[(left[1] <= 0) | (right[1] <= 0)] = -1
     splits = np.where(gain.max(axis=-1) < 0, bins.no_split, gain.argmax(axis=-1))
 
     chosen = [np.take_along_axis(side, splits[None, ..., None], axis=-1) for side in (left, right)]
     gradient, curvature = np.concatenate(chosen, axis=-1)
-    newton_steps = (-gradient / (curvature + _L2_PENALTY)).reshape(len(splits), -1)
+    newton_steps = (-gradient / (curvature + L2_PENALTY)).reshape(len(splits), -1)
     return splits, newton_steps, curvature.argmin(axis=-1).astype(np.uint8)
 
 
-def _as_tree(iteration: _Iteration, k: int, bins: Bins) -> Tree:
-    """Class ``k``'s tree in the stored form, without the splits that send nothing right."""
-    nodes: list[tuple] = []
+def _as_trees(iteration: Iteration, bins: Bins) -> Iterator[Tree]:
+    column, low, _ = (np.hstack(parts).astype(int) for parts in zip(*iteration.levels))
+    # A measure's split is numbered by the last bin that goes left.
+    splits = low - (column < len(bins.edges))
+    features = np.where(splits == bins.no_split, -1, bins.feature[splits])
+    return class_trees(features, bins.threshold[splits], iteration.leaves)
+
+
+def class_trees(features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray) -> Iterator[Tree]:
+    """Each class's tree in the stored form, from the inner nodes of a full one, level by level.
+
+    A node whose feature is -1 sends nothing right and is left out.
+    """
 
-    def visit(depth: int, position: int) -> int:
-        if depth == len(iteration.levels):
-            leaf = np.zeros(len(iteration.leaves))
-            leaf[k] = iteration.leaves[k, position]
+    def visit(k: int, at: int, nodes: list[tuple]) -> int:
+        index, leaf = len(nodes), np.zeros(len(leaves))
+        if at >= features.shape[1]:
+            leaf[k] = leaves[k, at - features.shape[1]]
             nodes.append((0, 0.0, 0, 0, True, leaf))
-            return len(nodes) - 1
-        split = iteration.levels[depth][k, position]
-        if split == bins.no_split:
-            return visit(depth + 1, 2 * position)
-        index = len(nodes)
-        nodes.append(())
-        left, right = visit(depth + 1, 2 * position), visit(depth + 1, 2 * position + 1)
-        no_leaf = np.zeros(len(iteration.leaves))
-        nodes[index] = (bins.feature[split], bins.threshold[split], left, right, False, no_leaf)
+        elif features[k, at] < 0:
+            visit(k, 2 * at + 1, nodes)
+        else:
+            nodes.append(())
+            children = visit(k, 2 * at + 1, nodes), visit(k, 2 * at + 2, nodes)
+            nodes[index] = (features[k, at], thresholds[k, at], *children, False, leaf)
         return index
 
-    visit(0, 0)
-    return Tree(*map(np.array, zip(*nodes)))
+    for position in range(len(leaves)):
+        visit(position, 0, found := [])
+        yield Tree(*map(np.array, zip(*found)))

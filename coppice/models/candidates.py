@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.param import Params
@@ -41,13 +41,15 @@ def model_type_of(candidate: str) -> str:
     return candidate.partition(":")[0]
 
 
-def settings_of(fit: Fit) -> dict[str, str]:
+def settings_of(fit: Fit, estimator_defaults: bool = True) -> dict[str, str]:
     """The plain values that a candidate is fitted with, defaults and an estimator's included."""
     values = {}
     for argument in getattr(fit, "args", ()):
         if isinstance(argument, Params):
             values["estimator"] = type(argument).__name__
-            values |= {param.name: value for param, value in argument.extractParamMap().items()}
+            for param, value in argument.extractParamMap().items():
+                if estimator_defaults or argument.isSet(param):
+                    values[param.name] = value
     values |= {name: option.default for name, option in inspect.signature(fit).parameters.items()}
     return {name: str(v) for name, v in values.items() if isinstance(v, int | float | str)}
 
@@ -84,21 +86,35 @@ class Fitted:
 
 
 def fit_candidates(
-    curated: DataFrame, spec: DatasetSpec, candidates: Mapping[str, Fit] = CANDIDATES
+    curated: DataFrame,
+    spec: DatasetSpec,
+    candidates: Mapping[str, Fit] = CANDIDATES,
+    keep: Callable[[Fitted], None] | None = None,
 ) -> Fitted | None:
     """Split once, preprocess once and fit all candidates side by side; None without training rows.
 
     There is no refit on all rows: the model that was measured is the one that is kept.
+
+    Args:
+        keep: Is given each candidate alone as soon as it is fitted, even if another has failed.
     """
     sizes = class_sizes(curated, spec.label)
     quotas = training_quotas(sizes)
     if not any(quotas.values()):
         return None
-    rows = stratified_split(curated, spec.label, sizes=sizes)
-    with training_set(rows.where(F.col("split") == "train"), spec, quotas) as train:
-        fits = [partial(fit, train) for fit in candidates.values()]
-        models = side_by_side(rows.sparkSession, fits)
-    return Fitted(dict(zip(candidates, models)), rows, spec, sizes)
+    split = Fitted({}, stratified_split(curated, spec.label, sizes=sizes), spec, sizes)
+    if not candidates:
+        return split
+
+    def fit_one(name: str, train: TrainingSet) -> Model:
+        model = candidates[name](train)
+        if keep:
+            keep(replace(split, models={name: model}))
+        return model
+
+    with training_set(split.rows.where(F.col("split") == "train"), spec, quotas) as train:
+        models = side_by_side(curated.sparkSession, [partial(fit_one, n, train) for n in candidates])
+    return replace(split, models=dict(zip(candidates, models)))
 
 
 def fit_on_all(curated: DataFrame, spec: DatasetSpec, fit: Fit) -> Model | None:

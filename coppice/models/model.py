@@ -8,14 +8,17 @@ All three model types share one form, which is saved as one row of the ``stored_
 * Probabilities are the scores over their sum for a random forest, and else their softmax. A
   support vector machine only has scores.
 
-A classifier that this form cannot express is a saved MLlib ``pipeline`` behind the same features.
+What does not fit in a row lies in a folder that the row names: the ``shards`` of a large ensemble,
+the ``vocabulary`` of a regression on very many categories, or the MLlib ``pipeline`` of a classifier
+that this form cannot express.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +74,14 @@ class Preprocessor:
         return scaled, ones
 
 
+class Shards(NamedTuple):
+    """Where the trees of a large ensemble lie. See ``coppice.models.shards``."""
+
+    folder: str
+    n_trees: int
+    n_nodes: int
+
+
 @dataclass(frozen=True, eq=False)
 class Model:
     """``weights`` is by class, then feature, and None for a model that consists of trees."""
@@ -82,6 +93,13 @@ class Model:
     weights: np.ndarray | None = None
     trees: Ensemble = field(default_factory=Ensemble)
     pipeline: str | None = None
+    shards: Shards | None = None
+    vocabulary: str | None = None
+
+    @property
+    def is_in_memory(self) -> bool:
+        """Whether this object alone can score, and so can be sent to the executors."""
+        return not (self.pipeline or self.shards or self.vocabulary)
 
     @property
     def has_probabilities(self) -> bool:
@@ -93,11 +111,18 @@ class Model:
         known = sum(len(value) + 8 for values in self.preprocessor.vocabularies for value in values)
         return known + self.trees.n_bytes + (0 if self.weights is None else self.weights.nbytes)
 
-    def probabilities(self, columns: Sequence[pa.Array]) -> np.ndarray:
+    def probabilities(
+        self, columns: Sequence[pa.Array], pieces: Iterable[Ensemble] | None = None
+    ) -> np.ndarray:
         """Class probabilities, by class then row, for the measures and categories of some rows.
 
         Every step is element-wise, so a row's answer does not depend on its neighbours.
+
+        Args:
+            pieces: The trees of a sharded model, in order. They are taken one piece at a time.
         """
+        if pieces is None and not self.is_in_memory:
+            raise ValueError("part of this model lies in a folder: score it with with_prediction")
         scaled, ones = self.preprocessor.encode(columns)
         scores = np.repeat(self.intercepts[:, None], scaled.shape[1], axis=1)
         if self.weights is not None:
@@ -105,15 +130,8 @@ class Model:
                 scores += self.weights[:, feature, None] * values
             for features in ones:
                 scores += np.where(features >= 0, self.weights[:, features], 0.0)
-
-        used = self.trees.used_features
-        measures, indicators = used[used < len(scaled)], used[used >= len(scaled)]
-        block_rows = max(256, _VALUES_PER_BLOCK // max(len(used), 1))
-        for start in range(0, scaled.shape[1] if self.trees else 0, block_rows):
-            block = slice(start, start + block_rows)
-            is_set = (ones[None, :, block] == indicators[:, None, None]).any(axis=1)
-            self.trees.add_leaves(np.vstack([scaled[measures, block], is_set]), scores[:, block])
-
+        for trees in filter(None, [self.trees] if pieces is None else pieces):
+            _add_leaves(trees, scaled, ones, scores)
         if self.model_type != RANDOM_FOREST:
             scores = np.exp(scores - scores.max(axis=0))
         return scores / sum(scores)
@@ -135,6 +153,8 @@ class Model:
             "packed_trees": self.trees.packed if self.trees.is_large else None,
             "n_packed_nodes": self.trees.n_nodes if self.trees.is_large else None,
             "pipeline": self.pipeline,
+            "shards": self.shards and self.shards._asdict(),
+            "vocabulary": self.vocabulary,
         }
         columns = {key: pa.array([value], schema.field(key).type) for key, value in plain.items()}
         listed = () if self.trees.is_large else self.trees
@@ -163,7 +183,7 @@ class Model:
         plain = row.drop_columns("trees").to_pylist()[0]
         known = [plain[tables.vocabulary_column(name)] for name in spec.categories]
         weights = np.array(plain["weights"], float)
-        listed = _trees_from_arrow(row["trees"][0].values, len(plain["classes"]))
+        listed = trees_from_arrow(row["trees"][0].values, len(plain["classes"]))
         return cls(
             plain["model_type"],
             plain["classes"],
@@ -172,10 +192,23 @@ class Model:
             weights if weights.size else None,
             Ensemble.unpack(plain["packed_trees"]) if plain["packed_trees"] else listed,
             plain["pipeline"],
+            plain["shards"] and Shards(**plain["shards"]),
+            plain["vocabulary"],
         )
 
 
-def _trees_from_arrow(trees: pa.ListArray, n_classes: int) -> Ensemble:
+def _add_leaves(trees: Ensemble, scaled: np.ndarray, ones: np.ndarray, scores: np.ndarray) -> None:
+    used = trees.used_features
+    measures, indicators = used[used < len(scaled)], used[used >= len(scaled)]
+    block_rows = max(256, _VALUES_PER_BLOCK // max(len(used), 1))
+    for start in range(0, scaled.shape[1], block_rows):
+        block = slice(start, start + block_rows)
+        is_set = (ones[None, :, block] == indicators[:, None, None]).any(axis=1)
+        trees.add_leaves(np.vstack([scaled[measures, block], is_set]), scores[:, block])
+
+
+def trees_from_arrow(trees: pa.ListArray, n_classes: int) -> Ensemble:
+    """Trees from the lists of nodes that ``stored_models`` holds."""
     nodes = trees.flatten()
 
     def numbers(name: str) -> np.ndarray:

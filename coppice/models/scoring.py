@@ -1,7 +1,9 @@
-"""Applying models to a table or a stream. Scoring is one narrow stage and shuffles nothing.
+"""Applying models to a table or a stream.
 
-A small linear model becomes plain column arithmetic and stays in the JVM. Trees are too large for
-generated code, so they are broadcast and evaluated on Arrow batches.
+A model that fits in memory takes one narrow stage and shuffles nothing. A small linear one becomes
+plain column arithmetic and stays in the JVM. Trees are too large for generated code, so they are
+broadcast and evaluated on Arrow batches. Larger models stay in their tables and meet the rows in a
+shuffle (``shards``) or a join (``vocabulary``).
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.text import class_name
-from coppice.models.mllib import with_pipeline_answer
-from coppice.models.model import RANDOM_FOREST, Model
+from coppice.models import shards, stages, vocabulary
+from coppice.models.model import LOGISTIC_REGRESSION, RANDOM_FOREST, Model
 from coppice.operators.features import measure
 from coppice.session import ship_package
 from coppice.sources.frames import has_column
@@ -34,26 +36,52 @@ def with_prediction(df: DataFrame, model: Model, spec: DatasetSpec) -> DataFrame
     The confidence is always null under a model that gives no probabilities.
     """
     if model.pipeline:
-        inputs = dict(zip(spec.features, [*map(measure, spec.measures), *_categories(df, spec)]))
-        return _labelled(with_pipeline_answer(df, inputs, model, spec), df.columns, spec)
+        answered = stages.with_answer(df, feature_columns(df, spec), model.pipeline)
+        return _labelled(answered, df.columns, spec)
+    if model.shards and not df.isStreaming:
+        return _labelled(shards.with_answer(df, feature_columns(df, spec), model), df.columns, spec)
+    # A stream cannot be dealt into blocks. Inside ``foreachBatch`` a model of any size will do.
+    model = shards.in_memory(df.sparkSession, model)
     linear = model.weights is not None and not model.trees and model.model_type != RANDOM_FOREST
-    if linear and model.weights.size <= _MAX_INLINE_WEIGHTS:
+    if model.vocabulary or (linear and model.weights.size <= _MAX_INLINE_WEIGHTS):
         return _labelled(_with_linear_answer(df, model, spec), df.columns, spec)
     return with_routed_prediction(df, [model], F.lit(0), spec)
 
 
+def with_class_terms(df: DataFrame, model: Model, spec: DatasetSpec, label: Column) -> DataFrame:
+    """``with_prediction`` for a regression, and how each row stands with the class ``label``.
+
+    Adds its ``class_probability``, which is 0 if the model does not know the class, and per category
+    column ``<column>_weight``: what the row's value adds to that class's score, if both are known.
+    """
+    if model.model_type != LOGISTIC_REGRESSION:
+        raise ValueError(f"a {model.model_type} has no weights of a softmax")
+    position = F.array_position(F.lit(list(model.classes)), label).cast("int") - 1
+    score = F.get(F.array(*(f"_s{k}" for k in range(len(model.classes)))), position)
+    against_best = F.coalesce(F.exp(score - F.col("_top")), F.lit(0.0))
+    terms = {"class_probability": against_best * F.col("_answer.confidence")}
+    terms |= {f"{name}_weight": F.get(f"_w{i}", position) for i, name in enumerate(spec.categories)}
+    answered = _with_linear_answer(df, model, spec).withColumns(terms)
+    return _labelled(answered, [*df.columns, *terms], spec)
+
+
 def with_routed_prediction(
     df: DataFrame, models: Sequence[Model], position: Column, spec: DatasetSpec
 ) -> DataFrame:
     """Like ``with_prediction``, each row by the model at its ``position``, or by none if null."""
-    piped = [index for index, model in enumerate(models) if model.pipeline]
-    if not piped:
+    apart = [index for index, model in enumerate(models) if not model.is_in_memory]
+    if not apart:
         return _with_broadcast_models(df, models, position, spec)
-    others = df.where(~F.coalesce(position.isin(piped), F.lit(False)))
-    parts = [with_prediction(df.where(position == index), models[index], spec) for index in piped]
+    others = df.where(~F.coalesce(position.isin(apart), F.lit(False)))
+    parts = [with_prediction(df.where(position == index), models[index], spec) for index in apart]
     return reduce(DataFrame.union, parts, _with_broadcast_models(others, models, position, spec))
 
 
+def feature_columns(df: DataFrame, spec: DatasetSpec) -> dict[str, Column]:
+    """The measures as doubles and the categories as text, with null for all that is missing."""
+    return dict(zip(spec.features, [*map(measure, spec.measures), *_categories(df, spec)]))
+
+
 def _with_broadcast_models(
     df: DataFrame, models: Sequence[Model], position: Column, spec: DatasetSpec
 ) -> DataFrame:
@@ -67,7 +95,7 @@ def _with_broadcast_models(
         return _answer(shared.value, positions, columns)
 
     scorer = F.arrow_udf(answer, "prediction int, confidence double")
-    inputs = [*map(measure, spec.measures), *_categories(df, spec)]
+    inputs = feature_columns(df, spec).values()
     return _labelled(df.withColumn("_answer", scorer(position, *inputs)), df.columns, spec)
 
 
@@ -100,6 +128,10 @@ def _with_linear_answer(df: DataFrame, model: Model, spec: DatasetSpec) -> DataF
         for i, name in enumerate(spec.measures)
     }
     for i, value in enumerate(_categories(df, spec)):
+        if model.vocabulary:
+            table = vocabulary.read(df.sparkSession, model.vocabulary)
+            df = vocabulary.with_weights(df, table, i, value, f"_w{i}")
+            continue
         columns = weights[:, fitted.offsets[i] : fitted.offsets[i + 1]].T.tolist()
         by_category = json.dumps(dict(zip(fitted.vocabularies[i], columns)))
         lookup = F.from_json(F.lit(by_category), "map<string,array<double>>")

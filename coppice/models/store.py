@@ -7,14 +7,15 @@ from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice import tables
+from coppice.models import shards, vocabulary
 from coppice.models.model import Model
 from coppice.operators import registry
 from coppice.operators.bounded import collect_at_most
+from coppice.sources import files
 from coppice.sources.frames import local_frame
 from coppice.sources.lake import Transaction
 from coppice.spec import DatasetSpec
@@ -35,12 +36,62 @@ def to_frame(spark: SparkSession, saved: ModelVersion, spec: DatasetSpec) -> Dat
 
 
 def save(tx: Transaction, saved: ModelVersion, spec: DatasetSpec) -> None:
-    """Add a model to a lake. An MLlib pipeline is copied there, out of the scratch folder."""
-    if saved.model.pipeline:
-        folder = f"{tx.root}/pipelines/{uuid.uuid4().hex}"
-        PipelineModel.load(saved.model.pipeline).save(folder)
-        saved = saved._replace(model=replace(saved.model, pipeline=folder))
-    tx.append(tables.stored_models(spec), to_frame(tx.spark, saved, spec))
+    """Add a model to a lake.
+
+    The parts that lie in folders are copied there first, tables by the executors. Only the row names
+    the copies, so a model whose saving stops halfway does not exist.
+    """
+    spark, model = tx.spark, saved.model
+    if model.pipeline:
+        folder = _new_folder(tx, "pipelines")
+        files.copy(spark, model.pipeline, folder)
+        model = replace(model, pipeline=folder)
+    if model.shards:
+        folder = _new_folder(tx, "tree_shards")
+        shards.write(shards.read(spark, model.shards.folder), folder)
+        model = replace(model, shards=model.shards._replace(folder=folder))
+    if model.vocabulary:
+        folder = _new_folder(tx, "vocabularies")
+        vocabulary.write(vocabulary.read(spark, model.vocabulary), folder)
+        model = replace(model, vocabulary=folder)
+    tx.append(tables.stored_models(spec), to_frame(spark, saved._replace(model=model), spec))
+
+
+def has_trees() -> Column:
+    """Whether a row of ``stored_models`` has trees, in any of their forms."""
+    return (F.size("trees") > 0) | (F.col("n_packed_nodes") > 0) | (F.col("shards.n_trees") > 0)
+
+
+def save_in_shards(
+    tx: Transaction, stored: DataFrame, spec: DatasetSpec, max_nodes: int = shards.MAX_NODES
+) -> None:
+    """Add the ensembles among ``stored`` models to a lake, cut into shards by the executors."""
+    stored, keys = stored.where(has_trees()), list(registry.VERSION)
+    for group in load_in_groups(stored.where(F.col("shards").isNotNull()), spec):
+        for saved in group:
+            save(tx, saved._replace(model=shards.recut(tx.spark, saved.model, max_nodes)), spec)
+
+    name = F.concat(F.lit("m"), F.sha2(F.to_json(F.struct(*keys)), 256))
+    whole = stored.where(F.col("shards").isNull()).withColumn("model", name)
+    forms = [F.coalesce(form, F.array()).alias(form) for form in ("trees", "packed_trees")]
+    trees = whole.select("model", "classes", F.posexplode(F.arrays_zip(*forms))).select(
+        "model",
+        F.size("classes").alias("n_classes"),
+        F.col("pos").alias("number"),
+        F.col("col.trees").alias("nodes"),
+        F.col("col.packed_trees").alias("packed"),
+    )
+    folder = _new_folder(tx, "tree_shards")
+    shards.write(shards.cut_listed(trees, max_nodes), folder, by=["model"])
+    sizes = shards.read(tx.spark, folder, by="model string").groupBy("model").agg(*shards.totals())
+    place = F.concat(F.lit(f"{folder}/model="), "model").alias("folder")
+    headers = whole.drop("trees", "packed_trees", "n_packed_nodes").join(sizes, "model")
+    rest = {"trees": F.array(), "shards": F.struct(place, "n_trees", "n_nodes")}
+    tx.append(tables.stored_models(spec), headers.withColumns(rest))
+
+
+def _new_folder(tx: Transaction, kind: str) -> str:
+    return f"{tx.root}/{kind}/{uuid.uuid4().hex}"
 
 
 def _fetch(stored: DataFrame, spec: DatasetSpec) -> list[ModelVersion]:

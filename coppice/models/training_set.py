@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,8 @@ from coppice.operators.features import distinct_categories, fit_scaler
 from coppice.session import side_by_side
 from coppice.spec import DatasetSpec
 
-# Every task holds a model's parameters, whose number grows with these two.
+# Every task holds a model's parameters, whose number grows with these two. A regression on more
+# categories keeps their weights in a table instead.
 MAX_MODEL_CLASSES = 1000
 MAX_MODEL_CATEGORIES = 50_000
 
@@ -26,12 +28,18 @@ _MAX_ROWS_PER_TASK = 4_000_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached ``rows``, in an order that only depends on their ids, and what was fitted on them."""
+    """Cached ``rows``, in an order that only depends on their ids, and what was fitted on them.
+
+    Attributes:
+        scaler: The preprocessing of the measures alone.
+        n_categories: The number of distinct values in each category column.
+    """
 
     rows: DataFrame
     spec: DatasetSpec
     class_sizes: Mapping[int, int]
-    preprocessor: Preprocessor
+    scaler: Preprocessor
+    n_categories: Sequence[int]
 
     @property
     def classes(self) -> list[int]:
@@ -41,22 +49,34 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.class_sizes.values())
 
-
-def fit_preprocessor(rows: DataFrame, spec: DatasetSpec) -> Preprocessor:
-    categories = distinct_categories(rows, spec.categories)
-    scaler, known = side_by_side(
-        rows.sparkSession,
-        [
-            fit_scaler(rows, spec.measures).collect,
-            lambda: collect_at_most(categories, MAX_MODEL_CATEGORIES, "categories for one model"),
-        ],
+    @property
+    def is_wide(self) -> bool:
+        """Whether there are too many categories to hold them in one process."""
+        return sum(self.n_categories) > MAX_MODEL_CATEGORIES
+
+    @cached_property
+    def preprocessor(self) -> Preprocessor:
+        """The scaler with all known categories; an error if the set is wide."""
+        categories = distinct_categories(self.rows, self.spec.categories)
+        known = collect_at_most(categories, MAX_MODEL_CATEGORIES, "categories for this learner")
+        vocabularies = [
+            sorted(row.category for row in known if row.source_index == index)
+            for index in range(len(self.spec.categories))
+        ]
+        return replace(self.scaler, vocabularies=vocabularies)
+
+
+def _scaler_and_category_counts(
+    rows: DataFrame, spec: DatasetSpec
+) -> tuple[Preprocessor, list[int]]:
+    counts = distinct_categories(rows, spec.categories).groupBy("source_index").count()
+    moments, counts = side_by_side(
+        rows.sparkSession, [fit_scaler(rows, spec.measures).collect, counts.collect]
     )
-    scaler.sort(key=lambda row: row.feature_index)
-    vocabularies = [
-        sorted(row.category for row in known if row.source_index == index)
-        for index in range(len(spec.categories))
-    ]
-    return Preprocessor([row.mean for row in scaler], [row.scale for row in scaler], vocabularies)
+    moments.sort(key=lambda row: row.feature_index)
+    means, scales = [row.mean for row in moments], [row.scale for row in moments]
+    n_categories = [dict(counts).get(index, 0) for index in range(len(spec.categories))]
+    return Preprocessor(means, scales, [[] for _ in spec.categories]), n_categories
 
 
 @contextmanager
@@ -78,6 +98,6 @@ def training_set(
     cached = rows.select("id", *spec.values).repartition(n_tasks, "id").sortWithinPartitions("id")
     cached.persist()
     try:
-        yield TrainingSet(cached, spec, class_sizes, fit_preprocessor(cached, spec))
+        yield TrainingSet(cached, spec, class_sizes, *_scaler_and_category_counts(cached, spec))
     finally:
         cached.unpersist()

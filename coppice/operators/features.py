@@ -7,6 +7,7 @@ per category seen in fitting, in code-point order; null and unseen values have n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,13 @@ def standardise_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def crossed(*columns: str) -> Column:
+    """A category for each exact combination of some measures; null if one of them is missing."""
+    # Adding zero turns -0.0 into 0.0, and the text of a double tells it from every other.
+    texts = [(measure(name) + 0.0).cast("string") for name in columns]
+    return reduce(lambda before, text: F.concat(before, F.lit("/"), text), texts)
+
+
 def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of the columns once, as ``category`` and its column's ``source_index``."""
     values = F.array(*columns).cast("array<string>")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice import tables
-from coppice.models import store
-from coppice.models.scoring import with_prediction, with_routed_prediction
+from coppice.models import shards, store
+from coppice.models.scoring import feature_columns, with_prediction, with_routed_prediction
 from coppice.models.store import ModelVersion
 from coppice.operators import registry, requests
 from coppice.session import checkpoint
@@ -17,6 +18,8 @@ from coppice.sources.frames import conform
 from coppice.sources.lake import Lake, Transaction
 from coppice.spec import DatasetSpec
 
+_MODELS_AT_ONCE = 4
+
 
 def load_model(
     lake: Lake,
@@ -46,6 +49,22 @@ def score_table(lake: Lake, rows: DataFrame, served: ModelVersion, spec: Dataset
         tx.overwrite(tables.scored_rows(spec), _scored(rows, served, spec))
 
 
+def score_with_sharded_models(lake: Lake, rows: DataFrame, spec: DatasetSpec) -> None:
+    """Replace the table of ensemble answers: each row that has all measures, by each sharded model."""
+    plots = rows.select("id", *(c.alias(name) for name, c in feature_columns(rows, spec).items()))
+    plots = plots.dropna(subset=spec.measures)
+    with lake.transaction() as tx:
+        sharded = tx.read(tables.stored_models(spec)).where(F.col("shards").isNotNull())
+        tx.overwrite(tables.ENSEMBLE_ANSWERS, plots.limit(0))
+        models = chain.from_iterable(store.load_in_groups(sharded, spec))
+        for group in batched(models, _MODELS_AT_ONCE):
+            for name, version, model in group:
+                answered = shards.with_answer(plots, feature_columns(plots, spec), model)
+                origin = F.lit(name).alias("model_name"), F.lit(version).alias("model_version")
+                tx.append(tables.ENSEMBLE_ANSWERS, answered.select("id", *origin, "_answer.*"))
+            tx.wait()
+
+
 def _unanswered(
     tx: Transaction, calls: DataFrame, endpoint: str, *answers: tables.Table
 ) -> DataFrame:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice import tables
+from coppice.models import store
 from coppice.models.model import GRADIENT_BOOSTING, RANDOM_FOREST
-from coppice.operators import requests
+from coppice.operators import registry, requests
 from coppice.plans import evaluate, serve
 from coppice.queries.common import CURATED, RAW, REQUESTS, SCORED, STORED_MODELS, working_copy
 from coppice.sources.frames import read_table
 from coppice.sources.lake import Lake
 from coppice.spec import FOREST
 
+_SMALL_SHARD_NODES = 4_000
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REQUESTS, spread_by="request_id")
@@ -54,6 +58,18 @@ def score_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(SCORED).drop(FOREST.label)
 
 
+def score_oversized_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each name's newest ensemble in shards of 4,000 nodes, and score the raw layer from them."""
+    stored = read_table(spark, data_dir, STORED_MODELS).where(store.has_trees())
+    newest = stored.groupBy("model_name").agg(F.max("model_version").alias("model_version"))
+    lake = Lake.scratch(spark)
+    with lake.transaction() as tx:
+        chosen = stored.join(newest, list(registry.VERSION), "semi")
+        store.save_in_shards(tx, chosen, FOREST, _SMALL_SHARD_NODES)
+    serve.score_with_sharded_models(lake, read_table(spark, data_dir, RAW), FOREST)
+    return lake.read(tables.ENSEMBLE_ANSWERS)
+
+
 def score_with_loaded_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay past traffic, each request with the model that its server had loaded at the time."""
     loads, versions, stored = (

@@ -48,6 +48,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that is not taken yet."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*locate(spark, source), *locate(spark, target), False, settings)
+
+
 def publish(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a file appear whole or not at all. Returns False if ``path`` is already taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -5,20 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coppice.sources.lake import Lake, Transaction
+from coppice.tables import Table
 
 
-def start(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start ``stream``, or resume it from the checkpoint that the lake keeps under ``name``.
+def writer(
+    lake: Lake, name: str, stream: DataFrame, mode: str = "append", every: str | None = None
+) -> DataStreamWriter:
+    """Set ``stream`` up to start, or to resume from the checkpoint that the lake keeps under ``name``.
 
     It triggers at the interval ``every``; without one it handles what has arrived and stops.
     """
@@ -27,11 +23,21 @@ def start(
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{lake.root}/_streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
     )
 
 
+def start(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a ``writer`` that gives every micro-batch to ``handle``."""
+    return writer(lake, name, stream, mode, every).foreachBatch(handle).start()
+
+
 def start_exactly_once(
     lake: Lake,
     name: str,
@@ -57,3 +63,12 @@ def start_exactly_once(
             tx.marks[mark] = batch_id
 
     return start(lake, name, stream, handle, mode, every)
+
+
+def append_to(
+    lake: Lake, table: Table, stream: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append every row of ``stream`` to a table, exactly once."""
+    return start_exactly_once(
+        lake, table.name, stream, lambda tx, batch: tx.append(table, batch), every=every
+    )

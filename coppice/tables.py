@@ -57,6 +57,11 @@ INGEST_LOG = Table(
     "response_id bigint, group_number bigint, received_at timestamp, status string, "
     "batch bigint, n_rows bigint, outcome string, logged_at timestamp",
 )
+RESPONSE_DECISIONS = Table(
+    "response_decisions",
+    "response_id bigint, group_number bigint, batch bigint, decision string, "
+    "first_response_id bigint",
+)
 FEED_ENDS = Table(
     "feed_ends",
     "group_number bigint, ended_at timestamp, end_response_id bigint, end_reason string",
@@ -85,6 +90,14 @@ TRAINING_RUNS = Table(
     key=("run_id",),
 )
 EXPERIMENTS = Table("experiments", "experiment string, created_at timestamp")
+TRAINING_CYCLES = Table(
+    "training_cycles",
+    "model_prefix string, cycle_id bigint, history_digest string, started_at timestamp, "
+    "n_batches bigint, max_batch bigint, audit_sample string",
+)
+CYCLE_BATCHES = Table(
+    "cycle_batches", "model_prefix string, cycle_id bigint, batch bigint, n_rows bigint"
+)
 TRAINED_BATCHES = Table("trained_batches", "model_prefix string, batch bigint", ("model_prefix",))
 MODEL_VERSIONS = Table(
     "model_versions",
@@ -155,7 +168,8 @@ def stored_models(spec: DatasetSpec) -> Table:
         "model_name string, model_version bigint, model_type string, classes array<int>, "
         f"means array<double>, scales array<double>, {vocabularies}intercepts array<double>, "
         f"weights array<array<double>>, trees array<array<{node}>>, "
-        "packed_trees array<binary>, n_packed_nodes bigint, pipeline string",
+        "packed_trees array<binary>, n_packed_nodes bigint, pipeline string, "
+        "shards struct<folder:string,n_trees:int,n_nodes:bigint>, vocabulary string",
     )
 
 
@@ -201,6 +215,11 @@ def scored_rows(spec: DatasetSpec) -> Table:
     )
 
 
+ENSEMBLE_ANSWERS = Table(
+    "ensemble_answers",
+    "model_name string, id bigint, model_version bigint, n_trees int, prediction int, "
+    "confidence double",
+)
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 
 
@@ -210,12 +229,15 @@ def lake_tables(spec: DatasetSpec) -> dict[str, Table]:
         raw(spec),
         curated(spec),
         INGEST_LOG,
+        RESPONSE_DECISIONS,
         FEED_ENDS,
         QUARANTINE,
         BATCH_COUNTS,
         CURATION_LOG,
         TRAINING_RUNS,
         EXPERIMENTS,
+        TRAINING_CYCLES,
+        CYCLE_BATCHES,
         TRAINED_BATCHES,
         MODEL_VERSIONS,
         stored_models(spec),
@@ -226,6 +248,7 @@ def lake_tables(spec: DatasetSpec) -> dict[str, Table]:
         confusion_counts(spec),
         RUN_METRICS,
         scored_rows(spec),
+        ENSEMBLE_ANSWERS,
         SINGLE_RESPONSES,
         BATCH_RESPONSES,
         RECORD_ANSWERS,

@@ -100,7 +100,7 @@ def frame(spark: SparkSession, table: tables.Table, rows: list[dict]) -> DataFra
 def write_tables(folder: Path, contents: Mapping[tables.Table, list[dict]]) -> str:
     for table, rows in contents.items():
         rows = pa.Table.from_pylist(rows, arrow_schema(table.schema))
-        optional = ["decision_tag", "row_pos", "packed_trees", "n_packed_nodes", "pipeline"]
+        optional = ["decision_tag", "row_pos", "packed_trees", "n_packed_nodes", "pipeline", "shards", "vocabulary"]
         optional += ["response_id"] * ("row_pos" in rows.column_names)
         rows = rows.drop_columns([name for name in optional if name in rows.column_names])
         pq.write_table(rows, folder / f"{table.name}.parquet")

@@ -168,9 +168,8 @@ def test_any_mllib_classifier_is_registered_reloaded_and_scored(spark, lake):
         "one_machine": classification.LinearSVC(maxIter=5),
     }
     rows = frame(spark, CURATED, [row for row in learnable_plots(200) if row["cover_type"] != 5])
-    with lake.transaction() as tx:
-        candidates = {name: partial(fit_estimator, e) for name, e in estimators.items()}
-        cycle = train_and_register(tx, rows, FOREST, candidates, experiment="trial")
+    candidates = {name: partial(fit_estimator, e) for name, e in estimators.items()}
+    cycle = train_and_register(lake, rows, FOREST, candidates, experiment="trial")
     logged = {run.model_type: run.params for run in lake.read(tables.TRAINING_RUNS).collect()}
     assert logged["one_machine"].items() >= {"maxIter": "5", "experiment": "trial"}.items()
     assert [row.experiment for row in lake.read(tables.EXPERIMENTS).collect()] == ["trial"]
