@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice import tables
-from coppice.operators import registry
+from coppice.models.export import export
+from coppice.operators import drift, registry
 from coppice.operators.feed import END_OF_FEED
 from coppice.plans import curate, ingest, serve, train
 from coppice.queries import feed, features, layers, runs, scoring, streams, training
@@ -20,7 +21,7 @@ from coppice.sources import text_files
 from coppice.sources.http import HttpGet
 from coppice.sources.lake import Lake
 from coppice.spec import FOREST
-from coppice.streaming import jobs
+from coppice.streaming import decisions, jobs
 
 _TABLES = tables.lake_tables(FOREST)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -85,6 +86,27 @@ def _score(lake: Lake, args: argparse.Namespace) -> None:
     serve.score_table(lake, lake.spark.read.parquet(args.parquet), served, FOREST)
 
 
+def _export(lake: Lake, args: argparse.Namespace) -> None:
+    """Write a saved model as a standard Spark ML pipeline that scores raw rows by itself."""
+    served = serve.load_model(lake, FOREST, args.model, args.version, args.stage)
+    if served is None:
+        raise SystemExit("no such model is saved")
+    export(lake.spark, served.model, FOREST, args.folder)
+
+
+def _decide(lake: Lake, args: argparse.Namespace) -> None:
+    """Log for each newly landed response whether it brings a new batch, without storing rows."""
+    responses = text_files.stream_landed(lake.spark, args.landing)
+    stored = lake.read(tables.raw(FOREST))
+    decisions.catch_up(lake, responses, stored, args.stop_on).awaitTermination()
+
+
+def _drift(lake: Lake, args: argparse.Namespace) -> None:
+    """Show the raw batches and columns that depart most from the curated history."""
+    raw, curated = (lake.read(table(FOREST)) for table in (tables.raw, tables.curated))
+    _deliver(drift.batch_drift(raw, curated, FOREST).orderBy("distance", ascending=False), args)
+
+
 def _answer(lake: Lake, args: argparse.Namespace) -> None:
     """Respond to the single and list requests of a Parquet table that have no response yet."""
     served = serve.load_model(lake, FOREST, args.model, args.version, args.stage)
@@ -124,9 +146,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--groups", type=int, nargs="+", required=True)
     poll.add_argument("--url", required=True, help="the feed's base address")
     cycle.add_argument("--no-training", action="store_true", help="stop after curating")
-    cycle.add_argument(
-        "--stop-on", nargs="+", default=END_OF_FEED, help="the kinds of body that end a feed"
-    )
+    decide = command(_decide)
+    decide.add_argument("landing", help="the folder of landed responses")
+    for sub in (cycle, decide):
+        sub.add_argument(
+            "--stop-on", nargs="+", default=END_OF_FEED, help="the kinds of body that end a feed"
+        )
 
     adopt, compact, show = command(_adopt), command(_compact), command(_show)
     for sub in (adopt, compact, show):
@@ -135,8 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_repair)
     command(_retrain)
 
-    for sub in (command(_score), command(_answer)):
-        sub.add_argument("parquet")
+    for run, path in ((_score, "parquet"), (_answer, "parquet"), (_export, "folder")):
+        sub = command(run)
+        sub.add_argument(path)
         sub.add_argument("--model", help="a registered name; by default the default model")
         sub.add_argument("--version", type=int)
         sub.add_argument("--stage", default=registry.PRODUCTION, help="empty for the latest")
@@ -149,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")
-    for sub in (show, query):
+    for sub in (show, query, command(_drift)):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
         sub.add_argument("--output", help="write all rows to this new folder as Parquet instead")
     return parser

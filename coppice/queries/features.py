@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice import tables
-from coppice.operators import features, history, requests, sampling
+from coppice.operators import drift, features, history, requests, sampling
 from coppice.queries.common import CURATED, RAW, REQUESTS
 from coppice.sources.frames import read_table
 from coppice.sources.lake import Lake
@@ -36,6 +36,12 @@ def retrain_due_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.retrain_due(runs, read_table(spark, data_dir, CURATED))
 
 
+def batch_drift_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw batch departs from the curated history, column by column."""
+    raw, curated = (read_table(spark, data_dir, table) for table in (RAW, CURATED))
+    return drift.batch_drift(raw, curated, FOREST)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 80/20 split that training uses: exact sizes, in class proportion."""
     plots = read_table(spark, data_dir, CURATED).select("id", FOREST.label)

@@ -125,3 +125,39 @@ SELECT vec_id, feature_index,
               ELSE stddev_pop(value) OVER position END AS scaled_value
 FROM finite WINDOW position AS (PARTITION BY feature_index)
 """
+
+
+def _drift(name: str) -> str:
+    """Every batch against the history at every value that either side has."""
+    if name in FOREST.measures:
+        present = f"{name} IS NOT NULL AND NOT isnan({name}::DOUBLE)"
+        gap = "sum(n) OVER upto / n_values - sum(n_known) OVER upto / n_history"
+        distance = "max(abs(gap))"
+        unseen = "value NOT BETWEEN (SELECT min(value) FROM known) AND (SELECT max(value) FROM known)"
+    else:
+        present, gap = f"{name} IS NOT NULL", "n / n_values - n_known / n_history"
+        distance, unseen = "sum(abs(gap)) / 2", "n_known = 0"
+    return f"""(
+WITH known AS (SELECT {name} AS value FROM forest_curated WHERE {present}),
+sizes AS (
+    SELECT batch, count(*) FILTER ({present}) AS n_values, (SELECT count(*) FROM known) AS n_history
+    FROM forest_raw GROUP BY batch
+),
+pooled AS (
+    SELECT batch, value, sum(n) AS n, sum(n_known) AS n_known
+    FROM (SELECT batch, {name} AS value, 1 AS n, 0 AS n_known FROM forest_raw WHERE {present}
+          UNION ALL SELECT batch, value, 0, 1 FROM sizes, known)
+    GROUP BY ALL
+),
+gaps AS (
+    SELECT *, {gap} AS gap, coalesce({unseen}, true) AS unseen
+    FROM sizes LEFT JOIN pooled USING (batch) WINDOW upto AS (PARTITION BY batch ORDER BY value)
+)
+SELECT batch, '{name}' AS column_name, n_values,
+       CASE WHEN n_values > 0 AND n_history > 0 THEN {distance} END AS distance,
+       coalesce(sum(n) FILTER (unseen), 0)::BIGINT AS n_unseen
+FROM gaps GROUP BY batch, n_values, n_history
+)"""
+
+
+BATCH_DRIFT = " UNION ALL ".join(map(_drift, FOREST.values))

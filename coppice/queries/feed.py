@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators import feed, rows
+from coppice.operators import drift, feed, rows
 from coppice.plans.ingest import ingest, new_rows
 from coppice.queries.common import RAW, working_copy
 from coppice.session import checkpoint, scratch_folder
@@ -99,3 +99,8 @@ def usable_rows_by_cover_type(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = _headers(spark, data_dir)
     winners = feed.with_outcome(headers, feed.feed_ends(headers)).where(F.col("outcome") == "new")
     return rows.usable_rows_by_class(new_rows(_responses(spark, data_dir), winners, FOREST), FOREST)
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and cell types that each group's feed really sends, declared or not."""
+    return drift.feed_shapes(_responses(spark, data_dir), FOREST)

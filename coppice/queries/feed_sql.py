@@ -197,3 +197,55 @@ CURATED_FEED_ROWS = f"""
 WITH {_ROWS}
 SELECT batch, row_pos, response_id, {VALUES} FROM stored WHERE {COMPLETE}
 """
+
+RESPONSE_DECISIONS = f"""
+WITH {_TRIAGED},
+decided AS (
+    SELECT t.response_id, t.group_number, t.batch, w.response_id AS winner, CASE
+        WHEN t.status = 'failed' THEN 'failed'
+        WHEN t.arrival > e.arrival THEN 'after_end'
+        WHEN t.arrival = e.arrival THEN 'end'
+        WHEN t.status <> 'ok' THEN 'malformed'
+        WHEN t.batch IN (SELECT batch FROM forest_raw) THEN 'stored'
+        WHEN t.response_id = w.response_id THEN 'new'
+        ELSE 'repeat' END AS decision
+    FROM triaged t LEFT JOIN ends e ON e.group_number = t.group_number
+                   LEFT JOIN winners w ON w.batch = t.batch
+)
+SELECT response_id, group_number, batch, decision,
+       CASE WHEN decision IN ('new', 'repeat') THEN winner END AS first_response_id
+FROM decided
+"""
+
+FEED_SHAPES = f"""
+WITH {_TRIAGED},
+objects AS (FROM triaged WHERE status NOT IN ('failed', 'invalid_json', 'not_object')),
+delivered AS (
+    SELECT response_id, group_number, received_at, unnest(json_extract(doc, '$.data[*]')) AS item
+    FROM objects WHERE status = 'ok'
+),
+cells AS (
+    SELECT * EXCLUDE (item, types), generate_subscripts(types, 1) - 1 AS position, unnest(types) AS type
+    FROM (SELECT *, json_type(item, '$[*]') AS types FROM delivered)
+),
+keys AS (
+    SELECT * EXCLUDE (names, types), generate_subscripts(names, 1) AS position,
+           unnest(names) AS name, unnest(types) AS type
+    FROM (SELECT response_id, group_number, received_at, json_keys(doc) AS names,
+                 json_type(doc, '$.*') AS types FROM objects)
+),
+observed AS (
+    SELECT response_id, group_number, received_at, 'cell' AS place, position::VARCHAR AS field, type,
+           position < {len(FOREST.values)} AS declared
+    FROM cells
+    UNION ALL
+    SELECT response_id, group_number, received_at, 'key', name, type, name IN ('batch_number', 'data')
+    FROM keys QUALIFY position = max(position) OVER (PARTITION BY response_id, name)
+)
+SELECT group_number, place, field,
+       CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type,
+       declared, count(*) AS n_values, count(DISTINCT response_id) AS n_responses,
+       min(received_at) AS first_seen_at
+FROM observed GROUP BY ALL
+"""

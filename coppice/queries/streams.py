@@ -16,7 +16,7 @@ from coppice.session import scratch_folder
 from coppice.sources.frames import read_table
 from coppice.sources.lake import Lake
 from coppice.spec import FOREST
-from coppice.streaming import jobs
+from coppice.streaming import decisions, jobs
 from coppice.streaming.replay import in_order, replay
 
 _PROMOTED_AT = datetime(2026, 3, 16, tzinfo=UTC)
@@ -29,6 +29,14 @@ def stream_feed_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(CURATED).select("batch", "row_pos", "response_id", *FOREST.values)
 
 
+def stream_ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was decided on each response as it streamed in, from remembered ends and batches."""
+    lake, stored = Lake.scratch(spark), read_table(spark, data_dir, RAW)
+    slices = in_order(read_table(spark, data_dir, tables.FEED_RESPONSES), "received_at")
+    replay(slices, lambda s: decisions.catch_up(lake, s, stored))
+    return lake.read(tables.RESPONSE_DECISIONS)
+
+
 def stream_batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per batch after all raw rows have streamed in."""
     lake, raw = Lake.scratch(spark), read_table(spark, data_dir, RAW)

@@ -41,7 +41,7 @@ def _crashing_once(monkeypatch, start, target, name, replacement):
     return twice
 
 
-def _stop_after_commit(monkeypatch, start):
+def stop_after_commit(monkeypatch, start):
     """The lake has the micro-batch but Spark's checkpoint does not, so Spark runs it again."""
     transaction = Lake.transaction
 
@@ -68,7 +68,7 @@ def test_the_feed_survives_a_stop_between_raw_and_curated(spark, odd_dir, lake,
 
 def test_a_repeated_micro_batch_is_not_counted_twice(spark, lake, monkeypatch):
     slices = [[plot(1, time=5), plot(2, slope=None, time=5)], [plot(3, time=1), plot(4, batch=2)]]
-    start = _stop_after_commit(monkeypatch, lambda s: jobs.count_batches(lake, s, FOREST))
+    start = stop_after_commit(monkeypatch, lambda s: jobs.count_batches(lake, s, FOREST))
     replay((frame(spark, RAW, rows) for rows in slices), start)
     counts = lake.read(tables.BATCH_COUNTS).select("batch", "raw_rows", "complete_rows", "reloaded")
     assert sorted(counts.collect()) == [(1, 3, 2, True), (2, 1, 1, False)]
@@ -78,7 +78,7 @@ def test_a_late_copy_of_a_request_is_answered_once(spark, odd_dir, lake, monkeyp
     stored = read_table(spark, odd_dir, STORED_MODELS)
     served = store.load_version(stored, FOREST, FOREST.model_name("random_forest"), 2)
     first = request(5, [record(), record(hillshade_3pm=256)])
-    start = _stop_after_commit(monkeypatch, lambda s: jobs.answer_requests(lake, s, served, FOREST))
+    start = stop_after_commit(monkeypatch, lambda s: jobs.answer_requests(lake, s, served, FOREST))
     replay((frame(spark, REQUESTS, rows) for rows in [[first, first], [first, request(1, [record()])]]), start)
     answered = lake.read(tables.RECORD_ANSWERS).select("request_id", "record_index")
     assert sorted(answered.collect()) == [(1, 0), (5, 0)]
