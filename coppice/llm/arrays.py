@@ -124,6 +124,12 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(counts)[runs]
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from each ``starts[i]`` on, end to end."""
+    offsets = offsets_of(counts)
+    return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks the first row, and every row that differs from the one before it."""
     starts = np.ones(len(columns[0]), bool)

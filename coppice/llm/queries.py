@@ -1,7 +1,8 @@
 """The operators applied to a folder of tables, each as a function of ``(spark, sf_dir)``.
 
 The folder holds ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality)``,
-``benchmark(item_id, text)`` and ``pages(page_id, url, html)`` as ``<name>.parquet``.
+``benchmark(item_id, text)``, ``pages(page_id, url, html)`` and ``embeddings(vec_id, embedding,
+label)`` as ``<name>.parquet``. Tokenizers are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -10,17 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import urls
+from coppice.llm.alignment import align_corpus
 from coppice.llm.decontamination import find_contamination
+from coppice.llm.hard_negatives import mine_hard_negatives
 from coppice.llm.language import identify_language, train_language_model
 from coppice.llm.licenses import NOTICES, scan_licenses, templates_of
 from coppice.llm.minhash import MinHash, near_duplicate_classes
 from coppice.llm.mixing import Mixture, select_mixture
 from coppice.llm.ngram_model import train_and_score
+from coppice.llm.packing import cut_pieces, place_pieces
 from coppice.llm.quality_classifier import score_quality, train_quality_model
 from coppice.llm.quality_rules import apply_quality_rules
 from coppice.llm.repeats import remove_repeats
 from coppice.llm.runtime import workspace
-from coppice.session import tune
+from coppice.llm.tokens import Tokenizer
+from coppice.session import checkpoint, tune
 
 # Labels with the phrases whose every verbatim place is reported.
 BASE_PHRASES = (
@@ -50,6 +55,7 @@ TRAINING_MIXTURE = Mixture(
     share=0.8,
     max_epochs=2,
 )
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -175,3 +181,29 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_language(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", "bits_per_byte"
     )
+
+
+def contrastive_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding: its five best positives, each with ten hard negatives."""
+    return mine_hard_negatives(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on every document."""
+    docs, names = read(spark, sf_dir, "documents"), ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    a, b = (Tokenizer.load(name, specials_as_text=True) for name in names)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    sizes = [F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab"]
+    summary = [*sizes, "n_groups", digest.alias("groups_sha256")]
+    with workspace(spark, "alignment") as work:
+        parts = ["a_ids", "b_ids", "n_groups", "groups"]
+        aligned = align_corpus(docs, a, b, work.folder, parts, summary)
+        judged = checkpoint(aligned.documents.join(aligned.agreement(), "doc_id"))
+    return judged.select(*judged.drop("groups_sha256").columns, "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 tokens, with its checksum."""
+    docs, tokenizer = read(spark, sf_dir, "documents"), Tokenizer.load("word_bpe_49k.json")
+    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
