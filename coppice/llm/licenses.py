@@ -1,8 +1,11 @@
 """License scanning as an exact set-similarity join of templates and text blocks, in Spark SQL.
 
-Tokens are pairs of adjacent words. A block *contains* a template if it has at least the threshold's
-share of the template's distinct tokens. Blocks overlap by half and are twice as long as the longest
-template, so every stretch of a template's length lies wholly in one of them.
+Tokens are pairs of adjacent words, or the word itself for a template of one word. A block
+*contains* a template if it has at least the threshold's share of the template's distinct tokens. A
+template's *stride* is its number of tokens, rounded up to a power of two, and its blocks start at
+every stride and are two long. So every stretch of its length lies wholly in one of them, and a
+short notice and a full license text can be looked for together without changing each other's
+matches.
 
 Tokens are ordered from rare to common over all documents. Two sets with the required overlap must
 then share a token among their first few, so only these prefixes are joined; the length and
@@ -39,6 +42,7 @@ NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mpl", "subject to the terms of the Mozilla Public License"),
     ("public-domain", "free and unencumbered software released into the public domain"),
+    ("public-domain", "Unlicense"),
 )
 
 
@@ -47,12 +51,19 @@ def templates_of(spark: SparkSession, notices: Iterable[tuple[str, str]] = NOTIC
     return local_frame(spark, rows, "label string, text string")
 
 
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of license texts as templates, each labelled by its file's name without ``.txt``."""
+    label = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
+    return spark.read.text(folder, wholetext=True).select(label, "value").toDF("label", "text")
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Find every block of ``docs(doc_id, text)`` that contains one of ``templates(label, text)``.
 
     Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased, counted from
-    0; a null text has none. A template of fewer than two words matches nothing. Rows without an id
-    are left out, rows that share an id count once, and other columns are ignored.
+    0; a null text has none. A template without words matches nothing. Rows without an id are left
+    out, rows that share an id count once, other columns are ignored, and an empty table gives no
+    rows. A long text is split whole in the JVM, which takes about ten times its size.
 
     Returns:
         One row per document: ``doc_id``, ``n_words``, ``labels`` (distinct and sorted), ``score``
@@ -64,23 +75,25 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
         raise ValueError("0 < threshold <= 1 must hold")
     docs = identified(docs.select("doc_id", "text"))
     words = F.col("words")
-    tokens = F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), _token))
+    pairs = F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), _token))
+    tokens = F.when(F.size(words) == 1, words).otherwise(pairs)
     phrases = checkpoint(
         templates.select("label", plain_words(F.col("text")).alias("words"))
-        .where(F.size(words) > 1)
+        .where(F.size(words) > 0)
         .select("label", F.array_join(words, " ").alias("template"), tokens.alias("sequence"))
+        .withColumn("stride", F.expr("shiftleft(1, length(bin(2 * size(sequence) - 1)) - 1)"))
+        .withColumn("key", F.md5("template"))
         .distinct()
     )
-    stride = phrases.agg(F.max(F.size("sequence"))).first()[0] or 1
-    vocabulary = phrases.select(F.explode("sequence").alias("token")).distinct()
+    uses = phrases.select(F.explode("sequence").alias("token"), "stride").distinct()
     with workspace(docs.sparkSession, "licenses") as work:
-        scanned = work.table(_template_tokens(docs, lookup_side(vocabulary)))
-        hits = scanned.where(F.col("token").isNotNull())
+        scanned = work.table(_template_tokens(docs, lookup_side(uses.select("token").distinct())))
+        hits = scanned.select("doc_id", "position", F.explode("tokens").alias("token"))
         counted = hits.groupBy("token").agg(F.count("*").alias("frequency"))
-        frequencies = lookup_side(vocabulary.join(counted, "token", "left").fillna(0))
-        blocks = work.table(_blocks(hits.join(frequencies, "token"), stride))
+        frequencies = lookup_side(uses.join(counted, "token", "left").fillna(0))
+        blocks = work.table(_blocks(hits.join(frequencies, "token")))
         patterns = work.table(_patterns(phrases, frequencies, Fraction(str(threshold))))
-        matches = _verified(_candidates(blocks, patterns), blocks, patterns, stride)
+        matches = _verified(_candidates(blocks, patterns), blocks, patterns)
         in_order = F.sort_array(F.collect_list("match"))
         found = matches.groupBy("doc_id").agg(in_order.alias("matches"))
         lengths = scanned.where("position = 0").select("doc_id", "n_words")
@@ -112,35 +125,42 @@ def _template_tokens(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.coalesce("place", F.lit(0)).alias("position"),
+        "word",
         _token(F.col("word"), F.get("words", F.col("place") + 1)).alias("pair"),
     )
-    matched = placed.join(vocabulary, F.col("pair") == F.col("token"), "left")
-    return matched.where(F.col("token").isNotNull() | (F.col("position") == 0)).drop("pair")
+    for kind in ("word", "pair"):
+        known = vocabulary.toDF(f"known_{kind}")
+        placed = placed.join(known, F.col(kind) == F.col(f"known_{kind}"), "left")
+    wanted = placed.where("coalesce(known_word, known_pair) IS NOT NULL OR position = 0")
+    tokens = F.array_compact(F.array("known_word", "known_pair"))
+    return wanted.select("doc_id", "n_words", "position", tokens.alias("tokens"))
 
 
-def _blocks(hits: DataFrame, stride: int) -> DataFrame:
-    """Each block's template tokens, as an ordered set and with their positions."""
+def _blocks(hits: DataFrame) -> DataFrame:
+    """Each block's tokens of the templates of its stride, as an ordered set and with positions."""
+    stride = F.col("stride")
     half = F.col("position") - F.col("position") % stride
     dealt = hits.withColumn("block_start", F.explode(F.array(half - stride, half)))
     return (
         dealt.where("block_start >= 0")
-        .groupBy("doc_id", "block_start")
+        .groupBy("doc_id", "stride", "block_start")
         .agg(
             F.sort_array(F.collect_set(_ranked()))["token"].alias("block_set"),
-            F.collect_list(F.struct("position", "token")).alias("placed"),
+            F.sort_array(F.collect_list(F.struct("position", "token"))).alias("placed"),
         )
     )
 
 
 def _patterns(phrases: DataFrame, frequencies: DataFrame, threshold: Fraction) -> DataFrame:
     """Each template's ordered set, and the overlap that a block needs with it."""
-    tokens = phrases.withColumn("token", F.explode("sequence")).join(frequencies, "token")
-    sets = tokens.groupBy("label", "template", "sequence").agg(
+    tokens = phrases.select("key", "stride", F.explode("sequence").alias("token"))
+    tokens = tokens.join(frequencies, ["token", "stride"])
+    sets = tokens.groupBy("key").agg(
         F.sort_array(F.collect_set(_ranked()))["token"].alias("template_set")
     )
     top, bottom = threshold.as_integer_ratio()
     needed = F.expr(f"(size(template_set) * {top}L + {bottom - 1}L) div {bottom}L")
-    return sets.withColumn("needed", needed)
+    return phrases.join(sets, "key").withColumn("needed", needed)
 
 
 def _candidates(blocks: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -150,37 +170,37 @@ def _candidates(blocks: DataFrame, patterns: DataFrame) -> DataFrame:
         """One row per token, with the number of tokens that follow it in its set."""
         listed = df.select("*", F.posexplode(f"{side}_set").alias("rank", "token"))
         following = F.size(f"{side}_set") - F.col("rank") - 1
-        return listed.select(*columns, "token", following.alias(f"{side}_rest"))
+        return listed.select(*columns, "token", "stride", following.alias(f"{side}_rest"))
 
-    probes = with_tokens(patterns, "template", "template", "needed").distinct()
+    probes = with_tokens(patterns, "template", "key", "needed").distinct()
     probes = lookup_side(probes.where("template_rest + 1 >= needed"))
     # A block with fewer tokens than the overlap needs has no prefix: this is the length filter too.
-    shared = with_tokens(blocks, "block", "doc_id", "block_start").join(probes, "token")
+    shared = with_tokens(blocks, "block", "doc_id", "block_start").join(probes, ["token", "stride"])
     shared = shared.where("block_rest + 1 >= needed")
     best_case = F.count("*") + F.least(F.min("template_rest"), F.min("block_rest"))
-    pair = ["doc_id", "block_start", "template"]
+    pair = ["doc_id", "stride", "block_start", "key"]
     pairs = shared.groupBy(*pair, "needed").agg(best_case.alias("best"))
     return pairs.where("best >= needed").select(*pair)
 
 
-def _verified(
-    candidates: DataFrame, blocks: DataFrame, patterns: DataFrame, stride: int
-) -> DataFrame:
-    def verbatim(start: Column) -> Column:
-        def expected(token: Column, i: Column) -> Column:
-            return F.struct((start + i).alias("position"), token.alias("token"))
-
-        hits = F.transform("sequence", expected)
-        return F.forall(hits, lambda hit: F.array_contains("placed", hit))
+def _verified(candidates: DataFrame, blocks: DataFrame, patterns: DataFrame) -> DataFrame:
+    def starts_verbatim(hit: Column, index: Column) -> Column:
+        size = F.size("sequence")
+        return (
+            (hit.position < F.col("block_start") + F.col("stride"))
+            & (hit.token == F.get("sequence", 0))
+            & (F.get("placed", index + size - 1).position == hit.position + size - 1)
+            & (F.slice("placed", index + 1, size)["token"] == F.col("sequence"))
+        )
 
-    pairs = candidates.join(patterns, "template").join(blocks, ["doc_id", "block_start"])
+    pairs = candidates.join(blocks, ["doc_id", "stride", "block_start"])
+    pairs = pairs.join(patterns, ["key", "stride"])
     overlap = F.size(F.array_intersect("template_set", "block_set"))
-    starts = F.filter(F.col("placed")["position"], lambda at: at < F.col("block_start") + stride)
     match = F.struct(
         "block_start",
         "label",
         "template",
         (overlap / F.size("template_set")).alias("containment"),
-        F.sort_array(F.filter(starts, verbatim)).alias("places"),
+        F.filter("placed", starts_verbatim)["position"].alias("places"),
     )
     return pairs.where(overlap >= F.col("needed")).select("doc_id", match.alias("match"))
