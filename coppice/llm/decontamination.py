@@ -44,7 +44,8 @@ def find_contamination(
     Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased; a null text
     has none. An item shorter than a window is one window, and one without words has none. An item
     without an id still makes hits but is not listed. Documents without an id are left out, rows
-    that share an id count once, and other columns are ignored.
+    that share an id count once, other columns are ignored, and an empty table gives no rows. A long
+    text is scanned whole, in about 20 times its size.
 
     Args:
         containment: The share of a window's shingles that must stand at their places. At 1 the
@@ -66,7 +67,7 @@ def find_contamination(
         sieve, sizes = _sieve(cut, shingle_words)
         scanned = work.table(map_batches(docs, _scan, _SCANNED, sieve, sizes))
         candidates = work.table(_candidates(scanned, windows))
-        matches = _verified(candidates, docs, shingle_words)
+        matches = work.table(_verified(candidates, docs, shingle_words))
         per_document = _summarise(matches, cut.select("words", "item_id"))
         found = scanned.select("doc_id", "n_words").join(per_document, "doc_id", "left")
         return checkpoint(
@@ -157,12 +158,20 @@ def _verified(candidates: DataFrame, docs: DataFrame, shingle_words: int) -> Dat
 
 
 def _summarise(matches: DataFrame, items: DataFrame) -> DataFrame:
-    stretch = F.struct("start", F.size("words").alias("length"))
-    grouped = matches.join(items.distinct(), "words").groupBy("doc_id")
-    summary = grouped.agg(
-        F.sort_array(F.collect_set(stretch)).alias("matches"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    """Per document: its stretches, the words that they cover, and the items of their windows.
+
+    Items often share a prompt, whose windows then all have the same items. Windows are therefore
+    reduced to a 128-bit digest of their items, and a document meets each such set only once.
+    """
+    items = items.distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2)))
+    sets = checkpoint(items.groupBy("words").agg(digest.alias("item_set")))
+    members = items.join(sets, "words").select("item_set", "item_id").distinct()
+    met = matches.join(sets, "words").select("doc_id", "item_set").distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    stretches = F.collect_set(F.struct("start", F.size("words").alias("length")))
+    summary = matches.groupBy("doc_id").agg(F.sort_array(stretches).alias("matches"))
+    summary = summary.join(met.join(members, "item_set").groupBy("doc_id").agg(item_ids), "doc_id")
     covered = F.transform("matches", lambda m: F.sequence(m.start, m.start + m.length - 1))
     return summary.withColumn("n_hit", F.size(F.array_distinct(F.flatten(covered))))
 

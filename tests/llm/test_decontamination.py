@@ -65,6 +65,15 @@ def test_the_query_equals_a_lookup_of_all_windows_on_the_given_tables(spark, med
     assert any(row.contaminated for row in found.values())
 
 
+def test_a_prompt_that_many_items_share_lists_them_all(spark):
+    rng = random.Random(24)
+    prompt, questions = prose(rng, 30), [prose(rng, 12) + f" q{i}" for i in range(300)]
+    items = frame(spark, [(i, f"{prompt} q{i} {question}") for i, question in enumerate(questions)], ITEMS)
+    found = by_id(find_contamination(documents(spark, [questions[7], *[prompt] * 200]), items))
+    assert (found[0].n_hit, found.pop(0).item_ids) == (13, ["7"])
+    assert all((row.n_hit, row.item_ids) == (30, sorted(map(str, range(300)))) for row in found.values())
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(11)
     item = prose(rng, 12)
