@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import arrays
-from coppice.llm.runtime import map_batches, prepare, with_fields
+from coppice.llm.runtime import map_batches, prepare, unused_name, with_fields
 from coppice.operators.bounded import lookup_side
 from coppice.operators.ordered import with_position
+from coppice.session import checkpoint
 
 UNDETERMINED = "und"
 _COUNTS = "lang string, gram long, n long"
@@ -27,6 +28,9 @@ _SLICE_BYTES = 2 << 20
 # UTF-8 never uses this byte, so it can fill the contexts at the start of a text.
 _START = b"\xff"
 _BYTE = np.uint64(8)
+_LETTER = r"\p{L}"
+# What one strange word costs; it should not decide on a short text.
+_SPARE_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -144,11 +148,42 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the posterior of the chosen language under equal priors; ties go to the first
     name. A text that is null or has no letter, and any text under a model without languages, is
-    ``und`` with score 0 and null bits. Input columns of these three names are replaced.
+    ``und`` with score 0 and null bits. Input columns of these three names are replaced. A long
+    text is coded whole, two megabytes at a time.
     """
     return with_fields(docs, language_of(F.col("text"), model))
 
 
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_cost_ratio: float = 2.0
+) -> DataFrame:
+    """The rows that are clearly in one of the model's languages, with a null ``lang`` filled in.
+
+    The score only compares the known languages, so noise or another language can score 1. Such a
+    text is told by its code length: it takes over ``max_cost_ratio`` times the bits per byte of the
+    median text that was given the same language. The medians cover all rows; where some of a
+    language's rows declare it, they alone count. Other columns and repeated rows are kept as they
+    are.
+
+    A model without languages would reject every text, and is an error unless none has a letter.
+    """
+    if not model.trees and not docs.where(F.col("text").rlike(_LETTER)).isEmpty():
+        raise ValueError("the model knows no language: label some documents, or pass a trained one")
+    name = unused_name(docs)
+    found = F.col(name)
+    judged = docs.withColumn(name, language_of(F.col("text"), model))
+    clear = checkpoint(judged.where(found.bits_per_byte.isNotNull() & (found.score >= min_score)))
+
+    # Rounded, the values of a language are a histogram of at most a few thousand counts.
+    bits = F.round(found.bits_per_byte, 2)
+    declared = F.when(F.col("lang").cast("string") == found.lang_pred, bits)
+    medians = clear.groupBy(found.lang_pred).agg(F.coalesce(F.median(declared), F.median(bits)))
+    cases = (F.when(found.lang_pred == language, median) for language, median in medians.collect())
+    excess = found.bits_per_byte - max_cost_ratio * F.coalesce(*cases, F.lit(0.0))
+    known = clear.where(excess * F.octet_length("text") <= _SPARE_BITS)
+    return known.withColumn("lang", F.coalesce("lang", found.lang_pred)).drop(name)
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """The three results of :func:`identify_language` as one struct."""
     spark = SparkSession.active()
@@ -160,7 +195,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         return _identify(shared.value, texts, has_letter)
 
     # Keeps a later filter from being pushed down as a second evaluation.
-    return identify.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+    return identify.asNondeterministic()(text, F.coalesce(text.rlike(_LETTER), F.lit(False)))
 
 
 def _identify(model: LanguageModel, texts: pa.Array, has_letter: pa.Array) -> pa.StructArray:

@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.runtime import SPACED_WORD, identified
+from coppice.llm.runtime import SPACED_WORD, identified, unused_name
 from coppice.operators.bounded import collect_at_most, lookup_side
 from coppice.operators.ordered import with_preceding
 from coppice.session import checkpoint
@@ -26,6 +26,7 @@ from coppice.sources.frames import local_frame
 UNKNOWN = "unknown"
 MAX_LEAVES = 100_000
 _LEAF = ["lang", "source"]
+_FIRST_WORDS = rf"\A(?:[\x20\x09-\x0D]*+{SPACED_WORD}+){{%d}}+"
 _PLAN = "domain string, lang string, source string, available long, budget long"
 
 Path = tuple[str, ...]
@@ -98,6 +99,8 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     A null language or source is ``unknown``. Documents without tokens are never chosen, nor are
     rows without an id; rows that share an id count once, and other columns are ignored. One row
     per source and language reaches the application, and over ``MAX_LEAVES`` of them are an error.
+    Equal shuffle keys go by the smaller id, and a token that equal siblings cannot share goes to
+    the first name. A long text is only counted, and an empty table gives no rows.
 
     Args:
         tokens: A document's size; by default its words between ASCII white space.
@@ -141,11 +144,19 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The whole rows that :func:`select_mixture` chooses, once for every use.
+    """The rows that :func:`select_mixture` chooses, once for every use.
 
-    ``epoch``, ``domain``, ``tokens_taken`` and ``shuffle_key`` are added, in place of any input
-    columns of these names.
+    The text in which a source's budget ends is cut after its last word that fits, and ``n_chars``,
+    if there is one, follows. ``epoch``, ``mixture_domain``, ``tokens_taken`` and ``shuffle_key``
+    are added, in place of any input columns of these names.
     """
-    added = ["epoch", "domain", "tokens_taken", "shuffle_key"]
+    added, is_cut = ["epoch", "mixture_domain", "tokens_taken", "shuffle_key"], unused_name(docs)
     docs = identified(docs, prefer=["text", *_LEAF]).drop(*added)
-    return docs.join(select_mixture(docs, mixture).select("doc_id", *added), "doc_id")
+    uses = select_mixture(docs, mixture).withColumnRenamed("domain", "mixture_domain")
+    uses = uses.select("doc_id", *added, F.expr("tokens_taken < n_tokens").alias(is_cut))
+    prefix = F.regexp_substr("text", F.format_string(_FIRST_WORDS, "tokens_taken"))
+    changed = {"text": prefix}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(prefix)
+    changed = {n: F.when(F.col(is_cut), value).otherwise(F.col(n)) for n, value in changed.items()}
+    return docs.join(uses, "doc_id").withColumns(changed).drop(is_cut)

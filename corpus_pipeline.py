@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns they were given. Rows without a ``doc_id`` go in the second stage, and from
 there on rows that share one count once.
+
+Extra columns pass through every stage unchanged, whatever their names, except for the four that the
+last stage adds. An empty table gives an empty table. A long text is processed whole, in the memory
+that each operator states.
 """
 
 from __future__ import annotations
@@ -11,27 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm.decontamination import drop_contaminated
-from coppice.llm.language import UNDETERMINED, language_of, train_language_model
+from coppice.llm.language import LanguageModel, keep_known_languages, train_language_model
 from coppice.llm.minhash import drop_near_duplicates
 from coppice.llm.mixing import mix_documents
 from coppice.llm.queries import TRAINING_MIXTURE, read
 from coppice.llm.repeats import strip_repeats
-from coppice.llm.runtime import unused_name, write_table
+from coppice.llm.runtime import write_table
 from coppice.session import scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.9
-
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a clear language, and fill in a null ``lang``.
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts without letters, noise and unknown languages, and fill in a null ``lang``.
 
-    The languages are learned from the rows that declare one.
+    Without a ``model`` the languages are learned from the rows that declare one. If no row does,
+    that is an error.
     """
-    name = unused_name(docs)
-    found = F.col(name)
-    judged = docs.withColumn(name, language_of(F.col("text"), train_language_model(docs)))
-    clear = judged.where((found.lang_pred != UNDETERMINED) & (found.score >= MIN_LANGUAGE_SCORE))
-    return clear.withColumn("lang", F.coalesce("lang", found.lang_pred)).drop(name)
+    return keep_known_languages(docs, model or train_language_model(docs))
 
 
 def keep_one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until domains, languages and sources have their weights."""
+    """Repeat and leave out documents until domains, languages and sources have their weights.
+
+    The words of the texts add up to the budget. ``epoch``, ``mixture_domain``, ``tokens_taken`` and
+    ``shuffle_key`` are added, in place of any columns of these names.
+    """
     return mix_documents(docs, TRAINING_MIXTURE)
 
 

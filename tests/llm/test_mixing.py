@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -42,6 +42,36 @@ def test_budgets_add_up_and_respect_every_supply(available, total):
     assert all(0 <= budgets[leaf] <= 2 * tokens for leaf, tokens in available.items())
 
 
+def poured(available: dict, mixture: Mixture) -> Counter:
+    """Budgets by brute force: each token goes down to the child that is furthest behind its weight."""
+    taken = Counter()
+    for _ in range(mixture.total_tokens):
+        able, node = [leaf for leaf, n in available.items() if taken[leaf] + 1 <= n * mixture.max_epochs], ()
+        for depth in range(3 * bool(able)):
+            children = {leaf[: depth + 1] for leaf in able if leaf[:depth] == node}
+            weights = {child: mixture.weights.get(child, 1) for child in sorted(children)}
+            node = min(weights, key=lambda child: (taken[child] + 0.5) / weights[child])
+            taken[node] += 1
+    return taken
+
+
+@settings(deadline=None, max_examples=30)
+@given(st.dictionaries(st.tuples(*[st.sampled_from("xyz")] * 3), st.integers(0, 200)), st.integers(0, 1_000))
+def test_budgets_are_those_of_handing_out_one_token_at_a_time(available, total):
+    mixture = Mixture(weights={("x",): 3, ("y", "z"): 0.5, ("x", "x", "y"): 2}, total_tokens=total, max_epochs=1.5)
+    expected = poured(available, mixture)
+    # Each of the three levels rounds once.
+    assert all(abs(budget - expected[leaf]) <= 3 for leaf, budget in allocate(available, mixture).items())
+
+
+def test_the_text_in_which_a_budget_ends_is_cut_there(spark):
+    text = " é\n\tb  c " * 20_000
+    docs = documents(spark, [text]).withColumn("domain", F.lit("a.org"))
+    (row,) = mix_documents(docs, Mixture(total_tokens=30_002)).collect()
+    assert text.startswith(row.text) and row.text.split() == text.split()[:30_002]
+    assert (row.n_chars, row.domain, row.mixture_domain) == (len(row.text), "a.org", "unknown")
+
+
 def test_each_source_takes_a_prefix_of_its_seeded_epochs(spark, as_on_a_cluster):
     rng = random.Random(14)
     leaves = [A] * 150 + [B] * 8 + [C] * 30 + [D] * 12

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from coppice.llm.language import train_language_model
 from coppice.session import checkpoint
 from tests.llm.corpora import DOCUMENTS, by_id, documents, edited, frame, prose
 
@@ -15,6 +16,9 @@ CLEAN = [(i, prose(rng, 200, lang), lang, "src0") for i, lang in enumerate(["en"
 PLANTED = [
     (20, None, "en", "src0"),
     (21, "12345 ...", "en", "src0"),
+    (23, "Сегодня утром в лесу было тихо и холодно, и никто не вышел из дома.", None, "src0"),
+    (24, "Tänään metsässä oli hiljaista ja kylmää, eikä kukaan lähtenyt kotoa ulos.", None, "src0"),
+    (25, "asdkjh qwlkjx zxmvnb poiqwe lkjasd mnbzxc qpwoei vbnmqa wsxcde", None, "src0"),
     (22, prose(rng, 100, "de"), None, None),
     (None, prose(rng, 100), "en", "src0"),
     CLEAN[0],
@@ -36,7 +40,7 @@ def tables(spark, tmp_path) -> str:
 
 
 def test_every_stage_removes_what_it_is_for_and_nothing_else(spark, tables):
-    clashing = dict.fromkeys(["score", "kept", "spans", "contaminated", "epoch"], F.lit("own"))
+    clashing = dict.fromkeys(["score", "kept", "spans", "contaminated", "epoch", "domain"], F.lit("own"))
     docs = frame(spark, CLEAN + PLANTED, DOCUMENTS).withColumns(clashing)
     columns, gone = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -45,20 +49,30 @@ def test_every_stage_removes_what_it_is_for_and_nothing_else(spark, tables):
         gone[name] = before - {row.doc_id for row in docs.collect()}
         assert docs.columns == columns
     assert gone == {
-        "language_id": {20, 21},
+        "language_id": {20, 21, 23, 24, 25},
         "near_dedup": {None, 30, 31},
         "suffix_array_dedup": {42},
         "decontamination": {50},
     }
     kept = by_id(docs)
     assert [kept[doc_id].text for doc_id, *_ in CLEAN] == [text for _, text, *_ in CLEAN]
-    assert PASSAGE in kept[40].text and kept[41].text == PLANTED[8][1].removesuffix(PASSAGE)
+    assert PASSAGE in kept[40].text and kept[41].text == PLANTED[-3][1].removesuffix(PASSAGE)
     assert kept[41].n_chars == len(kept[41].text)
     assert (kept[22].lang, kept[22].score) == ("de", "own")
 
     mixed = corpus_pipeline.mix_sources(spark, docs, tables).collect()
     budget = sum(len(row.text.split()) for row in kept.values()) * 8 // 10
-    assert sum(row.tokens_taken for row in mixed) == budget
+    assert sum(row.tokens_taken for row in mixed) == sum(len(row.text.split()) for row in mixed) == budget
+    assert all((row.n_chars, row.domain) == (len(row.text), "own") for row in mixed)
+
+
+def test_a_corpus_without_languages_needs_a_trained_model(spark, tables):
+    labelled = frame(spark, CLEAN, DOCUMENTS)
+    docs = labelled.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="knows no language"):
+        corpus_pipeline.keep_identified_languages(spark, docs, tables)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, tables, train_language_model(labelled))
+    assert by_id(kept) == by_id(labelled)
 
 
 def test_an_empty_corpus_runs_through(spark, tables):
