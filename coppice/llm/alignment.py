@@ -1,17 +1,19 @@
 """Aligning the tokens that two tokenizers give for the same texts, by sparse matrix products.
 
 ``A`` and ``B`` have a row per token and a column per byte. ``A·Bᵀ`` then holds the *overlaps*: the
-tokens that share bytes, and how many. They form a staircase that breaks wherever both tokenizers end
-a token, and these breaks cut the text into *groups*. ``Ga`` and ``Gb`` say which group each token is
-in, and ``Ga·Gbᵀ`` holds the *links*: all tokens that share a group.
+tokens that share bytes, and how many. They form a staircase that breaks wherever both tokenizers
+end a token, and these breaks cut the text into *groups*. ``Ga`` and ``Gb`` say which group each
+token is in, and ``Ga·Gbᵀ`` holds the *links*: all tokens that share a group.
 
-Equal ids in one group share a row of ``Ga`` or ``Gb``, with their number as its value. So a long run
-of one character, in which the two tokenizers never meet, costs its length and not the square of it.
-A chunk (see ``tokens``) always ends a group, so the products are taken over distinct chunks only.
+Equal ids in one group share a row of ``Ga`` or ``Gb``, with their number as its value. So a long
+run of one character, in which the two tokenizers never meet, costs its length and not the square of
+it. A chunk (see ``tokens``) always ends a group, so the products are taken over distinct chunks
+only.
 
 Texts are read once and never shuffled. Beside each block of documents a third product is stored, of
-documents and linked id pairs. A block lists each of its pairs once, whether for counting them over the
-corpus or for looking their counts up, so the commonest pair is no hotter than the number of blocks.
+documents and linked id pairs. A block lists each of its pairs once, whether for counting them over
+the corpus or for looking their counts up, so the commonest pair is no hotter than the number of
+blocks.
 """
 
 from __future__ import annotations
@@ -45,8 +47,8 @@ PARTS = {
 }
 # On a block's first row: its documents' links as a sparse matrix, and each column's pair and count.
 _BLOCK = (
-    "block_doc_ids array<long>, block_sizes array<long>, block_columns binary, block_values binary, "
-    "block_pairs array<long>, block_counts array<long>"
+    "block_doc_ids array<long>, block_sizes array<long>, block_columns binary, "
+    "block_values binary, block_pairs array<long>, block_counts array<long>"
 )
 _AGREEMENT = "doc_id long, n_links long, n_best long, count_sum long"
 _BLOCK_BYTES = 4 << 20
@@ -100,13 +102,13 @@ def align_corpus(
     """Align each text of ``docs(doc_id, text)``, with a space in front, and count the id pairs.
 
     A text has no tokens if it is null or empty, or if the tokens of either side do not spell it.
-    Rows without an id are left out, rows that share an id count once, other columns are ignored, and
-    an empty table gives no rows. A long text is aligned whole, in about 50 times its size.
+    Rows without an id are left out, rows that share an id count once, other columns are ignored,
+    and an empty table gives no rows. A long text is aligned whole, in about 50 times its size.
 
     Args:
         folder: A new folder for the tables.
-        parts: Which of ``PARTS`` to build. ``groups`` reads ``a1,a2|b1;a3|b2,b3``, and ``links`` has
-            each group's distinct id pairs with the number of token pairs that they stand for.
+        parts: Which of ``PARTS`` to build. ``groups`` reads ``a1,a2|b1;a3|b2,b3``, and ``links``
+            has each group's distinct id pairs with the number of token pairs that they stand for.
         select: What to store of the parts, if not the parts themselves.
     """
     spark, folder = docs.sparkSession, folder.rstrip("/")
@@ -185,7 +187,7 @@ class _Alignment:
 
     @cached_property
     def links(self) -> tuple[Csr, np.ndarray]:
-        """By chunk and id pair: the token pairs that share a group. And the id pair of each column."""
+        """By chunk and id pair: the token pairs in one group. And each column's id pair."""
         (a_by_group, a_ids), (b_by_group, b_ids) = map(_by_group, self.sides, self.group_sizes)
         links = a_by_group @ b_by_group.transposed()
         pairs = pa.array(a_ids[links.rows] << 32 | b_ids[links.columns]).dictionary_encode()
@@ -197,7 +199,8 @@ class _Alignment:
         """The links by text and id pair, as the last five columns of ``_BLOCK`` hold them."""
         chunks, (links, pairs) = self.chunks, self.links
         links = Csr.incidence(chunks.counts, chunks.codes, len(chunks.distinct)) @ links
-        packed = map(arrays.pack, (np.diff(links.columns, prepend=0).astype(np.int32), links.values))
+        steps = np.diff(links.columns, prepend=0).astype(np.int32)
+        packed = arrays.pack(steps), arrays.pack(links.values)
         return links.sizes, *packed, pairs, np.bincount(links.columns, minlength=len(pairs))
 
     @cached_property

@@ -4,10 +4,12 @@ One more coordinate gives all candidates the same norm without changing their in
 query (Bachrach et al., 2014). They then lie on a sphere, where a product is the cosine of an angle.
 On each level of the tree (Beygelzimer, Kakade and Langford, 2006) the centres cover their points
 within that level's radius and are further apart than it, and a node's centre is also a child's. A
-query's angle to a centre, plus and minus the node's radius, bounds its products with all points below.
+query's angle to a centre, plus and minus the node's radius, bounds its products with all points
+below.
 
-Nodes are visited best first, by all the queries that still need them. A query skips a node that lies
-above its window, below it, or below its results so far. The points of the others are scored exactly.
+Nodes are visited best first, by all the queries that still need them. A query skips a node that
+lies above its window, below it, or below its results so far. The points of the others are scored
+exactly.
 """
 
 from __future__ import annotations
@@ -144,7 +146,9 @@ class CoverTree:
                 consider(children, asking)
         return n_products
 
-    def _verify(self, queries: Queries, asking: np.ndarray, first: int, end: int, best: Best) -> None:
+    def _verify(
+        self, queries: Queries, asking: np.ndarray, first: int, end: int, best: Best
+    ) -> None:
         vectors = queries.vectors[asking]
         highs = queries.highs[asking, None].astype(vectors.dtype)
         for start in range(first, end, _POINTS_AT_ONCE):
@@ -159,7 +163,7 @@ class CoverTree:
 
 
 def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
-    """Cells of unit vectors, each within ``radius`` of its first; these are further apart than that."""
+    """Cells of unit vectors, each within ``radius`` of its first. No two firsts are that near."""
     least = 1 - radius**2 / 2
     owners, uncovered = np.zeros(len(points), int), np.flatnonzero(points @ points[0] < least)
     while len(uncovered):

@@ -1,12 +1,14 @@
 """Mining hard negatives for contrastive training, exactly, with cover trees.
 
 A negative is hard if it scores almost as high with the anchor as a positive does. One that scores
-higher still is probably mislabelled, so negatives are taken from a window below the positive's score.
-
-The rows are dealt by id into parts of bounded size, and each part becomes a cover tree, once. Anchors
-go to the trees in blocks of bounded size. A task takes a block through its trees one after another,
-each tree being pruned by the results of those before, and returns only its best few per query. So the
-rows are shuffled once, no pair of rows ever is, and neither a hot label nor a hot vector is a key.
+higher still is probably mislabelled, so negatives are taken from a window below the positive's
+score.
+
+The rows are dealt by id into parts of bounded size, and each part becomes a cover tree, once.
+Anchors go to the trees in blocks of bounded size. A task takes a block through its trees one after
+another, each tree being pruned by the results of those before, and returns only its best few per
+query. So the rows are shuffled once, no pair of rows ever is, and neither a hot label nor a hot
+vector is a key.
 """
 
 from __future__ import annotations
@@ -49,14 +51,15 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """Find triples among ``rows(vec_id, embedding, label)``, whose ids and labels are integers.
 
-    A component ``x`` counts as ``floor(scale * x)``, so scores are exact integer inner products. Rows
-    rank by descending score, and ties by ascending id. An anchor's positives are its first other rows
-    of the same label. The negatives of each are the first rows of another label whose score lies in
-    ``window``, inclusive, as shares of the positive's. Where there are fewer, all are returned.
+    A component ``x`` counts as ``floor(scale * x)``, so scores are exact integer inner products.
+    Rows rank by descending score, and ties by ascending id. An anchor's positives are its first
+    other rows of the same label. The negatives of each are the first rows of another label whose
+    score lies in ``window``, inclusive, as shares of the positive's. Where there are fewer, all are
+    returned.
 
-    A row takes no part if its id, label or vector is null, a component is null or not finite, or its
-    score with itself exceeds 63 bits. Rows that share an id count once, a shorter vector ends in zeros,
-    other columns are ignored, and an empty table gives no rows.
+    A row takes no part if its id, label or vector is null, a component is null or not finite, or
+    its score with itself exceeds 63 bits. Rows that share an id count once, a shorter vector ends
+    in zeros, other columns are ignored, and an empty table gives no rows.
 
     Args:
         is_anchor: Which rows are anchors; null counts as no.

@@ -95,7 +95,8 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
 
     Words are split at ASCII white space with A-Z lower-cased, and shingles are compared by 64-bit
     hashes. A null or wordless text has no shingles and is linked with nothing. Rows without an id
-    are left out, rows that share an id count once, and other columns are ignored.
+    are left out, rows that share an id count once, and other columns are ignored. An empty table
+    gives no rows. A long text is signed whole, in about 15 times its size.
 
     Returns:
         One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its

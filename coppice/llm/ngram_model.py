@@ -137,7 +137,8 @@ def train_and_score(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token;
     a null text is only that. A row whose ``learn`` is null is not learned from. Repeated rows and
     rows without an id count and are scored like any other, and other columns are ignored. Without
-    training rows every score is 0.
+    training rows every score is 0. A long text stays in one block, which takes about 100 bytes of
+    memory per token.
 
     Args:
         folder: A new folder for the model.

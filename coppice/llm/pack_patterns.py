@@ -1,9 +1,10 @@
 """Planning sequences from a histogram of lengths by non-negative least squares.
 
-A *pattern* is a few lengths that fill a sequence exactly. If column ``j`` of ``A`` counts the lengths
-in pattern ``j``, repeats ``x ≥ 0`` with ``A·x`` close to the histogram leave next to no padding (Krell
-et al., "Efficient Sequence Packing without Cross-contamination", 2021). The repeats are rounded to
-what the histogram can supply, and the lengths left over are packed by best fit, longest first.
+A *pattern* is a few lengths that fill a sequence exactly. If column ``j`` of ``A`` counts the
+lengths in pattern ``j``, repeats ``x ≥ 0`` with ``A·x`` close to the histogram leave next to no
+padding (Krell et al., "Efficient Sequence Packing without Cross-contamination", 2021). The repeats
+are rounded to what the histogram can supply, and the lengths left over are packed by best fit,
+longest first.
 
 Time and memory follow the number of distinct lengths, never the number of documents.
 """
@@ -41,8 +42,9 @@ def plan_sequences(histogram: np.ndarray, seed: int = 42) -> list[Plan]:
 def enumerate_patterns(histogram: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Exact fits among the lengths that occur: one per row, descending and padded with zeros.
 
-    All patterns of one or two lengths are listed. Those of three and four would be billions, so each
-    length gets a few, with partners drawn as often as they occur and a last one that fills the rest.
+    All patterns of one or two lengths are listed. Those of three and four would be billions, so
+    each length gets a few, with partners drawn as often as they occur and a last one that fills the
+    rest.
     """
     capacity, lengths, up_to = len(histogram) - 1, np.flatnonzero(histogram), histogram.cumsum()
     found = []
@@ -61,8 +63,8 @@ def enumerate_patterns(histogram: np.ndarray, random: np.random.Generator) -> np
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The ``x ≥ 0`` that minimises the weighted squares of ``A·x - histogram``.
 
-    The solver is accelerated projected gradient descent (Beck and Teboulle, 2009), with the row sums
-    of the normal matrix as a bound on its curvature.
+    The solver is accelerated projected gradient descent (Beck and Teboulle, 2009), with the row
+    sums of the normal matrix as a bound on its curvature.
     """
     weights, lengths = error_weights(histogram), patterns.T.copy()
 

@@ -1,9 +1,9 @@
 """Packing documents into training sequences of bounded length, cutting only those that must be.
 
 The application sees nothing but the histogram of the pieces' lengths, and plans from it how often
-each combination of lengths makes a sequence (``pack_patterns``). The plan's slots and the pieces are
-then both put in order of length, and the n-th piece takes the n-th slot. Numbering runs over even
-ranges, so a length that a third of all pieces have does not gather in one task.
+each combination of lengths makes a sequence (``pack_patterns``). The plan's slots and the pieces
+are then both put in order of length, and the n-th piece takes the n-th slot. Numbering runs over
+even ranges, so a length that a third of all pieces have does not gather in one task.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     """Encode ``docs(doc_id, text)``, end each with ``end_id``, and cut those above ``capacity``.
 
     A null or empty text is the end token alone. Rows without an id are left out, rows that share an
-    id count once, and other columns are ignored. A long text is encoded whole, in about 20 times its
-    size.
+    id count once, and other columns are ignored. A long text is encoded whole, in about 20 times
+    its size.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -79,7 +79,7 @@ def place_pieces(pieces: DataFrame, capacity: int, seed: int = 42) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     pieces = F.col("pieces")
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda before, more: F.concat(before, more))
@@ -110,7 +110,9 @@ def _slots(spark: SparkSession, plans: list[Plan]) -> tuple[DataFrame, int]:
     return spark.createDataFrame(pa.table(columns | {"stretch": first[slot] // span + step})), span
 
 
-def _cut(batches: arrays.Batches, tokenizer: Broadcast, capacity: int, end_id: int) -> Iterator[list]:
+def _cut(
+    batches: arrays.Batches, tokenizer: Broadcast, capacity: int, end_id: int
+) -> Iterator[list]:
     for batch in arrays.small_batches(batches, _SLICE_BYTES):
         ids, counts = tokenizer.value.encode(batch["text"])
         ids = np.insert(ids, counts.cumsum(), end_id).astype("<u4")

@@ -182,7 +182,9 @@ def apply_quality_rules(
     """:func:`measure_texts` with ``failed_rules``, in the order of ``rules``, and ``passed``.
 
     A text without words fails the rule ``empty``. A value right at a bound passes. Repeated rows
-    and rows without an id are measured and counted like any other; other columns are ignored.
+    and rows without an id are measured and counted like any other; other columns are ignored, and
+    an empty table gives no rows. A long text is measured whole in the JVM, in about 20 times its
+    size.
 
     Args:
         history: The :func:`sketch` of earlier documents, to be merged with that of ``docs``.

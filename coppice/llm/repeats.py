@@ -36,7 +36,8 @@ def repeated_spans(
 
     Earlier means in a document with a smaller id or further left in the same one. Strings are
     UTF-8 bytes of the input, may overlap, and never cross documents; a null text is empty. Rows
-    without an id are left out, rows that share an id count once, and other columns are ignored.
+    without an id are left out, rows that share an id count once, and other columns are ignored. An
+    empty table gives no rows. A long text is indexed whole, in some tens of times its size.
 
     Args:
         n_batches: The corpus enters a fresh index in this many ranges of ids. The result is the

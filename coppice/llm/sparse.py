@@ -15,7 +15,7 @@ _TERMS_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class Csr:
-    """Row ``i`` has the ``values`` from ``starts[i]`` to ``starts[i + 1]``, in their ``columns``."""
+    """Row ``i`` has the ``columns`` and ``values`` from ``starts[i]`` to ``starts[i + 1]``."""
 
     starts: np.ndarray
     columns: np.ndarray

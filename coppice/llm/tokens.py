@@ -1,9 +1,9 @@
 """Published tokenizers, applied to many texts at once.
 
 A subword tokenizer never merges across the edge of a word, and a corpus repeats its words. So texts
-are cut into *chunks* at such edges, each distinct chunk goes through the tokenizer's own library once,
-and the ids are gathered from there. They are those of the whole texts, at a small part of the cost. A
-tokenizer that fails this on a sample text is given whole texts instead.
+are cut into *chunks* at such edges, each distinct chunk goes through the tokenizer's own library
+once, and the ids are gathered from there. They are those of the whole texts, at a small part of the
+cost. A tokenizer that fails this on a sample text is given whole texts instead.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _SAMPLE = "It's 1 234,5 km of the way -- in  a (long)\n day's \t walk.\n\nÉ é
 
 @dataclass(frozen=True)
 class Chunks:
-    """Some texts as ``codes`` of their ``distinct`` chunks; text ``i`` has ``counts[i]`` of them."""
+    """Texts as ``codes`` of their ``distinct`` chunks; text ``i`` has ``counts[i]`` of them."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -53,7 +53,8 @@ class Chunks:
         starts[_word_edges(data) if cut else []] = starts[offsets] = True
         edges = np.flatnonzero(starts[: offsets[-1] + 1])
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        in_order = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        encoded = in_order.dictionary_encode()
         counts = np.diff(np.searchsorted(edges, offsets))
         chunks = cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
         return chunks.only(np.diff(offsets) > len(before))
@@ -77,7 +78,7 @@ class Chunks:
 
 
 def _word_edges(text: bytes) -> np.ndarray:
-    """Punctuation after a letter, a line break before one, and a space after anything but a space."""
+    """Punctuation after a letter, a line break before one, and the first space of a run."""
     data = np.frombuffer(text, np.uint8)
     places = np.flatnonzero(np.frombuffer(text.translate(_MAY_START), bool)[:-1])
     third, second, last, own, following = (data.take(places + n) for n in range(-3, 2))
@@ -152,9 +153,11 @@ class Tokenizer(ABC):
     def _encode_new(self, chunks: pa.Array, join_words: bool) -> pa.Array:
         is_word = np.asarray(pc.match_substring_regex(chunks.view(pa.large_string()), _WORD))
         is_word, texts = is_word & join_words, chunks.to_numpy(zero_copy_only=False)
-        encoded = [self._known_ids[:0]]
-        for encode, own in ((self._encode_each, texts[~is_word]), (self._encode_words, texts[is_word])):
-            encoded += map(encode, itertools.batched(own, _CHUNKS_AT_ONCE))
+        encoded = [
+            self._known_ids[:0],
+            *map(self._encode_each, itertools.batched(texts[~is_word], _CHUNKS_AT_ONCE)),
+            *map(self._encode_words, itertools.batched(texts[is_word], _CHUNKS_AT_ONCE)),
+        ]
         return pa.concat_arrays(encoded).take(np.argsort(is_word, stable=True).argsort(stable=True))
 
     def _encode_each(self, chunks: Sequence[bytes]) -> pa.Array:
@@ -219,6 +222,6 @@ class _PieceTokenizer(Tokenizer):
     def _spellings(self) -> list[bytes]:
         pieces = map(self._opened.id_to_piece, range(self._opened.vocab_size()))
         return [
-            bytes.fromhex(piece[3:5]) if self._opened.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(pieces)
+            bytes.fromhex(text[3:5]) if self._opened.is_byte(i) else text.replace("▁", " ").encode()
+            for i, text in enumerate(pieces)
         ]

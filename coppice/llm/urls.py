@@ -85,7 +85,8 @@ def filter_urls(
     The longest rule that fits decides; without one, an entry for the page's canonical URL does
     (``listed`` tells whether there is one), and else ``default``. Where entries contradict each
     other, block wins. A null URL or one without ``://`` has an empty host and path and gets the
-    default. Repeated rows stay, and input columns of these five names are replaced.
+    default. Repeated rows stay, and input columns of these five names are replaced. A URL of any
+    length is judged whole, and an empty table gives no rows.
 
     Args:
         entries: A union of :func:`rule_entries` and :func:`url_entries`.

@@ -86,8 +86,8 @@ def _made_up(n: int) -> list[str | None]:
 
 def test_the_query_equals_brute_force_on_supplied_and_odd_rows(spark, small_dir, tmp_path, as_on_a_cluster):
     supplied = [row.text for row in queries.read(spark, small_dir, "documents").take(60)]
-    # In one of these runs the two tokenizers never end a token together.
-    runs = [f"{lead}{mark * 60_000}" for lead, mark in [("", "a"), ("", "="), ("x", "-")]]
+    # Inside the second run the two tokenizers never end a token together.
+    runs = ["a" * 60_000, "rn" * 30_000]
     texts = dict(enumerate([*supplied, *_made_up(100), *runs, supplied[0]]))
     rows = [*texts.items(), (0, texts[0]), (None, "no id")]
     docs = frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(["groups", "n_links"], F.lit(1)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coppice.llm import queries
 from coppice.llm.quality_rules import (
     RULES,
+    Rule,
     apply_quality_rules,
     measure_texts,
     merge_sketches,
@@ -55,6 +56,27 @@ def test_cut_offs_follow_the_source_and_small_sources_borrow_from_their_language
     assert failed == dict.fromkeys([200, 201, 202], ["symbols"])
 
 
+def test_verdicts_are_those_of_exact_quantiles_but_for_the_sketchs_error(spark):
+    rng, rule = random.Random(25), Rule("length", "word_chars", "n_words", 0.0, two_sided=True)
+    lengths = {source: [round(rng.lognormvariate(mean, 0.6)) for _ in range(250)] for source, mean in [("a", 3), ("b", 5)]}
+    rows = [(source, length) for source, own in lengths.items() for length in own]
+    docs = frame(spark, [(i, "x" * length, "en", source) for i, (source, length) in enumerate(rows)], DOCUMENTS)
+    judged, seen = by_id(apply_quality_rules(docs, [rule], spreads=1)), Counter()
+    for doc_id, (source, length) in enumerate(rows):
+        low, median, high = np.quantile(lengths[source], [0.1, 0.5, 0.6], method="inverted_cdf")
+        if abs(excess := abs(length - median) - (high - low)) > 0.0101 * (low + median + high):
+            assert judged[doc_id].passed == (excess < 0)
+            seen[judged[doc_id].passed] += 1
+    assert min(seen[True], seen[False]) > 50 and seen.total() > 470
+
+
+def test_a_value_right_at_a_bound_passes(spark):
+    docs = documents(spark, ["a b"] * 3)
+    bound = thresholds(sketch(measure_texts(docs)), RULES, spreads=0).first().high_word_length
+    at_bound, inside = (Rule("length", "word_chars", "n_words", (1 - bound) * share) for share in (1, 0.999))
+    assert [apply_quality_rules(docs, [rule], spreads=1).first().passed for rule in (at_bound, inside)] == [True, False]
+
+
 def test_sketches_merge_exactly_and_give_the_median_within_a_percent(spark):
     rng = random.Random(17)
     texts = ["x" * rng.randint(1, 400) for _ in range(301)]
