@@ -113,7 +113,8 @@ def fit_candidates(
         return model
 
     with training_set(split.rows.where(F.col("split") == "train"), spec, quotas) as train:
-        models = side_by_side(curated.sparkSession, [partial(fit_one, n, train) for n in candidates])
+        fits = [partial(fit_one, name, train) for name in candidates]
+        models = side_by_side(curated.sparkSession, fits)
     return replace(split, models=dict(zip(candidates, models)))
 
 

@@ -51,9 +51,10 @@ def as_pipeline(spark: SparkSession, model: Model, spec: DatasetSpec) -> Pipelin
 
 def _is_mean_of_shares(model: Model) -> bool:
     """MLlib's forest has no intercepts and scales every leaf to a sum of 1."""
+    if model.model_type != RANDOM_FOREST or not model.trees or model.intercepts.any():
+        return False
     totals = (tree.leaf[tree.is_leaf].sum(axis=1) for tree in model.trees)
-    plain = model.model_type == RANDOM_FOREST and len(model.trees) > 0 and not model.intercepts.any()
-    return plain and all(np.abs(total - 1).max() < 1e-6 for total in totals)
+    return all(np.abs(total - 1).max() < 1e-6 for total in totals)
 
 
 def _sums_by_class(spark: SparkSession, model: Model) -> list[Transformer]:

@@ -9,8 +9,8 @@ All three model types share one form, which is saved as one row of the ``stored_
   support vector machine only has scores.
 
 What does not fit in a row lies in a folder that the row names: the ``shards`` of a large ensemble,
-the ``vocabulary`` of a regression on very many categories, or the MLlib ``pipeline`` of a classifier
-that this form cannot express.
+the ``vocabulary`` of a regression on very many categories, or the MLlib ``pipeline`` of a
+classifier that this form cannot express.
 """
 
 from __future__ import annotations

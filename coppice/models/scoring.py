@@ -51,8 +51,9 @@ def with_prediction(df: DataFrame, model: Model, spec: DatasetSpec) -> DataFrame
 def with_class_terms(df: DataFrame, model: Model, spec: DatasetSpec, label: Column) -> DataFrame:
     """``with_prediction`` for a regression, and how each row stands with the class ``label``.
 
-    Adds its ``class_probability``, which is 0 if the model does not know the class, and per category
-    column ``<column>_weight``: what the row's value adds to that class's score, if both are known.
+    Adds its ``class_probability``, which is 0 if the model does not know the class, and per
+    category column ``<column>_weight``: what the row's value adds to that class's score, if both
+    are known.
     """
     if model.model_type != LOGISTIC_REGRESSION:
         raise ValueError(f"a {model.model_type} has no weights of a softmax")

@@ -32,14 +32,16 @@ from coppice.sources.frames import parse_schema
 # About 20 MB in memory with eight classes.
 MAX_NODES = 250_000
 MAX_BYTES_IN_MEMORY = 1 << 30
-# ``sizes`` has each tree's number of nodes, and ``nodes`` those of all trees, end to end and packed.
+# ``sizes`` has each tree's number of nodes, and ``nodes`` those of all trees, end to end and
+# packed.
 SCHEMA = "first_tree bigint, sizes array<bigint>, nodes binary"
 
 _ANSWER = "prediction int, confidence double, n_trees int"
 # Every block unpacks the whole model, which is not worth it for fewer rows.
 _MIN_BLOCK_ROWS = 8_000
 _MAX_BLOCK_ROWS = 250_000
-# A row holds megabytes, so the writer checks its buffers after each. Readers load a group at a time.
+# A row holds megabytes, so the writer checks its buffers after each. Readers load a group at a
+# time.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": str(8 << 20),
     "parquet.enable.dictionary": "false",

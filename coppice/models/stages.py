@@ -1,7 +1,8 @@
 """Scaling, indicators and class names as stages of a Spark ML pipeline.
 
 Every stage is one of Spark's own, so a saved pipeline opens with ``PipelineModel.load`` in any
-language, where this library is not installed. Every stage works row by row, so it scores streams too.
+language, where this library is not installed. Every stage works row by row, so it scores streams
+too.
 
 A whole pipeline has three parts:
 
@@ -11,8 +12,9 @@ A whole pipeline has three parts:
 
 It takes any rows that have the measures and categories, and adds ``prediction``,
 ``prediction_label``, ``confidence`` and ``probabilities``, a map by class. All are null for a row
-with a null or NaN measure; null and unseen categories set no indicator. As with any MLlib classifier,
-the rows must not have these columns already, nor ``features``, ``rawPrediction`` or ``probability``.
+with a null or NaN measure; null and unseen categories set no indicator. As with any MLlib
+classifier, the rows must not have these columns already, nor ``features``, ``rawPrediction`` or
+``probability``.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ def classifier_stages(classifier: Transformer, has_probabilities: bool = True) -
 
 
 def one_vs_rest_stages(binary_models: Sequence[Transformer]) -> list[Transformer]:
-    """Decide by one two-class model per class. Theirs are the pipeline's ``binary_probabilities``."""
+    """Decide by one two-class model per class, whose answers become ``binary_probabilities``."""
     outputs = [f"__binary_{k}" for k in range(len(binary_models))]
     renamed = [
         model.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol(output)
@@ -94,7 +96,7 @@ def score_stage(scores: Sequence[str], softmax: bool) -> Transformer:
 
 
 def _shares(votes: str) -> list[dict[str, str]]:
-    """Steps that divide an array by its sum, into equal shares if that is 0. The first best wins."""
+    """Divide an array by its sum, or into equal shares if that is 0. The first best wins."""
     share = f"coalesce(try_divide(vote, __total), 1D / size({votes}))"
     return [
         {"__total": f"aggregate({votes}, 0D, (total, vote) -> total + vote)"},
@@ -159,7 +161,7 @@ def _array(items: Iterable[str]) -> str:
 
 
 def _elements(vector: str) -> str:
-    """A dense vector as an array. SQL text has no function for it, but its printed form is exact."""
+    """A dense vector as an array. SQL has no function for it, but its printed form is exact."""
     return f"CAST(split(btrim(string({vector}), '[]'), ',') AS array<double>)"
 
 

@@ -38,8 +38,8 @@ def to_frame(spark: SparkSession, saved: ModelVersion, spec: DatasetSpec) -> Dat
 def save(tx: Transaction, saved: ModelVersion, spec: DatasetSpec) -> None:
     """Add a model to a lake.
 
-    The parts that lie in folders are copied there first, tables by the executors. Only the row names
-    the copies, so a model whose saving stops halfway does not exist.
+    The parts that lie in folders are copied there first, tables by the executors. Only the row
+    names the copies, so a model whose saving stops halfway does not exist.
     """
     spark, model = tx.spark, saved.model
     if model.pipeline:

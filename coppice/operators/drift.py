@@ -24,9 +24,10 @@ _VALUE, _COLUMN_OF_BATCH = ["column", "value"], ["batch", "column"]
 def feed_shapes(responses: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Per group: how often each top-level key, and each cell position, had each JSON type.
 
-    Keys are taken from every answered body that is a strict JSON object, a repeated key with its last
-    value, and cells from the bodies that are ok. Ingestion ignores the keys and positions that are not
-    ``declared``, and nulls a cell of the wrong type, so this is where such a change shows first.
+    Keys are taken from every answered body that is a strict JSON object, a repeated key with its
+    last value, and cells from the bodies that are ok. Ingestion ignores the keys and positions that
+    are not ``declared``, and nulls a cell of the wrong type, so this is where such a change shows
+    first.
 
     A body is parsed once, and reduced to one row per field and type before anything is shuffled.
     """
@@ -69,15 +70,16 @@ def feed_shapes(responses: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def batch_drift(raw: DataFrame, history: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Per batch and column: its ``distance`` from the history, and its values that are ``n_unseen``.
+    """Per batch and column: its ``distance`` from the history, and its ``n_unseen`` values.
 
     For a measure the distance is that of Kolmogorov and Smirnov, the largest gap between the two
     shares of values up to any point, and a value is unseen if it lies outside the history's range.
-    For a category or the label it is the total variation, and a value is unseen if the history lacks
-    it. Both are exact, lie in 0..1 and are null if a side has no values. Null and NaN are ignored.
+    For a category or the label it is the total variation, and a value is unseen if the history
+    lacks it. Both are exact, lie in 0..1 and are null if a side has no values. Null and NaN are
+    ignored.
 
-    Both distances are reached at values that the batch has, so the history is counted once and joined
-    to those; it is never paired with every batch.
+    Both distances are reached at values that the batch has, so the history is counted once and
+    joined to those; it is never paired with every batch.
     """
     measures = {name: measure(name) for name in spec.measures}
     kinds = {name: F.col(name).cast("string") for name in (*spec.categories, spec.label)}

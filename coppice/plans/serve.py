@@ -50,7 +50,7 @@ def score_table(lake: Lake, rows: DataFrame, served: ModelVersion, spec: Dataset
 
 
 def score_with_sharded_models(lake: Lake, rows: DataFrame, spec: DatasetSpec) -> None:
-    """Replace the table of ensemble answers: each row that has all measures, by each sharded model."""
+    """Replace the ensemble answers: each row that has all measures, by each sharded model."""
     plots = rows.select("id", *(c.alias(name) for name, c in feature_columns(rows, spec).items()))
     plots = plots.dropna(subset=spec.measures)
     with lake.transaction() as tx:

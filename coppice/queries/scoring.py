@@ -59,7 +59,7 @@ def score_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_oversized_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each name's newest ensemble in shards of 4,000 nodes, and score the raw layer from them."""
+    """Save each name's newest ensemble in small shards, and score the raw layer from them."""
     stored = read_table(spark, data_dir, STORED_MODELS).where(store.has_trees())
     newest = stored.groupBy("model_name").agg(F.max("model_version").alias("model_version"))
     lake = Lake.scratch(spark)

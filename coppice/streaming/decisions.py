@@ -1,8 +1,8 @@
 """Deciding on each feed response as it arrives, from keyed state instead of stored history.
 
 A decision takes two memories with different keys: whether the response's *group* has ended, and who
-first brought its *batch*. Spark allows one custom stateful step per query, so there are two queries,
-with a folder of small headers between them:
+first brought its *batch*. Spark allows one custom stateful step per query, so there are two
+queries, with a folder of small headers between them:
 
 1. ``screen_responses`` reduces bodies to headers, drops copies and applies the ends of feeds.
 2. ``claim_batches`` gives each batch to its first delivery and appends to ``response_decisions``.
@@ -73,7 +73,8 @@ def screen_responses(
         .withColumn("lane", F.explode(lanes))
         .withColumn("own", F.col("lane") == own_lane)
     )
-    screened = _with_state(headers, ["group_number", "lane"], _apply_end, _SCREENED, "ended boolean")
+    key = ["group_number", "lane"]
+    screened = _with_state(headers, key, _apply_end, _SCREENED, "ended boolean")
     writer = sink.writer(lake, "screened_responses", screened, every=every)
     return writer.format("parquet").start(_screened_folder(lake))
 

@@ -14,7 +14,7 @@ from coppice.tables import Table
 def writer(
     lake: Lake, name: str, stream: DataFrame, mode: str = "append", every: str | None = None
 ) -> DataStreamWriter:
-    """Set ``stream`` up to start, or to resume from the checkpoint that the lake keeps under ``name``.
+    """Set ``stream`` up to start, or to resume from the lake's checkpoint of that ``name``.
 
     It triggers at the interval ``every``; without one it handles what has arrived and stops.
     """
