@@ -30,11 +30,12 @@ MAX_FILE_BYTES = 64 << 20
 _SPACE = ord(" ")
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _MAY_START = bytes(byte in b" \n.,;:!?" for byte in range(256))
-_MAX_REMEMBERED_BYTES = 32 << 20
+_MAX_REMEMBERED_BYTES = 40 << 20
 _CHUNKS_AT_ONCE = 256
-# Plain words are encoded many to a call, which halves their cost, with this digit after each.
-_WORD, _SEPARATOR = r"\A[ \n]?\pL+\z", b"0"
-_SAMPLE = "It's 1 234,5 km of the way -- in  a (long)\n day's \t walk.\n\nÉ é 語 , no?\nWe'll do  "
+_ID_LISTS = pa.list_(pa.int32())
+_LATIN_LETTERS = [chr(code) for code in (*range(128), *range(192, 256)) if chr(code).isalpha()]
+_LATIN_WORD = rf"\A ?[{''.join(_LATIN_LETTERS)}]+\z"
+_SAMPLE = "It's 1 234,5 of the way -- in  a (long)\n day's \t walk.\n\nÉßü é, 語 , no?\nWe'll do  "
 
 
 @dataclass(frozen=True)
@@ -78,14 +79,17 @@ class Chunks:
 
 
 def _word_edges(text: bytes) -> np.ndarray:
-    """Punctuation after a letter, a line break before one, and the first space of a run."""
+    """Punctuation after a letter, the first space of a run, and around a break before a letter."""
     data = np.frombuffer(text, np.uint8)
     places = np.flatnonzero(np.frombuffer(text.translate(_MAY_START), bool)[:-1])
     third, second, last, own, following = (data.take(places + n) for n in range(-3, 2))
     # Unicode's other spaces, and the mark that stands for one, begin with C2 or with E1 to E3.
     after_space = (last <= _SPACE) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
+    # C3 begins the accented letters, and the signs for times and divided by.
+    after_letter = _IS_LETTER.take(last) | ((second == 0xC3) & (last != 0x97) & (last != 0xB7))
     opens_line = (own == ord("\n")) & _IS_LETTER.take(following)
-    return places[_IS_LETTER.take(last) | opens_line | ((own == _SPACE) & ~after_space)]
+    is_edge = after_letter | opens_line | ((own == _SPACE) & ~after_space)
+    return np.append(places[is_edge], places[opens_line] + 1)
 
 
 class Tokenizer(ABC):
@@ -100,7 +104,7 @@ class Tokenizer(ABC):
     def __init__(self, content: bytes, specials_as_text: bool = False) -> None:
         self._content, self._specials_as_text = content, specials_as_text
         self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._known_ids = pa.array([], _ID_LISTS)
 
     def __reduce__(self):
         return type(self), (self._content, self._specials_as_text)
@@ -123,7 +127,7 @@ class Tokenizer(ABC):
     @cached_property
     def works_by_chunk(self) -> bool:
         chunks = Chunks.of(pa.array([_SAMPLE]), self.before)
-        by_chunk = self._encode_new(chunks.distinct, join_words=True).take(chunks.codes)
+        by_chunk = self._encode_short(chunks.distinct).take(chunks.codes)
         return [by_chunk.flatten().to_pylist()] == self._encode([self.before + _SAMPLE.encode()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +144,7 @@ class Tokenizer(ABC):
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(found) + np.arange(len(new))
         unknown = chunks.take(new)
-        encoded = self._encode_new(unknown, join_words=self.works_by_chunk)
+        encoded = self._encode_short(unknown) if self.works_by_chunk else self._encode_each(unknown)
         self._known = pa.concat_arrays([self._known, unknown])
         self._known_ids = pa.concat_arrays([self._known_ids, encoded])
         ids = self._known_ids.take(places[:-1])
@@ -150,26 +154,13 @@ class Tokenizer(ABC):
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
-    def _encode_new(self, chunks: pa.Array, join_words: bool) -> pa.Array:
-        is_word = np.asarray(pc.match_substring_regex(chunks.view(pa.large_string()), _WORD))
-        is_word, texts = is_word & join_words, chunks.to_numpy(zero_copy_only=False)
-        encoded = [
-            self._known_ids[:0],
-            *map(self._encode_each, itertools.batched(texts[~is_word], _CHUNKS_AT_ONCE)),
-            *map(self._encode_words, itertools.batched(texts[is_word], _CHUNKS_AT_ONCE)),
-        ]
-        return pa.concat_arrays(encoded).take(np.argsort(is_word, stable=True).argsort(stable=True))
-
-    def _encode_each(self, chunks: Sequence[bytes]) -> pa.Array:
-        return pa.array(self._encode(chunks), self._known_ids.type)
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        groups = itertools.batched(chunks.to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
+        return pa.chunked_array(map(self._encode, groups), _ID_LISTS).combine_chunks()
 
-    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
-        ids = np.array(self._encode([_SEPARATOR.join([*words, b""])])[0], np.int32)
-        is_separator = ids == ids[-1:]
-        sizes = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
-        if len(sizes) != len(words):
-            return self._encode_each(words)
-        return arrays.list_array(sizes, ids[~is_separator])
+    def _encode_short(self, chunks: pa.Array) -> pa.Array:
+        """The same for chunks that are mostly single words, in any faster way."""
+        return self._encode_each(chunks)
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -198,6 +189,33 @@ class _JsonTokenizer(Tokenizer):
         texts = [chunk.decode(errors="replace") for chunk in chunks]
         return [one.ids for one in self._opened.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_short(self, chunks: pa.Array) -> pa.Array:
+        """Latin words go straight to the subword model, which is a fifth of the library's work."""
+        is_word = np.asarray(pc.match_substring_regex(chunks.view(pa.large_string()), _LATIN_WORD))
+        lines = arrays.joined(chunks.filter(is_word), before=b"\n", padding=0)[0].decode()
+        tokenize, ids, sizes = self._opened.model.tokenize, [], []
+        for word in lines.translate(self._as_the_model_sees).split("\n")[1:]:
+            tokens = tokenize(word)
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        words = arrays.list_array(sizes, np.array(ids, np.int32))
+        both = pa.concat_arrays([self._encode_each(chunks.filter(~is_word)), words])
+        return both.take(np.argsort(is_word, stable=True).argsort(stable=True))
+
+    @cached_property
+    def _as_the_model_sees(self) -> dict[int, str]:
+        """What the steps before the model make of each Latin letter, and of a space before one."""
+
+        def prepared(text: str) -> str:
+            if normalizer := self._opened.normalizer:
+                text = normalizer.normalize_str(text)
+            if splitter := self._opened.pre_tokenizer:
+                text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+            return text
+
+        letters = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+        return letters | {_SPACE: prepared(" a").removesuffix(prepared("a"))}
+
     def _spellings(self) -> list[bytes]:
         """A byte-level entry shows a visible byte as itself, and the others from U+0100 on."""
         hidden = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
