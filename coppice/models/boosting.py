@@ -29,7 +29,7 @@ from coppice.models.binning import MAX_FAN_IN, Bins, Block, binned_blocks, fit_b
 from coppice.models.model import GRADIENT_BOOSTING, Model
 from coppice.models.training_set import TrainingSet
 from coppice.models.trees import Ensemble, Tree
-from coppice.session import shared_folder
+from coppice.session import settle_worker, shared_folder
 
 _ITERATIONS_PER_CACHE = 5
 _CACHES_PER_CHECKPOINT = 10
@@ -120,7 +120,8 @@ def boost(
     return finished
 
 
-def reduce_in_stages(parts: RDD[np.ndarray], merge: Callable = add) -> np.ndarray:
+def reduce_in_stages(parts: RDD, merge: Callable = add):
+    """Merge the parts so that no task, nor the application, takes more than ``MAX_FAN_IN``."""
     n_stages = math.ceil(math.log(max(parts.getNumPartitions(), 2), MAX_FAN_IN))
     return parts.treeReduce(merge, depth=n_stages)
 
@@ -158,6 +159,7 @@ def _advance(blocks: RDD, iterations: Sequence[Iteration]) -> RDD:
     """Add finished trees to the scores. A lost partition is rebuilt by adding them again."""
 
     def advance(block: Scored) -> Scored:
+        settle_worker()
         scores = block.scores.copy()
         for levels, leaves in iterations:
             for k, node in enumerate(nodes_below(block, levels)):

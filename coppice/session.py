@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import tempfile
 import threading
@@ -11,6 +12,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 
 from pyspark import inheritable_thread_target
@@ -135,6 +137,17 @@ def _add_sources(archive: zipfile.ZipFile, folder, name: str) -> None:
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
+@cache
+def settle_worker() -> None:
+    """Call this in the tasks of many short jobs, to spare them a fixed cost.
+
+    A Python worker collects garbage after every task, which takes tens of milliseconds once pandas
+    is imported. What is alive now, mostly those modules, is left out of all later collections.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:
     """Start a Spark action on its own thread, inside the caller's job group."""
     pool = ThreadPoolExecutor(max_workers=1)
