@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,36 @@ def test_words_in_like_company_get_like_vectors_whatever_the_partitions(spark, m
     np.testing.assert_allclose(vectors.pool(sample[3:]), whole[3:], atol=1e-6)
 
 
+def test_scores_equal_a_word_by_word_computation(spark):
+    rng = random.Random(26)
+    texts = [prose(rng, rng.randint(1, 25)).upper() if i % 3 else prose(rng, 12) + "!" for i in range(30)]
+    docs, labels = documents(spark, texts), frame(spark, [(i, int(i % 3 == 0)) for i in range(20)], LABELS)
+    model = train_quality_model(docs, labels, SMALL)
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / (np.linalg.norm(vector) or 1)
+
+    index, context = np.zeros((2, SMALL.rows, SMALL.dimensions))
+    for places, signs in zip(*SMALL.index_vectors()):
+        index[np.arange(SMALL.rows), places] = signs
+    spelt = [SMALL.rows_of(arrays.Words.of(pa.array([text]), arrays.SPACED, lower=False)) for text in texts]
+    for left, right in (pair for kinds in spelt for rows in kinds for pair in pairwise(rows)):
+        context[left] += np.roll(index[right], 1)
+        context[right] += np.roll(index[left], -1)
+
+    found, network = by_id(score_quality(docs, model)), model.network
+    inner, inner_bias, outer, (outer_bias,) = network.weights
+    for doc_id, kinds in enumerate(spelt):
+        features = []
+        for rows in kinds:
+            vectors = [unit(unit(context[row]) + unit(index[row])) for row in rows]
+            mean = np.mean(vectors, axis=0)
+            features += [*mean, np.linalg.norm(mean), sum(a @ b for a, b in pairwise(vectors)) / len(rows)]
+        inputs = (np.array([*features, np.log1p(len(rows))]) - network.means) / network.scales
+        logit = np.maximum(inputs @ inner + inner_bias, 0) @ outer + outer_bias
+        assert found[doc_id].score == pytest.approx(1 / (1 + np.exp(-logit / network.temperature)), abs=1e-4)
+
+
 def test_the_network_learns_what_no_line_separates():
     features = np.random.default_rng(0).normal(size=(3_000, 2))
     labels = (features.prod(axis=1) > 0).astype(int)
