@@ -100,6 +100,10 @@ def test_the_command_line_from_landing_to_answers(spark, odd_dir, lake, tmp_path
     cli.main(["repair", lake.root])
     cli.main(["retrain", lake.root])
     assert capsys.readouterr().out.count('"n_rows": 1, "retrained": false') == 3
+    cli.main(["decide", lake.root, landing])
+    assert lake.read(tables.RESPONSE_DECISIONS).collect() == [(1, 6, 4, "stored", None)]
+    cli.main(["drift", lake.root])
+    assert "hillshade_noon" in capsys.readouterr().out
     cli.main(["compact", lake.root, CURATED.name])
     cli.main(["show", lake.root, CURATED.name, "--output", export])
     with pytest.raises(SystemExit, match="no such model"):
