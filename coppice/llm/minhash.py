@@ -9,6 +9,9 @@ Pairs never become rows. Candidates are dealt into tiles of bounded size, and a
 a spanning forest of its links. A bucket too large for one tile is first compared with its smallest
 id, which settles a group of near copies in linear work. Only the members that then lie outside the
 bucket's largest class are compared with all others, tile by tile, so no link is lost.
+
+Pages of one template fill buckets without being near copies. Where such members are many, an exact
+prefix filter on their rarest shingles first rules out the pairs that cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ _SURVIVORS = "tile long, doc_id long, known_class long, partners array<long>"
 _LINKS = "doc_id long, other_id long"
 _SLICE_BYTES = 512 << 10
 _ANY_BAND = 0
+# A member of a crowded bucket goes to one tile per chunk. Its shingles are counted instead if that
+# is more than a few tiles, and if it has fewer than this many shingles for each.
+_FEW_CHUNKS, _SHINGLES_PER_TILE = 4, 32
 
 
 @dataclass(frozen=True)
@@ -144,7 +150,14 @@ def _link_distinct_sets(
     classes = connected_components(_links(tiles, docs, distinct, method, work))
     if crowded.isEmpty():
         return classes
-    tiles = work.table(_stray_tiles(crowded, classes, method))
+    known_class = F.coalesce("component_id", "doc_id")
+    placed = crowded.join(classes, "doc_id", "left")
+    placed = placed.withColumns({"known_class": known_class, "side": known_class})
+    layout = work.table(_layout(placed, method))
+    if not (thronged := layout.where("thronged").select("bucket", "thronged")).isEmpty():
+        placed = work.table(_prefix_filtered(placed, lookup_side(thronged), docs, method))
+        layout = _layout(placed, method)
+    tiles = work.table(_stray_tiles(placed, layout))
     if tiles.isEmpty():
         return classes
     links = _links(tiles, docs, distinct, method, work)
@@ -202,29 +215,59 @@ def _pivot_tiles(crowded: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(crowded: DataFrame, classes: DataFrame, method: MinHash) -> DataFrame:
-    """Each chunk of the members outside a bucket's largest class meets every other chunk."""
-    placed = crowded.join(classes, "doc_id", "left").withColumn(
-        "known_class", F.coalesce("component_id", "doc_id")
+def _prefix_filtered(
+    placed: DataFrame, thronged: DataFrame, docs: DataFrame, method: MinHash
+) -> DataFrame:
+    """Thin the thronged buckets out by the shingles that only one of all their members has.
+
+    At the threshold ``t`` neither document of a link has over ``1 - t`` of its set to itself, and
+    the smaller one not over ``(1 - t) / (1 + t)`` (Xiao et al., 2008). Members beyond the first
+    share go. Those beyond the second get the null ``side``, since no two of them are linked.
+    """
+    members = placed.join(thronged, "bucket").select("doc_id").distinct()
+    texts = docs.join(lookup_side(members), "doc_id", "left_semi")
+    shingles = map_batches(texts, _list_shingles, "doc_id long, shingle long", method)
+    owners = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
     )
-    sizes = placed.groupBy("bucket", "known_class").agg(
+    unshared = owners.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_unshared"))
+    top, bottom = Fraction(str(method.threshold)).as_integer_ratio()
+
+    def beyond(denominator: int) -> Column:
+        exceeds = F.col("n_unshared") * denominator > F.col("n_shingles") * (bottom - top)
+        return (F.col("thronged") & exceeds).eqNullSafe(True)
+
+    counted = placed.join(thronged, "bucket", "left").join(unshared, "doc_id", "left")
+    side = F.when(~beyond(bottom + top), F.col("side"))
+    return counted.where(~beyond(bottom)).withColumn("side", side).select(*placed.columns)
+
+
+def _layout(placed: DataFrame, method: MinHash) -> DataFrame:
+    """Each bucket's largest ``side``, whose members need not meet, and its chunk counts."""
+    sizes = placed.groupBy("bucket", "side").agg(
         F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
     )
     totals = sizes.groupBy("bucket").agg(
-        F.max(F.struct("documents", "known_class", "shingles")).alias("largest"),
+        F.max(F.struct("documents", "side", "shingles")).alias("largest"),
         F.sum("documents").alias("documents"),
         F.sum("shingles").alias("shingles"),
     )
     in_largest = [F.col("largest.documents"), F.col("largest.shingles")]
     outside = [F.col("documents") - in_largest[0], F.col("shingles") - in_largest[1]]
-    layout = totals.where(outside[0] > 0).select(
+    worth_counting = F.greatest(F.lit(_FEW_CHUNKS), outside[1] / outside[0] / _SHINGLES_PER_TILE)
+    return totals.where(outside[0] > 0).select(
         "bucket",
-        F.col("largest.known_class").alias("main_class"),
+        F.col("largest.side").alias("main_side"),
         _chunks(*in_largest, method).alias("main_chunks"),
         _chunks(*outside, method).alias("stray_chunks"),
+        (_chunks(*outside, method) > worth_counting).alias("thronged"),
     )
-    # Stray chunks are numbered from 0 and the largest class's chunks after them.
-    strays, stray = F.col("stray_chunks"), F.col("known_class") != F.col("main_class")
+
+
+def _stray_tiles(placed: DataFrame, layout: DataFrame) -> DataFrame:
+    """Each chunk of the members outside a bucket's largest side meets every other chunk."""
+    # Stray chunks are numbered from 0 and the largest side's chunks after them.
+    strays, stray = F.col("stray_chunks"), ~F.col("side").eqNullSafe(F.col("main_side"))
     own = F.when(stray, _chunk_of("stray_chunks")).otherwise(strays + _chunk_of("main_chunks"))
     last = F.when(stray, strays + F.col("main_chunks")).otherwise(strays) - 1
     met = placed.join(layout, "bucket").withColumn("own", own)
@@ -295,6 +338,12 @@ def _pack_sets(batches: Batches, method: MinHash) -> Iterator[list]:
         yield [batch["doc_id"], [part.tobytes() for part in np.split(shingles, offsets[1:-1])]]
 
 
+def _list_shingles(batches: Batches, method: MinHash) -> Iterator[list]:
+    for batch in arrays.small_batches(batches, _SLICE_BYTES):
+        shingles, offsets = _shingle_sets(batch["text"], method.shingle_words)
+        yield [batch["doc_id"].to_numpy().repeat(np.diff(offsets)), shingles.view(np.int64)]
+
+
 def surviving_pairs(
     signatures: np.ndarray, first: np.ndarray, second: np.ndarray, method: MinHash
 ) -> tuple[np.ndarray, np.ndarray]:

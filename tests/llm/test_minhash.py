@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.llm import queries
+from coppice.llm import minhash, queries
 from coppice.llm.components import connected_components
 from coppice.llm.minhash import (
     MinHash,
@@ -64,6 +64,23 @@ def test_classes_equal_those_of_all_pairs_whatever_the_tile_size(spark, size, ti
     assert found == brute_force(texts, size)
 
 
+def test_templated_pages_cost_few_tile_rows_and_lose_no_link(spark, monkeypatch):
+    rng, tile_rows, stray_tiles = random.Random(27), [], minhash._stray_tiles
+    template = prose(rng, 150)
+    # Pages with 50 words of their own are linked with nothing, and those with 25 only with bare ones.
+    texts = [f"{template} {prose(rng, n_words)}" for n_words in [50] * 400 + [25] * 200 + [2]]
+    texts = dict(enumerate([*texts, edited(rng, texts[7], 1)]))
+
+    def counted(*arguments):
+        tile_rows.append((tiles := stray_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(minhash, "_stray_tiles", counted)
+    method = MinHash(tile_documents=4)
+    assert classes_of(near_duplicate_classes(documents(spark, texts), method)) == brute_force(texts, 5)
+    assert tile_rows[0] < len(texts) * method.bands
+
+
 def test_the_query_equals_all_pairs_on_the_given_documents(spark, small_dir):
     texts = dict(queries.read(spark, small_dir, "documents").select("doc_id", "text").collect())
     assert classes_of(queries.near_duplicates(spark, small_dir)) == brute_force(texts, 2)
