@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.session import checkpoint
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Map each ``doc_id`` of ``links(doc_id, other_id)`` to the smallest id that it reaches.
 
     Returns ``(doc_id, component_id)`` for all but the smallest id of each component. The steps
     are aggregations with a partial phase and joins that adaptive execution can split, so no
     node's neighbours meet in one task. Their number is logarithmic in practice.
+
+    Args:
+        keep: Stores the edges after each step. A checkpoint is read in as many tasks as wrote it,
+            and a Parquet table in as many as its size needs.
     """
     pairs = links.where(F.col("doc_id") != F.col("other_id")).select(
         F.greatest("doc_id", "other_id").alias("node"),
         F.least("doc_id", "other_id").alias("parent"),
     )
-    edges = checkpoint(pairs.distinct())
+    edges = keep(pairs.distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges)))
     return edges.toDF("doc_id", "component_id")
 
 

@@ -147,12 +147,12 @@ def _link_distinct_sets(
     members = work.table(_bucket_members(distinct, method))
     crowded = members.where("chunks > 1")
     tiles = _bucket_tiles(members.where("chunks = 1")).unionByName(_pivot_tiles(crowded))
-    classes = connected_components(_links(tiles, docs, distinct, method, work))
+    classes = connected_components(_links(tiles, docs, distinct, method, work), work.table)
     if crowded.isEmpty():
         return classes
     known_class = F.coalesce("component_id", "doc_id")
     placed = crowded.join(classes, "doc_id", "left")
-    placed = placed.withColumns({"known_class": known_class, "side": known_class})
+    placed = work.table(placed.withColumns({"known_class": known_class, "side": known_class}))
     layout = work.table(_layout(placed, method))
     if not (thronged := layout.where("thronged").select("bucket", "thronged")).isEmpty():
         placed = work.table(_prefix_filtered(placed, lookup_side(thronged), docs, method))
@@ -161,7 +161,7 @@ def _link_distinct_sets(
     if tiles.isEmpty():
         return classes
     links = _links(tiles, docs, distinct, method, work)
-    return connected_components(links.union(classes))
+    return connected_components(links.union(classes), work.table)
 
 
 def _bucket_members(distinct: DataFrame, method: MinHash) -> DataFrame:
