@@ -4,7 +4,7 @@ from coppice.llm.__main__ import QUERIES, main
 
 
 def test_an_operator_runs_from_the_command_line(spark, small_dir, tmp_path):
-    assert len(QUERIES) == 10
+    assert len(QUERIES) == 13
     main(["source_mixture", small_dir, str(tmp_path / "mix")])
     domains = spark.read.parquet(str(tmp_path / "mix")).groupBy("domain").sum("tokens_taken")
     tokens = dict(domains.collect())
