@@ -5,6 +5,9 @@ random index vector. Its context vector is the sum of its neighbours' index vect
 corpus (Kanerva, Kristoferson and Holst, 2000; Sahlgren, 2005). A document is the pool of its words'
 vectors. A two-layer network learns the labels from those pools, and one temperature, fitted on
 examples that the network has not seen, calibrates its probabilities (Guo et al., 2017).
+
+The vectors are a table with one row per word, however many there are. Those of the commonest words
+are broadcast, which keeps hot keys out of the join that brings every text its other words.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from pyspark.sql import functions as F
 
 from coppice.llm import arrays
 from coppice.llm.network import Network, train_network
-from coppice.llm.runtime import identified, map_batches, prepare
+from coppice.llm.runtime import Workspace, identified, map_batches, prepare, unused_name
 
 _SLICE_BYTES = 256 << 10
 _WORDS_AT_ONCE = 1 << 13
-_ROWS_PER_BLOCK = 256
-_NON_ZEROS = 2
+_WORDS_PER_SUM = 1 << 20
+# Vectors are kept as signed bytes, scaled to a length at which halves and quarters are whole.
+_LENGTH = 120
+_CELL = np.dtype([("place", "<u2"), ("sum", "<i4")])
 # In a shape, all lower-case letters are alike, and so are capitals, digits and non-ASCII bytes.
 _KINDS = np.arange(256, dtype=np.uint64)
 _KINDS[97:123], _KINDS[65:91], _KINDS[48:58], _KINDS[128:] = ord("a"), ord("A"), ord("0"), 128
@@ -33,56 +38,95 @@ _KINDS[97:123], _KINDS[65:91], _KINDS[48:58], _KINDS[128:] = ord("a"), ord("A"),
 
 @dataclass(frozen=True)
 class VectorSpace:
-    """The size of the vector table. Words are hashed to its rows, so it never grows."""
+    """Vectors for words and shapes, each of which is known by a 64-bit key.
+
+    Args:
+        common_words: At most this many vectors are broadcast. Results do not depend on it.
+    """
 
-    word_rows: int = 1 << 15
-    shape_rows: int = 1 << 12
     dimensions: int = 32
+    common_words: int = 1 << 19
     seed: int = 42
 
     @property
-    def rows(self) -> int:
-        return self.word_rows + self.shape_rows
+    def entry(self) -> np.dtype:
+        return np.dtype([("key", "<i8"), ("vector", "i1", (self.dimensions,))])
 
-    def index_vectors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct places and the signs of each row's few non-zero entries."""
-        random = np.random.default_rng(self.seed)
-        places = random.random((self.dimensions, self.rows)).argsort(axis=0)[:_NON_ZEROS].copy()
-        return places, random.choice([-1, 1], places.shape)
-
-    def rows_of(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each word, and the row of its shape."""
+    def keys_of(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each word, and the key of its shape."""
         data, ends = np.frombuffer(words.data, np.uint8), words.starts + words.lengths
         shapes = np.minimum(words.lengths // 2, 7).astype(np.uint64)
         for at in (words.starts, np.maximum(ends - 2, words.starts), ends - 1):
             shapes = shapes << np.uint64(8) | _KINDS[data[at]]
-        by_word = words.hashes() % np.uint64(self.word_rows)
-        by_shape = arrays.mix(shapes) % np.uint64(self.shape_rows) + np.uint64(self.word_rows)
-        return by_word.view(np.int64), by_shape.view(np.int64)
+        return words.hashes().view(np.int64), arrays.mix(shapes).view(np.int64)
+
+    def index_vectors(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct places and the signs of each key's two non-zero entries."""
+        drawn = arrays.mix((keys ^ self.seed).view(np.uint64)).view(np.int64)
+        first = (drawn >> 32) % self.dimensions
+        second = (first + 1 + (drawn >> 2 & 0x3FFFFFFF) % (self.dimensions - 1)) % self.dimensions
+        signs = np.stack([drawn & 1, drawn >> 1 & 1]) * 2 - 1
+        return np.stack([first, second]), signs.astype(np.int32)
+
+    def vectors(self, keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """A word's own index vector tells it from others that keep the same company."""
+        own = np.zeros(contexts.shape)
+        for places, signs in zip(*self.index_vectors(keys)):
+            own[np.arange(len(keys)), places] = signs
+        return np.rint(_unit(_unit(contexts) + _unit(own)) * _LENGTH).astype(np.int8)
 
 
 @dataclass(frozen=True)
-class WordVectors:
-    space: VectorSpace
-    table: np.ndarray
+class Lexicon:
+    """The vectors of some words, in memory and sorted by key."""
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """One row of features per text; all zeros for a text without words.
+    space: VectorSpace
+    keys: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, space: VectorSpace, entries: pa.Array) -> Lexicon:
+        records = np.frombuffer(arrays.joined(entries)[0], space.entry, len(entries))
+        keys, first = np.unique(records["key"], return_index=True)
+        return cls(space, keys, records["vector"][first])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Marks the keys that are here, and gives the places of those."""
+        places = np.searchsorted(self.keys, keys)
+        found = places < len(self.keys)
+        found[found] = self.keys[places[found]] == keys[found]
+        return found, places[found]
+
+    def look_up(self, keys: np.ndarray, more: Lexicon) -> np.ndarray:
+        """Vectors from here or from ``more``; an unseen word has its index vector alone."""
+        table = np.zeros((len(keys), self.space.dimensions), np.int8)
+        unseen = np.ones(len(keys), bool)
+        for lexicon in (self, more):
+            found, places = lexicon.find(keys)
+            table[found] = lexicon.vectors[places]
+            unseen &= ~found
+        table[unseen] = self.space.vectors(keys[unseen], table[unseen])
+        return table / np.float32(_LENGTH)
+
+    def pool(self, texts: pa.Array, entries: pa.ListArray) -> np.ndarray:
+        """One row of features per text, given the ``entries`` of its words that are not here.
 
         For words and for shapes: the mean vector, its length, and the mean agreement of
-        neighbours. The last feature is the logarithm of the word count.
+        neighbours. The last feature is the logarithm of the word count. Without words all are zero.
         """
-        pooled = [self._pool(texts[part]) for part in arrays.text_slices(texts, _SLICE_BYTES)]
-        return np.concatenate(pooled) if pooled else self._pool(texts)
+        parts = list(arrays.text_slices(texts, _SLICE_BYTES)) or [slice(0)]
+        return np.concatenate([self._pool(texts[part], entries[part]) for part in parts])
 
-    def _pool(self, texts: pa.Array) -> np.ndarray:
+    def _pool(self, texts: pa.Array, entries: pa.ListArray) -> np.ndarray:
+        more = Lexicon.of(self.space, entries.flatten())
         words = arrays.Words.of(texts, arrays.SPACED, lower=False)
         owners, followed = arrays.spread(words.counts)[0], words.remaining() > 1
         counts, features = np.maximum(words.counts, 1), []
-        for rows in self.space.rows_of(words):
+        for keys, rows in map(_distinct, self.space.keys_of(words)):
+            table = self.look_up(keys, more)
             sums, agreement = np.zeros((len(texts), self.space.dimensions)), np.zeros(len(rows))
             for begin in range(0, len(rows), _WORDS_AT_ONCE):
-                vectors = self.table.take(rows[begin : begin + _WORDS_AT_ONCE + 1], axis=0)
+                vectors = table.take(rows[begin : begin + _WORDS_AT_ONCE + 1], axis=0)
                 pairs = np.einsum("ij,ij->i", vectors[:-1], vectors[1:])
                 agreement[begin : begin + len(pairs)] = pairs
                 owner = owners[begin : begin + _WORDS_AT_ONCE]
@@ -94,28 +138,51 @@ class WordVectors:
         return np.column_stack([*features, np.log1p(words.counts)])
 
 
+@dataclass(frozen=True)
+class WordVectors:
+    """A broadcast :class:`Lexicon`, and the table ``(key, entry)`` of the other words, if any."""
+
+    common: Broadcast
+    rare: DataFrame | None
+
+    def attach(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name`` with the entries of each text's rare words, or null."""
+        if self.rare is None:
+            return docs.withColumn(name, F.lit(None).cast("array<binary>"))
+        # The id spreads the copies of a text. Rows whose hashes collide only get spare entries.
+        row = F.xxhash64(*(column for column in ("doc_id", "text") if column in docs.columns))
+        texts = docs.select(row.alias("row"), "text")
+        wanted = map_batches(texts, _rare_words, "row long, key long", self.common)
+        found = wanted.join(self.rare, "key").groupBy(F.col("row").alias(f"{name}row"))
+        found = found.agg(F.collect_set("entry").alias(name))
+        return docs.join(found, row == F.col(f"{name}row"), "left").drop(f"{name}row")
+
+
 @dataclass(frozen=True)
 class QualityModel:
     vectors: WordVectors
     network: Network
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return self.network.probabilities(self.vectors.pool(texts))
-
 
 def learn_word_vectors(docs: DataFrame, space: VectorSpace = VectorSpace()) -> WordVectors:
-    """Accumulate context vectors over every ``text``. Tasks send sums, never words."""
-    partial = map_batches(docs.select("text"), _context_sums, "block int, sums binary", space)
-    in_order = partial.repartition("block").sortWithinPartitions("block")
-    contexts = np.zeros((space.rows, space.dimensions))
-    for block, sums in map_batches(in_order, _add_blocks, "block int, sums binary").collect():
-        sums = arrays.unpack(sums, np.int64).reshape(-1, space.dimensions)
-        contexts[block * _ROWS_PER_BLOCK : block * _ROWS_PER_BLOCK + len(sums)] = sums
-    # A word's own index vector tells it from others that keep the same company.
-    own = np.zeros_like(contexts)
-    for places, signs in zip(*space.index_vectors()):
-        own[np.arange(space.rows), places] += signs
-    return WordVectors(space, _unit(_unit(contexts) + _unit(own)).astype(np.float32))
+    """Accumulate context vectors over every ``text``, into a table in the shared folder."""
+    spark = docs.sparkSession
+    schema = "key long, n long, cells binary"
+    partial = map_batches(docs.select("text"), _context_sums, schema, space)
+    in_order = partial.repartition("key").sortWithinPartitions("key")
+    table = map_batches(in_order, _add_sums, "key long, octave int, entry binary", space)
+    table = Workspace(spark, "word-vectors").table(table)
+    # Words are broadcast by whole octaves of their counts, from the top, for as long as they fit.
+    room, highest_rare = space.common_words, -1
+    for octave, words in sorted(table.groupBy("octave").count().collect(), reverse=True):
+        room -= words
+        if room < 0:
+            highest_rare = octave
+            break
+    is_rare = F.col("octave") <= highest_rare
+    entries = table.where(~is_rare).select("entry").toArrow()["entry"].combine_chunks()
+    rare = table.where(is_rare).select("key", "entry") if room < 0 else None
+    return WordVectors(spark.sparkContext.broadcast(Lexicon.of(space, entries)), rare)
 
 
 def train_quality_model(
@@ -140,10 +207,12 @@ def train_quality_model(
     drawn = drawn.withColumn("draw", F.xxhash64("doc_id", F.lit(space.seed)))
     drawn = drawn.orderBy("draw", "doc_id").limit(max_examples)
     examples = identified(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
-    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+    if vectors.rare is not None:
+        examples = Workspace(docs.sparkSession, "quality-examples").table(examples)
+    examples = vectors.attach(examples, "entries")
     schema = "draw long, quality int, features array<double>"
-    pooled = map_batches(examples, _pool_examples, schema, shared).toArrow().sort_by("draw")
-    width = vectors.pool(pa.array([""])).shape[1]
+    pooled = map_batches(examples, _pool_examples, schema, vectors.common).toArrow().sort_by("draw")
+    width = 2 * (space.dimensions + 2) + 1
     features = pooled["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return QualityModel(vectors, train_network(features, pooled["quality"].to_numpy(), space.seed))
 
@@ -151,47 +220,105 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, to every row from its ``text`` alone.
 
-    A null text scores like an empty one, and an input column ``score`` is replaced.
+    A null text scores like an empty one, and an input column ``score`` is replaced. Equal texts
+    score alike, and an empty table stays empty. A text is pooled whole, in memory that grows
+    with its length.
     """
     prepare(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    common, network, entries = model.vectors.common, model.network, unused_name(docs)
 
     @F.arrow_udf("double")
-    def probability(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.probabilities(texts))
+    def probability(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        return pa.array(network.probabilities(common.value.pool(texts, rare)))
 
     # Keeps a later filter from being pushed down as a second evaluation.
-    return docs.withColumn("score", probability.asNondeterministic()("text"))
+    score = probability.asNondeterministic()("text", entries)
+    return model.vectors.attach(docs, entries).withColumn("score", score).drop(entries)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and each key's place among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def _binary(records: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``records`` as binary values."""
+    offsets = (arrays.offsets_of(counts) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
 def _context_sums(batches: arrays.Batches, space: VectorSpace) -> Iterator[list]:
-    """Add each neighbour's index vector, rotated one way for the left and one for the right."""
-    (places, signs), width = space.index_vectors(), space.dimensions
-    rotated = {side: (places + side) % width for side in (-1, 1)}
-    sums = np.zeros(space.rows * width, np.int64)
+    """One row per distinct key among about a million words, with its count and its sums."""
+    held, count = [], 0
     for batch in arrays.small_batches(batches, _SLICE_BYTES):
         words = arrays.Words.of(batch["text"], arrays.SPACED, lower=False)
-        first = np.flatnonzero(words.remaining() > 1)
-        for rows in space.rows_of(words):
-            left, right = rows[first], rows[first + 1]
-            for side, word, neighbour in ((1, left, right), (-1, right, left)):
-                for place, sign in zip(rotated[side], signs):
-                    np.add.at(sums, word * width + place[neighbour], sign[neighbour])
-    blocks = np.split(sums, range(_ROWS_PER_BLOCK * width, len(sums), _ROWS_PER_BLOCK * width))
-    yield list(zip(*((i, arrays.pack(block)) for i, block in enumerate(blocks) if block.any())))
+        followed = words.remaining() > 1
+        held += [(keys, followed) for keys in space.keys_of(words)]
+        count += len(followed)
+        if count >= _WORDS_PER_SUM:
+            yield _sum_neighbours(*map(np.concatenate, zip(*held)), space)
+            held, count = [], 0
+    if count:
+        yield _sum_neighbours(*map(np.concatenate, zip(*held)), space)
 
 
-def _add_blocks(batches: arrays.Batches) -> Iterator[list]:
-    for block, rows in arrays.row_groups(batches):
-        yield [[block], [arrays.pack(sum(arrays.unpack(sums, np.int64) for (sums,) in rows))]]
+def _sum_neighbours(keys: np.ndarray, followed: np.ndarray, space: VectorSpace) -> list:
+    """Add each neighbour's index vector, rotated one way for the left and one for the right."""
+    keys, rows = _distinct(keys)
+    (places, signs), width = space.index_vectors(keys), space.dimensions
+    first = np.flatnonzero(followed)
+    left, right = rows[first], rows[first + 1]
+    sums = np.zeros(len(keys) * width, np.int32)
+    for side, word, neighbour in ((1, left, right), (-1, right, left)):
+        for place, sign in zip((places + side) % width, signs):
+            np.add.at(sums, word * width + place[neighbour], sign[neighbour])
+    filled = np.flatnonzero(sums)
+    cells = np.empty(len(filled), _CELL)
+    cells["place"], cells["sum"] = filled % width, sums[filled]
+    sizes = np.bincount(filled // width, minlength=len(keys))
+    return [keys, np.bincount(rows), _binary(cells, sizes)]
+
+
+def _add_sums(batches: arrays.Batches, space: VectorSpace) -> Iterator[list]:
+    """Finish the vectors from sums in key order; only a running total outlasts a batch."""
+    keys, totals = np.zeros(0, np.int64), np.zeros((0, space.dimensions + 1), np.int64)
+    for batch in filter(len, batches):
+        data, offsets = arrays.joined(batch["cells"])
+        cells = np.frombuffer(data, _CELL, offsets[-1] // _CELL.itemsize)
+        sums = np.zeros((len(batch), space.dimensions + 1), np.int64)
+        sums[arrays.spread(np.diff(offsets) // _CELL.itemsize)[0], cells["place"]] = cells["sum"]
+        sums[:, -1] = batch["n"].to_numpy()
+        keys = np.concatenate([keys[-1:], batch["key"].to_numpy()])
+        starts = np.flatnonzero(arrays.run_starts(keys))
+        keys, totals = keys[starts], np.add.reduceat(np.concatenate([totals[-1:], sums]), starts)
+        yield _entries(keys[:-1], totals[:-1], space)
+    yield _entries(keys[-1:], totals[-1:], space)
+
+
+def _entries(keys: np.ndarray, totals: np.ndarray, space: VectorSpace) -> list:
+    records = np.empty(len(keys), space.entry)
+    records["key"], records["vector"] = keys, space.vectors(keys, totals[:, :-1])
+    return [keys, np.log2(totals[:, -1]).astype(np.int32), _binary(records, np.ones_like(keys))]
+
+
+def _rare_words(batches: arrays.Batches, common: Broadcast) -> Iterator[list]:
+    for batch in arrays.small_batches(batches, _SLICE_BYTES):
+        words = arrays.Words.of(batch["text"], arrays.SPACED, lower=False)
+        owners = arrays.spread(words.counts)[0]
+        for keys, rows in map(_distinct, common.value.space.keys_of(words)):
+            rare = ~common.value.find(keys)[0][rows]
+            owner, row = np.divmod(np.unique(owners[rare] * len(keys) + rows[rare]), len(keys))
+            yield [batch["row"].to_numpy()[owner], keys[row]]
 
 
-def _pool_examples(batches: arrays.Batches, vectors: Broadcast) -> Iterator[list]:
+def _pool_examples(batches: arrays.Batches, common: Broadcast) -> Iterator[list]:
     for batch in batches:
-        features = vectors.value.pool(batch["text"])
+        features = common.value.pool(batch["text"], batch["entries"])
         lists = arrays.list_array(np.full(len(features), features.shape[1]), features.ravel())
         yield [batch["draw"], batch["quality"], lists]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from coppice.llm import arrays, quality_classifier, queries
 from coppice.llm.network import fit_temperature, train_network
 from coppice.llm.quality_classifier import (
+    Lexicon,
     VectorSpace,
+    WordVectors,
     learn_word_vectors,
     score_quality,
     train_quality_model,
@@ -19,48 +22,80 @@ from coppice.llm.quality_classifier import (
 from tests.llm.corpora import DOCUMENTS, by_id, documents, frame, prose
 
 LABELS = "doc_id bigint, quality int"
-SMALL = VectorSpace(word_rows=4_000, shape_rows=100)
+# So few vectors are broadcast that most words of a test come through the join.
+SMALL = VectorSpace(common_words=8)
+
+
+def keys_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    return SMALL.keys_of(arrays.Words.of(pa.array([text]), arrays.SPACED, lower=False))
+
+
+def whole_lexicon(vectors: WordVectors) -> Lexicon:
+    common = vectors.common.value
+    entries = [key.tobytes() + vector.tobytes() for key, vector in zip(common.keys, common.vectors)]
+    if vectors.rare is not None:
+        entries += [bytes(row.entry) for row in vectors.rare.collect()]
+    return Lexicon.of(common.space, pa.array(entries, pa.binary()))
 
 
 def test_words_in_like_company_get_like_vectors_whatever_the_partitions(spark, monkeypatch):
-    texts = ["the cat purrs", "the kitten purrs", "a truck rolls"] * 9
-    vectors = learn_word_vectors(documents(spark, texts), SMALL)
-    again = learn_word_vectors(documents(spark, texts).repartition(5), SMALL)
-    np.testing.assert_array_equal(vectors.table, again.table)
-    rows, _ = SMALL.rows_of(arrays.Words.of(pa.array(["cat kitten truck"]), arrays.SPACED))
-    cat, kitten, truck = vectors.table[rows]
-    assert cat @ kitten > cat @ truck + 0.2
-
-    sample = pa.array(["the cat purrs a lot", None, "truck", "a kitten rolls"])
-    whole = vectors.pool(sample)
+    # Random vectors overlap by chance, so the sentences come in forty numbered vocabularies.
+    sentences = ["the# cat# purrs#", "the# kitten# purrs#", "a# truck# rolls#"]
+    texts = [sentence.replace("#", str(i)) for sentence in sentences for i in range(40)] * 9
+    lexicon = whole_lexicon(learn_word_vectors(documents(spark, texts)))
+    again = whole_lexicon(learn_word_vectors(documents(spark, texts).repartition(5), SMALL))
+    np.testing.assert_array_equal(lexicon.keys, again.keys)
+    np.testing.assert_array_equal(lexicon.vectors, again.vectors)
+    triples = [lexicon.look_up(keys_of(f"cat{i} kitten{i} truck{i}")[0], lexicon) for i in range(40)]
+    assert np.mean([cat @ kitten - cat @ truck for cat, kitten, truck in triples]) > 0.4
+
+    sample = pa.array(["the0 cat0 purrs0 a0 lot", None, "truck0", "a0 kitten0 rolls0"])
+    none = pa.nulls(len(sample), pa.list_(pa.binary()))
+    whole = lexicon.pool(sample, none)
     monkeypatch.setattr(quality_classifier, "_WORDS_AT_ONCE", 2)
-    np.testing.assert_allclose(vectors.pool(sample), whole, atol=1e-6)
-    np.testing.assert_allclose(vectors.pool(sample[3:]), whole[3:], atol=1e-6)
+    np.testing.assert_allclose(lexicon.pool(sample, none), whole, atol=1e-6)
+    np.testing.assert_allclose(lexicon.pool(sample[3:], none[3:]), whole[3:], atol=1e-6)
 
 
-def test_scores_equal_a_word_by_word_computation(spark):
+def test_every_word_of_a_large_vocabulary_has_a_vector_of_its_own(spark):
+    texts = [" ".join(f"the w{i}" for i in range(start, 60_000, 12)) for start in range(12)] * 2
+    docs = documents(spark, texts)
+    vectors = learn_word_vectors(docs.repartition(5), SMALL)
+    assert len(vectors.common.value.keys) <= SMALL.common_words
+    lexicon = whole_lexicon(vectors)
+    np.testing.assert_array_equal(lexicon.keys, np.unique(keys_of(" ".join(texts))))
+    assert len(lexicon.keys) > 60_000
+    np.testing.assert_array_equal(lexicon.vectors, learn_word_vectors(docs).common.value.vectors)
+
+
+@pytest.mark.parametrize("space", [VectorSpace(), SMALL], ids=["broadcast", "joined"])
+def test_scores_equal_a_word_by_word_computation(spark, space):
     rng = random.Random(26)
     texts = [prose(rng, rng.randint(1, 25)).upper() if i % 3 else prose(rng, 12) + "!" for i in range(30)]
     docs, labels = documents(spark, texts), frame(spark, [(i, int(i % 3 == 0)) for i in range(20)], LABELS)
-    model = train_quality_model(docs, labels, SMALL)
+    model = train_quality_model(docs, labels, space)
+    assert (model.vectors.rare is not None) == (space is SMALL)
 
     def unit(vector: np.ndarray) -> np.ndarray:
         return vector / (np.linalg.norm(vector) or 1)
 
-    index, context = np.zeros((2, SMALL.rows, SMALL.dimensions))
-    for places, signs in zip(*SMALL.index_vectors()):
-        index[np.arange(SMALL.rows), places] = signs
-    spelt = [SMALL.rows_of(arrays.Words.of(pa.array([text]), arrays.SPACED, lower=False)) for text in texts]
-    for left, right in (pair for kinds in spelt for rows in kinds for pair in pairwise(rows)):
-        context[left] += np.roll(index[right], 1)
-        context[right] += np.roll(index[left], -1)
+    def index(key: int) -> np.ndarray:
+        vector, (places, signs) = np.zeros(space.dimensions), space.index_vectors(np.array([key]))
+        vector[places] = signs
+        return vector
+
+    context = defaultdict(lambda: np.zeros(space.dimensions))
+    for left, right in (pair for text in texts for keys in keys_of(text) for pair in pairwise(keys)):
+        context[left] += np.roll(index(right), 1)
+        context[right] += np.roll(index(left), -1)
 
-    found, network = by_id(score_quality(docs, model)), model.network
+    texts.append(texts[0] + " neverseen ALSONEW")
+    found, network = by_id(score_quality(documents(spark, texts), model)), model.network
     inner, inner_bias, outer, (outer_bias,) = network.weights
-    for doc_id, kinds in enumerate(spelt):
+    for doc_id, text in enumerate(texts):
         features = []
-        for rows in kinds:
-            vectors = [unit(unit(context[row]) + unit(index[row])) for row in rows]
+        for rows in keys_of(text):
+            vectors = [np.rint(120 * unit(unit(context[key]) + unit(index(key)))) / 120 for key in rows]
             mean = np.mean(vectors, axis=0)
             features += [*mean, np.linalg.norm(mean), sum(a @ b for a, b in pairwise(vectors)) / len(rows)]
         inputs = (np.array([*features, np.log1p(len(rows))]) - network.means) / network.scales
@@ -97,10 +132,13 @@ def test_odd_rows_and_clashing_columns(spark):
     odd = [(None, None), (50, ""), (51, prose(rng, 300_000)), (52, prose(rng, 30).upper())]
     docs = frame(spark, [*rows, rows[0], *odd], DOCUMENTS).withColumn("score", F.lit("x"))
     model = train_quality_model(docs, frame(spark, labels, LABELS), SMALL)
-    scores = [row.score for row in score_quality(docs, model).select("score").collect()]
-    assert len(scores) == 45 and scores[0] == pytest.approx(scores[40])
-    assert scores[41] == pytest.approx(scores[42]) and 0 <= scores[41] <= 1
-    assert scores[44] < 0.5 < scores[0] and 0 <= scores[43] <= 1
+    scored = score_quality(docs, model)
+    assert scored.columns == docs.columns
+    scores = [row.score for row in scored.select("doc_id", "score").orderBy("doc_id").collect()]
+    no_id, first, first_again, *_, empty, very_long, shouted = scores
+    assert len(scores) == 45 and first == pytest.approx(first_again)
+    assert no_id == pytest.approx(empty) and 0 <= no_id <= 1
+    assert shouted < 0.5 < first and 0 <= very_long <= 1
 
 
 def test_without_labels_every_text_scores_a_half(spark):
