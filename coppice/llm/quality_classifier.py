@@ -12,8 +12,9 @@ are broadcast, which keeps hot keys out of the join that brings every text its o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm import arrays
 from coppice.llm.network import Network, train_network
-from coppice.llm.runtime import Workspace, identified, map_batches, prepare, unused_name
+from coppice.llm.runtime import Workspace, identified, map_batches, prepare, unused_name, workspace
 
 _SLICE_BYTES = 256 << 10
 _WORDS_AT_ONCE = 1 << 13
@@ -42,10 +43,13 @@ class VectorSpace:
 
     Args:
         common_words: At most this many vectors are broadcast. Results do not depend on it.
+        passes: The large shuffles run in this many parts, and only one part's files are on disk
+            at a time. Each part reads the texts again. Results do not depend on it either.
     """
 
     dimensions: int = 32
     common_words: int = 1 << 19
+    passes: int = 4
     seed: int = 42
 
     @property
@@ -145,17 +149,14 @@ class WordVectors:
     common: Broadcast
     rare: DataFrame | None
 
-    def attach(self, docs: DataFrame, name: str) -> DataFrame:
-        """Add the column ``name`` with the entries of each text's rare words, or null."""
+    def attach(self, texts: DataFrame) -> DataFrame:
+        """Add to ``texts(row, text)`` the ``entries`` of each one's rare words, or null."""
         if self.rare is None:
-            return docs.withColumn(name, F.lit(None).cast("array<binary>"))
-        # The id spreads the copies of a text. Rows whose hashes collide only get spare entries.
-        row = F.xxhash64(*(column for column in ("doc_id", "text") if column in docs.columns))
-        texts = docs.select(row.alias("row"), "text")
-        wanted = map_batches(texts, _rare_words, "row long, key long", self.common)
-        found = wanted.join(self.rare, "key").groupBy(F.col("row").alias(f"{name}row"))
-        found = found.agg(F.collect_set("entry").alias(name))
-        return docs.join(found, row == F.col(f"{name}row"), "left").drop(f"{name}row")
+            return texts.withColumn("entries", F.lit(None).cast("array<binary>"))
+        keyed = texts.select("row", "text")
+        wanted = map_batches(keyed, _rare_words, "row long, key long", self.common)
+        found = wanted.join(self.rare, "key").groupBy("row")
+        return texts.join(found.agg(F.collect_set("entry").alias("entries")), "row", "left")
 
 
 @dataclass(frozen=True)
@@ -167,11 +168,15 @@ class QualityModel:
 def learn_word_vectors(docs: DataFrame, space: VectorSpace = VectorSpace()) -> WordVectors:
     """Accumulate context vectors over every ``text``, into a table in the shared folder."""
     spark = docs.sparkSession
-    schema = "key long, n long, cells binary"
-    partial = map_batches(docs.select("text"), _context_sums, schema, space)
-    in_order = partial.repartition("key").sortWithinPartitions("key")
-    table = map_batches(in_order, _add_sums, "key long, octave int, entry binary", space)
-    table = Workspace(spark, "word-vectors").table(table)
+    texts, work = docs.select("text"), Workspace(spark, "word-vectors")
+
+    def learn(part: int) -> DataFrame:
+        partial = map_batches(texts, _context_sums, "key long, n long, cells binary", space, part)
+        in_order = partial.repartition("key").sortWithinPartitions("key")
+        schema = "key long, octave int, entry binary"
+        return work.table(map_batches(in_order, _add_sums, schema, space))
+
+    table = _union(map(learn, range(space.passes)))
     # Words are broadcast by whole octaves of their counts, from the top, for as long as they fit.
     room, highest_rare = space.common_words, -1
     for octave, words in sorted(table.groupBy("octave").count().collect(), reverse=True):
@@ -204,14 +209,14 @@ def train_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min("quality").cast("int").alias("quality"))
     drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = drawn.withColumn("draw", F.xxhash64("doc_id", F.lit(space.seed)))
-    drawn = drawn.orderBy("draw", "doc_id").limit(max_examples)
+    drawn = drawn.withColumn("row", F.xxhash64("doc_id", F.lit(space.seed)))
+    drawn = drawn.orderBy("row", "doc_id").limit(max_examples)
     examples = identified(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
-    if vectors.rare is not None:
-        examples = Workspace(docs.sparkSession, "quality-examples").table(examples)
-    examples = vectors.attach(examples, "entries")
-    schema = "draw long, quality int, features array<double>"
-    pooled = map_batches(examples, _pool_examples, schema, vectors.common).toArrow().sort_by("draw")
+    schema = "row long, quality int, features array<double>"
+    with workspace(docs.sparkSession, "quality-examples") as work:
+        examples = vectors.attach(work.table(examples))
+        pooled = work.table(map_batches(examples, _pool_examples, schema, vectors.common))
+        pooled = pooled.toArrow().sort_by("row")
     width = 2 * (space.dimensions + 2) + 1
     features = pooled["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return QualityModel(vectors, train_network(features, pooled["quality"].to_numpy(), space.seed))
@@ -222,18 +227,38 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null text scores like an empty one, and an input column ``score`` is replaced. Equal texts
     score alike, and an empty table stays empty. A text is pooled whole, in memory that grows
-    with its length.
+    with its length. If the model has more words than it broadcasts, the scores are computed at
+    once and joined back by a 64-bit hash of the text and, if there is one, the ``doc_id``.
     """
     prepare(docs.sparkSession)
-    common, network, entries = model.vectors.common, model.network, unused_name(docs)
+    vectors, common, network = model.vectors, model.vectors.common, model.network
 
     @F.arrow_udf("double")
-    def probability(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        return pa.array(network.probabilities(common.value.pool(texts, rare)))
+    def probability(texts: pa.Array, entries: pa.Array) -> pa.Array:
+        return pa.array(network.probabilities(common.value.pool(texts, entries)))
 
     # Keeps a later filter from being pushed down as a second evaluation.
-    score = probability.asNondeterministic()("text", entries)
-    return model.vectors.attach(docs, entries).withColumn("score", score).drop(entries)
+    probability = probability.asNondeterministic()
+    if vectors.rare is None:
+        return docs.withColumn("score", probability("text", F.lit(None).cast("array<binary>")))
+
+    # The id spreads the copies of a text over the tasks.
+    row = F.xxhash64(*(column for column in ("doc_id", "text") if column in docs.columns))
+    texts, passes = docs.select(row.alias("row"), "text"), common.value.space.passes
+    work = Workspace(docs.sparkSession, "quality-scores")
+
+    def score(part: int) -> DataFrame:
+        rows = vectors.attach(texts.where(F.pmod("row", F.lit(passes)) == part))
+        return work.table(rows.select("row", probability("text", "entries").alias("score")))
+
+    key, value = unused_name(docs), unused_name(docs) + "score"
+    scores = _union(map(score, range(passes))).groupBy("row").min("score").toDF(key, value)
+    scored = docs.withColumn(key, row).join(scores, key, "left")
+    return scored.withColumn("score", F.col(value)).drop(key, value)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.union(second), parts)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -253,8 +278,8 @@ def _binary(records: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
-def _context_sums(batches: arrays.Batches, space: VectorSpace) -> Iterator[list]:
-    """One row per distinct key among about a million words, with its count and its sums."""
+def _context_sums(batches: arrays.Batches, space: VectorSpace, part: int) -> Iterator[list]:
+    """For about a million words at a time, the count and the sums of each key of the ``part``."""
     held, count = [], 0
     for batch in arrays.small_batches(batches, _SLICE_BYTES):
         words = arrays.Words.of(batch["text"], arrays.SPACED, lower=False)
@@ -262,27 +287,31 @@ def _context_sums(batches: arrays.Batches, space: VectorSpace) -> Iterator[list]
         held += [(keys, followed) for keys in space.keys_of(words)]
         count += len(followed)
         if count >= _WORDS_PER_SUM:
-            yield _sum_neighbours(*map(np.concatenate, zip(*held)), space)
+            yield _sum_neighbours(*map(np.concatenate, zip(*held)), space, part)
             held, count = [], 0
     if count:
-        yield _sum_neighbours(*map(np.concatenate, zip(*held)), space)
+        yield _sum_neighbours(*map(np.concatenate, zip(*held)), space, part)
 
 
-def _sum_neighbours(keys: np.ndarray, followed: np.ndarray, space: VectorSpace) -> list:
+def _sum_neighbours(keys: np.ndarray, followed: np.ndarray, space: VectorSpace, part: int) -> list:
     """Add each neighbour's index vector, rotated one way for the left and one for the right."""
     keys, rows = _distinct(keys)
     (places, signs), width = space.index_vectors(keys), space.dimensions
     first = np.flatnonzero(followed)
     left, right = rows[first], rows[first + 1]
-    sums = np.zeros(len(keys) * width, np.int32)
+    mine = keys % space.passes == part
+    slots, count = np.cumsum(mine) - 1, int(mine.sum())
+    sums = np.zeros(count * width, np.int32)
     for side, word, neighbour in ((1, left, right), (-1, right, left)):
+        kept = np.flatnonzero(mine[word])
+        word, neighbour = slots[word[kept]] * width, neighbour[kept]
         for place, sign in zip((places + side) % width, signs):
-            np.add.at(sums, word * width + place[neighbour], sign[neighbour])
+            np.add.at(sums, word + place[neighbour], sign[neighbour])
     filled = np.flatnonzero(sums)
     cells = np.empty(len(filled), _CELL)
     cells["place"], cells["sum"] = filled % width, sums[filled]
-    sizes = np.bincount(filled // width, minlength=len(keys))
-    return [keys, np.bincount(rows), _binary(cells, sizes)]
+    sizes = np.bincount(filled // width, minlength=count)
+    return [keys[mine], np.bincount(rows)[mine], _binary(cells, sizes)]
 
 
 def _add_sums(batches: arrays.Batches, space: VectorSpace) -> Iterator[list]:
@@ -321,4 +350,4 @@ def _pool_examples(batches: arrays.Batches, common: Broadcast) -> Iterator[list]
     for batch in batches:
         features = common.value.pool(batch["text"], batch["entries"])
         lists = arrays.list_array(np.full(len(features), features.shape[1]), features.ravel())
-        yield [batch["draw"], batch["quality"], lists]
+        yield [batch["row"], batch["quality"], lists]

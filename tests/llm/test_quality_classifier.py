@@ -23,7 +23,7 @@ from tests.llm.corpora import DOCUMENTS, by_id, documents, frame, prose
 
 LABELS = "doc_id bigint, quality int"
 # So few vectors are broadcast that most words of a test come through the join.
-SMALL = VectorSpace(common_words=8)
+SMALL = VectorSpace(common_words=8, passes=2)
 
 
 def keys_of(text: str) -> tuple[np.ndarray, np.ndarray]:
