@@ -25,12 +25,13 @@ _PIECES = "core long, doc_id long, start int, windows int, piece binary"
 _RUNS = "doc_id long, start int, windows int"
 # A document's seeds are gathered as integers, which is far cheaper than as structs.
 _PACKED_SEED = "(bigint(position) << 32) + (int(reach) << 16) + 2 * windows + int(isnotnull(count))"
+_CROWD = 1_000
 _CROWDED_WINDOWS = 8
 _BYTES_AT_ONCE = 8 << 20
 
 
 def repeated_spans(
-    docs: DataFrame, min_length: int = 100, n_batches: int = 4, crowd: int = 1_000
+    docs: DataFrame, min_length: int = 100, n_batches: int = 4, crowd: int = _CROWD
 ) -> DataFrame:
     """The bytes of ``docs(doc_id, text)`` inside a string of ``min_length`` that starts earlier.
 
@@ -48,8 +49,13 @@ def repeated_spans(
         ``doc_id`` and ``spans``, the maximal runs ``(start, end)`` in order, from 0 and without
         their end, for the documents that have any.
     """
-    spark = docs.sparkSession
     docs = identified(docs.select(F.col("doc_id").cast("long"), "text"))
+    return _spans(docs, min_length, n_batches, crowd)
+
+
+def _spans(docs: DataFrame, min_length: int, n_batches: int, crowd: int = _CROWD) -> DataFrame:
+    """:func:`repeated_spans` of documents that have one row per id."""
+    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
     shares = [batch / n_batches for batch in range(1, n_batches + 1)]
     n_bytes, ends = docs.agg(
         F.sum(F.octet_length("text")), F.percentile_approx("doc_id", shares)
@@ -61,7 +67,8 @@ def repeated_spans(
             index = SuffixIndex(spark, scratch.folder, layout)
             for low, high in zip([None, *cuts], [*cuts, None]):
                 batch = docs if low is None else docs.where(F.col("doc_id") > low)
-                index.add(batch if high is None else batch.where(F.col("doc_id") <= high))
+                batch = batch if high is None else batch.where(F.col("doc_id") <= high)
+                index.add(batch, last=high is None)
             seeds = work.table(seeds_by_document(index.seeds(), crowd))
         return checkpoint(work.table(extend_seeds(seeds, docs, layout)))
 
@@ -85,7 +92,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, n_batches: int = 4) -
     UTF-8; it is null for a null text. Input columns of these three names are replaced.
     """
     docs = identified(docs).drop("spans")
-    found = docs.join(repeated_spans(docs, min_length, n_batches), "doc_id", "left")
+    found = docs.join(_spans(docs, min_length, n_batches), "doc_id", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>"))
     data = F.col("text").cast("binary")
     return found.withColumns(
@@ -103,7 +110,7 @@ def strip_repeats(docs: DataFrame, min_length: int = 100, n_batches: int = 4) ->
     A document that loses all its words goes; one that had none to lose stays.
     """
     docs, name = identified(docs), unused_name(docs)
-    found = repeated_spans(docs, min_length, n_batches).withColumnRenamed("spans", name)
+    found = _spans(docs, min_length, n_batches).withColumnRenamed("spans", name)
     spans = F.col(name)
     kept = let(F.col("text").cast("binary"), lambda data: _without_characters(data, spans))
     cut = docs.join(found, "doc_id", "left").withColumn(
@@ -112,7 +119,7 @@ def strip_repeats(docs: DataFrame, min_length: int = 100, n_batches: int = 4) ->
     return cut.where(spans.isNull() | F.col("text").rlike(SPACED_WORD)).drop(name)
 
 
-def seeds_by_document(seeds: DataFrame, crowd: int = 1_000) -> DataFrame:
+def seeds_by_document(seeds: DataFrame, crowd: int = _CROWD) -> DataFrame:
     """Each document's distinct seeds, marked ``crowded`` if over ``crowd`` share their prefix.
 
     The pieces of a crowded seed are cut finer and get longer cores, which spreads a line that

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.copies import one_per_key
-from coppice.session import scratch_folder, ship_package, tune
+from coppice.session import configured, scratch_folder, ship_package, tune
 from coppice.sources import files
 from coppice.sources.frames import arrow_schema
 
@@ -19,7 +21,7 @@ _SETTINGS = {
     # Tasks pack rows as they arrive. If a retried one packs them otherwise, its readers rerun.
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A row may hold megabytes of packed arrays, so the writer checks its buffers after every row.
 _PACKED_ROWS = {
     "parquet.enable.dictionary": "false",
@@ -104,14 +106,51 @@ def write_table(
     df: DataFrame, path: str, packed: bool = False, partition_by: Sequence[str] = ()
 ) -> None:
     """Write Parquet to a new folder, and free the job's shuffle files as soon as it has ended."""
-    conf = df.sparkSession.conf
     writer = df.write.options(compression="zstd", **(_PACKED_ROWS if packed else {}))
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(df.sparkSession, _SHUFFLE_CLEANUP):
         writer.partitionBy(*partition_by).parquet(path)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Folders of packed rows that are stored by ``key``, so that a join on it need not move them.
+
+    Spark knows buckets only of catalog tables. A folder is therefore named as an external table in
+    the current database for as long as it is used; dropping that name leaves the files alone.
+    """
+
+    key: str
+    count: int
+
+    def write(self, df: DataFrame, path: str, partition_by: str) -> None:
+        """As :func:`write_table`. A task writes one file for each bucket that it has rows of."""
+        spark, rows = df.sparkSession, df.select(*df.drop(partition_by).columns, partition_by)
+        columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        with self._named(spark, path, columns, f"PARTITIONED BY ({partition_by})") as name:
+            with configured(spark, _SHUFFLE_CLEANUP):
+                rows.write.insertInto(name)
+
+    @contextmanager
+    def read(self, spark: SparkSession, path: str, schema: str) -> Iterator[DataFrame]:
+        """One partition's folder, for the length of a block."""
+        with self._named(spark, path, schema) as name:
+            yield spark.table(name)
+
+    @contextmanager
+    def _named(self, spark: SparkSession, path: str, schema: str, parts: str = "") -> Iterator[str]:
+        name, settings = f"coppice_{uuid.uuid4().hex}", {"compression": "zstd", **_PACKED_ROWS}
+        options = ", ".join(f"'{key}' '{value}'" for key, value in settings.items())
+        system, location = files.locate(spark, path)
+        whole = system.makeQualified(location).toString()
+        quoted = whole.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ({options}) {parts} "
+            f"CLUSTERED BY ({self.key}) INTO {self.count} BUCKETS LOCATION '{quoted}'"
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
@@ -128,11 +167,13 @@ class Workspace:
         self.folder = scratch_folder(spark, purpose)
         self._tables = 0
 
-    def table(self, df: DataFrame, packed: bool = False) -> DataFrame:
+    def table(
+        self, df: DataFrame, packed: bool = False, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Compute ``df`` once and read it back. ``packed`` is for rows of large binary values."""
         self._tables += 1
         path = f"{self.folder}/table-{self._tables}"
-        write_table(df, path, packed)
+        write_table(df, path, packed, partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

@@ -12,6 +12,8 @@ after n batches there are at most log2(n) + 1 levels, and an entry was rewritten
 Levels are sharded alike by a hash of the prefix, so scans and merges run shard by shard. A level
 holds each prefix once. Suffixes that share a prefix are set aside as *seeds* by the first task
 that sees them together, so a passage in a third of all documents makes no shard larger.
+
+Levels are stored in buckets of shards and read where they lie. Only the new batch is shuffled.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +32,20 @@ from pyspark.sql import functions as F
 
 from coppice.llm import arrays
 from coppice.llm.arrays import Batches
-from coppice.llm.runtime import map_batches, remove_own, write_table
+from coppice.llm.runtime import Buckets, map_batches, remove_own
 from coppice.sources import files
 from coppice.sources.frames import empty_frame
 
 _RUNS = "shard int, origin int, entries binary"
+_STORED_RUNS = "shard int, entries binary"
 _SEEDS = "prefix_hash long, doc_id long, position int, reach short, windows short"
 # The origin of a run is a level's rank or one of these.
 _SEED, _NEW = -2, -1
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _WINDOWS_AT_ONCE = 1 << 16
 _RUN_ENTRIES = 400_000
+# Spark's limit for a table. Beyond it, a bucket holds more shards.
+_MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,10 @@ class Layout:
         """How many suffixes a window can elect."""
         return self.min_length - self.prefix_bytes + 1
 
+    @property
+    def buckets(self) -> Buckets:
+        return Buckets("shard", min(self.shards, _MAX_BUCKETS))
+
     @property
     def entry(self) -> np.dtype:
         """A suffix, and the ``windows`` that elect it, from ``reach`` bytes before it on."""
@@ -90,35 +99,39 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()) -> None:
         self.spark, self.folder, self.layout = spark, folder.rstrip("/"), layout
         self.batches: list[str] = []
+        self.closed = False
         self._written: set[str] = set()
         while files.exists(spark, path := self._manifest(len(self.batches))):
             manifest = json.loads(files.read_bytes(spark, path))
             self.layout = Layout(**manifest["layout"])
             self.batches.append(manifest["data"])
+            self.closed = manifest["last"]
 
     @property
     def levels(self) -> dict[int, str]:
         """The folder of each level by its rank: rank r covers 2**r batches."""
-        n = len(self.batches)
+        n = 0 if self.closed else len(self.batches)
         ranks = [rank for rank in range(n.bit_length()) if n >> rank & 1]
         return {rank: self._part(self.batches[(n >> rank << rank) - 1], rank) for rank in ranks}
 
-    def add(self, docs: DataFrame) -> int:
-        """Index ``docs(doc_id, text)``, whose ids are new and unique; returns the batch number."""
+    def add(self, docs: DataFrame, last: bool = False) -> int:
+        """Index ``docs(doc_id, text)``, whose ids are new and unique; returns the batch number.
+
+        The ``last`` batch is scanned for seeds but becomes no level, and closes the index.
+        """
+        if self.closed:
+            raise ValueError(f"the index in {self.folder} has had its last batch")
         layout, levels = self.layout, self.levels
         rank = next(rank for rank in range(len(levels) + 1) if rank not in levels)
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
-        runs = [map_batches(texts, _sort_batch, _RUNS, layout)]
-        runs += [self._read([path], origin) for origin, path in levels.items()]
-        shards = reduce(DataFrame.union, runs).repartitionById(layout.shards, "shard")
-        in_order = shards.sortWithinPartitions("shard", "origin")
-        scanned = map_batches(in_order, _scan_and_merge, _RUNS, layout, rank)
         name = f"batch-{uuid.uuid4().hex}"
-        write_table(scanned, f"{self.folder}/{name}", packed=True, partition_by=["origin"])
-        manifest = json.dumps({"layout": asdict(layout), "data": name}).encode()
+        with self._beside_levels(docs) as shards:
+            scanned = map_batches(shards, _scan_and_merge, _RUNS, layout, None if last else rank)
+            layout.buckets.write(scanned, f"{self.folder}/{name}", partition_by="origin")
+        manifest = json.dumps({"layout": asdict(layout), "data": name, "last": last}).encode()
         if not files.publish(self.spark, self._manifest(len(self.batches)), manifest):
             raise RuntimeError(f"another writer has added a batch to {self.folder}")
         self.batches.append(name)
+        self.closed = last
         self._written.add(self._part(name, rank))
         for merged in self._written.intersection(levels[lower] for lower in range(rank)):
             remove_own(self.spark, merged)
@@ -131,7 +144,7 @@ class SuffixIndex:
         """
 
         def found_by(batches: list[str]) -> DataFrame:
-            runs = self._read([self._part(name, _SEED) for name in batches], _SEED)
+            runs = self._read([self._part(name, _SEED) for name in batches])
             return map_batches(runs, _list_seeds, _SEEDS, self.layout)
 
         recent = found_by(self.batches[since:])
@@ -140,18 +153,36 @@ class SuffixIndex:
         touched = recent.select("prefix_hash").distinct()
         return recent.union(found_by(self.batches[:since]).join(touched, "prefix_hash", "semi"))
 
+    @contextmanager
+    def _beside_levels(self, docs: DataFrame) -> Iterator[DataFrame]:
+        """One row for every shard: the sorted ``runs`` of ``docs``, and a column for each level."""
+        layout, texts = self.layout, docs.select(F.col("doc_id").cast("long"), "text")
+        runs = map_batches(texts, _sort_batch, _RUNS, layout)
+        # A shard that gets nothing new must still take part in a merge.
+        every_shard = self.spark.range(layout.shards).selectExpr("int(id) AS shard")
+        rows = runs.unionByName(every_shard, allowMissingColumns=True)
+        run = F.when(F.col("entries").isNotNull(), F.struct("origin", "entries"))
+        by_shard = rows.repartition(layout.buckets.count, "shard").groupBy("shard")
+        shards = by_shard.agg(F.collect_list(run).alias("runs"))
+        with ExitStack() as opened:
+            for rank, path in self.levels.items():
+                if not files.exists(self.spark, path):
+                    continue
+                level = opened.enter_context(layout.buckets.read(self.spark, path, _STORED_RUNS))
+                shards = shards.join(level.toDF("shard", str(rank)).hint("merge"), "shard", "left")
+            yield shards
+
     def _manifest(self, batch: int) -> str:
         return f"{self.folder}/manifest-{batch}.json"
 
     def _part(self, name: str, origin: int) -> str:
         return f"{self.folder}/{name}/origin={origin}"
 
-    def _read(self, paths: list[str], origin: int) -> DataFrame:
+    def _read(self, paths: list[str]) -> DataFrame:
         paths = [path for path in paths if files.exists(self.spark, path)]
         if not paths:
-            return empty_frame(self.spark, _RUNS)
-        runs = self.spark.read.schema("shard int, entries binary").parquet(*paths)
-        return runs.select("shard", F.lit(origin).alias("origin"), "entries")
+            return empty_frame(self.spark, _STORED_RUNS)
+        return self.spark.read.schema(_STORED_RUNS).parquet(*paths)
 
 
 def elect_suffixes(batch: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
@@ -242,17 +273,17 @@ def _sort_batch(batches: Batches, layout: Layout) -> Iterator[list]:
         yield flush(parts)
 
 
-def _scan_and_merge(batches: Batches, layout: Layout, rank: int) -> Iterator[list]:
+def _scan_and_merge(batches: Batches, layout: Layout, rank: int | None) -> Iterator[list]:
     """Per shard: scan the new array against each level, and merge it with those below ``rank``."""
-    for shard, rows in arrays.row_groups(batches):
-        new, levels = [np.empty(0, layout.entry)], {}
-        for origin, packed in rows:
-            if origin == _SEED:
-                yield [[shard], [_SEED], [packed]]
-            elif origin == _NEW:
-                new.append(arrays.unpack(packed, layout.entry))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        shard, new = row.pop("shard"), [np.empty(0, layout.entry)]
+        for run in row.pop("runs"):
+            if run["origin"] == _SEED:
+                yield [[shard], [_SEED], [run["entries"]]]
             else:
-                levels[origin] = arrays.unpack(packed, layout.entry)
+                new.append(arrays.unpack(run["entries"], layout.entry))
+        stored = ((int(name), packed) for name, packed in row.items() if packed)
+        levels = {origin: arrays.unpack(packed, layout.entry) for origin, packed in stored}
         fresh, shared = _split_shared(_merge(new))
         seeds = [shared]
         for level in levels.values():
@@ -260,8 +291,10 @@ def _scan_and_merge(batches: Batches, layout: Layout, rank: int) -> Iterator[lis
             equal = met["prefix"] == fresh["prefix"]
             seeds += [met.compress(equal), fresh.compress(equal)]
             fresh = fresh.compress(~equal)
-        merged = _merge([level for origin, level in levels.items() if origin < rank] + [fresh])
-        yield _runs([(shard, _SEED, np.concatenate(seeds)), (shard, rank, merged)])
+        yield _runs([(shard, _SEED, np.concatenate(seeds))])
+        if rank is not None:
+            lower = [level for origin, level in levels.items() if origin < rank]
+            yield _runs([(shard, rank, _merge([*lower, fresh]))])
 
 
 def _list_seeds(batches: Batches, layout: Layout) -> Iterator[list]:

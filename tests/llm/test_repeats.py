@@ -90,6 +90,36 @@ def test_a_lasting_index_merges_like_a_binary_counter_and_survives_reopening(spa
         assert texts[doc_id].encode()[position:].startswith(prefix)
 
 
+def test_a_small_batch_moves_no_level_and_loses_no_shard(spark, tmp_path, as_on_a_cluster):
+    rng = random.Random(8)
+    texts = {doc_id: prose(rng, 300) for doc_id in range(40)}
+    texts |= {40: texts[3][:110], 41: prose(rng, 30), 42: texts[17], 43: texts[31][50:]}
+    texts[44] = texts[41]
+    corpus, doc_id = documents(spark, texts), F.col("doc_id")
+    index = SuffixIndex(spark, str(tmp_path / "it's an index"), Layout(shards=9))
+    for batch in (doc_id < 40, doc_id == 40, doc_id == 41):
+        index.add(corpus.where(batch))
+    with index._beside_levels(corpus.where(doc_id > 41)) as shards:
+        plan = shards._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Bucketed: true"), plan.count("Exchange")) == (2, 1)
+
+    found = spans_of(spans_of_new_batch(index, corpus.where(doc_id > 41), corpus))
+    assert found == {key: spans for key, spans in brute_force(texts, 100).items() if key > 41}
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_the_last_batch_writes_no_level_and_closes_the_index(spark, tmp_path):
+    docs = documents(spark, [prose(random.Random(9), 60)] * 2)
+    index = SuffixIndex(spark, str(tmp_path))
+    index.add(docs.where("doc_id = 0"))
+    index.add(docs.where("doc_id = 1"), last=True)
+    assert [part.name for part in tmp_path.glob("batch-*/origin=*")] == ["origin=-2"]
+    reopened = SuffixIndex(spark, str(tmp_path))
+    assert {seed.doc_id for seed in reopened.seeds().collect()} == {0, 1}
+    with pytest.raises(ValueError, match="last batch"):
+        reopened.add(docs)
+
+
 def test_kept_text_stays_valid_where_a_span_splits_a_character(spark):
     shared = prose(random.Random(5), 40)
     rows = by_id(remove_repeats(documents(spark, [f"ũ{shared}é", f"1é{shared}è2", None])))
