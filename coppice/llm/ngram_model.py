@@ -6,6 +6,7 @@ packed, to the shard that owns its last two words; the shard's trie answers with
 block adds the answers up by document. Frequent words and passages are thus aggregated before any
 shuffle. In training the same rows carry the counts from which the tries are built. A pair of words
 that would overfill its shard is counted beforehand, and its n-grams are dealt by all three words.
+Where shards are many, the messages pass through the relays of :mod:`coppice.llm.ngram_routes`.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from coppice.llm import arrays
 from coppice.llm.arrays import Batches
+from coppice.llm.ngram_routes import FAN_OUT, MESSAGES, Routes, read_message, write_messages
 from coppice.llm.ngram_trie import (
-    NGRAM,
     CommonPairs,
     Trie,
     Unigrams,
@@ -41,8 +42,6 @@ from coppice.sources.frames import empty_frame
 _DOCUMENTS = "block long, doc_ids array<long>, learn array<boolean>, lengths array<int>"
 _WORD_BLOCKS = f"{_DOCUMENTS}, codes binary, words array<long>, counts array<int>"
 _ID_BLOCKS = f"{_DOCUMENTS}, ids binary"
-# A row without a block holds the shard's trie.
-_MESSAGES = "shard int, block long, payload binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # The hash of the token that ends a text, and that stands before its first word.
 _END = 0
@@ -65,34 +64,40 @@ class NgramModel:
     unigrams: Unigrams
     common: CommonPairs
     shards: int
+    fan_out: int = FAN_OUT
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> NgramModel:
+    def load(cls, spark: SparkSession, folder: str, fan_out: int = FAN_OUT) -> NgramModel:
         saved = json.loads(files.read_bytes(spark, f"{folder}/model.json"))
         steps = {name: np.array(saved["unigrams"][name]) for name in ("first_ids", "step_counts")}
         unigrams, common = Unigrams(**saved["unigrams"] | steps), saved.get("common_pairs", ())
-        return cls(spark, folder, unigrams, CommonPairs.of(common), saved["shards"])
+        return cls(spark, folder, unigrams, CommonPairs.of(common), saved["shards"], fan_out)
 
     @property
     def vocabulary(self) -> DataFrame:
         """``word`` (a 64-bit hash), ``n`` and ``id``."""
         return _read_vocabulary(self.spark, self.folder)
 
+    @property
+    def routes(self) -> Routes:
+        return Routes(self.shards, self.common, self.fan_out)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score other documents; the result is that of :func:`train_and_score`."""
         with workspace(self.spark, "ngram-scores") as work:
             with workspace(self.spark, "ngram-words") as scratch:
                 blocks = _word_blocks(docs, F.lit(False), scratch)
                 blocks = _id_blocks(blocks, self.vocabulary, self.unigrams.size, scratch, work)
-            answers = self._exchange(blocks, self._shard_rows("tries"))
-            return self._add_up(blocks, work.table(answers, packed=True))
+            answers, notes = self._exchange(blocks, self._shard_rows("tries"), work)
+            return self._add_up(blocks, work.table(answers, packed=True), notes)
 
-    def _train(self, blocks: DataFrame) -> DataFrame:
-        """Build the tries and answer ``blocks`` in one shuffle; the answers are not kept."""
+    def _train(self, blocks: DataFrame, work: Workspace) -> DataFrame:
+        """Build the tries and answer ``blocks`` in one exchange; the answers are not kept."""
+        rows, notes = self._exchange(blocks, None, work)
         kind = F.when(F.col("block").isNull(), "tries").otherwise("answers")
-        rows = self._exchange(blocks, None).withColumn("kind", kind)
+        rows = rows.withColumn("kind", kind)
         write_table(rows, f"{self.folder}/shards", packed=True, partition_by=["kind"])
-        scores = self._add_up(blocks, self._shard_rows("answers"))
+        scores = self._add_up(blocks, self._shard_rows("answers"), notes)
         remove_own(self.spark, self._part("answers"))
         manifest = {
             "unigrams": asdict(self.unigrams),
@@ -108,21 +113,24 @@ class NgramModel:
 
     def _shard_rows(self, kind: str) -> DataFrame:
         if not files.exists(self.spark, self._part(kind)):
-            return empty_frame(self.spark, _MESSAGES)
-        return self.spark.read.schema(_MESSAGES).parquet(self._part(kind))
-
-    def _exchange(self, blocks: DataFrame, tries: DataFrame | None) -> DataFrame:
-        asked = map_batches(blocks, _ask, _MESSAGES, self.unigrams, self.common, self.shards)
-        rows = asked if tries is None else asked.union(tries)
-        in_order = rows.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "block")
-        return map_batches(in_order, _answer, _MESSAGES, self.unigrams, self.common, tries is None)
-
-    def _add_up(self, blocks: DataFrame, answers: DataFrame) -> DataFrame:
+            return empty_frame(self.spark, MESSAGES)
+        return self.spark.read.schema(MESSAGES).parquet(self._part(kind))
+
+    def _exchange(
+        self, blocks: DataFrame, tries: DataFrame | None, work: Workspace
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The shards' answers and the relays' notes. A row without a block holds a trie."""
+        routes, train = self.routes, tries is None
+        asked = map_batches(blocks, _ask, MESSAGES, self.unigrams, routes)
+        asked, notes = routes.forward(asked, work)
+        in_order = routes.deliver(asked if train else asked.union(tries))
+        return map_batches(in_order, _answer, MESSAGES, self.unigrams, self.common, train), notes
+
+    def _add_up(self, blocks: DataFrame, answers: DataFrame, notes: list[DataFrame]) -> DataFrame:
         by_shard = F.sort_array(F.collect_list(F.struct("shard", "payload")))["payload"]
-        answers = answers.repartition("block").groupBy("block").agg(by_shard.alias("answers"))
-        answered = blocks.join(answers, "block")
-        layout = self.unigrams, self.common, self.shards
-        return checkpoint(map_batches(answered, _sum_scores, _SCORES, *layout))
+        by_block = self.routes.back(answers, notes).repartition("block").groupBy("block")
+        answered = blocks.join(by_block.agg(by_shard.alias("answers")), "block")
+        return checkpoint(map_batches(answered, _sum_scores, _SCORES, self.unigrams, self.routes))
 
 
 def train_and_score(
@@ -131,6 +139,8 @@ def train_and_score(
     folder: str,
     prior: float = 2_000.0,
     crowd: int = _SHARD_TOKENS // 16,
+    shard_tokens: int = _SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> tuple[NgramModel, DataFrame]:
     """Train on the rows of ``docs(doc_id, text)`` that satisfy ``learn``, and score all rows.
 
@@ -145,6 +155,8 @@ def train_and_score(
         prior: How many observations of a context weigh as much as the next lower order.
         crowd: From about this many occurrences on, a pair of words is spread over all shards.
             Scores are the same for any number.
+        shard_tokens: The corpus gets one shard for this many tokens. Scores do not depend on it.
+        fan_out: The most messages that a block or relay writes. Scores do not depend on it.
 
     Returns:
         The model, and one row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen
@@ -160,9 +172,9 @@ def train_and_score(
             unigrams = _unigrams(vocabulary, prior)
             blocks = _id_blocks(blocks, vocabulary, unigrams.size, scratch, work)
         n_tokens = blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
-        shards = max(math.ceil(n_tokens / _SHARD_TOKENS), spark.sparkContext.defaultParallelism)
-        model = NgramModel(spark, folder, unigrams, _common_pairs(blocks, crowd), shards)
-        return model, model._train(blocks)
+        shards = max(math.ceil(n_tokens / shard_tokens), spark.sparkContext.defaultParallelism)
+        model = NgramModel(spark, folder, unigrams, _common_pairs(blocks, crowd), shards, fan_out)
+        return model, model._train(blocks, work)
 
 
 def _read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,31 +292,21 @@ def _count_pairs(batches: Batches, pairs: CommonPairs) -> Iterator[list]:
     yield [pairs.keys, counts]
 
 
-def _block_ngrams(
-    row: pa.RecordBatch, unigrams: Unigrams, common: CommonPairs, shards: int
-) -> tuple:
-    """A block's ids, its distinct n-grams, each token's n-gram, and each shard's n-grams."""
+def _block_ngrams(row: pa.RecordBatch, unigrams: Unigrams, routes: Routes) -> tuple:
+    """A block's ids, its distinct n-grams, each token's n-gram, and each receiver's n-grams."""
     ids = arrays.unpack(row["ids"][0].as_py(), np.uint32)
     before, earlier = np.roll(ids, 1), np.roll(ids, 2)
     # The previous text's end token doubles as the start, and nothing lies before the start.
     earlier[before == unigrams.end_id] = unigrams.size
     ngrams, ngram_of = distinct_ngrams(before, ids, earlier)
-    homes = arrays.mix(ngrams["u"].astype(np.uint64) * arrays.GOLDEN + ngrams["w"])
-    spread, _ = common.find(ngrams["u"], ngrams["w"])
-    homes[spread] = arrays.mix(homes[spread] + ngrams["v"][spread])
-    return ids, ngrams, ngram_of, arrays.deal(homes, shards)
+    return ids, ngrams, ngram_of, routes.deal(ngrams, row["block"][0].as_py())
 
 
-def _ask(batches: Batches, unigrams: Unigrams, common: CommonPairs, shards: int) -> Iterator[list]:
+def _ask(batches: Batches, unigrams: Unigrams, routes: Routes) -> Iterator[list]:
     for row in _single_rows(batches):
-        _, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, common, shards)
+        _, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, routes)
         ngrams["n"] = np.bincount(ngram_of[_learned(row)], minlength=len(ngrams))
-        payloads = []
-        for _, places in dealt:
-            run = ngrams.take(places)
-            run["u"] = np.diff(run["u"], prepend=0)
-            payloads.append(arrays.pack(run))
-        yield [[shard for shard, _ in dealt], pa.repeat(row["block"][0], len(dealt)), payloads]
+        yield write_messages(ngrams, dealt, row["block"][0].as_py())
 
 
 def _answer(
@@ -317,8 +319,7 @@ def _answer(
             if block is None:
                 stored = payload
             else:
-                runs[block] = run = arrays.unpack(payload, NGRAM)
-                run["u"] = np.cumsum(run["u"])
+                runs[block] = read_message(payload)
         if not runs:
             continue
         blocks, ends = list(runs), np.cumsum([len(run) for run in runs.values()])
@@ -333,11 +334,9 @@ def _answer(
         yield [[shard] * len(blocks), blocks, [arrays.pack(answer) for answer in answers]]
 
 
-def _sum_scores(
-    batches: Batches, unigrams: Unigrams, common: CommonPairs, shards: int
-) -> Iterator[list]:
+def _sum_scores(batches: Batches, unigrams: Unigrams, routes: Routes) -> Iterator[list]:
     for row in _single_rows(batches):
-        ids, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, common, shards)
+        ids, ngrams, ngram_of, dealt = _block_ngrams(row, unigrams, routes)
         scores = np.empty(len(ngrams))
         for (_, places), answer in zip(dealt, row["answers"][0].as_py(), strict=True):
             scores[places] = arrays.unpack(answer, np.int16) * _SCORE_UNIT

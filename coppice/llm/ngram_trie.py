@@ -34,7 +34,7 @@ _SMOOTHED_COUNTS = np.linspace(0, 12.75, 256)
 _SECTIONS = 9
 _ID_BITS = np.uint64(32)
 
-NGRAM = np.dtype([("u", "<u4"), ("w", "<u4"), ("v", "<u4"), ("n", "<u4")])
+NGRAM = np.dtype([("u", "<u4"), ("w", "<u4"), ("v", "<u4"), ("n", "<u8")])
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from coppice.llm import queries
 from coppice.llm.elias_fano import EliasFano, encode
 from coppice.llm.ngram_model import NgramModel, train_and_score
-from coppice.llm.ngram_trie import NGRAM, Trie, Unigrams, build_trie
+from coppice.llm.ngram_routes import Routes
+from coppice.llm.ngram_trie import NGRAM, CommonPairs, Trie, Unigrams, build_trie
 from tests.llm.corpora import DOCUMENTS, by_id, documents, frame, prose
 
 END = b""
@@ -113,6 +114,44 @@ def test_a_common_pair_is_spread_over_the_shards_and_changes_no_score(spark, tmp
     assert by_id(reloaded.score(docs)) == scores[0]
 
 
+def test_relays_change_no_score(spark, tmp_path):
+    rng = random.Random(29)
+    texts = [f"{prose(rng, rng.randint(0, 60))} end of the page" for _ in range(70)] + [None, ""]
+    docs, learn = documents(spark, texts).repartition(5), F.col("doc_id") % 4 > 0
+    direct, expected = train_and_score(docs, learn, str(tmp_path / "direct"), prior=3.0)
+    shard_tokens = math.ceil(sum(len(tokens(text)) for text in texts) / 7)
+    relayed, found = train_and_score(docs, learn, str(tmp_path / "lm"), 3.0, 20, shard_tokens, 2)
+    assert (direct.routes.spans, relayed.routes.spans) == ([1], [4, 2, 1])
+    assert len(relayed.common.keys) and by_id(found) == by_id(expected)
+
+    reloaded = NgramModel.load(spark, str(tmp_path / "lm"), fan_out=3)
+    assert by_id(reloaded.score(docs)) == by_id(expected)
+    assert reloaded.score(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("shards, hops", [(8, 1), (50, 2), (64, 2), (512, 3)])
+def test_every_hop_writes_a_bounded_number_of_messages_per_shard(shards, hops):
+    routes = Routes(shards, CommonPairs.of(), fan_out=8)
+    ngrams = np.zeros(20 * shards, NGRAM)
+    ngrams["u"] = np.arange(len(ngrams))
+    held = dict.fromkeys(range(shards), np.arange(len(ngrams)))
+    assert len(routes.spans) == hops
+    for hop in range(hops):
+        inboxes = {}
+        for sender, rows in held.items():
+            dealt = routes.deal(ngrams[rows], sender, hop)
+            assert len(dealt) <= 8
+            for receiver, places in dealt:
+                inboxes.setdefault(receiver, []).append(rows[places])
+        assert len(inboxes) < 1.2 * shards
+        held = {receiver: np.unique(np.concatenate(runs)) for receiver, runs in inboxes.items()}
+    assert max(map(len, inboxes.values())) <= 8
+    direct = Routes(shards, CommonPairs.of(), fan_out=shards).deal(ngrams, 0)
+    assert {shard: rows.tolist() for shard, rows in held.items()} == {
+        shard: rows.tolist() for shard, rows in direct
+    }
+
+
 def test_the_query_beats_its_unigram_base_on_held_out_documents(spark, medium_dir):
     texts = dict(queries.read(spark, medium_dir, "documents").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
